@@ -5,6 +5,7 @@ line order tells the two 2:00AM hours of the autumn clock change apart, so files
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,6 +131,11 @@ def rejected(normalized: DataFrame) -> DataFrame:
     return normalized.where(F.isnotnull("reject_reason")).drop("local_ts", "ts", "usage_kwh")
 
 
+def union_exports(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """All rows of several loads, matched by column name. Repeats stay, and a column that a load lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), others, first)
+
+
 def load_report(files: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per file, how many of its rows were loaded and rejected, and the usage and span of the loaded ones."""
     loaded_by_file = loaded.groupBy(*FILE_KEYS).agg(

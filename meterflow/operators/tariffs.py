@@ -58,7 +58,7 @@ def rejected_cards(tariffs: DataFrame) -> DataFrame:
 
 def meter_rates(meters: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per priced meter, with the card of its plan."""
-    return meters.select("meter_id", "plan_id").join(rates, "plan_id")
+    return meters.join(rates, "plan_id").select("meter_id", *rates.columns)
 
 
 def unpriced_meters(per_meter: DataFrame, meters: DataFrame, tariffs: DataFrame) -> DataFrame:
