@@ -14,6 +14,7 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the default encoding, this one has statistics, which lets filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column triples the time it takes to build a plan.

@@ -15,6 +15,7 @@ CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
+    "multiLine": True,
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -1,8 +1,9 @@
 """Running a stream over whatever input is there."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.sources.outputs import Outputs
 
@@ -18,22 +19,28 @@ def run_to_end(stream: DataFrame, outputs: Outputs, name: str, take_batch: Calla
     Progress is kept under ``progress/<name>``. A batch that was under way when a run stopped is handed over again,
     with the same id and rows, so ``take_batch`` must be safe to repeat.
     """
-    conf = stream.sparkSession.conf
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", outputs.path(f"progress/{name}"))
-        .trigger(availableNow=True)
-        .foreachBatch(take_batch)
-    )
-    # State is never evicted, so it must not live on the heap. A query copies the settings when it starts.
-    chosen = conf.get(_STATE_STORE, None)
-    conf.set(_STATE_STORE, chosen or _STATE_ON_DISK)
-    try:
-        query = writer.start()
-    finally:
-        if chosen is None:
-            conf.unset(_STATE_STORE)
+    with _state_on_disk(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", outputs.path(f"progress/{name}"))
+            .trigger(availableNow=True)
+            .foreachBatch(take_batch)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of queries started within off the heap, since none is ever evicted; a store set by the user stays."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
