@@ -23,7 +23,8 @@ def fit_centres(shapes: DataFrame, clusters: int = 5, seed: int = 0) -> Centres:
     if shapes.isEmpty():
         return []
     vectors = shapes.select(array_to_vector(F.col("shape")).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4).fit(vectors)
+    # The default solver fails when it finds fewer centres than it was asked for.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, solver="row").fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while len(means := _member_means(shapes, centres)) < clusters:
         furthest = assign_clusters(shapes, means).orderBy(F.desc("distance"), "meter_id").first()

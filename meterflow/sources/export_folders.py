@@ -17,25 +17,27 @@ from meterflow import settings
 # Tasks carry the listing functions with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, meter_id bigint"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _METER_FOLDER = re.compile(r"meter_id=(-?\d+)")
 _LISTING = pa.schema({"meter_id": pa.int64(), "source_file": pa.string(), "landed_at": pa.timestamp("us", "UTC")})
 
 
 def read_exports(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """Every file as one row of the ``export_files`` table, in a batch or as a stream.
+    """Every file in a meter's folder as one row of the ``export_files`` table, in a batch or as a stream.
 
     Bytes that are not UTF-8 become replacement characters. Spark's file sources pass over files of zero bytes;
     ``list_exports`` finds those too.
     """
     # The name is percent-encoded, and URL decoding would turn a plus sign into a space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    meter_id = F.regexp_extract("path", rf"/{_METER_FOLDER.pattern}/[^/]+\z", 1).try_cast("bigint")
     return (
         reader.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .load(root)
+        .load(root, recursiveFileLookup=True)
+        .where(F.isnotnull(meter_id))
         .select(
-            "meter_id",
+            meter_id.alias("meter_id"),
             name.alias("source_file"),
             F.col("modificationTime").alias("landed_at"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),

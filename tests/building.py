@@ -1,5 +1,6 @@
 """Building small input tables. All meters, accounts and prices in the tests are made up."""
 
+import os
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 from decimal import Decimal
@@ -41,6 +42,16 @@ def add_rows(folder: Path, name: str, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
+def write_folders(root: Path, files: Iterable[dict]) -> Path:
+    """Write export files into one folder per meter."""
+    for file in files:
+        path = root / f"meter_id={file['meter_id']}" / file["source_file"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes((file["csv_text"] or "").encode())
+        os.utime(path, (file["landed_at"].timestamp(),) * 2)
+    return root
+
+
 def _arrow_type(kind: str) -> pa.DataType:
     return _TYPES.get(kind) or pa.decimal128(*map(int, kind.removeprefix("decimal(").rstrip(")").split(",")))
 

@@ -18,6 +18,7 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         },
     )
