@@ -23,8 +23,8 @@ _FIRST_LINE = rf"\A{_BYTE_ORDER_MARK}?(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def _written_day(text: Column) -> Column:
-    """The date of text that is known to have the form of ``_DAY``."""
+def written_day(text: Column) -> Column:
+    """The date of text that is known to have the form of ``9th July 2026``."""
     day = F.rtrim(F.lower(F.substring(text, 1, 2)), F.lit("snrt "))
     month_name = F.lower(F.substring_index(F.substring_index(text, " ", 2), " ", -1))
     month = F.find_in_set(month_name, F.lit(",".join(MONTH_NAMES)))
@@ -37,7 +37,7 @@ def label_time(label: Column) -> Column:
     afternoon = F.upper(F.substring(time, -2, 2)) == "PM"
     hour = F.substring_index(time, ":", 1).try_cast("int") % 12 + afternoon.cast("int") * 12
     since_midnight = F.make_dt_interval(hours=hour, mins=F.substring(time, -4, 2).try_cast("int"))
-    midnight = _written_day(F.substring_index(label, " ", -3)).cast("timestamp_ntz")
+    midnight = written_day(F.substring_index(label, " ", -3)).cast("timestamp_ntz")
     return F.when(label.rlike(_LABEL), midnight + since_midnight)
 
 
@@ -47,10 +47,9 @@ def usage_kwh(text: Column) -> Column:
     return F.when(number.rlike(_NUMBER), number.try_cast("decimal(12,3)"))
 
 
-def export_day(file_name: Column) -> Column:
-    """The day that the name of an export ends with."""
-    day = F.regexp_extract(file_name, _EXPORT_NAME, 1)
-    return _written_day(day)
+def days_named(file_name: Column) -> Column:
+    """The text of the day that an export's name ends with, as an array that is empty for any other name."""
+    return F.regexp_extract_all(file_name, F.lit(_EXPORT_NAME), 1)
 
 
 def day_first_date(text: Column) -> Column:

@@ -3,17 +3,15 @@
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterflow.functions import clock
 from meterflow.functions.bands import SATURDAY
-from meterflow.functions.clock import DEFAULT_ZONE
+from meterflow.functions.clock import DEFAULT_ZONE, HOUR_SECONDS
 from meterflow.functions.windows import moving_median
 from meterflow.models.linear import LinearModel
 from meterflow.models.weather import with_degree_days
-from meterflow.operators import series
-from meterflow.operators.joins import join_lookup
+from meterflow.operators import fleet, series
 
 FEATURES = ("yesterday", "last_week", "week_median", "like_days_median", "cold_since_week", "cold_since_like_days")
 
@@ -26,15 +24,13 @@ def area_features(readings: DataFrame, meters: DataFrame, area_weather: DataFram
 
     The features use only loads that are at least 24 hours old and the weather up to the hour's own day.
     """
-    areas = meters.where(F.isnotnull("area")).select("meter_id", "area")
-    loads = (
-        join_lookup(series.valid_readings(readings), areas, ["meter_id"])
-        .groupBy("area", clock.hour_start("ts").alias("ts"))
-        .agg((F.sum("usage_wh") / F.count("*") / 1000).alias("actual_kwh"))
-    )
+    loads = fleet.area_hours(readings, meters).withColumns({
+        "ts": F.timestamp_seconds(F.col("hour") * HOUR_SECONDS),
+        "actual_kwh": F.col("usage_wh") / F.col("reading_count") / 1000,
+    })
     hours = with_degree_days(series.add_calendar(loads, zone), area_weather).withColumns({
-        "utc_hour": F.pmod(clock.hour_number("ts"), F.lit(24)),
-        "utc_day": F.floor(clock.hour_number("ts") / 24),
+        "utc_hour": F.pmod("hour", F.lit(24)),
+        "utc_day": F.floor(F.col("hour") / 24),
         "weekend": F.col("day_of_week") >= SATURDAY,
     })
     same_hour = Window.partitionBy("area", "utc_hour").orderBy("utc_day")
@@ -45,7 +41,7 @@ def area_features(readings: DataFrame, meters: DataFrame, area_weather: DataFram
     def days_ago(days: int) -> Column:
         return F.max("actual_kwh").over(same_hour.rangeBetween(-days, -days))
 
-    def colder_than(window) -> Column:
+    def colder_than(window: WindowSpec) -> Column:
         return F.coalesce(F.col("degree_days") - F.avg("degree_days").over(window), F.lit(0.0))
 
     def unless_wild(load: Column) -> Column:

@@ -73,12 +73,12 @@ def period_usage(readings: DataFrame, periods: DataFrame, zone: str = DEFAULT_ZO
     return billing_totals(sliced, ["period_id", "meter_id"]).join(spines, "meter_id", "left")
 
 
-def usage_between(readings: DataFrame, first_day: date, last_day: date, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """``period_usage`` for one period that applies to every meter with a valid reading. It needs no join."""
+def usage_between(cells: DataFrame, first_day: date, last_day: date, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """``period_usage`` for one period that applies to every meter with ``billing_cells``. It needs no join."""
     if first_day > last_day:
         raise ValueError(f"the period starts on {first_day}, after its last day {last_day}")
-    cells = billing_cells(readings, zone).withColumns({"first_date": F.lit(first_day), "last_date": F.lit(last_day)})
-    return billing_totals(billing_bounds(cells, zone), ["meter_id", "start_ts", "end_ts"])
+    dated = cells.withColumns({"first_date": F.lit(first_day), "last_date": F.lit(last_day)})
+    return billing_totals(billing_bounds(dated, zone), ["meter_id", "start_ts", "end_ts"])
 
 
 def billed_spine() -> tuple[Column, Column]:

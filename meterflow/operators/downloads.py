@@ -12,7 +12,11 @@ LOOKBACK_DAYS = 365
 
 def export_manifest(listing: DataFrame) -> DataFrame:
     """The listed files whose name ends with a day, with that ``held_day``. Other files are ignored."""
-    return listing.withColumn("held_day", text.export_day(F.col("source_file"))).where(F.isnotnull("held_day"))
+    return (
+        listing.withColumn("held_day", F.explode(text.days_named(F.col("source_file"))))
+        .withColumn("held_day", text.written_day(F.col("held_day")))
+        .where(F.isnotnull("held_day"))
+    )
 
 
 def offers(portal_days: DataFrame) -> DataFrame:

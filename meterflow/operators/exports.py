@@ -91,8 +91,8 @@ def localize_readings(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     def shows_label(instant: Column) -> Column:
         return clock.local_micros(instant, zone) == seconds * SECOND_MICROS
 
-    same_label = Window.partitionBy(*FILE_KEYS, "local_ts")
-    repeated = F.col("_repeated")
+    repeated = F.isnotnull("_repeated_time")
+    same_time = Window.partitionBy(*FILE_KEYS, "_repeated_time")
     fault = (
         F.when(F.isnull("local_ts"), "bad_date")
         .when(~shows_label(earlier), "skipped_time")
@@ -100,17 +100,17 @@ def localize_readings(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
     instant = F.when(repeated & (F.col("line_no") == F.col("_last_line")), later).otherwise(earlier)
     return (
-        rows.withColumns({"_copies": F.count("*").over(same_label), "_last_line": F.max("line_no").over(same_label)})
-        .withColumn("_seconds", clock.clock_seconds(F.col("local_ts")))
+        rows.withColumn("_seconds", clock.clock_seconds(F.col("local_ts")))
         .withColumns({
             "_earlier": clock.first_instant(seconds, zone),
             # The same clock time, read with the offset from UTC that holds a day later.
             "_later": clock.add_hours(clock.first_instant(seconds + DAY_SECONDS, zone), -24),
         })
-        .withColumn("_repeated", (later > earlier) & shows_label(later))
+        .withColumn("_repeated_time", F.when((later > earlier) & shows_label(later), seconds))
+        .withColumns({"_copies": F.count("*").over(same_time), "_last_line": F.max("line_no").over(same_time)})
         .withColumn("time_fault", fault)
         .withColumn("ts", F.when(F.isnull("time_fault"), instant))
-        .drop("_copies", "_last_line", "_seconds", "_earlier", "_later", "_repeated")
+        .drop("_seconds", "_earlier", "_later", "_repeated_time", "_copies", "_last_line")
     )
 
 
@@ -168,9 +168,8 @@ def audit_files(files: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         )
     )
     digest = F.when(F.col("csv_text") != "", F.sha2("csv_text", 256))
-    named = checkpoint(
-        files.select(*FILE_KEYS, "landed_at", digest.alias("digest"), text.export_day(F.col("source_file")).alias("held_day"))
-    )
+    held_day = text.written_day(F.get(text.days_named(F.col("source_file")), 0))
+    named = checkpoint(files.select(*FILE_KEYS, "landed_at", digest.alias("digest"), held_day.alias("held_day")))
     originals = (
         named.where(F.isnotnull("digest"))
         .groupBy("meter_id", "digest")

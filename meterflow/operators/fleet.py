@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import clock
 from meterflow.functions.amounts import percentage
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import pricing, profiles, series
-from meterflow.operators.joins import join_lookup
-from meterflow.operators.ranking import holds_position, rank_values, value_counts
+from meterflow.operators.joins import fits_broadcast, join_lookup
+from meterflow.operators.ranking import holds_position, rank_buckets, rank_values
 from meterflow.storage import checkpoint
 
 # Quantiles are off by at most 1 in 5,000 positions; 2^14 registers give distinct counts an error of about 0.8%.
@@ -21,21 +21,32 @@ _PEER_BUCKETS_PER_KWH = 4
 _LOT_BUCKET_BITS = 14
 
 
+def area_hours(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """The usage and number of valid readings per network area and numbered UTC ``hour``.
+
+    A small register is broadcast to the readings. A large one meets them once they are summed per meter and hour.
+    """
+    areas = meters.where(F.isnotnull("area")).select("meter_id", "area")
+    if fits_broadcast(areas):
+        hours = series.valid_readings(readings).withColumns({"hour": clock.hour_number("ts"), "reading_count": F.lit(1)})
+        located = hours.join(F.broadcast(areas), "meter_id")
+    else:
+        located = series.hourly_usage(readings).join(areas, "meter_id")
+    return located.groupBy("area", "hour").agg(*(F.sum(name).alias(name) for name in ("usage_wh", "reading_count")))
+
+
 def area_peak_contribution(readings: DataFrame, meters: DataFrame, top_hours: int = 100) -> DataFrame:
     """Each meter's share of the load in the ``top_hours`` busiest hours of its area; ties go to the earlier hour.
 
     The second pass keeps only readings in an hour that is among the top of some area before it looks up meters.
     """
-    areas = meters.where(F.isnotnull("area")).select("meter_id", "area")
     usage = series.valid_readings(readings).select("meter_id", clock.hour_number("ts").alias("hour"), "usage_wh")
-    busiest_first = Window.partitionBy("area").orderBy(F.desc("load_wh"), "hour")
+    busiest_first = Window.partitionBy("area").orderBy(F.desc("usage_wh"), "hour")
     peaks = checkpoint(
-        join_lookup(usage, areas, ["meter_id"])
-        .groupBy("area", "hour")
-        .agg(F.sum("usage_wh").alias("load_wh"))
+        area_hours(readings, meters)
         .withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") <= top_hours)
-        .select("area", "hour", F.sum("load_wh").over(Window.partitionBy("area")).alias("area_wh"))
+        .select("area", "hour", F.sum("usage_wh").over(Window.partitionBy("area")).alias("area_wh"))
     )
     meter_hours = (
         join_lookup(usage, peaks.select("hour"), ["hour"], "left_semi")
@@ -43,7 +54,7 @@ def area_peak_contribution(readings: DataFrame, meters: DataFrame, top_hours: in
         .agg(F.sum("usage_wh").alias("usage_wh"))
     )
     return (
-        meter_hours.join(areas, "meter_id")
+        meter_hours.join(meters.select("meter_id", "area"), "meter_id")
         .join(peaks, ["area", "hour"])
         .groupBy("meter_id", "area", "area_wh")
         .agg(F.count("*").alias("hours_present"), F.sum("usage_wh").alias("usage_wh"))
@@ -62,9 +73,9 @@ def peer_benchmark(daily: DataFrame, meters: DataFrame) -> DataFrame:
     """Each meter's exact rank in mean daily usage among its area, dwelling and month, and their exact median."""
     peers, usage = ["area", "dwelling", "month_start"], "avg_daily_kwh"
     homes = meters.select("meter_id", "area", "dwelling").dropna()
-    months = checkpoint(profiles.monthly_usage(daily).join(homes, "meter_id"))
     bucket = F.floor(F.col(usage) * _PEER_BUCKETS_PER_KWH)
-    ranked = checkpoint(rank_values(value_counts(months, *peers, usage), peers, [usage], bucket))
+    months = checkpoint(profiles.monthly_usage(daily).join(homes, "meter_id").withColumn("bucket", bucket))
+    ranked = checkpoint(rank_values(months, rank_buckets(months, peers), peers, [usage]))
 
     middle = (F.col("group_rows") + 1) / 2
     lower, upper = (F.max(F.when(holds_position(at), F.col(usage))) for at in (F.floor(middle), F.ceil(middle)))
@@ -100,7 +111,7 @@ def reporting_sketches(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFra
     )
 
 
-def _merged_sketches() -> list:
+def _merged_sketches() -> list[Column]:
     return [
         F.sum("reading_count").alias("reading_count"),
         F.hll_sketch_estimate(F.hll_union_agg("meters")).alias("meter_count"),
@@ -131,13 +142,13 @@ def stratified_sample(meter_usage: DataFrame, meters: DataFrame, one_in: int = 1
     """
     strata = ["area", "dwelling"]
     population = checkpoint(
-        meter_usage.join(meters, "meter_id").select(
-            "meter_id", *strata, "usage_kwh", F.xxhash64(F.lit(seed), "meter_id").alias("lot"), F.lit(1).alias("copies")
-        )
+        meter_usage.join(meters, "meter_id")
+        .select("meter_id", *strata, "usage_kwh", F.xxhash64(F.lit(seed), "meter_id").alias("lot"))
+        .withColumn("bucket", F.shiftright("lot", 64 - _LOT_BUCKET_BITS))
     )
     drawn = F.ceil(F.col("group_rows") / one_in)
     return (
-        rank_values(population, strata, ["lot", "meter_id"], F.shiftright("lot", 64 - _LOT_BUCKET_BITS))
+        rank_values(population, rank_buckets(population, strata), strata, ["lot", "meter_id", "usage_kwh"])
         .where(F.col("rows_below") < drawn)
         .select(
             "meter_id",

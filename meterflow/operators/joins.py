@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from meterflow import settings
+from meterflow.storage import checkpoint
 
 # At twelve bytes a key this bounds the list of hot keys that is broadcast. A key that misses the list holds
 # less than a hundred-thousandth of the rows and is joined like any other.
 _MOST_HOT_KEYS = 100_000
 
+# Key sizes are estimated from a sample in which a key that is just hot shows this often.
+_SIGHTINGS_OF_A_HOT_KEY = 100
+
 _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -25,6 +29,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(width)).first()[0] or 0
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table is measured to be small enough to send to every executor."""
+    return measured_bytes(lookup) <= settings.broadcast_bytes(lookup.sparkSession)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a table that has few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
@@ -33,7 +42,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    if measured_bytes(lookup) <= settings.broadcast_bytes(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 
@@ -44,22 +53,32 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     The salt is the partition that a row comes from. That parts even identical rows, and unlike a random number
     it is the same when a lost task is run again.
     """
-    hot_rows = settings.hot_key_rows(rows.sparkSession)
-    most_salts = 4 * settings.shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hot_keys = (
-        rows.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(_MOST_HOT_KEYS)
-        .select("_key_hash", F.least(F.ceil(F.col("count") / hot_rows), F.lit(most_salts)).cast("int").alias("_salts"))
-    )
+    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    # Equal values of different types hash differently.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left").drop("_key_hash")
+        return side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left").drop("_key_hash")
 
     salts = F.coalesce("_salts", F.lit(1))
     split = with_salts(rows).withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
     repeated = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the hot keys, and into how many parts to split each. This decides where rows go, not which."""
+    hot_rows = settings.hot_key_rows(rows.sparkSession)
+    most_salts = 4 * settings.shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
+    salts = F.least(F.ceil(F.col("count") / (fraction * hot_rows)), F.lit(most_salts))
+    return checkpoint(
+        rows.select(F.xxhash64(*keys).alias("_key_hash"))
+        .sample(fraction, seed=0)
+        .groupBy("_key_hash")
+        .count()
+        .where(salts > 1)
+        .orderBy(F.desc("count"))
+        .limit(_MOST_HOT_KEYS)
+        .select("_key_hash", salts.cast("int").alias("_salts"))
+    )

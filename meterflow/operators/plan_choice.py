@@ -2,13 +2,13 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.amounts import MONEY, discounted
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import billing, pricing
-from meterflow.operators.tariffs import CARD_TERMS, with_every_card
+from meterflow.operators.tariffs import with_every_card
 from meterflow.storage import checkpoint
 
 # Whole-day charges have 13 decimals. Comparing at that scale lets shares of a day, such as thirds, tie as well.
@@ -89,27 +89,36 @@ def load_shift_savings(band_days: DataFrame, meter_rates: DataFrame, rates: Data
 def plan_shortlist(band_days: DataFrame, rates: DataFrame, size: int = 5) -> DataFrame:
     """Pick up to ``size`` plans greedily, so that the meters pay least if each takes its best plan on the list.
 
-    Every pick is one aggregate over the meters, which carry their lowest cost so far; only the winning card is
-    fetched from it.
+    Each meter is quoted once, as one row. Every pick is one aggregate over those rows, of which only the winning
+    plan is fetched.
     """
-    usage = checkpoint(pricing.sum_band_usage(band_days, "meter_id"))
-    meters = usage.withColumn("lowest", F.lit(None).cast(_COMPARED_COST))
-    cards = checkpoint(rates)
-    picks = []
-    for pick_no in range(1, size + 1):
-        totals = (
-            pricing.add_charges(with_every_card(meters, cards))
-            .groupBy("plan_id")
-            .agg(
-                F.sum(F.least(_cost(), "lowest")).alias("total_cost"),
-                F.count_if(F.isnull("lowest") | (_cost() < F.col("lowest"))).alias("meters_moved"),
-            )
+    quoted = pricing.add_charges(with_every_card(pricing.sum_band_usage(band_days, "meter_id"), rates))
+    quote = F.struct("plan_id", _cost().alias("cost"))
+    meters = checkpoint(quoted.groupBy("meter_id").agg(F.collect_list(quote).alias("quotes")))
+    plans = checkpoint(rates.select("plan_id"))
+    picks: list[Row] = []
+    while len(picks) < size and (pick := _next_pick(meters, plans, [pick.plan_id for pick in picks])):
+        picks.append(pick)
+    schema = "pick_no int, plan_id string, total_cost double, meters_moved bigint"
+    return rates.sparkSession.createDataFrame(picks, schema)
+
+
+def _next_pick(meters: DataFrame, plans: DataFrame, listed: list[str]) -> Row | None:
+    lowest = F.array_min(F.filter("quotes", lambda quote: quote["plan_id"].isin(listed))["cost"])
+    totals = (
+        meters.withColumn("lowest", lowest)
+        .select("lowest", F.inline("quotes"))
+        .groupBy("plan_id")
+        .agg(
+            F.sum(F.least("cost", "lowest")).alias("total_cost"),
+            F.count_if(F.isnull("lowest") | (F.col("cost") < F.col("lowest"))).alias("meters_moved"),
         )
-        best = cards.join(totals, "plan_id", "left").orderBy("total_cost", "plan_id").first()
-        if best is None:
-            break
-        picks.append((pick_no, best.plan_id, float(best.total_cost or 0), best.meters_moved or 0))
-        cards = cards.where(F.col("plan_id") != best.plan_id)
-        on_pick = pricing.add_charges(meters.withColumns({term: F.lit(best[term]) for term in CARD_TERMS}))
-        meters = on_pick.select(*usage.columns, F.least(_cost(), "lowest").alias("lowest"))
-    return usage.sparkSession.createDataFrame(picks, "pick_no int, plan_id string, total_cost double, meters_moved bigint")
+    )
+    return (
+        plans.where(~F.col("plan_id").isin(listed))
+        .join(totals, "plan_id", "left")
+        .fillna(0)
+        .orderBy("total_cost", "plan_id")
+        .select(F.lit(len(listed) + 1), "plan_id", F.col("total_cost").cast("double"), "meters_moved")
+        .first()
+    )

@@ -10,11 +10,11 @@ from meterflow.functions.amounts import percentage
 from meterflow.functions.clock import DEFAULT_ZONE, HOUR_MICROS
 from meterflow.operators import downloads, series, spine
 from meterflow.operators.joins import join_lookup
-from meterflow.operators.ranking import exact_quantiles, value_counts
+from meterflow.operators.ranking import holds_quantile, rank_buckets, rank_values
 from meterflow.storage import checkpoint
 
 _DELAY_BUCKET_MICROS = HOUR_MICROS // 4
-_USAGE_BUCKET_WH = 1000
+_USAGE_BUCKET_WH = 250
 
 
 def series_coverage(readings: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def gap_runs(readings: DataFrame, portal_days: DataFrame, zone: str = DEFAULT_ZO
     offered = downloads.offers(portal_days).select("meter_id", F.col("usage_day").alias("local_date")).distinct()
     hours = F.col("last_hour") - F.col("first_hour") + 1
     return (
-        spine.split_by_day(spine.spine_gaps(readings), zone)
+        spine.split_by_day(spine.spine_gaps(spine.spine_faults(readings)), zone)
         .join(offered.withColumn("offered", F.lit(True)), ["meter_id", "local_date"], "left")
         .groupBy("meter_id", F.col("start_ts").alias("gap_start"), F.col("end_ts").alias("gap_end"))
         .agg(F.sum(hours).alias("missing_hours"), F.sum(F.when(F.col("offered"), hours).otherwise(0)).alias("offered_hours"))
@@ -134,17 +134,22 @@ def flatline_runs(hourly: DataFrame, shortest_run: int = 24) -> DataFrame:
 def usage_spikes(readings: DataFrame, factor: int = 5) -> DataFrame:
     """The readings above ``factor`` times their meter's exact 99th percentile, where that is positive.
 
-    The percentile comes from counts per distinct value. The meter's maximum comes with it, so that only the few
-    meters that have a spike are looked up in the second pass.
+    A first pass counts each meter's readings by size. That places its percentile in a bucket and rules out most
+    meters. A second pass keeps the others' readings from that bucket up, which hold both percentile and spikes.
     """
-    valid = series.valid_readings(readings)
-    shares = {"p99_wh": Fraction(99, 100), "max_wh": Fraction(1)}
-    bucket = F.floor(F.col("usage_wh") / _USAGE_BUCKET_WH)
-    limits = exact_quantiles(value_counts(valid, "meter_id", "usage_wh"), ["meter_id"], "usage_wh", bucket, shares)
+    keys, is_p99 = ["meter_id"], holds_quantile(Fraction(99, 100))
+    sized = series.valid_readings(readings).withColumn("bucket", F.floor(F.col("usage_wh") / _USAGE_BUCKET_WH))
+    suspects = checkpoint(
+        rank_buckets(sized, keys)
+        .withColumn("top_bucket", F.max("bucket").over(Window.partitionBy(*keys)))
+        .where(is_p99 & (F.col("bucket") >= 0) & (F.col("top_bucket") >= factor * F.col("bucket")))
+    )
+    from_bucket = suspects.select(*keys, F.col("bucket").alias("from_bucket"))
+    highest = checkpoint(join_lookup(sized, from_bucket, keys).where(F.col("bucket") >= F.col("from_bucket")))
+    limits = rank_values(highest, suspects, keys, ["usage_wh"]).where(is_p99 & (F.col("usage_wh") > 0))
     p99 = F.col("p99_wh")
-    spiky = checkpoint(limits.where((p99 > 0) & (F.col("max_wh") > factor * p99)).select("meter_id", "p99_wh"))
     return (
-        join_lookup(valid, spiky, ["meter_id"])
+        join_lookup(highest, checkpoint(limits.select(*keys, F.col("usage_wh").alias("p99_wh"))), keys)
         .where(F.col("usage_wh") > factor * p99)
         .select(
             "meter_id", "ts", "source_file", "line_no", "usage_kwh",
@@ -153,20 +158,38 @@ def usage_spikes(readings: DataFrame, factor: int = 5) -> DataFrame:
     )
 
 
-def arrival_lateness(readings: DataFrame, meters: DataFrame, late_hours: int = 72, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Per area and month, the exact median, 95th percentile and maximum of the hours a reading took to land."""
-    keys = ["area", "month_start"]
-    located = join_lookup(series.valid_readings(readings), meters.select("meter_id", "area"), ["meter_id"], "left")
-    delays = value_counts(series.add_calendar(located, zone), *keys, clock.micros_between("ts", "landed_at").alias("delay"))
-    shares = {"median_hours": Fraction(1, 2), "p95_hours": Fraction(95, 100), "max_hours": Fraction(1)}
-    quantiles = exact_quantiles(delays, keys, "delay", clock.floor_div(F.col("delay"), _DELAY_BUCKET_MICROS), shares)
-    is_late = F.col("delay") > late_hours * HOUR_MICROS
-    late = delays.groupBy(F.struct(*keys).alias("group")).agg(
-        F.sum(F.when(is_late, F.col("copies")).otherwise(0)).alias("late_count")
+def arrival_lateness(
+    readings: DataFrame, meters: DataFrame, late_hours: int = 72, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Per area and month, the exact median, 95th percentile and maximum of the hours a reading took to land.
+
+    A first pass counts delays by the quarter hour. A second looks only at the quarters that hold a percentile.
+    """
+    keys, delay = ["area", "month_start"], F.col("delay")
+    is_median, is_p95 = holds_quantile(Fraction(1, 2)), holds_quantile(Fraction(95, 100))
+
+    def with_area(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, meters.select("meter_id", "area"), ["meter_id"], "left")
+
+    delays = (
+        series.add_calendar(series.valid_readings(readings), zone)
+        .select("meter_id", "month_start", clock.micros_between("ts", "landed_at").alias("delay"))
+        .withColumn("bucket", clock.floor_div(delay, _DELAY_BUCKET_MICROS))
+    )
+    totals = F.count_if(delay > late_hours * HOUR_MICROS).alias("late_count"), F.max(delay).alias("longest")
+    group = Window.partitionBy(*keys)
+    buckets = checkpoint(
+        rank_buckets(with_area(delays), keys, *totals)
+        .withColumns({"late_count": F.sum("late_count").over(group), "longest": F.max("longest").over(group)})
+        .where(is_median | is_p95)
     )
-    return quantiles.join(late, F.struct(*keys) == F.col("group")).select(
-        *keys,
-        F.col("group_rows").alias("reading_count"),
-        "late_count",
-        *((F.col(name) / HOUR_MICROS).alias(name) for name in shares),
+    nearby = join_lookup(delays, buckets.select("month_start", "bucket"), ["month_start", "bucket"], "left_semi")
+    return (
+        rank_values(with_area(nearby), buckets, keys, ["delay"])
+        .groupBy(*keys, F.col("group_rows").alias("reading_count"), "late_count")
+        .agg(
+            (F.max(F.when(is_median, delay)) / HOUR_MICROS).alias("median_hours"),
+            (F.max(F.when(is_p95, delay)) / HOUR_MICROS).alias("p95_hours"),
+            (F.max("longest") / HOUR_MICROS).alias("max_hours"),
+        )
     )

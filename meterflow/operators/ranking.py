@@ -1,76 +1,55 @@
 """Exact ranks and quantiles within groups that are too large for one task.
 
-Both operators take value counts: one row per group and distinct value, with the number of its ``copies``.
-``bucket`` cuts the values into ranges and must never fall as the value rises. Only bucket totals are added up
-per group; values are sorted one bucket at a time. Null keys form groups like any others.
+Rows carry a ``bucket`` that cuts their values into ranges and never falls as the value rises. Only the bucket
+totals are brought together per group. They say in which bucket a position lies, and values are then sorted one
+bucket at a time, and only in the buckets that matter. Null keys form groups like any others.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import floor_div
 
-_BLOCK = ["_group", "_bucket"]
 
+def rank_buckets(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """One row per group and bucket, with its ``row_count`` and any further ``totals``.
 
-def value_counts(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """The number of ``copies`` of every combination of group keys and value."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-
-
-def rank_values(counts: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column) -> DataFrame:
-    """Add ``rows_below``, the group's rows with a lower value, and ``group_rows``, all its rows."""
-    blocks = _in_blocks(counts, keys, bucket)
-    return _rank_in_blocks(blocks, _block_offsets(blocks), order)
-
-
-def holds_position(position: Column, copies: str = "copies") -> Column:
-    """Whether a ranked value stands at ``position`` of its group, counted from 1."""
-    return (position - F.col("rows_below")).between(1, F.col(copies))
-
-
-def exact_quantiles(
-    counts: DataFrame, keys: Sequence[str], value: str, bucket: Column, shares: Mapping[str, Fraction]
-) -> DataFrame:
-    """Per group, ``group_rows`` and for each named share the value at position ``ceil(share * group_rows)``.
-
-    Only the buckets that hold one of these positions are sorted.
+    ``rows_below`` counts the group's rows in lower buckets, and ``group_rows`` all its rows.
     """
-    positions = {
-        name: -floor_div(F.col("group_rows") * -share.numerator, share.denominator) for name, share in shares.items()
-    }
-    blocks = _in_blocks(counts, keys, bucket)
-    wanted = reduce(or_, (holds_position(position, "_bucket_rows") for position in positions.values()))
-    ranked = _rank_in_blocks(blocks, _block_offsets(blocks).where(wanted), [value])
-    return ranked.groupBy(*keys, "group_rows").agg(
-        *(F.max(F.when(holds_position(position), F.col(value))).alias(name) for name, position in positions.items())
+    group = Window.partitionBy(*keys)
+    return (
+        rows.groupBy(*keys, "bucket")
+        .agg(F.count("*").alias("row_count"), *totals)
+        .withColumns({
+            "rows_below": F.sum("row_count").over(group.orderBy("bucket")) - F.col("row_count"),
+            "group_rows": F.sum("row_count").over(group),
+        })
     )
 
 
-def _in_blocks(counts: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    return counts.withColumns({"_group": F.struct(*keys), "_bucket": bucket})
-
-
-def _block_offsets(blocks: DataFrame) -> DataFrame:
-    group = Window.partitionBy("_group")
-    size = F.col("_bucket_rows")
+def rank_values(rows: DataFrame, buckets: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Refine some ranked ``buckets`` into one row, with the same counts, per distinct value of ``order``."""
+    block = ["_group", "bucket"]
+    group = F.struct(*keys).alias("_group")
+    so_far = F.sum("row_count").over(Window.partitionBy(*block).orderBy(*order))
     return (
-        blocks.groupBy(*_BLOCK)
-        .agg(F.sum("copies").alias("_bucket_rows"))
-        .withColumn("rows_below", F.sum(size).over(group.orderBy("_bucket")) - size)
-        .withColumn("group_rows", F.sum(size).over(group))
+        rows.groupBy(*keys, "bucket", *order)
+        .agg(F.count("*").alias("row_count"))
+        .select("*", group)
+        .join(buckets.select("*", group).drop(*keys, "row_count"), block)
+        .withColumn("rows_below", F.col("rows_below") + so_far - F.col("row_count"))
+        .drop(*block)
     )
 
 
-def _rank_in_blocks(blocks: DataFrame, offsets: DataFrame, order: Sequence[str]) -> DataFrame:
-    so_far = Window.partitionBy(*_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        blocks.join(offsets, _BLOCK)
-        .withColumn("rows_below", F.col("rows_below") + F.sum("copies").over(so_far) - F.col("copies"))
-        .drop(*_BLOCK, "_bucket_rows")
-    )
+def holds_position(position: Column) -> Column:
+    """Whether a ranked bucket or value covers ``position`` of its group, counted from 1."""
+    return (position - F.col("rows_below")).between(1, F.col("row_count"))
+
+
+def holds_quantile(share: Fraction) -> Column:
+    """Whether a ranked bucket or value covers the position ``ceil(share * group_rows)``."""
+    return holds_position(-floor_div(F.col("group_rows") * -share.numerator, share.denominator))

@@ -77,6 +77,28 @@ def spine_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return apply_spine(usage_cells(readings, zone).withColumns(bounds))
 
 
+def affected_cells(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The cells of every day whose totals new arrivals can change, arrivals included and with the spine applied.
+
+    Those are the days with an arrival, and all days of a meter whose spine an earlier first reading has moved.
+    """
+    day_keys = ["meter_id", "local_date"]
+    starts = (
+        arrived.groupBy("meter_id")
+        .agg(F.min("first_ts").alias("first_arrived"))
+        .join(stored.groupBy("meter_id").agg(F.min("first_ts").alias("first_stored")), "meter_id", "left")
+        .withColumn("start_ts", F.least("first_arrived", "first_stored"))
+        .select("meter_id", "start_ts", (~spine.is_on_spine("first_stored")).alias("spine_moved"))
+    )
+    cells = (
+        stored.unionByName(arrived.withColumn("is_arrival", F.lit(True)), allowMissingColumns=True)
+        .join(starts, "meter_id")
+        .withColumn("is_affected", F.col("spine_moved") | F.max("is_arrival").over(Window.partitionBy(*day_keys)))
+        .where("is_affected")
+    )
+    return apply_spine(cells.groupBy(*CELL_KEYS, "start_ts").agg(*combined_cells()))
+
+
 def price_days(cells: DataFrame, meter_rates: DataFrame) -> DataFrame:
     """The nine measures per priced meter and day. Cells off the spine drop out with their part of the charge."""
     days = pricing.sum_band_usage(cells.where("on_spine"), "meter_id", "local_date")

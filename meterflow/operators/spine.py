@@ -5,7 +5,7 @@ A reading is on the spine when it lies as far past the hour as the first one doe
 generated where its hours are to be shown.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow import settings
@@ -13,7 +13,6 @@ from meterflow.functions import clock
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import series
 from meterflow.operators.joins import join_lookup
-from meterflow.storage import checkpoint
 
 _HOURS_PER_PIECE = 1024
 
@@ -69,53 +68,51 @@ def split_by_day(spans: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
-def spine_readings(readings: DataFrame) -> DataFrame:
-    """The totals of every spine hour that has a valid reading, with the meter's ``start_ts`` and ``end_ts``."""
-    meter = _in_time_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bounds = {"start_ts": F.min("ts").over(meter), "end_ts": F.max("ts").over(meter)}
-    return series.instant_totals(readings).withColumns(bounds).where(is_on_spine())
-
-
-def spine_gaps(readings: DataFrame) -> DataFrame:
-    """One row per run of spine hours without a valid reading, from ``start_ts`` through ``end_ts``.
+def spine_faults(readings: DataFrame) -> DataFrame:
+    """The spine hours that have a reading and are either repeated or followed by a gap.
 
+    ``reading_count`` is the hour's number of valid readings, and ``gap_hours`` that of the empty hours after it.
     A spine can end in a gap, when the meter's last readings lie off it.
     """
-    until_next = clock.whole_hours("ts", F.lead("ts").over(_in_time_order())) - 1
+    in_order = Window.partitionBy("meter_id").orderBy("ts")
+    meter = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gap_hours = F.coalesce(clock.whole_hours("ts", "next_ts") - 1, clock.whole_hours("ts", "end_ts"))
     return (
-        spine_readings(readings)
-        .withColumn("hours", F.coalesce(until_next, clock.whole_hours("ts", "end_ts")))
-        .where(F.col("hours") > 0)
-        .select(
-            "meter_id", clock.add_hours("ts", 1).alias("start_ts"), clock.add_hours("ts", F.col("hours")).alias("end_ts")
-        )
+        series.instant_totals(readings)
+        .withColumns({"start_ts": F.min("ts").over(meter), "end_ts": F.max("ts").over(meter)})
+        .where(is_on_spine())
+        .withColumn("next_ts", F.lead("ts").over(in_order))
+        .select("meter_id", "ts", "reading_count", gap_hours.alias("gap_hours"))
+        .where("reading_count > 1 OR gap_hours > 0")
     )
 
 
-def missing_hours(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """One row per spine hour without a valid reading."""
-    return hourly_spine(spine_gaps(readings), zone)
+def spine_gaps(faults: DataFrame) -> DataFrame:
+    """One row per run of spine hours without a valid reading, from ``start_ts`` through ``end_ts``."""
+    first, last = clock.add_hours("ts", 1), clock.add_hours("ts", F.col("gap_hours"))
+    return faults.where(F.col("gap_hours") > 0).select("meter_id", first.alias("start_ts"), last.alias("end_ts"))
 
 
-def duplicate_readings(readings: DataFrame) -> DataFrame:
-    """Every valid reading at a spine hour that has several, whether or not their values agree."""
-    repeated = spine_readings(readings).where(F.col("reading_count") > 1)
-    keys = ["meter_id", "ts"]
-    return join_lookup(readings.where(series.is_valid()), checkpoint(repeated.select(*keys)), keys, "left_semi")
+def missing_hours(faults: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """One row per spine hour without a valid reading."""
+    return hourly_spine(spine_gaps(faults), zone)
 
 
-def series_issues(readings: DataFrame, gaps: DataFrame) -> DataFrame:
-    """The ``missing_hours`` and the duplicated readings of loaded exports as one report."""
-    columns = ["meter_id", "issue", "ts", "local_ts", "source_file", "line_no", "usage_text"]
-    duplicates = duplicate_readings(readings).withColumn("issue", F.lit("duplicate")).select(*columns)
-    return duplicates.unionByName(gaps.withColumn("issue", F.lit("missing")), allowMissingColumns=True)
+def duplicate_readings(readings: DataFrame, faults: DataFrame) -> DataFrame:
+    """Every valid reading at a spine hour that has several, equal or not. ``faults`` should be checkpointed."""
+    repeated = faults.where(F.col("reading_count") > 1).select("meter_id", "ts")
+    return join_lookup(readings.where(series.is_valid()), repeated, repeated.columns, "left_semi")
 
 
-def align_to_spine(priced: DataFrame, gaps: DataFrame, meter_rates: DataFrame) -> DataFrame:
-    """The priced readings that lie on the spine, and a row of nulls for each of the ``missing_hours``."""
-    priced_gaps = join_lookup(gaps, meter_rates.select("meter_id", "plan_id"), ["meter_id"])
-    return priced.where(is_on_spine()).unionByName(priced_gaps, allowMissingColumns=True)
+def series_issues(readings: DataFrame, faults: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The missing hours and the duplicated readings of loaded exports as one report."""
+    columns = ["meter_id", "issue", "ts", "local_ts", "source_file", "line_no", "usage_text"]
+    duplicates = duplicate_readings(readings, faults).withColumn("issue", F.lit("duplicate")).select(*columns)
+    missing = missing_hours(faults, zone).withColumn("issue", F.lit("missing"))
+    return duplicates.unionByName(missing, allowMissingColumns=True)
 
 
-def _in_time_order() -> WindowSpec:
-    return Window.partitionBy("meter_id").orderBy("ts")
+def align_to_spine(priced: DataFrame, faults: DataFrame, meter_rates: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The priced readings that lie on the spine, and a row of nulls for each missing hour of a priced meter."""
+    gaps = spine_gaps(faults).join(meter_rates.select("meter_id", "plan_id"), "meter_id")
+    return priced.where(is_on_spine()).unionByName(hourly_spine(gaps, zone), allowMissingColumns=True)

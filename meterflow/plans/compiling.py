@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
-from meterflow.operators import billing, exports, pricing, rollups, series, spine, tariffs
+from meterflow.operators import billing, exports, pricing, rollups, spine, tariffs
 from meterflow.operators.exports import EXTRA_COLUMNS
+from meterflow.plans.concurrency import side_by_side
 from meterflow.plans.ingest import load_exports
 from meterflow.sources import csv_reports
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import Tables
-from meterflow.storage import checkpoint
+from meterflow.storage import checkpoint, checkpoint_table
 
 # The billing period that is estimated unless another is given.
 CURRENT_FIRST_DAY = date(2026, 6, 30)
@@ -22,7 +23,7 @@ CURRENT_LAST_DAY = date(2026, 7, 29)
 
 
 class Compilation:
-    """One run over the exports. Steps that several reports share are computed once, when first needed."""
+    """One run over the exports: they are parsed once, and the reports are made from the readings."""
 
     def __init__(
         self, tables: Tables, outputs: Outputs, zone: str, strict: bool, extra_columns: Sequence[str] = EXTRA_COLUMNS
@@ -31,42 +32,48 @@ class Compilation:
         self.outputs = outputs
         self.zone = zone
         self.extra_columns = (*extra_columns, "other_fields")
-        self.readings = exports.accepted(load_exports(tables.export_files, outputs, zone, strict, extra_columns))
-        self.meter_rates = checkpoint(tables.meter_rates)
+        normalized, self.meter_rates = side_by_side(
+            outputs.spark,
+            lambda: load_exports(tables.export_files, outputs, zone, strict, extra_columns),
+            lambda: checkpoint(tables.meter_rates),
+        )
+        self.readings = exports.accepted(normalized)
 
-    @cached_property
-    def gaps(self) -> DataFrame:
-        return spine.hourly_spine(checkpoint(spine.spine_gaps(self.readings)), self.zone)
+    def faults(self) -> DataFrame:
+        return checkpoint(spine.spine_faults(self.readings))
 
-    @cached_property
-    def daily(self) -> DataFrame:
-        return checkpoint(rollups.daily_totals(self.readings, self.meter_rates, self.zone))
+    def cells(self) -> DataFrame:
+        return checkpoint(billing.billing_cells(self.readings, self.zone))
+
+    def priced(self) -> DataFrame:
+        return pricing.price_readings(self.readings, self.meter_rates, self.zone)
 
-    @cached_property
-    def monthly(self) -> DataFrame:
-        return checkpoint(rollups.monthly_totals(self.daily))
+    def daily(self) -> DataFrame:
+        return rollups.daily_totals(self.readings, self.meter_rates, self.zone)
 
-    def write_hourly(self) -> DataFrame:
-        priced = pricing.price_readings(self.readings, self.meter_rates, self.zone)
-        hourly = spine.align_to_spine(priced, self.gaps, self.meter_rates)
+    def write_hourly(self, priced: DataFrame, faults: DataFrame) -> DataFrame:
+        hourly = spine.align_to_spine(priced, faults, self.meter_rates, self.zone)
         return csv_reports.write_hourly_csv(hourly, self.outputs, self.extra_columns)
 
-    def write_daily(self) -> DataFrame:
-        return csv_reports.write_daily_csv(self.daily, self.outputs)
+    def write_totals(self, cells: DataFrame) -> None:
+        daily = checkpoint(rollups.price_days(cells, self.meter_rates))
+        side_by_side(
+            self.outputs.spark,
+            lambda: csv_reports.write_daily_csv(daily, self.outputs),
+            lambda: csv_reports.write_monthly_csv(rollups.monthly_totals(daily), self.outputs),
+        )
 
-    def write_monthly(self) -> DataFrame:
-        return csv_reports.write_monthly_csv(self.monthly, self.outputs)
+    def write_series_issues(self, faults: DataFrame) -> None:
+        self.outputs.publish_csv("audit/series_issues", spine.series_issues(self.readings, faults, self.zone))
 
-    def write_audit(self) -> None:
-        """List the missing and duplicated hours, the cards that were rejected and the meters left unpriced."""
+    def write_unpriced(self, cells: DataFrame) -> None:
         cards = self.tables.tariffs
-        unpriced = tariffs.unpriced_meters(series.meter_usage(self.readings).drop("usage_wh"), self.tables.meters, cards)
-        self.outputs.publish_csv("audit/series_issues", spine.series_issues(self.readings, self.gaps))
+        metered = cells.groupBy("meter_id").agg(F.sum("reading_count").alias("reading_count"))
         self.outputs.publish_csv("audit/rejected_cards", tariffs.rejected_cards(cards))
-        self.outputs.publish_csv("audit/unpriced_meters", unpriced)
+        self.outputs.publish_csv("audit/unpriced_meters", tariffs.unpriced_meters(metered, self.tables.meters, cards))
 
-    def write_statements(self, first_day: date, last_day: date, day_count: str) -> DataFrame:
-        usage = billing.usage_between(self.readings, first_day, last_day, self.zone)
+    def write_statements(self, cells: DataFrame, first_day: date, last_day: date, day_count: str) -> DataFrame:
+        usage = billing.usage_between(cells, first_day, last_day, self.zone)
         statements = billing.billing_statement(usage, self.meter_rates, self.zone, day_count)
         return self.outputs.publish_csv("bill_estimates", as_doubles(statements.select(*billing.STATEMENT)))
 
@@ -92,11 +99,15 @@ def compile_exports(
     outputs = Outputs(spark, output_dir)
     outputs.write_json("status.json", {"complete": False})
     run = Compilation(Tables(spark, data_dir, exports_dir), outputs, zone, strict, extra_columns)
-    statements = run.write_statements(first_day, last_day, day_count)
-    run.write_hourly()
-    run.write_daily()
-    run.write_monthly()
-    run.write_audit()
+    cells, priced, faults = side_by_side(spark, run.cells, run.priced, run.faults)
+    statements, *_ = side_by_side(
+        spark,
+        lambda: run.write_statements(cells, first_day, last_day, day_count),
+        lambda: run.write_hourly(priced, faults),
+        lambda: run.write_totals(cells),
+        lambda: run.write_series_issues(faults),
+        lambda: run.write_unpriced(cells),
+    )
     outputs.write_json("status.json", {"complete": True})
     return statements
 
@@ -113,7 +124,8 @@ def compile_hourly_csv(
 ) -> DataFrame:
     """Write the priced hourly series of the exports to ``hourly``, with gaps and duplicates showing."""
     run = Compilation(Tables(spark, data_dir, exports_dir), Outputs(spark, output_dir), zone, strict, extra_columns)
-    return as_doubles(run.write_hourly().select(*csv_reports.HOURLY_COLUMNS))
+    hourly = run.write_hourly(*side_by_side(spark, run.priced, run.faults))
+    return as_doubles(hourly.select(*csv_reports.HOURLY_COLUMNS))
 
 
 def compile_daily_csv(
@@ -126,7 +138,8 @@ def compile_daily_csv(
     strict: bool = False,
 ) -> DataFrame:
     """Write the exports' usage and cost per meter and day to ``daily``."""
-    return Compilation(Tables(spark, data_dir, exports_dir), Outputs(spark, output_dir), zone, strict).write_daily()
+    run = Compilation(Tables(spark, data_dir, exports_dir), Outputs(spark, output_dir), zone, strict)
+    return csv_reports.write_daily_csv(run.daily(), run.outputs)
 
 
 def compile_monthly_csv(
@@ -140,8 +153,9 @@ def compile_monthly_csv(
 ) -> DataFrame:
     """Write the exports' metric-by-month report to ``monthly``, and return its cells one per row."""
     run = Compilation(Tables(spark, data_dir, exports_dir), Outputs(spark, output_dir), zone, strict)
-    run.write_monthly()
-    return rollups.monthly_report_cells(run.monthly)
+    monthly = checkpoint(rollups.monthly_totals(run.daily()))
+    csv_reports.write_monthly_csv(monthly, run.outputs)
+    return rollups.monthly_report_cells(monthly)
 
 
 def audit_export_series(
@@ -149,5 +163,6 @@ def audit_export_series(
 ) -> DataFrame:
     """List every hour that is missing from a meter's exports and every copy of an hour that is there twice."""
     rows = exports.scan_rows(Tables(spark, data_dir, exports_dir).export_files, extra_columns=())
-    readings = checkpoint(exports.accepted(exports.normalize(rows, zone)).drop("landed_at", "date_text", "other_fields"))
-    return spine.series_issues(readings, spine.missing_hours(readings, zone))
+    normalized = checkpoint_table(exports.normalize(rows, zone).drop("landed_at", "date_text", "other_fields"))
+    readings = exports.accepted(normalized)
+    return spine.series_issues(readings, checkpoint(spine.spine_faults(readings)), zone)

@@ -9,7 +9,6 @@ from meterflow.operators.downloads import LOOKBACK_DAYS
 from meterflow.operators.exports import FILE_KEYS
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import Tables
-from meterflow.storage import checkpoint
 
 # The day that counts as today, and how far back a backfill reaches, unless others are given.
 AS_OF = date(2026, 7, 22)
@@ -74,9 +73,7 @@ def backfill_missing_days(
     Files that are gone but whose readings are in the archive count as held.
     """
     tables = Tables(spark, data_dir, exports_dir)
-    # Without the checkpoint, Spark would parse the name of every reading rather than of every file.
-    archived = checkpoint(tables.readings.select(*FILE_KEYS).distinct())
-    names = tables.export_listing.select(*FILE_KEYS).unionByName(archived)
+    names = tables.export_listing.select(*FILE_KEYS).unionByName(tables.readings.select(*FILE_KEYS).distinct())
     visits = downloads.backfill_days(tables.portal_days, downloads.fixed_marks(tables.meters, stop_day), as_of)
     due = downloads.pending_exports(visits, downloads.export_manifest(names))
     work_list = due.select("meter_id", "usage_day", "visit_order", "offered_at")

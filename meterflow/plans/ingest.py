@@ -9,9 +9,10 @@ from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import exports, tariffs
 from meterflow.operators.exports import EXTRA_COLUMNS, FILE_KEYS
+from meterflow.plans.concurrency import side_by_side
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import READING_COLUMNS, Tables
-from meterflow.storage import checkpoint
+from meterflow.storage import checkpoint_table
 
 
 class BadExportError(ValueError):
@@ -30,15 +31,18 @@ def load_exports(
     What cannot be read goes to ``quarantine/files`` and ``quarantine/rows`` with its raw text and the reason.
     A ``strict`` load raises ``BadExportError`` instead, before anything is written.
     """
-    normalized = checkpoint(exports.normalize(exports.scan_rows(files, extra_columns), zone))
+    normalized = checkpoint_table(exports.normalize(exports.scan_rows(files, extra_columns), zone))
     bad_files, bad_rows = exports.refused_files(files), exports.rejected(normalized)
     if strict:
         for found in (bad_files.drop("csv_text"), bad_rows):
             example = found.drop("landed_at").first()
             if example is not None:
                 raise BadExportError(f"cannot read {example.asDict()}")
-    outputs.write("quarantine/files", bad_files)
-    outputs.write("quarantine/rows", bad_rows)
+    side_by_side(
+        outputs.spark,
+        lambda: outputs.write("quarantine/files", bad_files),
+        lambda: outputs.write("quarantine/rows", bad_rows),
+    )
     return normalized
 
 

@@ -72,8 +72,9 @@ def upsert_revised_readings(
 class DailyTotals:
     """Stored daily totals that follow the archive without reading old readings again.
 
-    New arrivals are added to the table ``usage_cells``, and the days they affect are priced anew from there. The
-    version of both tables is the landing time, in microseconds, before which all arrivals have been taken in.
+    The table ``usage_cells`` sums up all readings taken in so far, and the days that new arrivals affect are priced
+    anew from it. Its version is the landing time, in microseconds, before which all arrivals have been taken in.
+    It is merged last, so a run that stops earlier is simply repeated by the next.
     """
 
     def __init__(self, outputs: Outputs, zone: str = DEFAULT_ZONE):
@@ -86,48 +87,23 @@ class DailyTotals:
 
         While the archive is being loaded, give a ``landed_before`` up to which it is known to be complete.
         """
-        mark = max(self._mark(readings, landed_before), self.cells.version or 0)
-        arrived = self._arrived_cells(readings, self.totals.version, mark)
-        if self.cells.version == self.totals.version:
-            self.cells.accumulate(arrived, rollups.CELL_KEYS, rollups.combined_cells(), mark)
+        if landed_before is None:
+            mark = readings.agg(F.unix_micros(F.max("landed_at")) + 1).first()[0] or 0
         else:
-            # The last run stopped between its two merges, so the cells are ahead of the totals.
-            unseen = self._arrived_cells(readings, self.cells.version, mark)
-            self.cells.accumulate(unseen, rollups.CELL_KEYS, rollups.combined_cells(), mark)
-
-        stale_cells = checkpoint(self._stale_cells(arrived))
-        stale_days = stale_cells.select(*_DAY_KEYS)
-        new = checkpoint(rollups.price_days(rollups.apply_spine(stale_cells), meter_rates))
-        old = checkpoint(self.totals.read(near=stale_days).join(stale_days, _DAY_KEYS, "left_semi"))
-        self.totals.replace(stale_days, new, mark)
+            mark = (landed_before - _EPOCH) // timedelta(microseconds=1)
+        arrivals = readings.where(F.col("landed_at") < F.timestamp_micros(F.lit(mark)))
+        if not self.cells.is_new:
+            arrivals = arrivals.where(F.col("landed_at") >= F.timestamp_micros(F.lit(self.cells.version)))
+        arrived = checkpoint(rollups.usage_cells(arrivals, self.zone))
+
+        affected = checkpoint(rollups.affected_cells(self.cells.read(), arrived))
+        days = affected.select(*_DAY_KEYS)
+        new = checkpoint(rollups.price_days(affected, meter_rates))
+        old = checkpoint(self.totals.read(near=days).join(days, _DAY_KEYS, "left_semi"))
+        self.totals.replace(days, new)
+        self.cells.accumulate(arrived, rollups.CELL_KEYS, rollups.combined_cells(), mark)
         return revisions.restated_days(old, new)
 
-    @staticmethod
-    def _mark(readings: DataFrame, landed_before: datetime | None) -> int:
-        if landed_before is not None:
-            return (landed_before - _EPOCH) // timedelta(microseconds=1)
-        return readings.agg(F.unix_micros(F.max("landed_at")) + 1).first()[0] or 0
-
-    def _arrived_cells(self, readings: DataFrame, since: int | None, until: int) -> DataFrame:
-        arrivals = readings.where(F.col("landed_at") < F.timestamp_micros(F.lit(until)))
-        if since is not None:
-            arrivals = arrivals.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since)))
-        return checkpoint(rollups.usage_cells(arrivals, self.zone))
-
-    def _stale_cells(self, arrived: DataFrame) -> DataFrame:
-        """The stored cells of the days with arrivals, and all cells of a meter whose spine has a new start."""
-        stored = self.cells.read()
-        starts = (
-            stored.groupBy("meter_id")
-            .agg(F.min("first_ts").alias("start_ts"))
-            .join(arrived.groupBy("meter_id").agg(F.min("first_ts").alias("first_arrival")), "meter_id")
-        )
-        restarted = F.col("start_ts") == F.col("first_arrival")
-        touched = self.cells.read(near=arrived).join(arrived.select(*_DAY_KEYS), _DAY_KEYS, "left_semi")
-        return stored.join(starts.where(restarted), "meter_id").unionByName(
-            touched.join(starts.where(~restarted), "meter_id")
-        )
-
 
 def refresh_daily_totals(
     spark: SparkSession,
@@ -143,8 +119,8 @@ def refresh_daily_totals(
     A new table is first loaded with the readings that landed before ``first_load_before``.
     """
     tables = Tables(spark, data_dir)
-    stored, meter_rates = DailyTotals(Outputs(spark, output_dir), zone), tables.meter_rates
-    if stored.totals.is_new:
+    stored, meter_rates = DailyTotals(Outputs(spark, output_dir), zone), checkpoint(tables.meter_rates)
+    if stored.cells.is_new:
         stored.refresh(tables.readings, meter_rates, first_load_before)
     return as_doubles(stored.refresh(tables.readings, meter_rates, landed_before))
 

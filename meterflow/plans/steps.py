@@ -96,12 +96,14 @@ def hourly_spine(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE
 
 def missing_hours(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """List every hour that is missing from a meter's archive."""
-    return spine.missing_hours(Tables(spark, data_dir).readings, zone)
+    return spine.missing_hours(spine.spine_faults(Tables(spark, data_dir).readings), zone)
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every copy of an hour that a meter's archive holds more than once."""
-    return as_doubles(spine.duplicate_readings(Tables(spark, data_dir).readings).select(*READING_COLUMNS))
+    readings = Tables(spark, data_dir).readings
+    copies = spine.duplicate_readings(readings, checkpoint(spine.spine_faults(readings)))
+    return as_doubles(copies.select(*READING_COLUMNS))
 
 
 def align_to_spine(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -109,7 +111,7 @@ def align_to_spine(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZO
     tables = Tables(spark, data_dir)
     readings, meter_rates = tables.readings, tables.meter_rates
     priced = pricing.price_readings(readings, meter_rates, zone)
-    aligned = spine.align_to_spine(priced, spine.missing_hours(readings, zone), meter_rates)
+    aligned = spine.align_to_spine(priced, spine.spine_faults(readings), meter_rates, zone)
     return as_doubles(aligned.select("meter_id", "plan_id", "ts", "local_ts", "rate", "usage_kwh", "total_charge"))
 
 

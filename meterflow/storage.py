@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for many wide rows of which each reader needs only some columns."""
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/meterflow-rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path, mode="errorifexists")
+    file_system, written = _locate(spark, path)
+    file_system.deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, target = _locate(spark, path)

@@ -5,12 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.sources.outputs import Outputs
+from meterflow.sources.outputs import Outputs, no_rows
 
 FILES_PER_BATCH = 10_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No state is ever evicted, so it must not live on the heap, and a batch should save only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run_to_end(stream: DataFrame, outputs: Outputs, name: str, take_batch: Callable[[DataFrame, int], None]) -> None:
@@ -19,12 +25,18 @@ def run_to_end(stream: DataFrame, outputs: Outputs, name: str, take_batch: Calla
     Progress is kept under ``progress/<name>``. A batch that was under way when a run stopped is handed over again,
     with the same id and rows, so ``take_batch`` must be safe to repeat.
     """
-    with _state_on_disk(stream.sparkSession):
+    spark = stream.sparkSession
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        # A stream with state turns adaptive execution off in its session. The union moves the batch to ours.
+        take_batch(no_rows(spark, batch.schema).union(batch), batch_id)
+
+    with _defaults(spark, _STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", outputs.path(f"progress/{name}"))
             .trigger(availableNow=True)
-            .foreachBatch(take_batch)
+            .foreachBatch(hand_over)
             .start()
         )
     try:
@@ -34,13 +46,13 @@ def run_to_end(stream: DataFrame, outputs: Outputs, name: str, take_batch: Calla
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started within off the heap, since none is ever evicted; a store set by the user stays."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those settings that the user has not made, just long enough for a starting query to copy them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import text
 from meterflow.operators import exports
+from meterflow.operators.downloads import export_manifest
 from meterflow.plans import downloads, ingest
 from meterflow.sources.tables import SCHEMAS, Tables
 from tests.building import daily_export, export_file, export_name, hours_of, label, rows_of, write_folders, write_tables
@@ -62,7 +63,8 @@ def test_file_names(spark):
     name = export_name(MONDAY)
     good = (name, name.replace("_", " "), f"unit 7 {name}", " to 11_59PM 08 MAY 2023.csv")
     bad = ("notes.txt", f"{name}.tmp", f"{name}\n", name.replace(".", "(1)."), name.upper(), name.replace("8th May", "31st June"))
-    assert parsed(spark, text.export_day, [*good, *bad]) == dict.fromkeys(good, MONDAY) | dict.fromkeys(bad)
+    manifest = export_manifest(files_of(spark, *(export_file("", name) for name in (*good, *bad))))
+    assert dict(manifest.select("source_file", "held_day").collect()) == dict.fromkeys(good, MONDAY)
 
 
 fields = st.text(st.characters(codec="utf-8", exclude_characters="\r\n") | st.sampled_from(',"\\ '), max_size=6)

@@ -23,7 +23,7 @@ def plan_of(result, capsys) -> str:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(strained_spark, how):
     rows = strained_spark.range(900, numPartitions=9).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k", "id % 2 AS v")
-    lookup = strained_spark.range(500).selectExpr("id AS k", "-id AS found")
+    lookup = strained_spark.range(500).selectExpr("int(id) AS k", "-id AS found")
     assert_same_rows(join_lookup(rows, lookup, ["k"], how), rows.join(lookup, "k", how))
 
 
@@ -53,18 +53,20 @@ def test_ranks_and_quantiles_equal_sorting(spark):
     rng = random.Random(0)
     groups = {key: sorted(rng.choice((5, rng.randint(-99, 99))) for _ in range(size)) for key, size in (("a", 400), (None, 37), ("b", 1))}
     rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key string, value int")
-    counts, bucket = ranking.value_counts(rows, "key", "value"), F.floor(F.col("value") / 10)
+    rows = rows.withColumn("bucket", F.floor(F.col("value") / 10))
+    buckets = ranking.rank_buckets(rows, ["key"])
 
-    ranked = ranking.rank_values(counts, ["key"], ["value"], bucket).collect()
+    ranked = ranking.rank_values(rows, buckets, ["key"], ["value"]).collect()
     assert {(r.key, r.value): (r.rows_below, r.group_rows) for r in ranked} == {
         (key, value): (values.index(value), len(values)) for key, values in groups.items() for value in values
     }
 
-    shares = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "high": Fraction(95, 100), "top": Fraction(1)}
-    quantiles = ranking.exact_quantiles(counts, ["key"], "value", bucket, shares).collect()
-    assert {row.key: [row[name] for name in shares] for row in quantiles} == {
-        key: [values[math.ceil(share * len(values)) - 1] for share in shares.values()] for key, values in groups.items()
-    }
+    for share in (Fraction(1, 100), Fraction(1, 2), Fraction(95, 100), Fraction(1)):
+        wanted = ranking.holds_quantile(share)
+        found = ranking.rank_values(rows, buckets.where(wanted), ["key"], ["value"]).where(wanted).collect()
+        assert {row.key: row.value for row in found} == {
+            key: values[math.ceil(share * len(values)) - 1] for key, values in groups.items()
+        }
 
 
 @pytest.mark.parametrize(
