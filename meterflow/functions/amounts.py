@@ -5,11 +5,9 @@ decimal, so that ties and thresholds are decided exactly and totals do not depen
 Both become doubles only when a result is handed out.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 KWH = "decimal(19,3)"
 RATE = "decimal(10,6)"
@@ -17,14 +15,19 @@ MONEY = "decimal(30,15)"
 DAYS = "decimal(25,18)"
 
 
-def watt_hours(kwh: Column) -> Column:
-    """Kilowatt-hours with three decimals as whole watt-hours."""
-    return (kwh.cast("decimal(12,3)") * 1000).cast("long")
+def watt_hours(kwh: str) -> Column:
+    """A SQL expression for kilowatt-hours with three decimals, as whole watt-hours."""
+    return F.expr(f"bigint(CAST({kwh} AS decimal(12,3)) * 1000)")
+
+
+def exact_kwh(wh: str) -> Column:
+    """A SQL expression for whole watt-hours, as decimal kilowatt-hours."""
+    return F.expr(f"CAST(({wh}) * 0.001BD AS {KWH})")
 
 
-def exact_kwh(wh: Column) -> Column:
-    """Whole watt-hours as decimal kilowatt-hours."""
-    return (wh * F.lit(Decimal("0.001"))).cast(KWH)
+def sums(*names: str) -> list[Column]:
+    """Aggregates that add up each of the named columns under its own name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def discounted(charge: Column) -> Column:
@@ -32,12 +35,12 @@ def discounted(charge: Column) -> Column:
     return charge.cast(MONEY) * (1 - F.col("discount"))
 
 
-def percentage(part: Column, whole: Column) -> Column:
-    """``part`` as a percentage of ``whole``; null when that is zero."""
-    return F.try_divide(100 * part.cast("double"), whole.cast("double"))
+def percentage(part: str, whole: str) -> Column:
+    """The column ``part`` as a percentage of the column ``whole``; null when that is zero."""
+    return F.expr(f"try_divide(100 * double({part}), double({whole}))")
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Cast every decimal column to double."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    fields = (StructField(f.name, DoubleType()) if isinstance(f.dataType, DecimalType) else f for f in rows.schema)
+    return rows.to(StructType(list(fields)))

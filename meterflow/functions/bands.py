@@ -1,15 +1,13 @@
 """Time-of-use bands: which hours of the week are charged at which rate."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterflow.functions.amounts import MONEY, exact_kwh
+from meterflow.functions.amounts import MONEY
 
 BANDS = ("night", "peak", "off_peak", "weekend")
 BAND_WH = tuple(f"{band}_wh" for band in BANDS)
+TOTAL_WH = " + ".join(BAND_WH)
 
 # Local clock hours of each part of the day, and days of the week counted from Monday as 0.
 NIGHT_HOURS = (21, 22, 23, 0, 1, 2, 3, 4, 5, 6)
@@ -18,32 +16,23 @@ OFF_PEAK_HOURS = (9, 10, 11, 12, 13, 14, 15, 16)
 SATURDAY, SUNDAY = 5, 6
 
 
-def band_at(day_of_week: Column, hour_of_day: Column) -> Column:
-    """The one band that an hour of the week is charged in: night comes before weekend, weekend before peak."""
-    return (
-        F.when(hour_of_day.isin(*NIGHT_HOURS), "night")
-        .when(day_of_week >= SATURDAY, "weekend")
-        .when(hour_of_day.isin(*PEAK_HOURS), "peak")
-        .otherwise("off_peak")
-    )
+def hour_in(hours: tuple[int, ...]) -> Column:
+    """Whether the row's ``hour_of_day`` is one of ``hours``."""
+    return F.expr(f"hour_of_day IN ({', '.join(map(str, hours))})")
 
 
 def rate_of(band: str) -> Column:
     """The row's unit rate for the band that the column ``band`` names."""
-    return F.coalesce(*(F.when(F.col(band) == name, F.col(f"{name}_rate")) for name in BANDS))
+    choices = " ".join(f"WHEN '{name}' THEN {name}_rate" for name in BANDS)
+    return F.expr(f"CASE {band} {choices} END")
 
 
 def band_sums() -> list[Column]:
     """Aggregates that split ``usage_wh`` by ``band`` into the four ``BAND_WH`` columns."""
-    return [F.expr(f"sum(if(band = '{band}', usage_wh, 0))").alias(f"{band}_wh") for band in BANDS]
-
-
-def total_wh() -> Column:
-    """The energy of all four ``BAND_WH`` columns."""
-    return reduce(add, map(F.col, BAND_WH))
+    return [F.expr(f"sum(if(band = '{band}', usage_wh, 0)) AS {band}_wh") for band in BANDS]
 
 
 def usage_charge() -> Column:
     """What the four ``BAND_WH`` columns cost at the row's unit rates."""
-    charges = (exact_kwh(F.col(f"{band}_wh")) * F.col(f"{band}_rate") for band in BANDS)
-    return reduce(add, charges).cast(MONEY)
+    charges = " + ".join(f"{band}_wh * {band}_rate" for band in BANDS)
+    return F.expr(f"CAST(({charges}) * 0.001BD AS {MONEY})")

@@ -19,7 +19,9 @@ _FEWEST_EXAMPLES = 200
 _UNTRAINED = LinearModel(0.0, {"like_days_median": 1.0})
 
 
-def area_features(readings: DataFrame, meters: DataFrame, area_weather: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def area_features(
+    readings: DataFrame, meters: DataFrame, area_weather: DataFrame, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Per area and hour, its load as ``actual_kwh``, that of a week before as ``baseline_kwh``, and the ``FEATURES``.
 
     The features use only loads that are at least 24 hours old and the weather up to the hour's own day.

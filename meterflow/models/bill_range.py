@@ -26,7 +26,8 @@ def early_projections(periods: DataFrame, daily: DataFrame, known_days: int = 10
 
     ``actual_charge`` is the final charge, and null until every day of the period is metered.
     """
-    days = numbered_period_days(periods, checkpoint(daily.select("meter_id", "local_date", "usage_charge", "total_charge")))
+    charges = checkpoint(daily.select("meter_id", "local_date", "usage_charge", "total_charge"))
+    days = numbered_period_days(periods, charges)
     early = F.col("day_no") <= known_days
     early_charge, length = F.when(early, F.col("total_charge")), F.col("period_days")
     # The fixed charge is certain. Usage may drift in proportion to its size, and more where it varies a lot.
@@ -53,5 +54,6 @@ def fit_bill_range(finished: DataFrame, coverage: float = 0.8) -> BillRange:
 
 def add_bill_range(projections: DataFrame, model: BillRange) -> DataFrame:
     """Add ``low_charge`` and ``high_charge`` to projected periods, finished or in progress."""
-    ends = {"low_charge": model.low, "high_charge": model.high}
-    return projections.withColumns({name: F.col("flat_projection") + end * F.col("at_stake") for name, end in ends.items()})
+    flat, at_stake = F.col("flat_projection"), F.col("at_stake")
+    ends = {"low_charge": flat + model.low * at_stake, "high_charge": flat + model.high * at_stake}
+    return projections.withColumns(ends)

@@ -91,9 +91,8 @@ def estimate_days(
     return (
         _with_local_level(history.join(_fit_responses(history), "meter_id"))
         .where(F.isnull("usage_kwh"))
-        .select(
-            "meter_id", "local_date", "actual_kwh", "baseline_kwh", (F.col("level") + _response()).alias("estimated_kwh")
-        )
+        .withColumn("estimated_kwh", F.col("level") + _response())
+        .select("meter_id", "local_date", "actual_kwh", "baseline_kwh", "estimated_kwh")
     )
 
 
@@ -104,11 +103,11 @@ def _steadied(days: DataFrame) -> DataFrame:
     """
     meter = Window.partitionBy("meter_id")
     usual_count = F.percentile_approx("reading_count", 0.5).over(meter)
-    limits = F.col("limits")
+    trimmed = F.expr("least(greatest(steady_kwh, limits[0]), limits[1])")
     return (
         days.withColumn("steady_kwh", F.col("usage_kwh") * usual_count / F.col("reading_count"))
         .withColumn("limits", F.percentile_approx("steady_kwh", [0.04, 0.96]).over(meter))
-        .withColumn("steady_kwh", F.when(F.isnotnull("usage_kwh"), F.least(F.greatest("steady_kwh", limits[0]), limits[1])))
+        .withColumn("steady_kwh", F.when(F.isnotnull("usage_kwh"), trimmed))
         .drop("limits")
     )
 
@@ -127,7 +126,12 @@ def _fit_responses(history: DataFrame) -> DataFrame:
     ]
     meters = checkpoint(
         history.groupBy("meter_id", "dwelling")
-        .agg(F.count(usage).alias("days"), F.avg("usage_kwh").alias("baseline_kwh"), F.avg(F.abs(usage)).alias("size"), *moments)
+        .agg(
+            F.count(usage).alias("days"),
+            F.avg("usage_kwh").alias("baseline_kwh"),
+            F.avg(F.abs(usage)).alias("size"),
+            *moments,
+        )
         .where(F.col("days") >= FEWEST_DAYS)
     )
     pooled = meters.groupBy("dwelling").agg(*(
@@ -137,7 +141,8 @@ def _fit_responses(history: DataFrame) -> DataFrame:
 
     def slope(name: str) -> Column:
         prior = _PRIOR_SPREAD[name] * F.col(f"{name}_pooled") * F.col("size")
-        return ((F.col(f"{name}_joint") + prior) / (F.col(f"{name}_spread") + _PRIOR_SPREAD[name])).alias(f"{name}_slope")
+        spread = F.col(f"{name}_spread") + _PRIOR_SPREAD[name]
+        return ((F.col(f"{name}_joint") + prior) / spread).alias(f"{name}_slope")
 
     means = (f"{name}_mean" for name in _PRIOR_SPREAD)
     return meters.join(pooled, "dwelling").select("meter_id", "baseline_kwh", *means, *map(slope, _PRIOR_SPREAD))

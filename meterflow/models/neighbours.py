@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterflow.storage import checkpoint
@@ -46,7 +46,8 @@ def nearest_meters(shapes: DataFrame, neighbours: int = 5, recall: float = 0.98,
 
     # Every cell holds its own pivot, so this many cells hold enough meters.
     probes = max(neighbours + 1, _probes_for_recall(shapes, members, pivots.value, neighbours, recall))
-    visitors = checkpoint(_with_nearest_cells(shapes, pivots, probes)).withColumn("cell", F.explode("cells")).drop("cells")
+    routes = checkpoint(_with_nearest_cells(shapes, pivots, probes))
+    visitors = routes.select("meter_id", "shape", F.explode("cells").alias("cell"))
     found = _search_tiles(visitors, members, neighbours, tile_rows)
     return _keep_nearest(found, neighbours).select("meter_id", "neighbour_rank", "neighbour_id", "distance")
 
@@ -61,10 +62,13 @@ def _with_nearest_cells(shapes: DataFrame, pivots: Broadcast, count: int) -> Dat
         for batch in batches:
             yield batch.assign(cells=list(_cells_by_nearness(batch, pivots.value, count)))
 
-    return shapes.select("meter_id", "shape").mapInPandas(route, "meter_id bigint, shape array<double>, cells array<int>")
+    schema = "meter_id bigint, shape array<double>, cells array<int>"
+    return shapes.select("meter_id", "shape").mapInPandas(route, schema)
 
 
-def _probes_for_recall(shapes: DataFrame, members: DataFrame, pivots: pd.DataFrame, neighbours: int, recall: float) -> int:
+def _probes_for_recall(
+    shapes: DataFrame, members: DataFrame, pivots: pd.DataFrame, neighbours: int, recall: float
+) -> int:
     """How many of their nearest cells the trial meters must search to meet ``recall`` of their true neighbours."""
     trials = _sample(shapes, _TRIAL_METERS, seed=2)
 
@@ -86,9 +90,10 @@ def _search_tiles(visitors: DataFrame, members: DataFrame, neighbours: int, tile
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
 
+    # One short row per cell, so at most _MOST_CELLS of them.
     tiling = F.broadcast(blocks(visitors, "visitor_block").join(blocks(members, "member_block"), "cell"))
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             rows.join(tiling, "cell")
             .select("cell", "meter_id", "shape", _own_block(own), _every_block(other))

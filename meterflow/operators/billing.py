@@ -8,8 +8,6 @@ year merges equal days. ``calendar`` follows the local clock and calendar and ha
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +34,8 @@ STATEMENT = (
 
 def billing_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The cells of ``readings``, with ``opens_day`` marking each day's first one on the spine."""
-    first_on_spine = F.min(F.when(F.col("on_spine"), F.col("first_ts"))).over(Window.partitionBy("meter_id", "local_date"))
+    day = Window.partitionBy("meter_id", "local_date")
+    first_on_spine = F.min(F.when(F.col("on_spine"), F.col("first_ts"))).over(day)
     return rollups.spine_cells(readings, zone).withColumn("opens_day", F.col("first_ts") == first_on_spine)
 
 
@@ -47,19 +46,18 @@ def billing_totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     it all adds up on the map side. ``hours_read`` counts the period's whole hours that have a reading.
     """
     inside = F.col("first_ts").between(F.col("bill_start"), F.col("bill_end"))
-    billed = F.col("billed")
     on_the_hour = clock.hour_phase("first_ts") == clock.hour_phase("bill_start")
-    days_per_word = (
-        F.expr(f"bit_count(bit_or(if(billed AND day_of_year div 64 = {word}, shiftleft(1L, day_of_year % 64), 0L)))")
+    days_of_year = " + ".join(
+        f"bit_count(bit_or(if(billed AND day_of_year div 64 = {word}, shiftleft(1L, day_of_year % 64), 0L)))"
         for word in range(6)
     )
     return (
         cells.withColumns({"billed": inside & F.col("on_spine"), "day_of_year": F.dayofyear("local_date")})
         .groupBy(*keys, "bill_start", "bill_end")
         .agg(
-            *(F.sum(F.when(billed, F.col(name)).otherwise(0)).alias(name) for name in (*BAND_WH, "charged_days")),
-            F.count_if(billed & F.col("opens_day")).alias("dates"),
-            reduce(add, days_per_word).alias("days_of_year"),
+            *(F.expr(f"sum(if(billed, {name}, 0)) AS {name}") for name in (*BAND_WH, "charged_days")),
+            F.count_if(F.col("billed") & F.col("opens_day")).alias("dates"),
+            F.expr(days_of_year).alias("days_of_year"),
             F.sum(F.when(inside & on_the_hour, F.bit_count("hour_bits")).otherwise(0)).alias("hours_read"),
         )
     )
@@ -68,9 +66,8 @@ def billing_totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 def period_usage(readings: DataFrame, periods: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The ``billing_totals`` of every valid period, with the ends of its meter's spine. Nothing is priced yet."""
     cells = checkpoint(billing_cells(readings, zone))
-    sliced = billing_slice(billing_bounds(periods, zone), cells.drop("start_ts", "end_ts"), "left")
-    spines = cells.select("meter_id", "start_ts", "end_ts").distinct()
-    return billing_totals(sliced, ["period_id", "meter_id"]).join(spines, "meter_id", "left")
+    sliced = billing_slice(billing_bounds(periods, zone), cells, "left", of_meter=("start_ts", "end_ts"))
+    return billing_totals(sliced, ["period_id", "meter_id", "start_ts", "end_ts"])
 
 
 def usage_between(cells: DataFrame, first_day: date, last_day: date, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -143,8 +140,8 @@ def billing_statement(
 
 def calendar_projection(statements: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Project statements anew by calendar days, keeping the first estimate as ``elapsed_estimated_bill``."""
-    recounted = billing_progress(statements.withColumnRenamed("estimated_bill", "elapsed_estimated_bill"), zone, CALENDAR)
-    return project_bill(billing_daily_averages(recounted, CALENDAR))
+    kept = statements.withColumnRenamed("estimated_bill", "elapsed_estimated_bill")
+    return project_bill(billing_daily_averages(billing_progress(kept, zone, CALENDAR), CALENDAR))
 
 
 def reconcile_invoices(statements: DataFrame, invoices: DataFrame, tolerance: Decimal) -> DataFrame:

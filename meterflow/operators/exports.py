@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow import settings
 from meterflow.functions import clock, text
 from meterflow.functions.clock import DAY_SECONDS, DEFAULT_ZONE, SECOND_MICROS
 from meterflow.operators.joins import join_lookup
@@ -51,7 +50,7 @@ def scan_rows(files: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS) ->
     other_values = F.transform("other_names", lambda name: field(F.array_position(header, name)))
     other_fields = F.when(F.size("other_names") > 0, F.to_json(F.map_from_arrays("other_names", other_values)))
     return (
-        files.repartition(settings.shuffle_partitions(files.sparkSession), *FILE_KEYS)
+        files.repartition(*FILE_KEYS)
         .withColumn("header", text.csv_header(F.col("csv_text")))
         .withColumns({
             "positions": F.array(*(F.array_position(header, name) for name in targets)),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import clock
-from meterflow.functions.amounts import percentage
+from meterflow.functions.amounts import percentage, sums
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import pricing, profiles, series
 from meterflow.operators.joins import fits_broadcast, join_lookup
@@ -28,11 +28,11 @@ def area_hours(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """
     areas = meters.where(F.isnotnull("area")).select("meter_id", "area")
     if fits_broadcast(areas):
-        hours = series.valid_readings(readings).withColumns({"hour": clock.hour_number("ts"), "reading_count": F.lit(1)})
-        located = hours.join(F.broadcast(areas), "meter_id")
+        as_hours = {"hour": clock.hour_number("ts"), "reading_count": F.lit(1)}
+        located = series.valid_readings(readings).withColumns(as_hours).join(F.broadcast(areas), "meter_id")
     else:
         located = series.hourly_usage(readings).join(areas, "meter_id")
-    return located.groupBy("area", "hour").agg(*(F.sum(name).alias(name) for name in ("usage_wh", "reading_count")))
+    return located.groupBy("area", "hour").agg(*sums("usage_wh", "reading_count"))
 
 
 def area_peak_contribution(readings: DataFrame, meters: DataFrame, top_hours: int = 100) -> DataFrame:
@@ -64,7 +64,7 @@ def area_peak_contribution(readings: DataFrame, meters: DataFrame, top_hours: in
             "hours_present",
             (F.col("usage_wh") / 1000).alias("usage_kwh"),
             (F.col("area_wh") / 1000).alias("area_kwh"),
-            percentage(F.col("usage_wh"), F.col("area_wh")).alias("share_perc"),
+            percentage("usage_wh", "area_wh").alias("share_perc"),
         )
     )
 
@@ -99,7 +99,10 @@ def usage_quantiles(readings: DataFrame, meters: DataFrame, zone: str = DEFAULT_
     return (
         join_lookup(pricing.classify(readings, zone), meters.select("meter_id", "area"), ["meter_id"], "left")
         .groupBy("area", "band")
-        .agg(F.count("*").alias("reading_count"), *((quantiles[at] / 1000).alias(name) for at, name in enumerate(shares)))
+        .agg(
+            F.count("*").alias("reading_count"),
+            *((quantiles[at] / 1000).alias(name) for at, name in enumerate(shares)),
+        )
     )
 
 

@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from meterflow.functions import bands, clock
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import billing, pricing, series, spine
+from meterflow.operators.joins import join_lookup
 from meterflow.operators.periods import billing_bounds
+from meterflow.storage import checkpoint
 
 _HOURS_IN_LONGEST_DAY = 26
 
 
-def itemize_hours(readings: DataFrame, periods: DataFrame, meter_rates: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def itemize_hours(
+    readings: DataFrame, periods: DataFrame, meter_rates: DataFrame, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """One row per valid period of a priced meter and spine hour in it, with the charge run up so far.
 
     A gap has a ``reading_count`` of 0 and no usage or charge. Periods and readings meet as whole days, which are
     unpacked only once they are partitioned by period, so no hourly row is ever shuffled.
     """
     first, last = billing.billed_spine()
-    spans = (
-        billing_bounds(periods, zone)
-        .join(spine.series_bounds(readings).join(meter_rates, "meter_id"), "meter_id")
-        .withColumns({"start_ts": first, "end_ts": last})
-    )
+    meters = checkpoint(spine.series_bounds(readings).join(meter_rates, "meter_id"))
+    bounded = join_lookup(billing_bounds(periods, zone), meters, ["meter_id"])
+    spans = bounded.withColumns({"start_ts": first, "end_ts": last})
     hours = (
         spine.split_by_day(spans, zone)
         .withColumn("phase", clock.hour_phase("start_ts"))

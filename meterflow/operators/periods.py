@@ -1,5 +1,7 @@
 """Hand-typed billing periods: reading them, checking them and matching days with them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,25 +46,27 @@ def billing_bounds(periods: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     })
 
 
-def billing_slice(periods: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
+def billing_slice(periods: DataFrame, days: DataFrame, how: str = "inner", of_meter: Sequence[str] = ()) -> DataFrame:
     """Join valid periods with those rows of ``days`` whose meter and ``local_date`` they cover.
 
     This range join runs as an equi-join on meter and month, so a day meets only the periods near it. Periods are
     clipped to the months in which their meter has data, which keeps one that is open until 9999 small.
-    ``days`` is read twice and should be checkpointed.
+    ``days`` should be checkpointed. Its columns ``of_meter``, the same for all a meter's days, also reach the periods
+    that cover no day.
     """
     month = clock.month_number("local_date")
-    held = days.groupBy("meter_id").agg(F.min(month).alias("_first_held"), F.max(month).alias("_last_held"))
+    held = days.groupBy("meter_id", *of_meter).agg(F.min(month).alias("_first_held"), F.max(month).alias("_last_held"))
     first = F.greatest(clock.month_number("first_date"), "_first_held")
     last = F.least(clock.month_number("last_date"), "_last_held")
-    months = F.when(F.isnotnull("_first_held") & (first <= last), F.sequence(first, last))
-    period_months = periods.join(held, "meter_id", "left").select(*periods.columns, F.explode_outer(months).alias("_month"))
-    covers = (
-        (F.col("meter_id") == F.col("_day_meter"))
-        & (F.col("_month") == month)
-        & F.col("local_date").between(F.col("first_date"), F.col("last_date"))
+    months = F.explode_outer(F.when(F.isnotnull("_first_held") & (first <= last), F.sequence(first, last)))
+    covers = "meter_id = _day_meter AND _month = _day_month AND local_date BETWEEN first_date AND last_date"
+    keyed_days = days.drop(*of_meter).withColumnRenamed("meter_id", "_day_meter").withColumn("_day_month", month)
+    return (
+        join_lookup(periods, held, ["meter_id"], "left")
+        .withColumn("_month", months)
+        .join(keyed_days, F.expr(covers), how)
+        .drop("_first_held", "_last_held", "_month", "_day_meter", "_day_month")
     )
-    return period_months.join(days.withColumnRenamed("meter_id", "_day_meter"), covers, how).drop("_month", "_day_meter")
 
 
 def numbered_period_days(periods: DataFrame, daily: DataFrame) -> DataFrame:
@@ -81,7 +85,8 @@ def audit_periods(periods: DataFrame) -> DataFrame:
     """
     parsed = parse_periods(periods)
     span_keys = ["meter_id", "first_date", "last_date"]
-    before = Window.partitionBy("meter_id").orderBy("first_date", "last_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("meter_id").orderBy("first_date", "last_date")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     spans = (
         valid_periods(periods)
         .groupBy(*span_keys)

@@ -18,7 +18,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 
 def plan_spans(winners: DataFrame) -> DataFrame:
-    """Each meter's plans from ``valid_from`` through ``valid_to``; the last is open. A switch to the same plan is none."""
+    """Each meter's successive, differing plans from ``valid_from`` through ``valid_to``; the last is open."""
     by_day = Window.partitionBy("meter_id").orderBy("effective_day")
     return (
         winners.where(F.isnotnull("plan_id"))

@@ -1,10 +1,10 @@
 """Time-of-use pricing, of single readings and of usage that has been summed by band."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import bands
-from meterflow.functions.amounts import DAYS, MONEY, exact_kwh
+from meterflow.functions.amounts import DAYS, MONEY, exact_kwh, sums
 from meterflow.functions.bands import BANDS
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import series
@@ -20,14 +20,13 @@ FLAGS = ("night", "weekend", "peak", "off_peak")
 
 def flag_time_of_use(rows: DataFrame) -> DataFrame:
     """Add the four time-of-use ``FLAGS``, which overlap, and the one ``band`` that the hour is charged in."""
-    day, hour = F.col("day_of_week"), F.col("hour_of_day")
+    band = "CASE WHEN night THEN 'night' WHEN weekend THEN 'weekend' WHEN peak THEN 'peak' ELSE 'off_peak' END"
     return rows.withColumns({
-        "night": hour.isin(*bands.NIGHT_HOURS),
-        "weekend": day >= bands.SATURDAY,
-        "peak": hour.isin(*bands.PEAK_HOURS),
-        "off_peak": hour.isin(*bands.OFF_PEAK_HOURS),
-        "band": bands.band_at(day, hour),
-    })
+        "night": bands.hour_in(bands.NIGHT_HOURS),
+        "weekend": F.col("day_of_week") >= bands.SATURDAY,
+        "peak": bands.hour_in(bands.PEAK_HOURS),
+        "off_peak": bands.hour_in(bands.OFF_PEAK_HOURS),
+    }).withColumn("band", F.expr(band))
 
 
 def classify(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -41,7 +40,7 @@ def split_usage_bands(classified: DataFrame) -> DataFrame:
     ``weekday_kwh`` is peak and off-peak together, so night, weekend and weekday add up to the usage.
     """
 
-    def usage_in(*names: str):
+    def usage_in(*names: str) -> Column:
         return F.when(F.col("band").isin(*names), F.col("usage_wh")).otherwise(0) / 1000
 
     columns = {f"{band}_kwh": usage_in(band) for band in BANDS}
@@ -89,9 +88,9 @@ def daily_band_usage(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
     )
 
 
-def sum_band_usage(usage: DataFrame, *keys) -> DataFrame:
+def sum_band_usage(usage: DataFrame, *keys: Column | str) -> DataFrame:
     """Add up watt-hours by band and ``charged_days`` per ``keys``."""
-    return usage.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in (*bands.BAND_WH, "charged_days")))
+    return usage.groupBy(*keys).agg(*sums(*bands.BAND_WH, "charged_days"))
 
 
 def add_charges(usage: DataFrame) -> DataFrame:
@@ -100,9 +99,9 @@ def add_charges(usage: DataFrame) -> DataFrame:
     Charges are linear in usage, so pricing a sum equals summing priced readings and costs far less.
     """
     return usage.withColumns({
-        **{f"{band}_kwh": exact_kwh(F.col(f"{band}_wh")) for band in BANDS},
-        "weekday_kwh": exact_kwh(F.col("peak_wh") + F.col("off_peak_wh")),
-        "usage_kwh": exact_kwh(bands.total_wh()),
+        **{f"{band}_kwh": exact_kwh(f"{band}_wh") for band in BANDS},
+        "weekday_kwh": exact_kwh("peak_wh + off_peak_wh"),
+        "usage_kwh": exact_kwh(bands.TOTAL_WH),
         "usage_charge": bands.usage_charge(),
-        "daily_charge": (F.col("daily_rate") * F.col("charged_days").cast(DAYS)).cast(MONEY),
-    }).withColumn("total_charge", (F.col("usage_charge") + F.col("daily_charge")).cast(MONEY))
+        "daily_charge": F.expr(f"CAST(daily_rate * CAST(charged_days AS {DAYS}) AS {MONEY})"),
+    }).withColumn("total_charge", F.expr(f"CAST(usage_charge + daily_charge AS {MONEY})"))

@@ -70,7 +70,7 @@ def baseload_estimate(hourly: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
             (F.col("usage_wh") / 1000).alias("usage_kwh"),
             (base / 1000).alias("baseload_kw"),
             (F.col("always_on_wh") / 1000).alias("baseload_kwh"),
-            percentage(F.col("always_on_wh"), F.col("usage_wh")).alias("baseload_perc"),
+            percentage("always_on_wh", "usage_wh").alias("baseload_perc"),
         )
     )
 

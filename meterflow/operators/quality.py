@@ -42,17 +42,16 @@ def series_coverage(readings: DataFrame) -> DataFrame:
         F.sum(F.when(F.isnull("phase"), 0).otherwise(F.col("rows"))).alias("valid_rows"),
         F.sum(F.when(F.isnull("phase"), F.col("rows")).otherwise(0)).alias("invalid_rows"),
     )
-    spine_hours = F.coalesce(clock.whole_hours("start_ts", "end_ts") + 1, F.lit(0))
-    return meters.select(
+    return meters.withColumn("spine_hours", F.coalesce(clock.whole_hours("start_ts", "end_ts") + 1, F.lit(0))).select(
         "meter_id",
         "start_ts",
         "end_ts",
-        spine_hours.alias("spine_hours"),
-        (spine_hours - F.col("hours")).alias("missing_hours"),
+        "spine_hours",
+        (F.col("spine_hours") - F.col("hours")).alias("missing_hours"),
         F.col("repeats").alias("duplicate_rows"),
         (F.col("valid_rows") - F.col("rows")).alias("off_spine_rows"),
         "invalid_rows",
-        percentage(F.col("hours"), spine_hours).alias("complete_perc"),
+        percentage("hours", "spine_hours").alias("complete_perc"),
     )
 
 
@@ -80,7 +79,10 @@ def gap_runs(readings: DataFrame, portal_days: DataFrame, zone: str = DEFAULT_ZO
         spine.split_by_day(spine.spine_gaps(spine.spine_faults(readings)), zone)
         .join(offered.withColumn("offered", F.lit(True)), ["meter_id", "local_date"], "left")
         .groupBy("meter_id", F.col("start_ts").alias("gap_start"), F.col("end_ts").alias("gap_end"))
-        .agg(F.sum(hours).alias("missing_hours"), F.sum(F.when(F.col("offered"), hours).otherwise(0)).alias("offered_hours"))
+        .agg(
+            F.sum(hours).alias("missing_hours"),
+            F.sum(F.when(F.col("offered"), hours).otherwise(0)).alias("offered_hours"),
+        )
     )
 
 

@@ -48,7 +48,8 @@ def displaced_readings(readings: DataFrame, winners: DataFrame) -> DataFrame:
         .where(F.col("copies") > 0)
     )
     invalid = readings.where(~series.is_valid()).groupBy(*readings.columns).agg(F.count("*").alias("copies"))
-    return superseded.withColumn("reason", F.lit("superseded")).unionByName(invalid.withColumn("reason", F.lit("invalid")))
+    reason = F.when(series.is_valid(), "superseded").otherwise("invalid")
+    return superseded.unionByName(invalid).withColumn("reason", reason)
 
 
 def revision_effects(winners: DataFrame, stored: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def revision_effects(winners: DataFrame, stored: DataFrame) -> DataFrame:
     old = (
         series.valid_readings(join_lookup(stored, winners.select(*INSTANT), INSTANT, "left_semi"))
         .groupBy(*INSTANT)
-        .agg(F.count("*").alias("old_rows"), exact_kwh(F.sum("usage_wh")).alias("old_kwh"))
+        .agg(F.count("*").alias("old_rows"), exact_kwh("sum(usage_wh)").alias("old_kwh"))
     )
     action = (
         F.when(F.col("old_rows") == 0, "insert")
@@ -77,8 +78,8 @@ def duplicate_overcharge(readings: DataFrame, meter_rates: DataFrame, zone: str
         .groupBy("meter_id", "month_start", "band")
         .agg(
             F.sum(F.col("copies") - 1).alias("surplus_rows"),
-            exact_kwh(F.sum(F.col("delivered_wh") - F.col("usage_wh"))).alias("surplus_kwh"),
-            exact_kwh(F.sum("usage_wh")).alias("clean_kwh"),
+            exact_kwh("sum(delivered_wh - usage_wh)").alias("surplus_kwh"),
+            exact_kwh("sum(usage_wh)").alias("clean_kwh"),
         )
     )
     rate = bands.rate_of("band")

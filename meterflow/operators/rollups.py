@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import bands, clock
-from meterflow.functions.amounts import DAYS, discounted, percentage
+from meterflow.functions.amounts import DAYS, discounted, percentage, sums
 from meterflow.functions.clock import DEFAULT_ZONE, HOUR_MICROS
 from meterflow.operators import pricing, spine
 from meterflow.operators.pricing import MEASURES
@@ -55,7 +55,7 @@ def combined_cells() -> list[Column]:
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.bit_or("hour_bits").alias("hour_bits"),
-        *(F.sum(name).alias(name) for name in ("reading_count", *bands.BAND_WH)),
+        *sums("reading_count", *bands.BAND_WH),
     ]
 
 
@@ -102,7 +102,8 @@ def affected_cells(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def price_days(cells: DataFrame, meter_rates: DataFrame) -> DataFrame:
     """The nine measures per priced meter and day. Cells off the spine drop out with their part of the charge."""
     days = pricing.sum_band_usage(cells.where("on_spine"), "meter_id", "local_date")
-    return pricing.add_charges(days.join(meter_rates, "meter_id")).select("meter_id", "plan_id", "local_date", *MEASURES)
+    priced = pricing.add_charges(days.join(meter_rates, "meter_id"))
+    return priced.select("meter_id", "plan_id", "local_date", *MEASURES)
 
 
 def daily_totals(readings: DataFrame, meter_rates: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -112,26 +113,25 @@ def daily_totals(readings: DataFrame, meter_rates: DataFrame, zone: str = DEFAUL
 
 def add_shares(totals: DataFrame) -> DataFrame:
     """Add the five ``SHARES``: each band's percentage of the usage, null where that is zero."""
-    usage = F.col("usage_kwh")
-    return totals.withColumns({name: percentage(F.col(name.replace("_perc", "_kwh")), usage) for name in SHARES})
+    return totals.withColumns({name: percentage(name.replace("_perc", "_kwh"), "usage_kwh") for name in SHARES})
 
 
 def monthly_totals(daily: DataFrame) -> DataFrame:
     """The 15 ``METRICS`` per meter and month: summed measures, ``days`` with data and the band shares."""
     months = daily.groupBy(
         "meter_id", "plan_id", F.year("local_date").alias("year"), F.month("local_date").alias("month")
-    ).agg(*(F.sum(name).alias(name) for name in MEASURES), F.count("*").cast("int").alias("days"))
+    ).agg(*sums(*MEASURES), F.count("*").cast("int").alias("days"))
     return add_shares(months)
 
 
 def monthly_metrics(monthly: DataFrame) -> DataFrame:
     """Monthly totals as one row per meter, metric and month; ``report_column`` names the month as yyyy-MM."""
     return (
-        monthly.select(
+        monthly.selectExpr(
             "meter_id",
             "plan_id",
-            F.format_string("%04d-%02d", "year", "month").alias("report_column"),
-            *(F.col(name).cast("double") for name in METRICS),
+            "format_string('%04d-%02d', year, month) AS report_column",
+            *(f"double({name}) AS {name}" for name in METRICS),
         )
         .unpivot(["meter_id", "plan_id", "report_column"], list(METRICS), "metric", "metric_value")
         .select("meter_id", "plan_id", "metric", "report_column", "metric_value")

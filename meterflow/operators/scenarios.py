@@ -20,13 +20,9 @@ def free_power_savings(readings: DataFrame, meter_rates: DataFrame, zone: str =
     the grid can be free.
     """
     drawn = series.valid_readings(readings.where(F.col("usage_kwh") > 0))
-    hours = series.sum_by_hour(drawn, clock.local_hour_number("ts", zone)).withColumns({
-        "local_date": clock.date_of_hour(F.col("hour")),
-        "day_of_week": F.weekday(clock.date_of_hour(F.col("hour"))),
-        "hour_of_day": F.pmod("hour", F.lit(24)).cast("int"),
-    })
-    charge = exact_kwh(F.col("usage_wh")) * F.col("rate")
-    dearest_first = Window.partitionBy("meter_id", "local_date").orderBy(F.desc(F.col("usage_wh") * F.col("rate").cast("double")))
+    hours = series.add_clock_calendar(series.sum_by_hour(drawn, clock.local_hour_number("ts", zone)), F.col("hour"))
+    charge = exact_kwh("usage_wh") * F.col("rate")
+    dearest_first = Window.partitionBy("meter_id", "local_date").orderBy(F.expr("usage_wh * double(rate)").desc())
     sunday = F.col("day_of_week") == bands.SUNDAY
     week_hours = (
         pricing.flag_time_of_use(hours)
@@ -54,28 +50,26 @@ def free_power_savings(readings: DataFrame, meter_rates: DataFrame, zone: str =
 
 def hour_ending_impact(readings: DataFrame, meter_rates: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per priced meter and month, the usage charge if every reading belonged to the hour before its label."""
-    hour_before = F.col("hour_before")
-    band_before = bands.band_at(F.weekday(clock.date_of_hour(hour_before)), F.pmod(hour_before, F.lit(24)))
+    as_labelled = pricing.classify(readings, zone).withColumnsRenamed({"month_start": "own_month", "band": "own_band"})
     usage = F.col("band_kwh")
     return (
-        pricing.classify(readings, zone)
-        .withColumn("hour_before", clock.local_hour_number(clock.add_hours("ts", -1), zone))
-        .groupBy("meter_id", "month_start", "band", band_before.alias("band_before"))
-        .agg(exact_kwh(F.sum("usage_wh")).alias("band_kwh"))
+        pricing.classify(as_labelled.withColumn("ts", clock.add_hours("ts", -1)), zone)
+        .groupBy("meter_id", F.col("own_month").alias("month_start"), "own_band", "band")
+        .agg(exact_kwh("sum(usage_wh)").alias("band_kwh"))
         .join(meter_rates, "meter_id")
         .groupBy("meter_id", "month_start")
         .agg(
             F.sum(usage).alias("usage_kwh"),
-            _sum_where(F.col("band") != F.col("band_before"), usage).alias("moved_kwh"),
-            F.sum(usage * bands.rate_of("band")).alias("usage_charge"),
-            F.sum(usage * bands.rate_of("band_before")).alias("shifted_usage_charge"),
+            _sum_where(F.col("band") != F.col("own_band"), usage).alias("moved_kwh"),
+            F.sum(usage * bands.rate_of("own_band")).alias("usage_charge"),
+            F.sum(usage * bands.rate_of("band")).alias("shifted_usage_charge"),
         )
     )
 
 
 def grid_feed_in(readings: DataFrame, meter_rates: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per priced meter and month with a negative reading, energy drawn and energy fed in, each with its value."""
-    fed, usage = F.col("is_fed"), exact_kwh(bands.total_wh())
+    fed, usage = F.col("is_fed"), exact_kwh(bands.TOTAL_WH)
     return (
         pricing.classify(readings, zone)
         .groupBy("meter_id", "month_start", (F.col("usage_wh") < 0).alias("is_fed"))

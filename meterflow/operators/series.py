@@ -16,6 +16,16 @@ from meterflow.functions.clock import DEFAULT_ZONE, HOUR_MICROS, HOUR_SECONDS
 
 _PACKED_HOURS = 24
 
+_CALENDAR_PARTS = {
+    "month_start": "trunc(local_date, 'month')",
+    "year": "year(local_date)",
+    "month": "month(local_date)",
+    "day": "day(local_date)",
+    "day_of_year": "dayofyear(local_date)",
+    "day_of_week": "weekday(local_date)",
+    "hour_of_day": "int(pmod(clock_hour, 24))",
+}
+
 
 def is_valid() -> Column:
     """Whether a reading has both its instant and its usage."""
@@ -24,25 +34,21 @@ def is_valid() -> Column:
 
 def valid_readings(readings: DataFrame) -> DataFrame:
     """The valid readings, with their usage also in whole watt-hours as ``usage_wh``."""
-    return readings.where(is_valid()).withColumn("usage_wh", watt_hours(F.col("usage_kwh")))
+    return readings.where(is_valid()).withColumn("usage_wh", watt_hours("usage_kwh"))
 
 
 def add_calendar(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Add the local clock time and calendar parts of ``ts``. Spark computes only those that are used."""
-    hour = F.col("clock_hour")
+    timed = rows.withColumn("local_ts", clock.local_time("ts", zone))
+    return add_clock_calendar(timed, clock.local_hour_number("ts", zone))
+
+
+def add_clock_calendar(rows: DataFrame, clock_hour: Column) -> DataFrame:
+    """Add the calendar parts of a numbered hour of the local clock."""
     return (
-        rows.withColumn("clock_hour", clock.local_hour_number("ts", zone))
-        .withColumn("local_date", clock.date_of_hour(hour))
-        .withColumns({
-            "local_ts": clock.local_time("ts", zone),
-            "month_start": F.trunc("local_date", "month"),
-            "year": F.year("local_date"),
-            "month": F.month("local_date"),
-            "day": F.dayofmonth("local_date"),
-            "day_of_year": F.dayofyear("local_date"),
-            "day_of_week": F.weekday("local_date"),
-            "hour_of_day": F.pmod(hour, F.lit(24)).cast("int"),
-        })
+        rows.withColumn("clock_hour", clock_hour)
+        .withColumn("local_date", clock.date_of_hour(F.col("clock_hour")))
+        .withColumns({name: F.expr(part) for name, part in _CALENDAR_PARTS.items()})
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import clock
+from meterflow.functions.amounts import sums
 
 
 def merge_spans(spans: DataFrame, summed: Sequence[str], within_hours: int = 1) -> DataFrame:
@@ -21,5 +22,5 @@ def merge_spans(spans: DataFrame, summed: Sequence[str], within_hours: int = 1)
         spans.withColumn("opened_at", F.when(opens_span, F.col("start_ts")))
         .withColumn("start_ts", F.max("opened_at").over(in_order))
         .groupBy("meter_id", "start_ts")
-        .agg(F.max("end_ts").alias("end_ts"), *(F.sum(name).alias(name) for name in summed))
+        .agg(F.max("end_ts").alias("end_ts"), *sums(*summed))
     )

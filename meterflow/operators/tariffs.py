@@ -1,9 +1,6 @@
 """Rate cards: checking them, grossing them up and matching them with meters."""
 
 import json
-from decimal import Decimal
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,31 +20,27 @@ _INLINE_CATALOG_BYTES = 256 << 10
 
 def gross_rates(tariffs: DataFrame) -> DataFrame:
     """Turn each card's five prices from cents before tax into dollars with tax."""
-    to_dollars = F.col("tax_multiplier") * F.lit(Decimal("0.01"))
-    rates = ((F.col(f"{price}_cents") * to_dollars).cast(RATE).alias(f"{price}_rate") for price in PRICES)
-    return tariffs.select("plan_id", *rates, "discount")
+    rates = (f"CAST({price}_cents * 0.01BD * tax_multiplier AS {RATE}) AS {price}_rate" for price in PRICES)
+    return tariffs.selectExpr("plan_id", *rates, "discount")
 
 
 def tariff_catalog(tariffs: DataFrame) -> DataFrame:
     """One row per plan with its status: repeated, incomplete or accepted. Only accepted plans show their rates."""
-    status = (
-        F.when(F.col("cards") > 1, "repeated")
-        .when(reduce(or_, map(F.isnull, CARD_TERMS)), "incomplete")
-        .otherwise("accepted")
-    )
-    shown = (F.when(F.col("status") == "accepted", F.col(term)).alias(term) for term in CARD_TERMS)
+    has_null = " OR ".join(f"{term} IS NULL" for term in CARD_TERMS)
+    status = f"CASE WHEN cards > 1 THEN 'repeated' WHEN {has_null} THEN 'incomplete' ELSE 'accepted' END"
+    shown = (f"if(status = 'accepted', {term}, NULL) AS {term}" for term in CARD_TERMS)
     return (
         gross_rates(tariffs)
         .groupBy("plan_id")
-        .agg(F.count("*").alias("cards"), *(F.max(term).alias(term) for term in CARD_TERMS))
-        .withColumn("status", status)
-        .select("plan_id", "status", "cards", *shown)
+        .agg(F.count("*").alias("cards"), *(F.expr(f"max({term}) AS {term}") for term in CARD_TERMS))
+        .withColumn("status", F.expr(status))
+        .selectExpr("plan_id", "status", "cards", *shown)
     )
 
 
 def usable_rates(tariffs: DataFrame) -> DataFrame:
     """The gross rates and discount of every accepted plan."""
-    return tariff_catalog(tariffs).where(F.col("status") == "accepted").select("plan_id", *CARD_TERMS)
+    return tariff_catalog(tariffs).where(F.col("status") == "accepted").drop("status", "cards")
 
 
 def rejected_cards(tariffs: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ FROM ({BILLING_BOUNDS_SQL}) JOIN spine_hours h USING (meter_id) WHERE ts BETWEEN
 
 RECONCILE_INVOICES_SQL = f"""
 WITH latest AS (
-    SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY period_id ORDER BY issued_at DESC, invoice_id DESC) = 1
+    SELECT * FROM invoices
+    QUALIFY row_number() OVER (PARTITION BY period_id ORDER BY issued_at DESC, invoice_id DESC) = 1
 ), metered AS (
     SELECT period_id, count(DISTINCT ts) AS hours_read
     FROM ({BILLING_BOUNDS_SQL}) JOIN ({VALID_READINGS_SQL}) USING (meter_id)
@@ -79,9 +80,9 @@ WHERE actual > 0 AND day_no < period_days GROUP BY day_no
 
 BILLING_PERIOD_AUDIT_SQL = f"""
 WITH spaced AS (
-    SELECT period_id, (first_date - 1 - max(last_date) OVER (PARTITION BY meter_id ORDER BY first_date, last_date, period_id
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))::INT AS days_apart
-    FROM ({VALID_PERIODS_SQL})
+    SELECT period_id, (first_date - 1 - max(last_date) OVER earlier)::INT AS days_apart FROM ({VALID_PERIODS_SQL})
+    WINDOW earlier AS (PARTITION BY meter_id ORDER BY first_date, last_date, period_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT *, CASE WHEN first_date IS NULL OR last_date IS NULL THEN 'bad_date' WHEN first_date > last_date THEN 'reversed'
                WHEN days_apart < 0 THEN 'overlap' WHEN days_apart > 0 THEN 'hole' ELSE 'ok' END AS status

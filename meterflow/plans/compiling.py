@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.concurrency import side_by_side
 from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import billing, exports, pricing, rollups, spine, tariffs
 from meterflow.operators.exports import EXTRA_COLUMNS
-from meterflow.plans.concurrency import side_by_side
 from meterflow.plans.ingest import load_exports
 from meterflow.sources import csv_reports
 from meterflow.sources.outputs import Outputs

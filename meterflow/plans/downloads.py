@@ -14,6 +14,8 @@ from meterflow.sources.tables import Tables
 AS_OF = date(2026, 7, 22)
 BACKFILL_STOP_DAY = date(2023, 3, 5)
 
+_WORK_ORDER = ("meter_id", "visit_order")
+
 
 def export_manifest(spark: SparkSession, data_dir: str, *, exports_dir: str | None = None) -> DataFrame:
     """List the day that each export file holds, going by its name alone."""
@@ -55,8 +57,8 @@ def plan_downloads(
     else:
         marks = downloads.fixed_marks(tables.meters, stop_day)
     due = downloads.pending_exports(downloads.backfill_days(tables.portal_days, marks, as_of), manifest)
-    work_list = due.select("meter_id", "usage_day", "stop_day", "visit_order")
-    return Outputs(spark, output_dir).publish("downloads_due", work_list.sortWithinPartitions("meter_id", "visit_order"))
+    work_list = due.select("meter_id", "usage_day", "stop_day", "visit_order").sortWithinPartitions(*_WORK_ORDER)
+    return Outputs(spark, output_dir).publish("downloads_due", work_list)
 
 
 def backfill_missing_days(
@@ -76,5 +78,5 @@ def backfill_missing_days(
     names = tables.export_listing.select(*FILE_KEYS).unionByName(tables.readings.select(*FILE_KEYS).distinct())
     visits = downloads.backfill_days(tables.portal_days, downloads.fixed_marks(tables.meters, stop_day), as_of)
     due = downloads.pending_exports(visits, downloads.export_manifest(names))
-    work_list = due.select("meter_id", "usage_day", "visit_order", "offered_at")
-    return Outputs(spark, output_dir).publish("backfill_due", work_list.sortWithinPartitions("meter_id", "visit_order"))
+    work_list = due.select("meter_id", "usage_day", "visit_order", "offered_at").sortWithinPartitions(*_WORK_ORDER)
+    return Outputs(spark, output_dir).publish("backfill_due", work_list)

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.concurrency import side_by_side
 from meterflow.functions import clock
 from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import exports, tariffs
 from meterflow.operators.exports import EXTRA_COLUMNS, FILE_KEYS
-from meterflow.plans.concurrency import side_by_side
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import READING_COLUMNS, Tables
 from meterflow.storage import checkpoint_table

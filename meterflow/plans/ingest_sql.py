@@ -1,7 +1,7 @@
 """What the jobs in ``ingest`` return, in DuckDB SQL."""
 
 from meterflow.plans.downloads_sql import EXPORT_MANIFEST_SQL
-from meterflow.plans.shared_sql import USABLE_RATES_SQL, band, each, from_local, local, utc
+from meterflow.plans.shared_sql import PRICES, USABLE_RATES_SQL, band, each, from_local, local, utc
 
 SCAN_EXPORT_ROWS_SQL = r"""
 WITH texts AS (
@@ -64,7 +64,8 @@ WITH contents AS (
     SELECT meter_id, source_file, count(*) AS accepted, max(local_date) AS last_content_day
     FROM ({ACCEPTED_READINGS_SQL}) GROUP BY ALL
 ), files AS (
-    SELECT *, first_value(source_file) OVER (PARTITION BY meter_id, csv_text ORDER BY landed_at, source_file) AS original
+    SELECT *,
+           first_value(source_file) OVER (PARTITION BY meter_id, csv_text ORDER BY landed_at, source_file) AS original
     FROM export_files
 )
 SELECT meter_id, source_file, held_day, coalesce(accepted, 0) AS accepted_rows, last_content_day,
@@ -77,8 +78,9 @@ LEFT JOIN ({EXPORT_MANIFEST_SQL}) USING (meter_id, source_file)
 """
 
 TARIFF_CATALOG_SQL = f"""
-SELECT plan_id, CASE WHEN cards > 1 THEN 'repeated' WHEN discount IS NULL THEN 'incomplete' ELSE 'accepted' END AS status,
-       cards, {each("{0}_rate::DOUBLE AS {0}_rate", ("daily", "night", "peak", "off_peak", "weekend"))},
+SELECT plan_id,
+       CASE WHEN cards > 1 THEN 'repeated' WHEN discount IS NULL THEN 'incomplete' ELSE 'accepted' END AS status,
+       cards, {each("{0}_rate::DOUBLE AS {0}_rate", PRICES)},
        discount::DOUBLE AS discount
 FROM (SELECT plan_id, count(*) AS cards FROM tariffs GROUP BY ALL) LEFT JOIN ({USABLE_RATES_SQL}) USING (plan_id)
 """

@@ -36,7 +36,8 @@ def compact_readings(
     ``displaced_readings``.
     """
     readings, outputs = Tables(spark, data_dir).readings, Outputs(spark, output_dir)
-    dated = revisions.latest_deliveries(readings).drop("delivered_wh").withColumn("local_date", clock.local_date("ts", zone))
+    latest = revisions.latest_deliveries(readings).drop("delivered_wh")
+    dated = latest.withColumn("local_date", clock.local_date("ts", zone))
     outputs.write("compact_readings", dated, partition_by="local_date")
     winners = outputs.read("compact_readings", dated.schema)
     outputs.write("displaced_readings", revisions.displaced_readings(readings, winners))

@@ -51,7 +51,9 @@ def usage_spikes(spark: SparkSession, data_dir: str, *, factor: int = 5) -> Data
     return as_doubles(quality.usage_spikes(Tables(spark, data_dir).readings, factor))
 
 
-def arrival_lateness(spark: SparkSession, data_dir: str, *, late_hours: int = 72, zone: str = DEFAULT_ZONE) -> DataFrame:
+def arrival_lateness(
+    spark: SparkSession, data_dir: str, *, late_hours: int = 72, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Measure how late readings arrive, by area and month, to know when totals can be trusted."""
     tables = Tables(spark, data_dir)
     return quality.arrival_lateness(tables.readings, tables.meters, late_hours, zone)

@@ -49,7 +49,8 @@ FROM ({VALID_READINGS_SQL}) v WINDOW in_order AS (PARTITION BY meter_id ORDER BY
 """
 
 GAP_RUNS_SQL = f"""
-SELECT m.meter_id, min(ts) AS gap_start, max(ts) AS gap_end, count(*) AS missing_hours, count(usage_day) AS offered_hours
+SELECT m.meter_id, min(ts) AS gap_start, max(ts) AS gap_end, count(*) AS missing_hours,
+       count(usage_day) AS offered_hours
 FROM (SELECT *, ts - to_hours(row_number() OVER (PARTITION BY meter_id ORDER BY ts)) AS run
       FROM ({SPINE_COUNTS_SQL}) WHERE readings = 0) m
 LEFT JOIN ({OFFERED_DAYS_SQL}) o ON o.meter_id = m.meter_id AND usage_day = {local("ts")}::DATE

@@ -11,6 +11,7 @@ MEASURES = (
     "usage_kwh", "usage_charge", "daily_charge", "total_charge",
     "weekend_kwh", "night_kwh", "weekday_kwh", "off_peak_kwh", "peak_kwh",
 )
+PRICES = ("daily", "night", "peak", "off_peak", "weekend")
 SHARED_BANDS = ("night", "weekend", "weekday", "off_peak", "peak")
 
 
@@ -66,7 +67,7 @@ FROM ({VALID_READINGS_SQL}) GROUP BY ALL
 
 USABLE_RATES_SQL = f"""
 SELECT plan_id, discount,
-       {each("({0}_cents * tax_multiplier * 0.01)::DECIMAL(20,6) AS {0}_rate", ("daily", "night", "peak", "off_peak", "weekend"))}
+       {each("({0}_cents * tax_multiplier * 0.01)::DECIMAL(20,6) AS {0}_rate", PRICES)}
 FROM (SELECT * FROM tariffs QUALIFY count(*) OVER (PARTITION BY plan_id) = 1)
 WHERE COLUMNS(*) IS NOT NULL
 """
@@ -119,7 +120,8 @@ def spine(readings: str) -> str:
 def daily(readings: str) -> str:
     """The nine measures per priced meter and day."""
     return f"""
-    SELECT meter_id, plan_id, local_date, {each("sum({0}) AS {0}")} FROM ({priced(readings)}) WHERE on_spine GROUP BY ALL
+    SELECT meter_id, plan_id, local_date, {each("sum({0}) AS {0}")}
+    FROM ({priced(readings)}) WHERE on_spine GROUP BY ALL
     """
 
 

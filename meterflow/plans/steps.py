@@ -163,8 +163,11 @@ def project_bill(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE
     return statements(Tables(spark, data_dir), zone).select(*_PERIOD, *billing.PROJECTIONS)
 
 
-def backfill_days(spark: SparkSession, data_dir: str, *, exports_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def backfill_days(
+    spark: SparkSession, data_dir: str, *, exports_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """List the days that each meter's next download run would visit, whether or not they are held."""
     tables = Tables(spark, data_dir, exports_dir)
     marks = downloads.high_water_marks(tables.meters, downloads.export_manifest(tables.export_listing), as_of)
-    return downloads.backfill_days(tables.portal_days, marks, as_of).select("meter_id", "usage_day", "stop_day", "visit_order")
+    visits = downloads.backfill_days(tables.portal_days, marks, as_of)
+    return visits.select("meter_id", "usage_day", "stop_day", "visit_order")

@@ -6,6 +6,7 @@ from meterflow.plans.quality_sql import SPINE_COUNTS_SQL
 from meterflow.plans.shared_sql import (
     METER_RATES_SQL,
     PRICED_READINGS_SQL,
+    PRICES,
     SHARED_BANDS,
     VALID_PERIODS_SQL,
     VALID_READINGS_SQL,
@@ -55,8 +56,7 @@ FROM (SELECT *, usage_kwh::DOUBLE AS kwh FROM ({VALID_READINGS_SQL}))
 """
 
 GROSS_RATES_SQL = f"""
-SELECT meter_id, plan_id, {each("{0}_rate::DOUBLE AS {0}_rate", ("daily", "night", "peak", "off_peak", "weekend"))},
-       discount::DOUBLE AS discount
+SELECT meter_id, plan_id, {each("{0}_rate::DOUBLE AS {0}_rate", PRICES)}, discount::DOUBLE AS discount
 FROM ({METER_RATES_SQL})
 """
 

@@ -17,7 +17,9 @@ SELECT meter_id, plan_id, ts, night, weekend, peak, off_peak, rate::DOUBLE AS ra
 FROM ({PRICED_READINGS_SQL})
 """
 
-DAILY_TOTALS_SQL = f"SELECT meter_id, plan_id, local_date, {each('{0}::DOUBLE AS {0}')} FROM ({daily(VALID_READINGS_SQL)})"
+DAILY_TOTALS_SQL = f"""
+SELECT meter_id, plan_id, local_date, {each("{0}::DOUBLE AS {0}")} FROM ({daily(VALID_READINGS_SQL)})
+"""
 
 MONTHLY_TOTALS_SQL = monthly(VALID_READINGS_SQL)
 
@@ -42,7 +44,8 @@ GROUP BY GROUPING SETS ((account_id, month_start), (account_id), (d.plan_id, mon
 """
 
 PRICE_WITH_PLAN_HISTORY_SQL = f"""
-SELECT * EXCLUDE (charge, discount), charge::DOUBLE AS total_charge, charge::DOUBLE * (1 - discount) AS discounted_charge
+SELECT * EXCLUDE (charge, discount), charge::DOUBLE AS total_charge,
+       charge::DOUBLE * (1 - discount) AS discounted_charge
 FROM (SELECT v.meter_id, month_start, h.plan_id, count(DISTINCT local_date)::INT AS days,
              sum(v.usage_kwh)::DOUBLE AS usage_kwh, discount,
              count(DISTINCT local_date) * any_value(daily_rate) + sum(v.usage_kwh * {rate("band")}) AS charge

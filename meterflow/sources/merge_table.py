@@ -51,7 +51,7 @@ class MergeTable:
         self._outputs = outputs
         self._name = name
         self._partition = partitioning
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._stored_schema = StructType([*self._schema, StructField(partitioning.name, partitioning.data_type)])
         self._staging = f"merges/{name}"
         self._state_file = f"merges/{name}.json"
@@ -141,7 +141,7 @@ class MergeTable:
         return stored.drop(self._partition.name)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        return rows.selectExpr(*self._schema.names).to(self._schema)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return self._conform(rows).withColumn(self._partition.name, self._partition.value)

@@ -24,7 +24,8 @@ CSV_OPTIONS = {
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(1).selectExpr(*columns).limit(0)
 
 
 class Outputs:
@@ -66,7 +67,7 @@ class Outputs:
             schema = StructType.fromDDL(schema)
         if not storage.exists(self.spark, self.path(name)):
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as written."""
@@ -76,7 +77,9 @@ class Outputs:
     def publish_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a folder of CSV files with headers and return it as written."""
         rows.write.options(**CSV_OPTIONS).csv(self.path(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(self.path(name), mode="FAILFAST")
+        # Null is written as nothing and empty text as two quotes; by default both would be read as null.
+        reader = self.spark.read.schema(rows.schema).options(**CSV_OPTIONS, nullValue=uuid.uuid4().hex)
+        return reader.csv(self.path(name), mode="FAILFAST")
 
     def read_json(self, name: str) -> dict | None:
         return storage.read_json(self.spark, self.path(name))

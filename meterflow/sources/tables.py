@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow import storage
@@ -37,7 +39,7 @@ _ANY_FILE_AGE = "36500d"
 
 
 class Tables:
-    """The tables in a data folder.
+    """The tables in a data folder, each as it is when first used.
 
     A table is the Parquet file or folder ``<name>.parquet``; one that is typed by hand may be ``<name>.csv``.
     With ``exports_dir``, export files come from per-meter download folders instead of ``export_files``.
@@ -64,65 +66,65 @@ class Tables:
         # A plain path must be a folder; a pattern with one choice may also match a single file.
         return reader.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
-    @property
+    @cached_property
     def export_files(self) -> DataFrame:
-        """One row per export file, with its content."""
+        """One row per export file, with its content. Files in folders are opened once and then checkpointed."""
         if not self.exports_dir:
             return self.read("export_files")
         filled = export_folders.read_exports(self.spark.read, self.exports_dir)
         empty = export_folders.list_exports(self.spark, self.exports_dir, only_empty=True)
-        return filled.unionByName(empty, allowMissingColumns=True)
+        return storage.checkpoint(filled.unionByName(empty, allowMissingColumns=True))
 
-    @property
+    @cached_property
     def export_listing(self) -> DataFrame:
         """One row per export file. No content is read."""
         if self.exports_dir:
             return export_folders.list_exports(self.spark, self.exports_dir)
         return self.read("export_files").drop("csv_text")
 
-    @property
+    @cached_property
     def readings(self) -> DataFrame:
         return self.read("readings")
 
-    @property
+    @cached_property
     def portal_days(self) -> DataFrame:
         return self.read("portal_days")
 
-    @property
+    @cached_property
     def meters(self) -> DataFrame:
         return self.read("meters")
 
-    @property
+    @cached_property
     def tariffs(self) -> DataFrame:
         return self.read("tariffs")
 
-    @property
+    @cached_property
     def billing_periods(self) -> DataFrame:
         return self.read("billing_periods")
 
-    @property
+    @cached_property
     def invoices(self) -> DataFrame:
         return self.read("invoices")
 
-    @property
+    @cached_property
     def plan_changes(self) -> DataFrame:
         return self.read("plan_changes")
 
-    @property
+    @cached_property
     def area_weather(self) -> DataFrame:
         return self.read("area_weather")
 
-    @property
+    @cached_property
     def rates(self) -> DataFrame:
         """The usable rate cards, in dollars with tax."""
         return tariffs.usable_rates(self.tariffs)
 
-    @property
+    @cached_property
     def meter_rates(self) -> DataFrame:
         """Every meter whose plan has a usable card, with that card."""
         return tariffs.meter_rates(self.meters, self.rates)
 
-    @property
+    @cached_property
     def valid_periods(self) -> DataFrame:
         """The billing periods whose days can be read and are in order."""
         return periods.valid_periods(self.billing_periods)

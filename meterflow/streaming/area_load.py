@@ -1,9 +1,10 @@
 """Live load of each network area in sliding windows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import clock
+from meterflow.functions.amounts import sums
 from meterflow.operators import series
 from meterflow.operators.joins import join_lookup
 from meterflow.sources.merge_table import MergeTable, by_month
@@ -75,16 +76,12 @@ def _sliding_windows(readings: DataFrame, areas: DataFrame, window_hours: int) -
     return (
         join_lookup(series.valid_readings(readings), areas, ["meter_id"], "left")
         .groupBy("area", clock.hour_start("ts").alias("hour"))
-        .agg(F.count("*").alias("reading_count"), F.sum("usage_wh").alias("usage_wh"), F.max("usage_wh").alias("max_wh"))
+        .agg(F.count("*").alias("reading_count"), *sums("usage_wh"), F.max("usage_wh").alias("max_wh"))
         .groupBy("area", F.window("hour", f"{window_hours} hours", "1 hour"))
         .agg(*_window_totals())
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
 
 
-def _window_totals() -> list:
-    return [
-        F.sum("reading_count").alias("reading_count"),
-        F.sum("usage_wh").alias("usage_wh"),
-        F.max("max_wh").alias("max_wh"),
-    ]
+def _window_totals() -> list[Column]:
+    return [*sums("reading_count", "usage_wh"), F.max("max_wh").alias("max_wh")]

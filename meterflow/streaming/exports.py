@@ -1,7 +1,10 @@
 """Loading export files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.concurrency import side_by_side
 from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import exports
@@ -33,12 +36,16 @@ def ingest_new_exports(
     """
     outputs = Outputs(spark, output_dir)
 
-    def take_batch(files: DataFrame, batch_id: int) -> None:
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        files = checkpoint(batch)
         normalized = checkpoint(exports.normalize(exports.scan_rows(files), zone))
-        outputs.append_batch(READINGS, exports.accepted(normalized).select(*READING_COLUMNS), batch_id)
-        outputs.append_batch("rejected_rows", exports.rejected(normalized), batch_id)
-        outputs.append_batch("rejected_files", exports.refused_files(files), batch_id)
-        outputs.append_batch("ingested_files", files.select(*FILE_KEYS, "landed_at"), batch_id)
+        additions = {
+            READINGS: exports.accepted(normalized).select(*READING_COLUMNS),
+            "rejected_rows": exports.rejected(normalized),
+            "rejected_files": exports.refused_files(files),
+            "ingested_files": files.select(*FILE_KEYS, "landed_at"),
+        }
+        side_by_side(spark, *(partial(outputs.append_batch, name, rows, batch_id) for name, rows in additions.items()))
 
     landed = Tables(spark, data_dir, exports_dir).stream("export_files", files_per_batch)
     run_to_end(landed, outputs, "ingest", take_batch)

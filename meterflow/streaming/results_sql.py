@@ -5,7 +5,8 @@ from meterflow.plans.ingest_sql import TYPED_ROWS_SQL
 from meterflow.plans.shared_sql import HOUR, PRICED_READINGS_SQL, VALID_PERIODS_SQL, VALID_READINGS_SQL, hours, utc
 
 LOAD_REPORT_SQL = f"""
-SELECT meter_id, source_file, count(line_no) - count(reject_reason) AS rows_loaded, count(reject_reason) AS rows_rejected,
+SELECT meter_id, source_file, count(line_no) - count(reject_reason) AS rows_loaded,
+       count(reject_reason) AS rows_rejected,
        (sum(t.usage_kwh) FILTER (reject_reason IS NULL))::DOUBLE AS usage_kwh,
        min(ts) FILTER (reject_reason IS NULL) AS first_ts, max(ts) FILTER (reject_reason IS NULL) AS last_ts
 FROM export_files LEFT JOIN ({TYPED_ROWS_SQL}) t USING (meter_id, source_file) GROUP BY meter_id, source_file
@@ -36,7 +37,8 @@ METER_HEALTH_SQL = f"""
 WITH seen AS (
     SELECT meter_id, date_trunc('hour', ts) AS seen_hour, count(*) AS readings FROM ({VALID_READINGS_SQL}) GROUP BY ALL
 ), stepped AS (
-    SELECT *, {hours("lag(seen_hour) OVER (PARTITION BY meter_id ORDER BY seen_hour)", "seen_hour")} - 1 AS gap FROM seen
+    SELECT *, {hours("lag(seen_hour) OVER (PARTITION BY meter_id ORDER BY seen_hour)", "seen_hour")} - 1 AS gap
+    FROM seen
 )
 SELECT meter_id, min(seen_hour) AS first_hour, max(seen_hour) AS last_hour, count(*) AS hours_seen,
        coalesce(sum(gap), 0)::BIGINT AS missing_hours, count(*) FILTER (gap > 0) AS open_gaps,

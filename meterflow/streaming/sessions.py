@@ -41,7 +41,8 @@ def stream_high_use_sessions(
     def take_batch(heavy: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(merge_spans(_spans_by_hour(heavy, zone), _TOTALS))
         nearby = _within_reach(sessions.read(), arrived)
-        sessions.replace(nearby.select("meter_id", "start_ts"), merge_spans(nearby.unionByName(arrived), _TOTALS), batch_id)
+        merged = merge_spans(nearby.unionByName(arrived), _TOTALS)
+        sessions.replace(nearby.select("meter_id", "start_ts"), merged, batch_id)
 
     readings = Tables(spark, data_dir).stream("readings", files_per_batch).select("meter_id", "ts", "usage_kwh")
     run_to_end(readings.where(F.col("usage_kwh") >= heavy_kwh), outputs, "high_use_sessions", take_batch)
@@ -73,7 +74,8 @@ def _spans_by_hour(heavy: DataFrame, zone: str) -> DataFrame:
 def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored sessions that come within an hour of the time that their meter's arrivals span."""
     reach = arrived.groupBy("meter_id").agg(
-        clock.add_hours(F.min("start_ts"), -1).alias("reach_from"), clock.add_hours(F.max("end_ts"), 1).alias("reach_to")
+        clock.add_hours(F.min("start_ts"), -1).alias("reach_from"),
+        clock.add_hours(F.max("end_ts"), 1).alias("reach_to"),
     )
     nearby = stored.join(reach, "meter_id").where("end_ts >= reach_from AND start_ts <= reach_to")
     return checkpoint(nearby.select(*stored.columns))

@@ -12,7 +12,7 @@ METERS = (CROWDED, 0, HALF_PAST, SHIFTING, SPARSE, ONLY_INVALID, SILENT, *range(
 # The days before both clock changes, a new year and the first of June, and the same June days a year earlier.
 STRETCHES = (date(2025, 5, 29), date(2025, 9, 26), date(2025, 12, 30), date(2026, 4, 3), date(2026, 5, 29))
 
-PLANS = ("distinct", "twin", "taxed", "pays_back", "Distinct", "distinct ", "twice", "gappy", "é", None)
+PLANS = ("distinct", "twin", "taxed", "pays_back", "Distinct", "distinct ", "twice", "gappy", "", None)
 AREAS = ("north", "south", "", None)
 
 BAD_LABELS = (
@@ -21,6 +21,7 @@ BAD_LABELS = (
     "1:00AM 5th April 26", "2:00AM 28th September 2025", "2:30AM 28th September 2025", "2:00AM 5th April 2026",
     "02:00am 05TH APRIL 2026", "2:30AM 5 April 2026", "1:00AM 0th April 2026", "١:00AM 5th April 2026",
 )
+WITHOUT_READINGS = (None, "", "", "\n\r\n", "﻿", "date,usage", "Date,Usage\n1,2", "<html>\n</html>")
 ODD_USAGE = (
     "", "kWh", " kWh", "1.0005 kWh", "-1.0005 kWh", "+2 kWh", "  3.5  kWh", "1e3 kWh", ".5 kWh", "5. kWh", "NaN kWh",
     "123456789 kWh", "0.00049999999999999999999999999999999999999999 kWh", "1.25⚡⚡⚡⚡", "\t1 kWh", "1,5 kWh", "640 Wh",
@@ -53,7 +54,7 @@ def _tariffs() -> list[dict]:
         card("twin"),
         card("taxed", "116.29", "11.12", "23.32", "23.32", "11.12", "1.15", "0.08"),
         card("pays_back", "0", "-5.55", "90", "0", "33.33", "1.15", "0.0333"),
-        card("é", "10", "31", "31", "31", "31", "1", "0"),
+        card("", "10", "31", "31", "31", "31", "1", "0"),
         card("dear", "99999.99", "999", "999", "999", "999", "9.99", "0"),
         card("twice"),
         card("twice"),
@@ -107,29 +108,39 @@ def _readings(rng: random.Random) -> list[dict]:
     for _ in range(500):
         add(CROWDED, crowded_instant)
     rows += [rows[-1]] * 1000 + rng.sample(rows, 50)
-    rows += [reading(meter_id, *fields) for meter_id in (0, ONLY_INVALID) for fields in ((None, 1), (crowded_instant, None))]
+    rows += [
+        reading(meter_id, *fields) for meter_id in (0, ONLY_INVALID) for fields in ((None, 1), (crowded_instant, None))
+    ]
     rng.shuffle(rows)
     return rows
 
 
 def _export_files(rng: random.Random) -> list[dict]:
     files = {}
-    for meter_id in (CROWDED, 0, HALF_PAST, 14, 16, 19, UNREGISTERED):
+    for meter_id in (CROWDED, 0, HALF_PAST, 14, 18, 19, UNREGISTERED):
         first_day = rng.choice((STRETCHES[1], STRETCHES[3]))
-        days = [first_day + offset * DAY for offset in (0, 1, 2, 2, 2, 4)] + [date(2026, 7, 1), date(2026, 7, 29)] * (meter_id in (0, 2))
+        days = [first_day + offset * DAY for offset in (0, 1, 2, 2, 2, 4)]
+        if meter_id in (0, HALF_PAST):
+            days += [date(2026, 7, 1), date(2026, 7, 29)]
         for day in days:
             name = export_name(day)
-            name = rng.choice((name, name, f"x {name}", name.replace("_", " "), name.upper(), f"{name}.tmp", f"{name}\n"))
+            name = rng.choice(
+                (name, name, f"x {name}", name.replace("_", " "), name.upper(), f"{name}.tmp", f"{name}\n")
+            )
             minutes = 30 if meter_id == HALF_PAST else 0
             text = _export_text(rng, [ts + timedelta(minutes=minutes) for ts in hours_of(day)])
             files[meter_id, name] = text
             if rng.random() < 0.2:
                 files[meter_id, export_name(day + rng.choice((7, 500)) * DAY)] = text
-        for number, text in enumerate((None, "", "", "\n\r\n", "\ufeff", "date,usage", "Date,Usage\n1,2", "<html>\n</html>")):
+        for number, text in enumerate(WITHOUT_READINGS):
             files[meter_id, f"{number} to 11_59PM {27 + number}th february 2026.csv"] = text
     return [export_file(text, name, meter_id, instant(_any_day(rng))) for (meter_id, name), text in files.items()]
 
 
+def _usage_text(rng: random.Random) -> str:
+    return f"{rng.choice((1, 3, rng.uniform(-1, 4))):.2f} kWh"
+
+
 def _export_text(rng: random.Random, instants: list) -> str:
     header = rng.choice((["date", "usage"], ["usage", "date"], ["note", "date", "", "usage", "read_type", "phase"]))
     always_quote = rng.random() < 0.3
@@ -142,17 +153,18 @@ def _export_text(rng: random.Random, instants: list) -> str:
     for ts in instants[:: rng.choice((1, 1, -1))]:
         values = {
             "date": rng.choice(BAD_LABELS) if rng.random() < 0.1 else label(ts),
-            "usage": rng.choice(ODD_USAGE) if rng.random() < 0.15 else f"{rng.choice((1, 3, rng.uniform(-1, 4))):.2f} kWh",
+            "usage": rng.choice(ODD_USAGE) if rng.random() < 0.15 else _usage_text(rng),
             "note": rng.choice(("", 'a "b", c', " padded ", "電表", "back\\slash")),
         }
         fields = [values.get(name, "x") for name in header] + ["surplus"] * (rng.random() < 0.05)
-        lines += rng.choices(([line(fields)], [], [line(fields)] * 2, [line(fields[:1])], ["", " "]), (30, 1, 1, 1, 1))[0]
+        whole, lost, doubled, cut, blank = [line(fields)], [], [line(fields)] * 2, [line(fields[:1])], ["", " "]
+        lines += rng.choices((whole, lost, doubled, cut, blank), (30, 1, 1, 1, 1))[0]
     ending = rng.choice(("\n", "\r\n"))
     return rng.choice(("", "", "\ufeff", ending)) + ending.join(lines) + rng.choice(("", ending))
 
 
 def _portal_days(rng: random.Random) -> list[dict]:
-    edges = [date(2023, 3, 3) + offset * DAY for offset in range(5)] + [date(2026, 7, 21) + offset * DAY for offset in range(3)]
+    edges = [date(2023, 3, day) for day in range(3, 8)] + [date(2026, 7, day) for day in range(21, 24)]
     return [
         {
             "meter_id": rng.choice((*METERS[:7], 14, 16, UNREGISTERED)),
@@ -212,7 +224,11 @@ def _plan_changes(rng: random.Random) -> list[dict]:
 
 def _weather(rng: random.Random) -> list[dict]:
     return [
-        {"area": area, "weather_day": day + offset * DAY, "mean_temp_c": rng.choice((None, *[Decimal(rng.randrange(-20, 220)) / 10] * 9))}
+        {
+            "area": area,
+            "weather_day": day + offset * DAY,
+            "mean_temp_c": rng.choice((None, *[Decimal(rng.randrange(-20, 220)) / 10] * 9)),
+        }
         for area in AREAS[:2]
         for day in STRETCHES
         for offset in range(6)

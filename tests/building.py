@@ -85,7 +85,9 @@ def export_name(day: date) -> str:
     return f"12_00AM {written_day(day)} to 11_59PM {written_day(day)}.csv"
 
 
-def export_file(csv_text: str | None, name: str = "export.csv", meter_id: int = 1, landed_at: datetime = LANDED) -> dict:
+def export_file(
+    csv_text: str | None, name: str = "export.csv", meter_id: int = 1, landed_at: datetime = LANDED
+) -> dict:
     return {"meter_id": meter_id, "source_file": name, "landed_at": landed_at, "csv_text": csv_text}
 
 
@@ -96,11 +98,15 @@ def daily_export(day: date, instants: Iterable[datetime] | None = None, kwh: str
 
 def reading(meter_id: int, ts: datetime | None, kwh=1, landed_at: datetime = LANDED, **others) -> dict:
     usage = None if kwh is None else Decimal(f"{kwh:.3f}")
-    row = {"meter_id": meter_id, "source_file": "a.csv", "line_no": 1, "ts": ts, "usage_kwh": usage, "landed_at": landed_at}
+    row = {
+        "meter_id": meter_id, "source_file": "a.csv", "line_no": 1, "ts": ts, "usage_kwh": usage, "landed_at": landed_at
+    }
     return row | others
 
 
-def card(plan_id="distinct", daily="240", night="10", peak="40", off_peak="30", weekend="20", tax="1", discount="0.1") -> dict:
+def card(
+    plan_id="distinct", daily="240", night="10", peak="40", off_peak="30", weekend="20", tax="1", discount="0.1"
+) -> dict:
     """A rate card; by default one whose four unit prices all differ, so that no band can pass for another."""
     prices = {"daily": daily, "night": night, "peak": peak, "off_peak": off_peak, "weekend": weekend}
     terms = {f"{name}_cents": cents for name, cents in prices.items()} | {"tax_multiplier": tax, "discount": discount}

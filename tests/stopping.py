@@ -11,7 +11,9 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False) -> Iterator[None]:
+def stopped_at(
+    owner: type, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False
+) -> Iterator[None]:
     """The code within must be stopped at the first call of ``method`` whose arguments satisfy ``when``."""
     original = getattr(owner, method)
 

@@ -84,7 +84,9 @@ def test_unknown_day_counts_and_reversed_periods_are_refused(spark, empty_dir):
 def test_statements_replace_only_those_of_the_same_period(spark, tmp_path):
     def run(name: str, kwh: int, periods: list[dict]) -> None:
         readings = [reading(1, ts, kwh) for ts in hours_of(MONDAY)]
-        data_dir = write_tables(tmp_path / name, tariffs=[card()], meters=[meter()], readings=readings, billing_periods=periods)
+        data_dir = write_tables(
+            tmp_path / name, tariffs=[card()], meters=[meter()], readings=readings, billing_periods=periods
+        )
         billing.billing_statement(spark, data_dir, output_dir=tmp_path / "out")
 
     def written(name: str, column: str) -> list:
@@ -92,7 +94,11 @@ def test_statements_replace_only_those_of_the_same_period(spark, tmp_path):
 
     day = "08/05/2023"
     run("first", 1, [period(1, day, day), period(2, day, day)])
-    run("second", 2, [period(2, day, day), period(3, "8/5/23", day), period(4, day, "07/05/2023"), period(5, day, day, 9)])
+    run(
+        "second",
+        2,
+        [period(2, day, day), period(3, "8/5/23", day), period(4, day, "07/05/2023"), period(5, day, day, 9)],
+    )
     assert written("statements", "usage_kwh") == [(1, 24), (2, 48)]
     assert written("skipped_periods", "reason") == [(3, "bad_date"), (4, "reversed"), (5, "unpriced_meter")]
 
@@ -142,8 +148,12 @@ def test_plans_can_be_compared_for_each_billing_period(spark, tmp_path):
             billing_periods=[period(1, "07/05/2023", "07/05/2023"), period(2, "08/05/2023", "08/05/2023")],
         ),
     )
-    quotes = plan_choice.compare_tariffs(period_usage(tables.readings, tables.valid_periods), tables.rates, tables.meters)
-    assert dict(quotes.where("cost_rank = 1").select("period_id", "plan_id").collect()) == {1: "free_weekends", 2: "distinct"}
+    quotes = plan_choice.compare_tariffs(
+        period_usage(tables.readings, tables.valid_periods), tables.rates, tables.meters
+    )
+    assert dict(quotes.where("cost_rank = 1").select("period_id", "plan_id").collect()) == {
+        1: "free_weekends", 2: "distinct"
+    }
 
 
 def test_the_catalog_publishes_gross_rates_and_rejected_cards(spark, tmp_path):
@@ -151,4 +161,6 @@ def test_the_catalog_publishes_gross_rates_and_rejected_cards(spark, tmp_path):
     ingest.load_tariff_catalog(spark, write_tables(tmp_path, tariffs=cards), output_dir=tmp_path / "out")
     rates, rejected = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("rates", "rejected_cards"))
     assert rates.select("daily_rate", "night_rate").collect() == [(Decimal("1.337335"), Decimal("0.12788"))]
-    assert sorted(rejected.select("plan_id", "reason").collect()) == [("gappy", "incomplete"), *[("twice", "repeated")] * 2]
+    assert sorted(rejected.select("plan_id", "reason").collect()) == [
+        ("gappy", "incomplete"), *[("twice", "repeated")] * 2
+    ]

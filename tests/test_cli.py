@@ -22,7 +22,11 @@ def test_every_job_is_a_command():
         ("plan_downloads data --stop-day 05/03/2023", "stop_day", date(2023, 3, 5)),
         ("plan_downloads data --as-of 2023-03-05", "as_of", date(2023, 3, 5)),
         ("plan_downloads data", "stop_day", None),
-        ("refresh_daily_totals data --landed-before 2026-06-01T12:00", "landed_before", datetime(2026, 6, 1, 12, tzinfo=UTC)),
+        (
+            "refresh_daily_totals data --landed-before 2026-06-01T12:00",
+            "landed_before",
+            datetime(2026, 6, 1, 12, tzinfo=UTC),
+        ),
         ("stream_budget_alerts data --thresholds 50 75", "thresholds", [50, 75]),
         ("load_shift_savings data --share 0.1", "share", Decimal("0.1")),
         ("detect_ev_charging data --no-retrain", "retrain", False),

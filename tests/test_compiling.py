@@ -105,7 +105,9 @@ def test_monthly_report(out):
 
 
 def test_hourly_daily_and_monthly_sums_agree(out):
-    hourly, daily = (sum(float(row["total_charge"] or 0) for row in read_csv(out / name)) for name in ("hourly", "daily"))
+    hourly, daily = (
+        sum(float(row["total_charge"] or 0) for row in read_csv(out / name)) for name in ("hourly", "daily")
+    )
     charges = (row for row in read_csv(out / "monthly") if row["metric"] == "total_charge")
     monthly = sum(float(value or 0) for row in charges for name, value in row.items() if "-" in name)
     assert [hourly, monthly] == approx([daily, daily])
@@ -120,8 +122,12 @@ def test_audit_covers_unpriced_meters_too(out):
         (IDLE_MONTH, "missing"): 48,
         (UNPRICED, "missing"): 1,
     }
-    assert [(row["meter_id"], row["reason"]) for row in read_csv(out / "audit/unpriced_meters")] == [("11", "unusable_card")]
-    assert [(row["plan_id"], row["reason"]) for row in read_csv(out / "audit/rejected_cards")] == [("old", "incomplete")]
+    assert [(row["meter_id"], row["reason"]) for row in read_csv(out / "audit/unpriced_meters")] == [
+        ("11", "unusable_card")
+    ]
+    assert [(row["plan_id"], row["reason"]) for row in read_csv(out / "audit/rejected_cards")] == [
+        ("old", "incomplete")
+    ]
 
 
 def test_bill_estimates(out):

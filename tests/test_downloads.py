@@ -13,7 +13,9 @@ def may(day: int) -> date:
 
 
 def tables_with(folder, held: list[int], **others):
-    looks = [{"meter_id": 1, "usage_day": may(day), "has_data": day not in (7, 9), "seen_at": LANDED} for day in range(1, 10)]
+    looks = [
+        {"meter_id": 1, "usage_day": may(day), "has_data": day not in (7, 9), "seen_at": LANDED} for day in range(1, 10)
+    ]
     files = [export_file("", name) for name in ("notes.txt", *(export_name(may(day)) for day in held))]
     return write_tables(folder, meters=[meter()], portal_days=looks * 2, export_files=files, **others)
 
@@ -45,4 +47,6 @@ def test_a_new_work_list_replaces_the_last(spark, tmp_path):
 
 def test_a_backfill_takes_archived_files_for_held(spark, tmp_path):
     data_dir = tables_with(tmp_path, [8], readings=[reading(1, None, None, source_file=export_name(may(5)))])
-    assert days_due(downloads.backfill_missing_days(spark, data_dir, as_of=may(10), stop_day=may(3))) == {2: 6, 4: 4, 5: 3}
+    assert days_due(downloads.backfill_missing_days(spark, data_dir, as_of=may(10), stop_day=may(3))) == {
+        2: 6, 4: 4, 5: 3
+    }

@@ -54,7 +54,20 @@ def test_usage_figures(spark):
         "0.42 kWh": "0.42", "-0.50 kWh": "-0.5", "12 kWh": "12", " +1.5  kWh": "1.5", "1.36kWh": "1.3", "640 Wh": "64",
         "0.0005 kWh": "0.001", "-0.0005 kWh": "-0.001", "0.00049 kWh": "0", "99999999.9995 kWh": "100000000",
     }
-    bad = (None, "", "kWh", " kWh", "n/a kWh", "NaN kWh", "1e3 kWh", ".5 kWh", "5. kWh", "−1 kWh", "123456789 kWh", "\t1 kWh")
+    bad = (
+        None,
+        "",
+        "kWh",
+        " kWh",
+        "n/a kWh",
+        "NaN kWh",
+        "1e3 kWh",
+        ".5 kWh",
+        "5. kWh",
+        "−1 kWh",
+        "123456789 kWh",
+        "\t1 kWh",
+    )
     expected = {key: Decimal(value) for key, value in good.items()} | dict.fromkeys(bad)
     assert parsed(spark, text.usage_kwh, expected) == expected
 
@@ -62,7 +75,14 @@ def test_usage_figures(spark):
 def test_file_names(spark):
     name = export_name(MONDAY)
     good = (name, name.replace("_", " "), f"unit 7 {name}", " to 11_59PM 08 MAY 2023.csv")
-    bad = ("notes.txt", f"{name}.tmp", f"{name}\n", name.replace(".", "(1)."), name.upper(), name.replace("8th May", "31st June"))
+    bad = (
+        "notes.txt",
+        f"{name}.tmp",
+        f"{name}\n",
+        name.replace(".", "(1)."),
+        name.upper(),
+        name.replace("8th May", "31st June"),
+    )
     manifest = export_manifest(files_of(spark, *(export_file("", name) for name in (*good, *bad))))
     assert dict(manifest.select("source_file", "held_day").collect()) == dict.fromkeys(good, MONDAY)
 
@@ -129,7 +149,12 @@ def test_repeated_and_skipped_clock_times(spark):
 
 
 def test_loading_writes_readings_by_date_and_quarantines_the_rest(spark, tmp_path):
-    files = [daily_export(MONDAY), export_file("date,usage\njunk,1 kWh"), export_file("<html>", "page"), export_file(None, "nil")]
+    files = [
+        daily_export(MONDAY),
+        export_file("date,usage\njunk,1 kWh"),
+        export_file("<html>", "page"),
+        export_file(None, "nil"),
+    ]
     ingest.normalize_exports(spark, write_tables(tmp_path, export_files=files), output_dir=tmp_path / "out")
 
     def written(name: str, *columns: str) -> list:
@@ -137,7 +162,9 @@ def test_loading_writes_readings_by_date_and_quarantines_the_rest(spark, tmp_pat
 
     assert written("loaded_readings/local_date=2023-05-08", "line_no") == [(number,) for number in range(1, 25)]
     assert written("quarantine/rows", "date_text", "usage_text", "reject_reason") == [("junk", "1 kWh", "bad_date")]
-    assert written("quarantine/files", "source_file", "reject_reason") == [("nil", "empty_file"), ("page", "bad_header")]
+    assert written("quarantine/files", "source_file", "reject_reason") == [
+        ("nil", "empty_file"), ("page", "bad_header")
+    ]
 
 
 @pytest.mark.parametrize(("content", "reason"), [("date,usage\njunk,1 kWh", "bad_date"), ("date;usage", "bad_header")])

@@ -29,7 +29,9 @@ def test_sites_follow_long_chains_loops_and_forks(spark, tmp_path):
         **{meter_id: rng.choice((None, rng.randrange(2000, 2100))) for meter_id in range(2000, 2100)},
     }
     meters = [meter(meter_id, replaces_meter_id=link) for meter_id, link in links.items()]
-    data_dir = write_tables(tmp_path, meters=meters, readings=[reading(m, instant(FIRST_DAY)) for m in rng.sample(list(links), 50)])
+    data_dir = write_tables(
+        tmp_path, meters=meters, readings=[reading(m, instant(FIRST_DAY)) for m in rng.sample(list(links), 50)]
+    )
     assert_matches_sql(fleet.meter_replacement_chains(spark, data_dir), fleet_sql.SITE_USAGE_SQL, data_dir)
 
 
@@ -74,7 +76,9 @@ def test_the_sample_is_exact_in_size_and_repeatable(spark, tmp_path):
     sizes = {("north", "house"): 1001, ("north", None): 10, (None, None): 11, (None, "shop"): 1}
     strata = [stratum for stratum, size in sizes.items() for _ in range(size)]
     meters = [meter(meter_id, area=area, dwelling=dwelling) for meter_id, (area, dwelling) in enumerate(strata)]
-    readings = [reading(meter_id, ts, 1.5) for meter_id in range(-1, len(strata)) for ts in (None, *[instant(FIRST_DAY)] * 2)]
+    readings = [
+        reading(meter_id, ts, 1.5) for meter_id in range(-1, len(strata)) for ts in (None, *[instant(FIRST_DAY)] * 2)
+    ]
     meters.append(meter(5000, area="north", dwelling="house"))
 
     def draw(name: str, step: int, seed: int) -> list[dict]:
@@ -83,7 +87,9 @@ def test_the_sample_is_exact_in_size_and_repeatable(spark, tmp_path):
 
     sample = draw("forwards", 1, seed=0)
     assert sample == draw("backwards", -1, seed=0) != draw("reseeded", 1, seed=1)
-    assert Counter((row["area"], row["dwelling"]) for row in sample) == {key: math.ceil(n / 10) for key, n in sizes.items()}
+    assert Counter((row["area"], row["dwelling"]) for row in sample) == {
+        key: math.ceil(n / 10) for key, n in sizes.items()
+    }
     assert all(row["stratum_meters"] == sizes[row["area"], row["dwelling"]] and row["usage_kwh"] == 3 for row in sample)
     assert sum(row["weight"] for row in sample) == pytest.approx(len(strata))
     assert 30 < sum(row["meter_id"] < 500 for row in sample) < 70

@@ -22,7 +22,9 @@ def plan_of(result, capsys) -> str:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(strained_spark, how):
-    rows = strained_spark.range(900, numPartitions=9).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k", "id % 2 AS v")
+    rows = strained_spark.range(900, numPartitions=9).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k", "id % 2 AS v"
+    )
     lookup = strained_spark.range(500).selectExpr("int(id) AS k", "-id AS found")
     assert_same_rows(join_lookup(rows, lookup, ["k"], how), rows.join(lookup, "k", how))
 
@@ -51,8 +53,13 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
 
 def test_ranks_and_quantiles_equal_sorting(spark):
     rng = random.Random(0)
-    groups = {key: sorted(rng.choice((5, rng.randint(-99, 99))) for _ in range(size)) for key, size in (("a", 400), (None, 37), ("b", 1))}
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key string, value int")
+    groups = {
+        key: sorted(rng.choice((5, rng.randint(-99, 99))) for _ in range(size))
+        for key, size in (("a", 400), (None, 37), ("b", 1))
+    }
+    rows = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "key string, value int"
+    )
     rows = rows.withColumn("bucket", F.floor(F.col("value") / 10))
     buckets = ranking.rank_buckets(rows, ["key"])
 

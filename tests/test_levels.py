@@ -25,7 +25,11 @@ HISTORIES = {
     8: [0] * 14 + [5] * 3 + [10] * 14,
     9: [999_999_999] * 20 + [-999_999_999] * 20,
     **{
-        meter_id: [level + _rng.randint(-3, 3) for level in _rng.choices((-5, 0, 4, 30), k=4) for _ in range(_rng.randint(1, 35))]
+        meter_id: [
+            level + _rng.randint(-3, 3)
+            for level in _rng.choices((-5, 0, 4, 30), k=4)
+            for _ in range(_rng.randint(1, 35))
+        ]
         for meter_id in range(10, 25)
     },
 }
@@ -38,7 +42,9 @@ def day_at(position: int) -> date:
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     """Every other day has readings, as two identical halves, and some rows are invalid."""
-    halves = [reading(m, instant(day_at(at), 5), kwh / 2) for m, values in HISTORIES.items() for at, kwh in enumerate(values)]
+    halves = [
+        reading(m, instant(day_at(at), 5), kwh / 2) for m, values in HISTORIES.items() for at, kwh in enumerate(values)
+    ]
     invalid = [reading(1, None), reading(99, instant(FIRST_DAY), None)]
     return write_tables(tmp_path_factory.mktemp("data"), readings=[*halves, *invalid, *reversed(halves)])
 
@@ -67,5 +73,7 @@ def test_level_shifts(spark, data_dir):
         return [(day_at(first), day_at(first + len(values) - 1), len(values), approx(mean(values)))]
 
     found = rows_of(usage.usage_level_shifts(spark, data_dir), "meter_id", "first_date")
-    assert [tuple(row.values()) for row in found] == [(m, *part) for m, values in HISTORIES.items() for part in expected(values)]
+    assert [tuple(row.values()) for row in found] == [
+        (m, *part) for m, values in HISTORIES.items() for part in expected(values)
+    ]
     assert [row["days"] for row in found if row["meter_id"] in (6, 7, 8)] == [14, 14, 27, 14, 17]

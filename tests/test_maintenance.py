@@ -1,4 +1,4 @@
-"""Tables that are kept up to date equal a computation from scratch, however the input was batched or the runs stopped."""
+"""Maintained tables equal a computation from scratch, however the input was batched or the runs stopped."""
 
 import random
 from datetime import UTC, datetime
@@ -27,13 +27,17 @@ def test_compaction_keeps_every_row_in_one_of_its_tables(spark, awkward_dir, tmp
     winners = spark.read.parquet(str(tmp_path / "compact_readings"))
     displaced = spark.read.parquet(str(tmp_path / "displaced_readings"))
     copies = displaced.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    assert_same_rows(winners.select(*READING_COLUMNS).union(copies.select(*READING_COLUMNS)), Tables(spark, awkward_dir).readings)
+    assert_same_rows(
+        winners.select(*READING_COLUMNS).union(copies.select(*READING_COLUMNS)), Tables(spark, awkward_dir).readings
+    )
 
 
 def test_merging_the_same_exports_again_changes_nothing(spark, awkward_dir, tmp_path):
     def merge() -> set[str]:
         effects = maintenance.upsert_revised_readings(spark, awkward_dir, output_dir=tmp_path)
-        assert_matches_sql(maintenance.revised_readings_table(Outputs(spark, tmp_path)).read(), REVISED_READINGS_SQL, awkward_dir)
+        assert_matches_sql(
+            maintenance.revised_readings_table(Outputs(spark, tmp_path)).read(), REVISED_READINGS_SQL, awkward_dir
+        )
         return {row.action for row in effects.collect()}
 
     assert merge() == {"insert", "update", "same"}
@@ -47,7 +51,9 @@ def test_daily_totals_refreshed_in_steps_equal_a_full_computation(spark, awkward
 
     def refresh(*year_and_month: int) -> set[str]:
         landed_before = datetime(*year_and_month, 1, tzinfo=UTC) if year_and_month else None
-        restated = maintenance.DailyTotals(Outputs(spark, tmp_path)).refresh(tables.readings, tables.meter_rates, landed_before)
+        restated = maintenance.DailyTotals(Outputs(spark, tmp_path)).refresh(
+            tables.readings, tables.meter_rates, landed_before
+        )
         return {row.action for row in restated.collect()}
 
     assert refresh(2025, 10) == {"insert"}
@@ -64,7 +70,9 @@ def test_plan_history_does_not_depend_on_batches_or_replays(spark, awkward_table
     changes = random.Random(0).sample(awkward_tables["plan_changes"], len(awkward_tables["plan_changes"]))
 
     def merge(batch: int) -> None:
-        maintenance.PlanHistory(Outputs(spark, tmp_path)).merge(spark.createDataFrame(changes[batch::3], SCHEMAS["plan_changes"]))
+        maintenance.PlanHistory(Outputs(spark, tmp_path)).merge(
+            spark.createDataFrame(changes[batch::3], SCHEMAS["plan_changes"])
+        )
 
     merge(0)
     with stopped_at(MergeTable, "replace", after=True):

@@ -41,7 +41,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "streamed", "stop_after"), STREAMS)
-def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward_tables, awkward_dir, tmp_path, job, streamed, stop_after):
+def test_shuffled_batches_with_a_stop_give_the_batch_result(
+    spark, awkward_tables, awkward_dir, tmp_path, job, streamed, stop_after
+):
     shuffled = {name: random.Random(0).sample(awkward_tables[name], len(awkward_tables[name])) for name in streamed}
     data_dir = write_tables(tmp_path / "data", **awkward_tables | {name: rows[0::3] for name, rows in shuffled.items()})
 
@@ -79,7 +81,9 @@ def test_late_readings_move_and_withdraw_alerts(spark, tmp_path):
 
 def test_a_late_reading_joins_sessions_across_the_end_of_a_month(spark, tmp_path):
     midnight = instant(date(2023, 6, 1))
-    data_dir = write_tables(tmp_path / "data", readings=[reading(1, midnight - HOUR, 3), reading(1, midnight + HOUR, 4)])
+    data_dir = write_tables(
+        tmp_path / "data", readings=[reading(1, midnight - HOUR, 3), reading(1, midnight + HOUR, 4)]
+    )
 
     def found() -> list:
         table = sessions.stream_high_use_sessions(spark, data_dir, output_dir=tmp_path / "out")
