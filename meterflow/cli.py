@@ -5,10 +5,12 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from decimal import Decimal
 from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
+from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.plans import (
     billing,
     compiling,
@@ -18,6 +20,7 @@ from meterflow.plans import (
     learning,
     maintenance,
     quality,
+    reports,
     savings,
     steps,
     totals,
@@ -27,10 +30,19 @@ from meterflow.settings import build_session
 from meterflow.streaming import area_load, costs, download_delays, exports, meter_health, sessions
 
 _JOB_MODULES = (
-    compiling, ingest, downloads, totals, billing, savings, quality, maintenance, usage, fleet, learning,
+    compiling, ingest, downloads, totals, reports, billing, savings, quality, maintenance, usage, fleet, learning,
     exports, costs, meter_health, area_load, download_delays, sessions, steps,
 )
 
+_OPTION_HELP = {
+    "exports_dir": "read exports from the folders meter_id=<id> in this folder instead of the export_files table",
+    "output_dir": "the folder to write to; default: a new one under spark.checkpoint.dir",
+    "zone": "the meters' time zone; default: %(default)s",
+    "strict": "stop at a file or row that cannot be read instead of quarantining it",
+    "day_count": "elapsed or calendar; default: %(default)s",
+    "retrain": "fit a new model (the default), or apply the one saved in the output folder",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``(spark, data_dir)`` in the job modules, by name."""
@@ -56,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     default=parameter.default,
-                    help="default: %(default)s",
+                    help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
                     **_how_to_read(parameter.annotation),
                 )
     return parser
@@ -65,7 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, save_to, rows_shown = options.pop("job"), options.pop("save"), options.pop("show")
-    result = jobs()[name](build_session(f"meterflow {name}"), **options)
+    shown_in_local_time = {"spark.sql.session.timeZone": options.get("zone", DEFAULT_ZONE)}
+    result = jobs()[name](build_session(f"meterflow {name}", shown_in_local_time), **options)
     if save_to:
         result.write.parquet(save_to, mode="errorifexists")
     else:
@@ -79,7 +92,7 @@ def _how_to_read(annotation: type) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(annotation) is Sequence:
         return {"nargs": "*", "type": typing.get_args(annotation)[0]}
-    return {"type": {date: day, datetime: instant}.get(annotation, annotation)}
+    return {"type": {date: day, datetime: instant, Decimal: number}.get(annotation, annotation)}
 
 
 def day(text: str) -> date:
@@ -87,6 +100,11 @@ def day(text: str) -> date:
     return datetime.strptime(text, "%d/%m/%Y").date() if "/" in text else date.fromisoformat(text)
 
 
+def number(text: str) -> Decimal:
+    """A decimal number."""
+    return Decimal(str(float(text)))
+
+
 def instant(text: str) -> datetime:
     """An ISO timestamp, in UTC unless it gives an offset."""
     parsed = datetime.fromisoformat(text)

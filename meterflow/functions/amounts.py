@@ -16,8 +16,8 @@ DAYS = "decimal(25,18)"
 
 
 def watt_hours(kwh: str) -> Column:
-    """A SQL expression for kilowatt-hours with three decimals, as whole watt-hours."""
-    return F.expr(f"bigint(CAST({kwh} AS decimal(12,3)) * 1000)")
+    """A SQL expression for kilowatt-hours, as whole watt-hours. A double holds a reading's twelve digits."""
+    return F.expr(f"bigint(rint(double({kwh}) * 1000))")
 
 
 def exact_kwh(wh: str) -> Column:

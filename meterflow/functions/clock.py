@@ -22,6 +22,11 @@ def floor_div(amount: Column, size: int) -> Column:
     return F.call_function("div", amount - F.pmod(amount, F.lit(size)), F.lit(size))
 
 
+def fixed_instant(micros: int | None) -> Column:
+    """An instant given in microseconds since the epoch, as a constant that filters can pass on to a scan."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def local_micros(ts: Column | str, zone: str) -> Column:
     """What the local clock shows at an instant, in microseconds since it showed 1970-01-01 00:00."""
     return F.unix_micros(F.from_utc_timestamp(ts, zone))

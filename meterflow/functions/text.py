@@ -25,7 +25,7 @@ _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 def written_day(text: Column) -> Column:
     """The date of text that is known to have the form of ``9th July 2026``."""
-    day = F.rtrim(F.lower(F.substring(text, 1, 2)), F.lit("snrt "))
+    day = F.left(text, F.when(F.substring(text, 2, 1).between("0", "9"), 2).otherwise(1))
     month_name = F.lower(F.substring_index(F.substring_index(text, " ", 2), " ", -1))
     month = F.find_in_set(month_name, F.lit(",".join(MONTH_NAMES)))
     return F.concat_ws("-", F.substring(text, -4, 4), month.cast("string"), day).try_cast("date")

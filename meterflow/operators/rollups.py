@@ -1,8 +1,9 @@
 """Usage and cost by day, month and portfolio.
 
 Totals start from *cells*: a meter's readings of one local day that lie equally far past the hour, summed by
-band. A day is nearly always one cell. Cells can be added to each other, and they keep just enough to apply the
-spine and cut billing periods afterwards, so readings are scanned once and never shuffled.
+band. Labels give whole minutes, so a day has few cells, and nearly always one. Cells can be added to each other, and
+they keep just enough to apply the spine and cut billing periods afterwards, so readings are scanned once and never
+shuffled.
 """
 
 from collections.abc import Sequence
@@ -70,30 +71,38 @@ def apply_spine(cells: DataFrame) -> DataFrame:
     )
 
 
-def spine_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The cells of whole histories, each with its meter's ``start_ts`` and ``end_ts`` and the spine applied."""
+def add_series_bounds(cells: DataFrame) -> DataFrame:
+    """Give each cell of whole histories its meter's ``start_ts`` and ``end_ts``."""
     meter = Window.partitionBy("meter_id")
-    bounds = {"start_ts": F.min("first_ts").over(meter), "end_ts": F.max("last_ts").over(meter)}
-    return apply_spine(usage_cells(readings, zone).withColumns(bounds))
+    return cells.withColumns({"start_ts": F.min("first_ts").over(meter), "end_ts": F.max("last_ts").over(meter)})
 
 
-def affected_cells(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The cells of every day whose totals new arrivals can change, arrivals included and with the spine applied.
+def spine_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The cells of whole histories, with the bounds of their series and the spine applied."""
+    return apply_spine(add_series_bounds(usage_cells(readings, zone)))
 
-    Those are the days with an arrival, and all days of a meter whose spine an earlier first reading has moved.
-    """
-    day_keys = ["meter_id", "local_date"]
-    starts = (
+
+def spine_starts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per meter with newly arrived cells, its ``start_ts`` and whether that puts its spine at other instants."""
+    return (
         arrived.groupBy("meter_id")
         .agg(F.min("first_ts").alias("first_arrived"))
         .join(stored.groupBy("meter_id").agg(F.min("first_ts").alias("first_stored")), "meter_id", "left")
         .withColumn("start_ts", F.least("first_arrived", "first_stored"))
         .select("meter_id", "start_ts", (~spine.is_on_spine("first_stored")).alias("spine_moved"))
     )
+
+
+def affected_cells(stored: DataFrame, arrived: DataFrame, starts: DataFrame) -> DataFrame:
+    """The cells of every day whose totals the arrivals can change, arrivals included and with the spine applied.
+
+    Those are the days with an arrival, and all days of a meter whose spine has moved.
+    """
+    day_has_arrival = F.max("is_arrival").over(Window.partitionBy("meter_id", "local_date"))
     cells = (
         stored.unionByName(arrived.withColumn("is_arrival", F.lit(True)), allowMissingColumns=True)
         .join(starts, "meter_id")
-        .withColumn("is_affected", F.col("spine_moved") | F.max("is_arrival").over(Window.partitionBy(*day_keys)))
+        .withColumn("is_affected", F.col("spine_moved") | day_has_arrival)
         .where("is_affected")
     )
     return apply_spine(cells.groupBy(*CELL_KEYS, "start_ts").agg(*combined_cells()))

@@ -40,22 +40,28 @@ class Compilation:
         self.readings = exports.accepted(normalized)
 
     def faults(self) -> DataFrame:
+        """The gaps and repeats, which the hourly report and the audit share."""
         return checkpoint(spine.spine_faults(self.readings))
 
     def cells(self) -> DataFrame:
+        """The usage by day and band, which totals and bills share."""
         return checkpoint(billing.billing_cells(self.readings, self.zone))
 
     def priced(self) -> DataFrame:
+        """Every reading of a priced meter, priced."""
         return pricing.price_readings(self.readings, self.meter_rates, self.zone)
 
     def daily(self) -> DataFrame:
+        """The daily totals, for a run that needs the cells for nothing else."""
         return rollups.daily_totals(self.readings, self.meter_rates, self.zone)
 
     def write_hourly(self, priced: DataFrame, faults: DataFrame) -> DataFrame:
+        """Write ``hourly`` and return it."""
         hourly = spine.align_to_spine(priced, faults, self.meter_rates, self.zone)
         return csv_reports.write_hourly_csv(hourly, self.outputs, self.extra_columns)
 
     def write_totals(self, cells: DataFrame) -> None:
+        """Write ``daily`` and ``monthly``."""
         daily = checkpoint(rollups.price_days(cells, self.meter_rates))
         side_by_side(
             self.outputs.spark,
@@ -64,15 +70,18 @@ class Compilation:
         )
 
     def write_series_issues(self, faults: DataFrame) -> None:
+        """List the missing and the duplicated hours."""
         self.outputs.publish_csv("audit/series_issues", spine.series_issues(self.readings, faults, self.zone))
 
     def write_unpriced(self, cells: DataFrame) -> None:
+        """List the cards that cannot be used and the meters with readings that are left unpriced."""
         cards = self.tables.tariffs
         metered = cells.groupBy("meter_id").agg(F.sum("reading_count").alias("reading_count"))
         self.outputs.publish_csv("audit/rejected_cards", tariffs.rejected_cards(cards))
         self.outputs.publish_csv("audit/unpriced_meters", tariffs.unpriced_meters(metered, self.tables.meters, cards))
 
     def write_statements(self, cells: DataFrame, first_day: date, last_day: date, day_count: str) -> DataFrame:
+        """Write ``bill_estimates`` and return them."""
         usage = billing.usage_between(cells, first_day, last_day, self.zone)
         statements = billing.billing_statement(usage, self.meter_rates, self.zone, day_count)
         return self.outputs.publish_csv("bill_estimates", as_doubles(statements.select(*billing.STATEMENT)))

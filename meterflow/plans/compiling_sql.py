@@ -1,7 +1,8 @@
 """What the jobs in ``compiling`` return, in DuckDB SQL."""
 
 from meterflow.plans.ingest_sql import ACCEPTED_READINGS_SQL
-from meterflow.plans.shared_sql import METER_RATES_SQL, daily, each, local, monthly_cells, priced, spine, statements
+from meterflow.plans.reports_sql import daily_report, hourly_report, monthly_report_cells
+from meterflow.plans.shared_sql import local, spine, statements
 
 _WITH_LOADED = f"WITH loaded AS MATERIALIZED ({ACCEPTED_READINGS_SQL})"
 _LOADED = "FROM loaded"
@@ -12,27 +13,11 @@ FROM loaded
 
 CURRENT_STATEMENTS_SQL = f"{_WITH_LOADED} SELECT * EXCLUDE (period_id) FROM ({statements(_LOADED, _CURRENT_PERIODS)})"
 
-HOURLY_REPORT_SQL = f"""
-{_WITH_LOADED}
-SELECT meter_id, m.plan_id, ts, {local("ts")} AS local_ts, source_file, line_no, usage_text,
-       year(local_date)::INT AS year, month(local_date)::INT AS month, day(local_date)::INT AS day,
-       dayofyear(local_date)::INT AS day_of_year, night, weekend, peak, off_peak, rate::DOUBLE AS rate,
-       {each("{0}::DOUBLE AS {0}")}
-FROM ({spine(_LOADED)}) JOIN ({METER_RATES_SQL}) m USING (meter_id) LEFT JOIN ({priced(_LOADED)}) USING (meter_id, ts)
-"""
+HOURLY_REPORT_SQL = f"{_WITH_LOADED} {hourly_report(_LOADED, 'source_file, line_no, usage_text')}"
 
-DAILY_REPORT_SQL = f"""
-{_WITH_LOADED}
-SELECT meter_id, plan_id, year(local_date)::INT AS year, month(local_date)::INT AS month, day(local_date)::INT AS day,
-       {each("{0}::DOUBLE AS {0}")}
-FROM ({daily(_LOADED)})
-"""
+DAILY_REPORT_SQL = f"{_WITH_LOADED} {daily_report(_LOADED)}"
 
-MONTHLY_REPORT_CELLS_SQL = f"""
-{_WITH_LOADED}, cells AS ({monthly_cells(_LOADED)})
-SELECT * FROM cells
-UNION ALL SELECT meter_id, plan_id, metric, 'avg', avg(metric_value) FROM cells GROUP BY meter_id, plan_id, metric
-"""
+MONTHLY_REPORT_CELLS_SQL = f"{_WITH_LOADED} {monthly_report_cells(_LOADED)}"
 
 SERIES_ISSUES_SQL = f"""
 {_WITH_LOADED}

@@ -24,6 +24,11 @@ FROM ({MONTHLY_USAGE_SQL}) JOIN meters USING (meter_id) WHERE area IS NOT NULL A
 WINDOW peers AS (PARTITION BY area, dwelling, month_start)
 """
 
+READING_SIZES_SQL = f"""
+SELECT area, band, list_sort(list(usage_kwh::DOUBLE)) AS kwh
+FROM ({VALID_READINGS_SQL}) LEFT JOIN meters USING (meter_id) GROUP BY ALL
+"""
+
 SITE_USAGE_SQL = f"""
 WITH RECURSIVE replaced AS (
     SELECT meter_id AS a, replaces_meter_id AS b FROM meters WHERE replaces_meter_id IN (SELECT meter_id FROM meters)

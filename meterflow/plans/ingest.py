@@ -79,7 +79,7 @@ def normalize_exports(
     outputs = Outputs(spark, output_dir)
     normalized = load_exports(Tables(spark, data_dir, exports_dir).export_files, outputs, zone, strict)
     readings = exports.accepted(normalized).select(*READING_COLUMNS, clock.local_date("ts", zone).alias("local_date"))
-    outputs.write("loaded_readings", readings, partition_by="local_date")
+    outputs.write("loaded_readings", readings.hint("rebalance", "local_date"), "local_date")
     return as_doubles(normalized.select(*FILE_KEYS, "line_no", "local_ts", "ts", "usage_kwh", "reject_reason"))
 
 

@@ -5,10 +5,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.concurrency import side_by_side
 from meterflow.functions import clock
 from meterflow.functions.amounts import KWH, MONEY, as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import exports, plan_history, revisions, rollups, series
+from meterflow.operators.joins import join_lookup
 from meterflow.operators.pricing import MEASURES
 from meterflow.plans.ingest import load_exports
 from meterflow.sources.merge_table import MergeTable, by_bucket, by_local_date, by_month
@@ -38,7 +40,8 @@ def compact_readings(
     readings, outputs = Tables(spark, data_dir).readings, Outputs(spark, output_dir)
     latest = revisions.latest_deliveries(readings).drop("delivered_wh")
     dated = latest.withColumn("local_date", clock.local_date("ts", zone))
-    outputs.write("compact_readings", dated, partition_by="local_date")
+    # In this order the files compress well, and later jobs can sum a meter's day on the map side.
+    outputs.write("compact_readings", dated.orderBy("local_date", "meter_id", "ts"), "local_date")
     winners = outputs.read("compact_readings", dated.schema)
     outputs.write("displaced_readings", revisions.displaced_readings(readings, winners))
     return as_doubles(winners.select("meter_id", "ts", "usage_kwh", "landed_at", "copies", "conflicting"))
@@ -92,19 +95,32 @@ class DailyTotals:
             mark = readings.agg(F.unix_micros(F.max("landed_at")) + 1).first()[0] or 0
         else:
             mark = (landed_before - _EPOCH) // timedelta(microseconds=1)
-        arrivals = readings.where(F.col("landed_at") < F.timestamp_micros(F.lit(mark)))
+        arrivals = readings.where(F.col("landed_at") < clock.fixed_instant(mark))
         if not self.cells.is_new:
-            arrivals = arrivals.where(F.col("landed_at") >= F.timestamp_micros(F.lit(self.cells.version)))
+            arrivals = arrivals.where(F.col("landed_at") >= clock.fixed_instant(self.cells.version))
         arrived = checkpoint(rollups.usage_cells(arrivals, self.zone))
 
-        affected = checkpoint(rollups.affected_cells(self.cells.read(), arrived))
+        affected = checkpoint(self._affected_cells(arrived))
         days = affected.select(*_DAY_KEYS)
-        new = checkpoint(rollups.price_days(affected, meter_rates))
-        old = checkpoint(self.totals.read(near=days).join(days, _DAY_KEYS, "left_semi"))
+        old, new = side_by_side(
+            readings.sparkSession,
+            lambda: checkpoint(self.totals.read(near=days).join(days, _DAY_KEYS, "left_semi")),
+            lambda: checkpoint(rollups.price_days(affected, meter_rates)),
+        )
         self.totals.replace(days, new)
         self.cells.accumulate(arrived, rollups.CELL_KEYS, rollups.combined_cells(), mark)
         return revisions.restated_days(old, new)
 
+    def _affected_cells(self, arrived: DataFrame) -> DataFrame:
+        """Only the months with arrivals are shuffled, and the whole history of the few meters whose spine moved."""
+        if self.cells.is_new:
+            return rollups.apply_spine(rollups.add_series_bounds(arrived))
+        starts = checkpoint(rollups.spine_starts(self.cells.read(), arrived))
+        moved = starts.where("spine_moved").select("meter_id")
+        histories = join_lookup(self.cells.read(), moved, ["meter_id"], "left_semi")
+        months = join_lookup(self.cells.read(near=arrived), moved, ["meter_id"], "left_anti")
+        return rollups.affected_cells(histories.unionByName(months), arrived, starts)
+
 
 def refresh_daily_totals(
     spark: SparkSession,

@@ -22,6 +22,12 @@ FROM (SELECT * FROM ({ACCEPTED_READINGS_SQL}) QUALIFY {DELIVERY_RANK_SQL} = 1) w
 LEFT JOIN ({VALID_READINGS_SQL}) o USING (meter_id, ts) GROUP BY meter_id, ts, w.source_file, w.usage_kwh
 """
 
+REVISED_READINGS_SQL = f"""
+WITH incoming AS (SELECT * FROM ({ACCEPTED_READINGS_SQL}) QUALIFY {DELIVERY_RANK_SQL} = 1)
+SELECT meter_id, source_file, line_no, ts, usage_kwh, landed_at
+FROM (FROM incoming UNION ALL BY NAME FROM ({VALID_READINGS_SQL}) ANTI JOIN incoming USING (meter_id, ts))
+"""
+
 _EARLY_READINGS = f"FROM ({VALID_READINGS_SQL}) WHERE landed_at < TIMESTAMP '2026-06-01'"
 
 RESTATED_DAYS_SQL = f"""

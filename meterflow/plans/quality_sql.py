@@ -57,6 +57,8 @@ LEFT JOIN ({OFFERED_DAYS_SQL}) o ON o.meter_id = m.meter_id AND usage_day = {loc
 GROUP BY m.meter_id, run
 """
 
+MEASURED_HOURS_SQL = f"SELECT meter_id, ts, kwh::DOUBLE AS usage_kwh FROM ({HOURLY_USAGE_SQL})"
+
 FILL_SHORT_GAPS_SQL = f"""
 SELECT meter_id, h.ts + to_hours(k) AS ts, kwh + (next_kwh - kwh)::DOUBLE * k / (gap + 1) AS usage_kwh,
        gap::INT AS gap_hours

@@ -6,25 +6,47 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.meterflow.broadcastBytes"
 HOT_KEY_ROWS = "spark.meterflow.hotKeyRows"
 
-SESSION_DEFAULTS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Readings pack to about three bytes a row, so even a small file is worth several tasks.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
+    # Readings pack to about three bytes a row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the default encoding, this one has statistics, which lets filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a single machine, more tasks than cores only add overhead.
+_ONE_TASK_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 def build_session(name: str = "meterflow", overrides: dict[str, str] | None = None) -> SparkSession:
-    """A session with ``SESSION_DEFAULTS``. They affect speed only; jobs give the same results in any session."""
-    return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | (overrides or {})).getOrCreate()
+    """A session tuned for the jobs. The tuning affects speed only; results are the same in any session."""
+    spark = SparkSession.builder.appName(name).config(map=_START_SETTINGS | (overrides or {})).getOrCreate()
+    set_defaults(spark, _SQL_DEFAULTS)
+    if is_local(spark):
+        set_defaults(spark, dict.fromkeys(_ONE_TASK_PER_CORE, str(spark.sparkContext.defaultParallelism)))
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply those of the settings that the user has not made, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from meterflow import settings
-
 # Tasks carry the listing functions with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,12 +47,6 @@ def list_exports(spark: SparkSession, root: str, only_empty: bool = False) -> Da
     """The meter, name and landing time of every file. Executors list the folders and open no file."""
     uri = re.sub(r"^s3[an]://", "s3://", root) if re.match(r"\w+:/", root) else Path(root).absolute().as_uri()
 
-    def meter_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, top = fs.FileSystem.from_uri(uri)
-        entries = file_system.get_file_info(fs.FileSelector(top))
-        paths = [e.path for e in entries if not e.is_file and _METER_FOLDER.fullmatch(e.base_name)]
-        yield pa.record_batch({"folder": pa.array(paths, pa.string())})
-
     def files_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, _ = fs.FileSystem.from_uri(uri)
         for batch in batches:
@@ -63,12 +55,19 @@ def list_exports(spark: SparkSession, root: str, only_empty: bool = False) -> Da
 
     return (
         spark.range(1, numPartitions=1)
-        .mapInArrow(meter_folders, "folder string")
-        .repartition(settings.shuffle_partitions(spark), "folder")
+        .mapInArrow(lambda batches: (_meter_folders(uri) for _ in batches), "folder string")
+        .repartition(spark.sparkContext.defaultParallelism, "folder")
         .mapInArrow(files_within, "meter_id bigint, source_file string, landed_at timestamp")
     )
 
 
+def _meter_folders(uri: str) -> pa.RecordBatch:
+    file_system, root = fs.FileSystem.from_uri(uri)
+    entries = file_system.get_file_info(fs.FileSelector(root))
+    paths = [entry.path for entry in entries if not entry.is_file and _METER_FOLDER.fullmatch(entry.base_name)]
+    return pa.record_batch({"folder": pa.array(paths, pa.string())})
+
+
 def _list_folder(file_system: fs.FileSystem, folder: str, only_empty: bool) -> pa.RecordBatch:
     """The files of one meter. Names that start with a dot or an underscore are hidden, as they are to Spark."""
     meter_id = int(folder.rpartition("=")[2])

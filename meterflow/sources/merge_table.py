@@ -111,12 +111,11 @@ class MergeTable:
             return
         if self.is_new:
             rows = incoming if self._initial_rows is None else change(self._initial_rows)
-            self._outputs.write(self._name, self._with_partition(rows), self._partition.name)
+            self._outputs.write(self._name, self._by_partition(rows), self._partition.name)
             self._record(version)
             return
         partitions = self._partitions_of(touched)
-        merged = self._with_partition(change(self._read(partitions)))
-        self._outputs.write(self._staging, merged.hint("rebalance", self._partition.name))
+        self._outputs.write(self._staging, self._by_partition(change(self._read(partitions))))
         self._outputs.write_json(self._state_file, {"version": version, "staged_partitions": partitions})
         self._publish_staged(version, partitions)
 
@@ -143,8 +142,10 @@ class MergeTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._schema.names).to(self._schema)
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return self._conform(rows).withColumn(self._partition.name, self._partition.value)
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged so that a small partition is written as one file and a large one by many tasks."""
+        name = self._partition.name
+        return self._conform(rows).withColumn(name, self._partition.value).hint("rebalance", name)
 
     def _partitions_of(self, keys: DataFrame) -> list[str]:
         return self._distinct(keys, self._partition.value)

@@ -45,12 +45,13 @@ class Outputs:
             storage.touch(spark, self.path(_OWNER_FILE))
 
     def path(self, name: str) -> str:
+        """Where the output with this name lies."""
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace a Parquet table. A large partition is written by several tasks, a small one as one file."""
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(name), mode="overwrite")
+    def write(self, name: str, rows: DataFrame, *partition_by: str) -> None:
+        """Replace a Parquet table."""
+        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite")
 
     def write_partitions(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Replace only those partitions of a Parquet table that ``rows`` has rows for."""
@@ -82,13 +83,16 @@ class Outputs:
         return reader.csv(self.path(name), mode="FAILFAST")
 
     def read_json(self, name: str) -> dict | None:
+        """A state file, or None if it has not been written."""
         return storage.read_json(self.spark, self.path(name))
 
     def require_json(self, name: str) -> dict:
+        """A state file that must have been written."""
         content = self.read_json(name)
         if content is None:
             raise FileNotFoundError(self.path(name))
         return content
 
     def write_json(self, name: str, content: dict) -> None:
+        """Replace a state file in one step."""
         storage.write_json(self.spark, self.path(name), content)

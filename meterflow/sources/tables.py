@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterflow import storage
 from meterflow.operators import periods, tariffs
@@ -56,7 +57,7 @@ class Tables:
         parquet, typed = f"{self.data_dir}/{name}.parquet", f"{self.data_dir}/{name}.csv"
         if not storage.exists(self.spark, parquet) and storage.exists(self.spark, typed):
             return reader.csv(typed, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-        return reader.parquet(parquet)
+        return _declared_columns(reader.parquet(parquet), name)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that are added to it."""
@@ -64,7 +65,7 @@ class Tables:
         if name == "export_files" and self.exports_dir:
             return export_folders.read_exports(reader, self.exports_dir)
         # A plain path must be a folder; a pattern with one choice may also match a single file.
-        return reader.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return _declared_columns(reader.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}"), name)
 
     @cached_property
     def export_files(self) -> DataFrame:
@@ -128,3 +129,8 @@ class Tables:
     def valid_periods(self) -> DataFrame:
         """The billing periods whose days can be read and are in order."""
         return periods.valid_periods(self.billing_periods)
+
+
+def _declared_columns(table: DataFrame, name: str) -> DataFrame:
+    """The table without the columns that Spark adds for the folders it is partitioned by."""
+    return table.to(StructType.fromDDL(SCHEMAS[name]))

@@ -64,7 +64,7 @@ def _first_sightings(readings: DataFrame, outputs: Outputs, batch_id: int) -> Da
         earlier = outputs.read(_SEEN, _SEEN_SCHEMA).where(
             (F.col("batch_id") < batch_id)
             & F.col("landed_month").isin(months)
-            & F.col("landed_at").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in (first, last)))
+            & F.col("landed_at").between(clock.fixed_instant(first), clock.fixed_instant(last))
         )
         unseen = unseen.join(earlier, list(READING_COLUMNS), "left_anti")
     outputs.append_batch(_SEEN, unseen.withColumn("landed_month", month), batch_id, "landed_month")

@@ -1,10 +1,10 @@
 """Running a stream over whatever input is there."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from meterflow import settings
 from meterflow.sources.outputs import Outputs, no_rows
 
 FILES_PER_BATCH = 10_000
@@ -31,28 +31,20 @@ def run_to_end(stream: DataFrame, outputs: Outputs, name: str, take_batch: Calla
         # A stream with state turns adaptive execution off in its session. The union moves the batch to ours.
         take_batch(no_rows(spark, batch.schema).union(batch), batch_id)
 
-    with _defaults(spark, _STATE_SETTINGS):
-        query = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", outputs.path(f"progress/{name}"))
-            .trigger(availableNow=True)
-            .foreachBatch(hand_over)
-            .start()
-        )
+    writer = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", outputs.path(f"progress/{name}"))
+        .trigger(availableNow=True)
+        .foreachBatch(hand_over)
+    )
+    # A query copies the session's settings when it starts, so the session can have its own back at once.
+    borrowed = settings.set_defaults(spark, _STATE_SETTINGS)
     try:
-        query.awaitTermination()
+        query = writer.start()
     finally:
-        query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the user has not made, just long enough for a starting query to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+        for setting in borrowed:
+            spark.conf.unset(setting)
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        query.stop()

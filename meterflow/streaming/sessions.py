@@ -77,5 +77,8 @@ def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         clock.add_hours(F.min("start_ts"), -1).alias("reach_from"),
         clock.add_hours(F.max("end_ts"), 1).alias("reach_to"),
     )
-    nearby = stored.join(reach, "meter_id").where("end_ts >= reach_from AND start_ts <= reach_to")
+    # A constant bound lets the scan skip the files of sessions that ended long before the batch.
+    earliest = reach.agg(F.unix_micros(F.min("reach_from"))).first()[0]
+    recent = stored.where(F.col("end_ts") >= clock.fixed_instant(earliest))
+    nearby = recent.join(reach, "meter_id").where("end_ts >= reach_from AND start_ts <= reach_to")
     return checkpoint(nearby.select(*stored.columns))

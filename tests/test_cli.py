@@ -37,7 +37,7 @@ def test_options_take_the_types_of_the_job(arguments, name, value):
 
 
 def test_the_example_household_is_priced_from_its_download_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     folders = write_folders(tmp_path / "exports", [daily_export(date(2023, 5, 8))])
     cli.main(["compile_daily_csv", str(HOUSEHOLD), f"--exports-dir={folders}", f"--save={tmp_path / 'days'}"])
     (day,) = spark.read.parquet(str(tmp_path / "days")).collect()

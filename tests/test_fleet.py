@@ -10,7 +10,6 @@ import pytest
 
 from meterflow.operators.fleet import reporting_meters_between
 from meterflow.plans import fleet, fleet_sql
-from meterflow.plans.shared_sql import VALID_READINGS_SQL
 from tests.building import DAY, instant, meter, reading, rows_of, write_tables
 from tests.comparing import assert_matches_sql, run_sql
 
@@ -38,11 +37,8 @@ def test_sites_follow_long_chains_loops_and_forks(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
 def test_quantiles_are_values_within_a_thousandth_of_their_position(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = f"""
-        SELECT area, band, list_sort(list(usage_kwh::DOUBLE)) AS kwh
-        FROM ({VALID_READINGS_SQL}) LEFT JOIN meters USING (meter_id) GROUP BY ALL
-    """
-    groups = {(row["area"], row["band"]): row["kwh"] for row in run_sql(sql, data_dir).to_pylist()}
+    sizes = run_sql(fleet_sql.READING_SIZES_SQL, data_dir).to_pylist()
+    groups = {(row["area"], row["band"]): row["kwh"] for row in sizes}
     found = {(row["area"], row["band"]): row for row in rows_of(fleet.approx_usage_quantiles(spark, data_dir))}
     assert {key: row["reading_count"] for key, row in found.items()} == {key: len(kwh) for key, kwh in groups.items()}
     for key, values in groups.items():

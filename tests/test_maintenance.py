@@ -6,21 +6,13 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from meterflow.functions.amounts import as_doubles
-from meterflow.plans import maintenance, maintenance_sql, quality, totals_sql
-from meterflow.plans.ingest_sql import ACCEPTED_READINGS_SQL
-from meterflow.plans.shared_sql import HOURLY_USAGE_SQL, VALID_READINGS_SQL
+from meterflow.plans import maintenance, maintenance_sql, quality, quality_sql, totals_sql
 from meterflow.sources.merge_table import MergeTable
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import READING_COLUMNS, SCHEMAS, Tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_at
 
-REVISED_READINGS_SQL = f"""
-WITH incoming AS (SELECT * FROM ({ACCEPTED_READINGS_SQL}) QUALIFY {maintenance_sql.DELIVERY_RANK_SQL} = 1)
-SELECT {", ".join(READING_COLUMNS)} FROM incoming UNION ALL
-SELECT {", ".join(READING_COLUMNS)} FROM ({VALID_READINGS_SQL}) ANTI JOIN incoming USING (meter_id, ts)
-"""
-
 
 def test_compaction_keeps_every_row_in_one_of_its_tables(spark, awkward_dir, tmp_path):
     maintenance.compact_readings(spark, awkward_dir, output_dir=tmp_path)
@@ -35,9 +27,8 @@ def test_compaction_keeps_every_row_in_one_of_its_tables(spark, awkward_dir, tmp
 def test_merging_the_same_exports_again_changes_nothing(spark, awkward_dir, tmp_path):
     def merge() -> set[str]:
         effects = maintenance.upsert_revised_readings(spark, awkward_dir, output_dir=tmp_path)
-        assert_matches_sql(
-            maintenance.revised_readings_table(Outputs(spark, tmp_path)).read(), REVISED_READINGS_SQL, awkward_dir
-        )
+        stored = maintenance.revised_readings_table(Outputs(spark, tmp_path)).read()
+        assert_matches_sql(stored, maintenance_sql.REVISED_READINGS_SQL, awkward_dir)
         return {row.action for row in effects.collect()}
 
     assert merge() == {"insert", "update", "same"}
@@ -86,5 +77,4 @@ def test_plan_history_does_not_depend_on_batches_or_replays(spark, awkward_table
 def test_the_filled_series_keeps_measured_hours_as_they_are(spark, awkward_dir, tmp_path):
     quality.fill_short_gaps(spark, awkward_dir, output_dir=tmp_path)
     measured = spark.read.parquet(str(tmp_path / "filled_hours")).where("NOT is_estimate")
-    sql = f"SELECT meter_id, ts, kwh::DOUBLE AS usage_kwh FROM ({HOURLY_USAGE_SQL})"
-    assert_matches_sql(measured.select("meter_id", "ts", "usage_kwh"), sql, awkward_dir)
+    assert_matches_sql(measured.select("meter_id", "ts", "usage_kwh"), quality_sql.MEASURED_HOURS_SQL, awkward_dir)
