@@ -104,20 +104,18 @@ def plan_shortlist(band_days: DataFrame, rates: DataFrame, size: int = 5) -> Dat
 
 
 def _next_pick(meters: DataFrame, plans: DataFrame, listed: list[str]) -> Row | None:
+    """The unlisted plan that gives the lowest total. All ``plans`` are candidates, even if there are no meters."""
     lowest = F.array_min(F.filter("quotes", lambda quote: quote["plan_id"].isin(listed))["cost"])
-    totals = (
+    return (
         meters.withColumn("lowest", lowest)
         .select("lowest", F.inline("quotes"))
+        .unionByName(plans, allowMissingColumns=True)
+        .where(~F.col("plan_id").isin(listed))
         .groupBy("plan_id")
         .agg(
-            F.sum(F.least("cost", "lowest")).alias("total_cost"),
-            F.count_if(F.isnull("lowest") | (F.col("cost") < F.col("lowest"))).alias("meters_moved"),
+            F.expr("coalesce(sum(least(cost, lowest)), 0) AS total_cost"),
+            F.expr("count(cost) FILTER (WHERE lowest IS NULL OR cost < lowest) AS meters_moved"),
         )
-    )
-    return (
-        plans.where(~F.col("plan_id").isin(listed))
-        .join(totals, "plan_id", "left")
-        .fillna(0)
         .orderBy("total_cost", "plan_id")
         .select(F.lit(len(listed) + 1), "plan_id", F.col("total_cost").cast("double"), "meters_moved")
         .first()

@@ -40,16 +40,15 @@ def latest_deliveries(readings: DataFrame) -> DataFrame:
 def displaced_readings(readings: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows that are not among ``winners``, as superseded or invalid. ``copies`` counts identical ones."""
     contested = winners.where(F.col("copies") > 1).select(*INSTANT, F.struct(*PRECEDENCE).alias("winner"))
-    is_winner = F.struct(*PRECEDENCE) == F.col("winner")
-    superseded = (
-        join_lookup(readings.where(series.is_valid()), contested, INSTANT)
+    is_winner = F.struct(*PRECEDENCE).eqNullSafe(F.col("winner"))
+    return (
+        join_lookup(readings, contested, INSTANT, "left")
+        .where(F.isnotnull("winner") | ~series.is_valid())
         .groupBy(*readings.columns)
         .agg((F.count("*") - F.max(is_winner.cast("int"))).alias("copies"))
         .where(F.col("copies") > 0)
+        .withColumn("reason", F.when(series.is_valid(), "superseded").otherwise("invalid"))
     )
-    invalid = readings.where(~series.is_valid()).groupBy(*readings.columns).agg(F.count("*").alias("copies"))
-    reason = F.when(series.is_valid(), "superseded").otherwise("invalid")
-    return superseded.unionByName(invalid).withColumn("reason", reason)
 
 
 def revision_effects(winners: DataFrame, stored: DataFrame) -> DataFrame:

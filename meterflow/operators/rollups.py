@@ -170,6 +170,36 @@ def monthly_report_cells(monthly: DataFrame) -> DataFrame:
     return monthly_metrics(monthly).unionByName(averages.withColumn("report_column", F.lit("avg")))
 
 
+def charge_breakdown(monthly: DataFrame) -> DataFrame:
+    """Why a meter's total charge differs from that of the calendar month before, in four parts that add up.
+
+    ``fixed_effect`` is the change in daily charges. The change in usage charges is split, in this order, into that
+    from the number of metered days, from the usage per day, and from the mix of bands that the usage fell in.
+    A month has no row unless the one before had usage above zero.
+    """
+    month_before = Window.partitionBy("meter_id").orderBy(F.expr("year * 12 + month")).rangeBetween(-1, -1)
+    compared = ("days", "usage_kwh", "usage_charge", "daily_charge")
+    return (
+        monthly.withColumns({name: F.col(name).cast("double") for name in compared})
+        .withColumns({f"old_{name}": F.max(name).over(month_before) for name in compared})
+        .where("old_usage_kwh > 0")
+        .withColumns({
+            "at_old_pace": F.expr("old_usage_charge * days / old_days"),
+            "at_old_price": F.expr("old_usage_charge * usage_kwh / old_usage_kwh"),
+        })
+        .selectExpr(
+            "meter_id",
+            "year",
+            "month",
+            "usage_charge + daily_charge - old_usage_charge - old_daily_charge AS charge_change",
+            "daily_charge - old_daily_charge AS fixed_effect",
+            "at_old_pace - old_usage_charge AS days_effect",
+            "at_old_price - at_old_pace AS usage_effect",
+            "usage_charge - at_old_price AS timing_effect",
+        )
+    )
+
+
 def portfolio_rollup(monthly: DataFrame, meter_rates: DataFrame, meters: DataFrame) -> DataFrame:
     """Totals by account and month, by account, by plan and month, and overall.
 

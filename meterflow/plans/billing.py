@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.concurrency import side_by_side
 from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import billing, itemizing, periods, rollups, series
@@ -27,8 +28,12 @@ def billing_statement(
     ``skipped_periods`` with the reason why each got none.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    stated = checkpoint(as_doubles(statements(tables, zone, day_count).select("period_id", *billing.STATEMENT)))
-    outputs.write("skipped_periods", periods.skipped_periods(tables.billing_periods, tables.meter_rates))
+    columns = ("period_id", *billing.STATEMENT)
+    stated, _ = side_by_side(
+        spark,
+        lambda: checkpoint(as_doubles(statements(tables, zone, day_count).select(*columns))),
+        lambda: outputs.write("skipped_periods", periods.skipped_periods(tables.billing_periods, tables.meter_rates)),
+    )
     MergeTable(outputs, "statements", stated.schema, by_bucket("period_id")).upsert(stated, ["period_id"])
     return stated
 

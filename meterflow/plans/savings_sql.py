@@ -58,8 +58,9 @@ _PICKS = "".join(
     f"""
     , list_{pick} AS MATERIALIZED (
         FROM list_{pick - 1} UNION ALL
-        (SELECT {pick}, plan_id, sum(least(cost, lowest)), count(*) FILTER (lowest IS NULL OR cost < lowest)
-         FROM costs ANTI JOIN list_{pick - 1} USING (plan_id)
+        (SELECT {pick}, plan_id, coalesce(sum(least(cost, lowest)), 0),
+                count(cost) FILTER (lowest IS NULL OR cost < lowest)
+         FROM ({USABLE_RATES_SQL}) ANTI JOIN list_{pick - 1} USING (plan_id) LEFT JOIN costs USING (plan_id)
          LEFT JOIN (SELECT meter_id, min(cost) AS lowest FROM costs JOIN list_{pick - 1} USING (plan_id) GROUP BY ALL)
              USING (meter_id)
          GROUP BY plan_id ORDER BY 3, 2 LIMIT 1))

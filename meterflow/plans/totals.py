@@ -43,6 +43,11 @@ def monthly_report_wide(
     return report.withColumnsRenamed({month: f"m{month.replace('-', '_')}" for month in months})
 
 
+def monthly_charge_breakdown(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Explain each month's change in charges by fixed charges, metered days, usage per day and time of use."""
+    return rollups.charge_breakdown(exact_monthly_totals(Tables(spark, data_dir), zone))
+
+
 def portfolio_rollup(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Total usage and charges across meters by account, plan and month, with subtotals."""
     tables = Tables(spark, data_dir)

@@ -32,6 +32,16 @@ SELECT meter_id, plan_id, metric,
 FROM ({monthly_cells(VALID_READINGS_SQL)}) GROUP BY ALL
 """
 
+MONTHLY_CHARGE_BREAKDOWN_SQL = f"""
+WITH months AS (SELECT *, usage_kwh / days AS pace, usage_charge / usage_kwh AS price FROM ({MONTHLY_TOTALS_SQL}))
+SELECT n.meter_id, n.year, n.month, n.total_charge - o.total_charge AS charge_change,
+       n.daily_charge - o.daily_charge AS fixed_effect, (n.days - o.days) * o.pace * o.price AS days_effect,
+       n.days * (n.pace - o.pace) * o.price AS usage_effect,
+       charge_change - fixed_effect - days_effect - usage_effect AS timing_effect
+FROM months n JOIN months o ON o.meter_id = n.meter_id AND o.year * 12 + o.month + 1 = n.year * 12 + n.month
+WHERE o.usage_kwh > 0
+"""
+
 PORTFOLIO_ROLLUP_SQL = f"""
 SELECT CASE grouping(account_id, d.plan_id, month_start) WHEN 2 THEN 'account_month' WHEN 3 THEN 'account'
             WHEN 4 THEN 'plan_month' ELSE 'total' END AS grouping_level,

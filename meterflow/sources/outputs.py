@@ -11,7 +11,7 @@ from meterflow import storage
 _OWNER_FILE = "_METERFLOW"
 
 # With these, text and instants read back exactly as written, whatever the session's time zone.
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -20,6 +20,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CSV_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -77,9 +81,9 @@ class Outputs:
 
     def publish_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a folder of CSV files with headers and return it as written."""
-        rows.write.options(**CSV_OPTIONS).csv(self.path(name), mode="overwrite")
+        rows.write.options(**_CSV_OPTIONS, **_CSV_TIME_FORMATS).csv(self.path(name), mode="overwrite")
         # Null is written as nothing and empty text as two quotes; by default both would be read as null.
-        reader = self.spark.read.schema(rows.schema).options(**CSV_OPTIONS, nullValue=uuid.uuid4().hex)
+        reader = self.spark.read.schema(rows.schema).options(**_CSV_OPTIONS, nullValue=uuid.uuid4().hex)
         return reader.csv(self.path(name), mode="FAILFAST")
 
     def read_json(self, name: str) -> dict | None:

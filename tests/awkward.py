@@ -103,6 +103,7 @@ def _readings(rng: random.Random) -> list[dict]:
     add(SPARSE, instant(STRETCHES[-1] + 9 * DAY, 5, 45))
     add(SHIFTING, instant(STRETCHES[0] - DAY, 12, 30), delay=400 * DAY)
     add(0, instant(STRETCHES[1], 8), 5000)
+    add(11, instant(STRETCHES[0]) - timedelta(microseconds=7))
 
     crowded_instant = instant(STRETCHES[3], 18)
     for _ in range(500):
