@@ -23,16 +23,13 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# On a single machine, more tasks than cores only add overhead.
-_ONE_TASK_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
 def build_session(name: str = "meterflow", overrides: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for the jobs. The tuning affects speed only; results are the same in any session."""
     spark = SparkSession.builder.appName(name).config(map=_START_SETTINGS | (overrides or {})).getOrCreate()
-    set_defaults(spark, _SQL_DEFAULTS)
-    if is_local(spark):
-        set_defaults(spark, dict.fromkeys(_ONE_TASK_PER_CORE, str(spark.sparkContext.defaultParallelism)))
+    set_defaults(spark, _SQL_DEFAULTS | task_counts(spark))
     return spark
 
 
@@ -44,6 +41,11 @@ def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
     return unset
 
 
+def task_counts(spark: SparkSession) -> dict[str, str]:
+    """Settings for one task per core on a single machine, where more only add overhead; none for a cluster."""
+    return dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism)) if is_local(spark) else {}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine."""
     return spark.sparkContext.master.startswith("local")

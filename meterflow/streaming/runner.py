@@ -38,7 +38,7 @@ def run_to_end(stream: DataFrame, outputs: Outputs, name: str, take_batch: Calla
         .foreachBatch(hand_over)
     )
     # A query copies the session's settings when it starts, so the session can have its own back at once.
-    borrowed = settings.set_defaults(spark, _STATE_SETTINGS)
+    borrowed = settings.set_defaults(spark, _STATE_SETTINGS | settings.task_counts(spark))
     try:
         query = writer.start()
     finally:
