@@ -15,6 +15,10 @@ from meterflow.operators import fleet, series
 
 FEATURES = ("yesterday", "last_week", "week_median", "like_days_median", "cold_since_week", "cold_since_like_days")
 
+# A load is plausible if it differs from the usual by no more than the usual and this much.
+_PLAUSIBLE_SLACK_KWH = 0.5
+
+# With fewer hours to learn from, the forecast is simply the usual load.
 _FEWEST_EXAMPLES = 200
 _UNTRAINED = LinearModel(0.0, {"like_days_median": 1.0})
 
@@ -91,4 +95,4 @@ def forecast_areas(features: DataFrame, model: LinearModel, first_day: date, las
 def _is_plausible(load: Column) -> Column:
     """One misread meter can multiply a small area's mean; such an hour says nothing about the next."""
     usual = F.col("like_days_median")
-    return F.abs(load - usual) <= F.abs(usual) + 0.5
+    return F.abs(load - usual) <= F.abs(usual) + _PLAUSIBLE_SLACK_KWH

@@ -21,9 +21,13 @@ FEWEST_DAYS = 28
 # For each influence, the spread in a meter's own history at which its own slope and the pooled one weigh the same.
 _PRIOR_SPREAD = {"degree_days": 100.0, "weekend": 3.0}
 
+# A level is the mean of several medians: over the last so many days, or over so many days on either side.
 _RECENT_DAYS = (7, 21, 42)
 _NEARBY_DAYS = (3, 10)
 
+# Slopes are fitted to usage that is held within these quantiles, which takes out spikes.
+_FITTED_QUANTILES = (0.04, 0.96)
+
 
 def describe_days(days: DataFrame, meters: DataFrame, area_weather: DataFrame) -> DataFrame:
     """Add what is known of a meter's day besides its usage: ``dwelling``, ``degree_days`` and ``weekend``."""
@@ -97,24 +101,25 @@ def estimate_days(
 
 
 def _steadied(days: DataFrame) -> DataFrame:
-    """Add ``steady_kwh``: usage scaled to the meter's usual number of readings, with its extremes trimmed.
+    """Add ``steady_kwh``, the usage scaled to the usual number of readings of the days nearby, and ``trimmed_kwh``.
 
-    That takes out partly metered days, days loaded twice and spikes. Days with null usage are passed over.
+    Scaling evens out partly metered days and days loaded twice. Days with null usage are passed over.
     """
     meter = Window.partitionBy("meter_id")
-    usual_count = F.percentile_approx("reading_count", 0.5).over(meter)
+    nearby = meter.orderBy("local_date").rowsBetween(-min(_NEARBY_DAYS), min(_NEARBY_DAYS))
+    scale = moving_median("reading_count", nearby) / F.col("reading_count")
     trimmed = F.expr("least(greatest(steady_kwh, limits[0]), limits[1])")
     return (
-        days.withColumn("steady_kwh", F.col("usage_kwh") * usual_count / F.col("reading_count"))
-        .withColumn("limits", F.percentile_approx("steady_kwh", [0.04, 0.96]).over(meter))
-        .withColumn("steady_kwh", F.when(F.isnotnull("usage_kwh"), trimmed))
+        days.withColumn("steady_kwh", F.col("usage_kwh") * scale)
+        .withColumn("limits", F.percentile_approx("steady_kwh", _FITTED_QUANTILES).over(meter))
+        .withColumn("trimmed_kwh", F.when(F.isnotnull("usage_kwh"), trimmed))
         .drop("limits")
     )
 
 
 def _fit_responses(history: DataFrame) -> DataFrame:
     """Per meter with enough days, ``baseline_kwh`` and for each influence its ``_mean`` and ``_slope``."""
-    usage = F.col("steady_kwh")
+    usage = F.col("trimmed_kwh")
     moments = [
         moment
         for name in _PRIOR_SPREAD

@@ -27,6 +27,9 @@ CELL_SCHEMA = (
     "night_wh bigint, peak_wh bigint, off_peak_wh bigint, weekend_wh bigint"
 )
 
+# More than any day has hours, and few enough for a positive int.
+_HOUR_BITS = 31
+
 
 def usage_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Sum the valid readings into cells.
@@ -35,7 +38,7 @@ def usage_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     one bit for each distinct hour.
     """
     after_last_hour = (F.col("hour_of_day") == 23) & (clock.local_micros("ts", zone) % HOUR_MICROS != 0)
-    hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod(clock.hour_number("ts"), F.lit(31)).cast("int"))
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod(clock.hour_number("ts"), F.lit(_HOUR_BITS)).cast("int"))
     return (
         pricing.classify(readings, zone)
         .withColumns({"phase": clock.hour_phase("ts"), "after_last_hour": after_last_hour})
