@@ -46,9 +46,15 @@ def early_projections(periods: DataFrame, daily: DataFrame, known_days: int = 10
 
 
 def fit_bill_range(finished: DataFrame, coverage: float = 0.8) -> BillRange:
-    """Learn the range from finished periods; without any, a wide default stands."""
+    """Learn the range from finished periods; without any, a wide default stands.
+
+    A meter's periods that start in the same month overlap and err alike, so together they count as one.
+    """
     error = F.try_divide(F.col("actual_charge") - F.col("flat_projection"), "at_stake")
-    ends = finished.agg(F.percentile_approx(error, [(1 - coverage) / 2, (1 + coverage) / 2])).first()[0]
+    errors = finished.groupBy("meter_id", F.trunc("first_date", "month")).agg(
+        F.percentile_approx(error, 0.5).alias("error")
+    )
+    ends = errors.agg(F.percentile_approx("error", [(1 - coverage) / 2, (1 + coverage) / 2])).first()[0]
     return BillRange(*ends) if ends else BillRange()
 
 
