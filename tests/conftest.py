@@ -16,6 +16,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "2",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:+UseTransparentHugePages",
