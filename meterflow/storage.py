@@ -1,6 +1,7 @@
 """The cluster's shared file system: reliable checkpoints and small state files."""
 
 import json
+import re
 import tempfile
 import uuid
 
@@ -41,6 +42,12 @@ def checkpoint_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The full address by which PyArrow in a task finds the file or folder that Spark would find at ``path``."""
+    file_system, target = _locate(spark, path)
+    return re.sub(r"^s3[an]://", "s3://", file_system.makeQualified(target).toUri().toASCIIString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, target = _locate(spark, path)
