@@ -44,6 +44,22 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray | list[int]) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray, nulls: pa.Array | None = None) -> pa.ListArray:
     """The lists that ``offsets`` cut ``values`` into."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=nulls)
+
+
+def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the pieces that ``offsets`` cut ``values`` into."""
+    buffers = [None, pa.array(offsets * values.itemsize, pa.int32()).buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpack_binary(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``binary_array`` makes a column without nulls from."""
+    array = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    array = array.cast(pa.large_binary())
+    _, offsets, data = array.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[array.offset :][: len(array) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // values.itemsize

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import main_text, mixing, quality, secret_scan
+from meterflow.llm import (
+    fuzzy_lines,
+    main_text,
+    mixing,
+    near_duplicates,
+    nearest_neighbours,
+    quality,
+    repeated_passages,
+    secret_scan,
+    tokenizing,
+    top_products,
+)
 from meterflow.llm.rule_ensemble import RuleEnsemble
 from meterflow.llm.tables import read_table
 
@@ -14,6 +25,35 @@ MIX_LIMITS = {"total_share": 1.5, "max_repeats": 2}
 _FOLDS = 5
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product that the graph index finds."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = nearest_neighbours.build_index(embeddings)
+    return nearest_neighbours.search_index(index, embeddings.where("vec_id % 20 = 0"), 20)
+
+
+def dropout_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as SentencePiece ids with a tenth of the merges dropped, and whether they decode to its text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return tokenizing.encode_texts(docs, tokenizing.load_vocabulary()).withColumn("n_tokens", token_count())
+
+
+def token_count() -> Column:
+    """The number of ``token_ids``, 0 for null."""
+    return F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked that share 80% of their four-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one exactly or nearly, and how many those were."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fuzzy_lines.dedup_lines(docs, removed_col="n_removed")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document. A source is taken for an owner, and each document for a repository.
 
@@ -56,6 +96,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the 10 others with the largest inner product in steps of 1/1024."""
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("embedding", top_products.quantize("embedding", 1024))
+    return top_products.top_inner_products(embeddings, embeddings.where("vec_id % 100 = 0"), 10)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier ones, where, and a digest of the rest."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text, and its length in code points."""
     pages = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
