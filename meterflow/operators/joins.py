@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -11,7 +11,7 @@ from meterflow.storage import checkpoint
 
 # At twelve bytes a key this bounds the list of hot keys that is broadcast. A key that misses the list holds
 # less than a hundred-thousandth of the rows and is joined like any other.
-_MOST_HOT_KEYS = 100_000
+MOST_HOT_KEYS = 100_000
 
 # Key sizes are estimated from a sample in which a key that is just hot shows this often.
 _SIGHTINGS_OF_A_HOT_KEY = 100
@@ -34,51 +34,60 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return measured_bytes(lookup) <= settings.broadcast_bytes(lookup.sparkSession)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    row_count: str | None = None,
+) -> DataFrame:
     """Join ``rows`` with a table that has few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
     The lookup is measured, and broadcast if it is small. Otherwise both sides are shuffled with their hot keys
-    salted. Measuring reads the lookup, so checkpoint one that is costly to compute.
+    salted. Measuring reads the lookup, so checkpoint one that is costly to compute. Hot keys are found from a sample
+    of ``rows``, unless ``row_count`` names a column of the lookup that already counts them. ``where`` is a further
+    condition for a match.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, how)
+        return _join(rows, F.broadcast(lookup), keys, how, where)
 
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Split the rows of each hot key by a salt, and repeat its lookup rows once per salt.
-
-    The salt is the partition that a row comes from. That parts even identical rows, and unlike a random number
-    it is the same when a lost task is run again.
-    """
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
     # Equal values of different types hash differently.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).alias("_key_hash")
+    sizes = lookup.select(key_hash, F.col(row_count).alias("count")) if row_count else _sampled_sizes(rows, key_hash)
+    hot_keys = F.broadcast(_hot_keys(sizes))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left").drop("_key_hash")
+        return side.select("*", key_hash).join(hot_keys, "_key_hash", "left").drop("_key_hash")
 
+    # The salt is the partition that a row comes from. That parts even identical rows, and unlike a random number
+    # it is the same when a lost task is run again. A hot key's lookup rows are repeated once per salt.
     salts = F.coalesce("_salts", F.lit(1))
     split = with_salts(rows).withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
     repeated = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return _join(split, repeated, [*keys, "_salt"], how, where).drop("_salt")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
+    if where is None:
+        return rows.join(lookup, list(keys), how)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    for key, other in renamed.items():
+        where &= F.col(key) == F.col(other)
+    return rows.join(lookup.withColumnsRenamed(renamed), where, how).drop(*renamed.values())
+
+
+def _sampled_sizes(rows: DataFrame, key_hash: Column) -> DataFrame:
+    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / settings.hot_key_rows(rows.sparkSession))
+    sightings = rows.select(key_hash).sample(fraction, seed=0)
+    return sightings.groupBy("_key_hash").agg((F.count("*") / fraction).alias("count"))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame) -> DataFrame:
     """The hashes of the hot keys, and into how many parts to split each. This decides where rows go, not which."""
-    hot_rows = settings.hot_key_rows(rows.sparkSession)
-    most_salts = 4 * settings.shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
-    salts = F.least(F.ceil(F.col("count") / (fraction * hot_rows)), F.lit(most_salts))
-    return checkpoint(
-        rows.select(F.xxhash64(*keys).alias("_key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .count()
-        .where(salts > 1)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_HOT_KEYS)
-        .select("_key_hash", salts.cast("int").alias("_salts"))
-    )
+    spark = sizes.sparkSession
+    salts = F.least(F.ceil(F.col("count") / settings.hot_key_rows(spark)), F.lit(4 * settings.shuffle_partitions(spark)))
+    hottest = sizes.where(salts > 1).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
+    return checkpoint(hottest.select("_key_hash", salts.cast("int").alias("_salts")))

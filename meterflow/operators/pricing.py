@@ -47,9 +47,9 @@ def split_usage_bands(classified: DataFrame) -> DataFrame:
     return classified.withColumns(columns | {"weekday_kwh": usage_in("peak", "off_peak")})
 
 
-def assign_rates(classified: DataFrame, cards: DataFrame, keys: tuple[str, ...] = ("meter_id",)) -> DataFrame:
-    """Give each row its card, found by ``keys``, and the ``rate`` of its band. Rows without a card drop out."""
-    return join_lookup(classified, cards, keys).withColumn("rate", bands.rate_of("band"))
+def assign_rates(classified: DataFrame, meter_rates: DataFrame) -> DataFrame:
+    """Give each row its meter's card and the ``rate`` of its band. Rows without a card drop out."""
+    return join_lookup(classified, meter_rates, ["meter_id"]).withColumn("rate", bands.rate_of("band"))
 
 
 def allocate_daily_charge(classified: DataFrame, meter_rates: DataFrame) -> DataFrame:
@@ -70,9 +70,15 @@ def allocate_daily_charge(classified: DataFrame, meter_rates: DataFrame) -> Data
 def price_readings(readings: DataFrame, meter_rates: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every valid reading of a priced meter with its flags, rate and the nine ``MEASURES``, before discount."""
     classified = classify(readings, zone)
-    days = checkpoint(allocate_daily_charge(classified, meter_rates).drop("daily_rate", "discount", "rows_in_day"))
+    days = checkpoint(allocate_daily_charge(classified, meter_rates).drop("daily_rate", "discount"))
+    rated = join_lookup(classified, days, ["meter_id", "local_date"], row_count="rows_in_day")
+    return add_reading_measures(rated.withColumn("rate", bands.rate_of("band")))
+
+
+def add_reading_measures(rated: DataFrame) -> DataFrame:
+    """Complete the nine ``MEASURES`` of classified readings that have their ``rate`` and ``daily_charge``."""
     return (
-        split_usage_bands(assign_rates(classified, days, ("meter_id", "local_date")))
+        split_usage_bands(rated)
         .withColumn("usage_charge", (F.col("rate") * F.col("usage_kwh")).cast("double"))
         .withColumn("total_charge", F.col("usage_charge") + F.col("daily_charge"))
     )

@@ -58,7 +58,7 @@ class Compilation:
     def write_hourly(self, priced: DataFrame, faults: DataFrame) -> DataFrame:
         """Write ``hourly`` and return it."""
         hourly = spine.align_to_spine(priced, faults, self.meter_rates, self.zone)
-        return csv_reports.write_hourly_csv(hourly, self.outputs, self.extra_columns)
+        return csv_reports.write_hourly_csv(hourly, self.outputs, self.extra_columns, self.zone)
 
     def write_totals(self, cells: DataFrame) -> None:
         """Write ``daily`` and ``monthly``."""
