@@ -38,6 +38,7 @@ _OPTION_HELP = {
     "exports_dir": "read exports from the folders meter_id=<id> in this folder instead of the export_files table",
     "output_dir": "the folder to write to; default: a new one under spark.checkpoint.dir",
     "zone": "the meters' time zone; default: %(default)s",
+    "as_of": "the day to plan for; default: today in --zone",
     "strict": "stop at a file or row that cannot be read instead of quarantining it",
     "day_count": "elapsed or calendar; default: %(default)s",
     "retrain": "fit a new model (the default), or apply the one saved in the output folder",
@@ -67,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    default=parameter.default,
+                    default=None if parameter.name == "as_of" else parameter.default,
                     help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
                     **_how_to_read(parameter.annotation),
                 )

@@ -4,6 +4,9 @@ Spark's calendar functions and interval arithmetic follow the session's time zon
 from the epoch and name their zone instead, so that they give the same answer in every session.
 """
 
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,11 +15,17 @@ DEFAULT_ZONE = "Pacific/Auckland"
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 SECOND_MICROS = 1_000_000
+MINUTE_MICROS = 60 * SECOND_MICROS
 HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
 
 _CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def today(zone: str) -> date:
+    """The day that the local clock shows now."""
+    return datetime.now(ZoneInfo(zone)).date()
+
+
 def floor_div(amount: Column, size: int) -> Column:
     """Whole multiples of ``size`` in ``amount``, towards minus infinity and exact for all 64 bits."""
     return F.call_function("div", amount - F.pmod(amount, F.lit(size)), F.lit(size))

@@ -4,13 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.functions.clock import DEFAULT_ZONE, today
 from meterflow.operators import downloads
 from meterflow.operators.downloads import LOOKBACK_DAYS
 from meterflow.operators.exports import FILE_KEYS
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import Tables
 
-# The day that counts as today, and how far back a backfill reaches, unless others are given.
+# The day that is planned for, and how far back a backfill reaches, unless others are given. An ``as_of`` of None,
+# which is the command line's default, stands for today in the meters' zone.
 AS_OF = date(2026, 7, 22)
 BACKFILL_STOP_DAY = date(2023, 3, 5)
 
@@ -27,11 +29,12 @@ def high_water_marks(
     data_dir: str,
     *,
     exports_dir: str | None = None,
-    as_of: date = AS_OF,
+    zone: str = DEFAULT_ZONE,
+    as_of: date | None = AS_OF,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Show how fresh each meter's exports are and where its next download run would stop."""
-    tables = Tables(spark, data_dir, exports_dir)
+    tables, as_of = Tables(spark, data_dir, exports_dir), as_of or today(zone)
     manifest = downloads.export_manifest(tables.export_listing)
     return downloads.high_water_marks(tables.meters, manifest, as_of, lookback_days)
 
@@ -42,7 +45,8 @@ def plan_downloads(
     *,
     exports_dir: str | None = None,
     output_dir: str | None = None,
-    as_of: date = AS_OF,
+    zone: str = DEFAULT_ZONE,
+    as_of: date | None = AS_OF,
     lookback_days: int = LOOKBACK_DAYS,
     stop_day: date | None = None,
 ) -> DataFrame:
@@ -50,7 +54,7 @@ def plan_downloads(
 
     A run stops at the meter's high-water mark, unless ``stop_day`` sets one day for all meters.
     """
-    tables = Tables(spark, data_dir, exports_dir)
+    tables, as_of = Tables(spark, data_dir, exports_dir), as_of or today(zone)
     manifest = downloads.export_manifest(tables.export_listing)
     if stop_day is None:
         marks = downloads.high_water_marks(tables.meters, manifest, as_of, lookback_days)
@@ -67,14 +71,15 @@ def backfill_missing_days(
     *,
     exports_dir: str | None = None,
     output_dir: str | None = None,
-    as_of: date = AS_OF,
+    zone: str = DEFAULT_ZONE,
+    as_of: date | None = AS_OF,
     stop_day: date = BACKFILL_STOP_DAY,
 ) -> DataFrame:
     """List the old holes that routine runs never revisit, and replace the work list ``backfill_due``.
 
     Files that are gone but whose readings are in the archive count as held.
     """
-    tables = Tables(spark, data_dir, exports_dir)
+    tables, as_of = Tables(spark, data_dir, exports_dir), as_of or today(zone)
     names = tables.export_listing.select(*FILE_KEYS).unionByName(tables.readings.select(*FILE_KEYS).distinct())
     visits = downloads.backfill_days(tables.portal_days, downloads.fixed_marks(tables.meters, stop_day), as_of)
     due = downloads.pending_exports(visits, downloads.export_manifest(names))

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.functions.amounts import as_doubles
-from meterflow.functions.clock import DEFAULT_ZONE
+from meterflow.functions.clock import DEFAULT_ZONE, today
 from meterflow.operators import billing, downloads, exports, periods, pricing, rollups, series, spine
 from meterflow.operators.exports import EXTRA_COLUMNS
+from meterflow.operators.joins import join_lookup
 from meterflow.operators.pricing import FLAGS, MEASURES
 from meterflow.plans.billing import statements
 from meterflow.plans.downloads import AS_OF
@@ -139,7 +140,8 @@ def billing_slice(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZON
 
 def billing_progress(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Show how many days of each valid period the meter's readings have reached, whether or not it is priced."""
-    spans = billing_bounds(spark, data_dir, zone=zone).join(series_bounds(spark, data_dir), "meter_id", "left")
+    bounds = checkpoint(series_bounds(spark, data_dir))
+    spans = join_lookup(billing_bounds(spark, data_dir, zone=zone), bounds, ["meter_id"], "left")
     return billing.billing_progress(spans, zone).select(*_PERIOD, *billing.PROGRESS)
 
 
@@ -164,10 +166,15 @@ def project_bill(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE
 
 
 def backfill_days(
-    spark: SparkSession, data_dir: str, *, exports_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    exports_dir: str | None = None,
+    zone: str = DEFAULT_ZONE,
+    as_of: date | None = AS_OF,
 ) -> DataFrame:
     """List the days that each meter's next download run would visit, whether or not they are held."""
-    tables = Tables(spark, data_dir, exports_dir)
+    tables, as_of = Tables(spark, data_dir, exports_dir), as_of or today(zone)
     marks = downloads.high_water_marks(tables.meters, downloads.export_manifest(tables.export_listing), as_of)
     visits = downloads.backfill_days(tables.portal_days, marks, as_of)
     return visits.select("meter_id", "usage_day", "stop_day", "visit_order")

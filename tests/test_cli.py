@@ -1,11 +1,12 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import pytest
 
 from meterflow import cli
-from tests.building import daily_export, write_folders
+from tests.building import DAY, LANDED, daily_export, meter, write_folders, write_tables
 from tests.stated_jobs import STATED
 
 HOUSEHOLD = Path(__file__).parents[1] / "examples" / "household"
@@ -36,6 +37,15 @@ def test_options_take_the_types_of_the_job(arguments, name, value):
     assert getattr(cli.build_parser().parse_args(arguments.split()), name) == value
 
 
+def test_downloads_are_planned_up_to_today_in_the_meters_zone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    today = datetime.now(ZoneInfo("Pacific/Kiritimati")).date()
+    looks = [{"meter_id": 1, "usage_day": day, "has_data": True, "seen_at": LANDED} for day in (today, today + 2 * DAY)]
+    data_dir = write_tables(tmp_path / "data", meters=[meter()], portal_days=looks)
+    cli.main(["plan_downloads", str(data_dir), "--zone=Pacific/Kiritimati", f"--save={tmp_path / 'due'}"])
+    assert [row.usage_day for row in spark.read.parquet(str(tmp_path / "due")).collect()] == [today]
+
+
 def test_the_example_household_is_priced_from_its_download_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     folders = write_folders(tmp_path / "exports", [daily_export(date(2023, 5, 8))])
