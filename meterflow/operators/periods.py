@@ -49,8 +49,10 @@ def billing_bounds(periods: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 def billing_slice(periods: DataFrame, days: DataFrame, how: str = "inner", of_meter: Sequence[str] = ()) -> DataFrame:
     """Join valid periods with those rows of ``days`` whose meter and ``local_date`` they cover.
 
-    This range join runs as an equi-join on meter and month, so a day meets only the periods near it. Periods are
-    clipped to the months in which their meter has data, which keeps one that is open until 9999 small.
+    This range join runs as an equi-join on meter and month, so a day meets only the periods near it, and a meter with
+    very many periods is salted. Periods are clipped to the months in which their meter has data, which keeps one that
+    is open until 9999 small.
+
     ``days`` should be checkpointed. Its columns ``of_meter``, the same for all a meter's days, also reach the periods
     that cover no day.
     """
@@ -59,14 +61,11 @@ def billing_slice(periods: DataFrame, days: DataFrame, how: str = "inner", of_me
     first = F.greatest(clock.month_number("first_date"), "_first_held")
     last = F.least(clock.month_number("last_date"), "_last_held")
     months = F.explode_outer(F.when(F.isnotnull("_first_held") & (first <= last), F.sequence(first, last)))
-    covers = "meter_id = _day_meter AND _month = _day_month AND local_date BETWEEN first_date AND last_date"
-    keyed_days = days.drop(*of_meter).withColumnRenamed("meter_id", "_day_meter").withColumn("_day_month", month)
-    return (
-        join_lookup(periods, held, ["meter_id"], "left")
-        .withColumn("_month", months)
-        .join(keyed_days, F.expr(covers), how)
-        .drop("_first_held", "_last_held", "_month", "_day_meter", "_day_month")
-    )
+    spans = join_lookup(periods, held, ["meter_id"], "left").withColumn("_month", months)
+    covers = F.expr("local_date BETWEEN first_date AND last_date")
+    keyed_days = days.drop(*of_meter).withColumn("_month", month)
+    sliced = join_lookup(spans, keyed_days, ["meter_id", "_month"], how, where=covers)
+    return sliced.drop("_first_held", "_last_held", "_month")
 
 
 def numbered_period_days(periods: DataFrame, daily: DataFrame) -> DataFrame:

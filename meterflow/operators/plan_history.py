@@ -35,13 +35,16 @@ def plan_spans(winners: DataFrame) -> DataFrame:
 
 
 def price_by_plan_in_force(band_days: DataFrame, spans: DataFrame, rates: DataFrame) -> DataFrame:
-    """Usage and charges per meter, month and plan in force. Charges are null without a plan or a usable card."""
-    in_force = (
-        (F.col("meter_id") == F.col("span_meter"))
-        & (F.col("local_date") >= F.col("valid_from"))
-        & (F.isnull("valid_to") | (F.col("local_date") <= F.col("valid_to")))
+    """Usage and charges per meter, month and plan in force. Charges are null without a plan or a usable card.
+
+    Spans leave no holes, so a day's plan is that of the last span before it when both are sorted into one line.
+    """
+    line = Window.partitionBy("meter_id").orderBy("local_date", F.isnull("plan_id"))
+    days = (
+        band_days.unionByName(spans.selectExpr("meter_id", "valid_from AS local_date", "plan_id"), True)
+        .withColumn("plan_id", F.last("plan_id", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.isnotnull("charged_days"))
     )
-    days = band_days.join(spans.withColumnRenamed("meter_id", "span_meter"), in_force, "left")
     months = pricing.sum_band_usage(days, "meter_id", F.trunc("local_date", "month").alias("month_start"), "plan_id")
     return pricing.add_charges(months.join(rates, "plan_id", "left")).select(
         "meter_id",

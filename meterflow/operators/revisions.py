@@ -5,11 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions import bands
+from meterflow.functions import bands, clock
 from meterflow.functions.amounts import exact_kwh
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import pricing, series
 from meterflow.operators.joins import join_lookup
+from meterflow.storage import checkpoint
 
 INSTANT = ["meter_id", "ts"]
 
@@ -23,9 +24,17 @@ def latest_deliveries(readings: DataFrame) -> DataFrame:
     """The winning valid reading per meter and instant.
 
     ``copies`` counts all readings there, ``delivered_wh`` sums them, and ``conflicting`` says if they disagree.
+    Choosing a winner takes a sort, so it is done only on days with more readings than hours read.
     """
-    return (
-        series.valid_readings(readings)
+    hour = clock.hour_number("ts")
+    valid = series.valid_readings(readings).withColumns({"day": F.floor(hour / 24), "slot": F.pmod(hour, F.lit(24))})
+    repeats = F.expr("count(*) > bit_count(bit_or(shiftleft(1, int(slot)))) AS repeats")
+    days = checkpoint(valid.groupBy("meter_id", "day").agg(repeats).where("repeats").drop("repeats"))
+    alone = join_lookup(valid, days, days.columns, "left_anti").selectExpr(
+        *INSTANT, *PRECEDENCE, "1L AS copies", "usage_wh AS delivered_wh", "false AS conflicting"
+    )
+    return alone.unionByName(
+        join_lookup(valid, days, days.columns, "left_semi")
         .groupBy(*INSTANT)
         .agg(
             F.max(F.struct(*PRECEDENCE)).alias("winner"),
