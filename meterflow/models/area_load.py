@@ -18,9 +18,7 @@ FEATURES = ("yesterday", "last_week", "week_median", "like_days_median", "cold_s
 # A load is plausible if it differs from the usual by no more than the usual and this much.
 _PLAUSIBLE_SLACK_KWH = 0.5
 
-# With fewer hours to learn from, the forecast is simply the usual load.
-_FEWEST_EXAMPLES = 200
-_UNTRAINED = LinearModel(0.0, {"like_days_median": 1.0})
+_USUAL_LOAD = LinearModel(0.0, {"like_days_median": 1.0}, is_fallback=True)
 
 
 def area_features(
@@ -77,11 +75,13 @@ def area_features(
 
 
 def fit_area_model(features: DataFrame, before: date) -> LinearModel:
-    """Fit one ridge regression for all areas to the hours before a day, leaving out hours with a spike."""
+    """Fit one ridge regression for all areas to the hours before a day, leaving out hours with a spike.
+
+    Only if no two of those hours differ in load is there nothing to fit; the forecast is then the usual load.
+    """
     examples = features.where((F.col("local_date") < F.lit(before)) & _is_plausible(F.col("actual_kwh")))
-    count, spread = examples.agg(F.count("*"), F.stddev("actual_kwh")).first()
-    if count < _FEWEST_EXAMPLES or not spread:
-        return _UNTRAINED
+    if not examples.agg(F.stddev("actual_kwh")).first()[0]:
+        return _USUAL_LOAD
     return LinearModel.fit(LinearRegression(solver="normal", regParam=1e-4), examples, FEATURES, F.col("actual_kwh"))
 
 

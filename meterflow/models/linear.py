@@ -16,8 +16,11 @@ _STABLE_DIGITS = 7
 
 @dataclass(frozen=True)
 class LinearModel:
+    """``is_fallback`` marks a fixed formula that stands in where the examples left nothing to fit."""
+
     intercept: float
     weights: dict[str, float]
+    is_fallback: bool = False
 
     @classmethod
     def fit(cls, estimator: Estimator, examples: DataFrame, features: Sequence[str], label: Column) -> "LinearModel":
