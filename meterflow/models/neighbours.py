@@ -1,151 +1,157 @@
-"""Approximate nearest neighbours among load shapes, by an inverted file.
+"""Approximate nearest neighbours among load shapes, by a forest of random pivot trees.
 
-About sqrt(n) of the n shapes serve as pivots, and every meter lives in the cell of its nearest pivot. A meter
-searches only the cells whose pivots are nearest to it. How many it takes to reach the wanted recall depends on the
-data, so that is measured first, by exact search for a sample of fixed size. Cells with many members or visitors are
-cut into tiles of bounded size, and a tile yields only each visitor's best few.
+A tree splits a cell among a few of its own shapes, drawn at random, and goes on until the cells are small leaves.
+Meters are compared only within a leaf, so a tree costs the same per meter however many meters there are. Cells too
+large for a task are split level by level across the cluster, and the rest inside the tasks.
+
+How many trees the wanted recall takes depends on the data. Trees are added until the neighbours of some trial
+meters, found by exact search, show that it is reached.
 """
 
 import math
 import sys
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.storage import checkpoint
+from meterflow import settings
+from meterflow.models.shapes import distance
+from meterflow.operators.joins import join_lookup
+from meterflow.storage import checkpoint_table
 
 # Tasks carry the helpers below with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# These bound what is fetched and broadcast: 13 MB of pivots and 0.1 MB of trial shapes.
-_MOST_CELLS = 32_768
-_TRIAL_METERS = 256
-
-_ROWS_AT_ONCE = 256
+_PIVOTS = 8
+_FIRST_TREES = 4
 _FOUND_SCHEMA = "meter_id bigint, neighbour_id bigint, distance double"
 
 
-def nearest_meters(shapes: DataFrame, neighbours: int = 5, recall: float = 0.98, tile_rows: int = 20_000) -> DataFrame:
+def nearest_meters(
+    shapes: DataFrame,
+    neighbours: int = 5,
+    recall: float = 0.95,
+    tile_rows: int = 50_000,
+    leaf_rows: int = 256,
+    trial_meters: int = 256,
+) -> DataFrame:
     """For every meter its nearest other meters, by ``neighbour_rank``, with their true distances.
 
-    About the share ``recall`` of them are among the meter's true nearest. Every meter gets its full number of
-    neighbours as long as there are that many other meters.
+    About the share ``recall`` of them are among the meter's true nearest, as measured on ``trial_meters`` meters,
+    whose shapes are all that is collected. Every meter gets its full number of neighbours as long as there are that
+    many other meters. A task sees at most ``tile_rows`` shapes, and a leaf has at most ``leaf_rows``.
     """
+    if min(tile_rows, leaf_rows) <= 2 * neighbours or trial_meters < 1 or not 0 <= recall < 1:
+        raise ValueError("tiles and leaves must hold over twice the neighbours, and recall must be measured and below 1")
     # Of any number of meters with one shape, the first few are all the neighbours that anybody needs.
     copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("meter_id"))
-    shapes = checkpoint(shapes)
-    members = checkpoint(shapes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours + 1))
-    distinct = members.where(F.col("copy_no") == 1)
-    cells = min(math.ceil(math.sqrt(distinct.count())), _MOST_CELLS)
-    pivots = shapes.sparkSession.sparkContext.broadcast(_sample(distinct, cells, seed=1))
-    members = checkpoint(_with_nearest_cells(members, pivots, 1).withColumn("cell", F.col("cells")[0]).drop("cells"))
-
-    # Every cell holds its own pivot, so this many cells hold enough meters.
-    probes = max(neighbours + 1, _probes_for_recall(shapes, members, pivots.value, neighbours, recall))
-    routes = checkpoint(_with_nearest_cells(shapes, pivots, probes))
-    visitors = routes.select("meter_id", "shape", F.explode("cells").alias("cell"))
-    found = _search_tiles(visitors, members, neighbours, tile_rows)
-    return _keep_nearest(found, neighbours).select("meter_id", "neighbour_rank", "neighbour_id", "distance")
-
-
-def _sample(shapes: DataFrame, size: int, seed: int) -> pd.DataFrame:
-    drawn = shapes.orderBy(F.xxhash64(F.lit(seed), "meter_id")).limit(size).select("meter_id", "shape")
-    return pd.DataFrame(drawn.collect(), columns=drawn.columns)
-
-
-def _with_nearest_cells(shapes: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(cells=list(_cells_by_nearness(batch, pivots.value, count)))
-
-    schema = "meter_id bigint, shape array<double>, cells array<int>"
-    return shapes.select("meter_id", "shape").mapInPandas(route, schema)
-
-
-def _probes_for_recall(
-    shapes: DataFrame, members: DataFrame, pivots: pd.DataFrame, neighbours: int, recall: float
-) -> int:
-    """How many of their nearest cells the trial meters must search to meet ``recall`` of their true neighbours."""
-    trials = _sample(shapes, _TRIAL_METERS, seed=2)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = _search(trials, batch, neighbours)
-            yield found.assign(cell=found["neighbour_id"].map(batch.set_index("meter_id")["cell"]))
-
-    truth = _keep_nearest(members.mapInPandas(search, f"{_FOUND_SCHEMA}, cell int"), neighbours).collect()
-    if not truth:
-        return 0
-    places = dict(zip(trials["meter_id"], _cells_by_nearness(trials, pivots, len(pivots)).argsort(axis=1)))
-    return int(np.quantile([places[row.meter_id][row.cell] for row in truth], recall, method="higher")) + 1
-
-
-def _search_tiles(visitors: DataFrame, members: DataFrame, neighbours: int, tile_rows: int) -> DataFrame:
-    """Search each cell in tiles: every block of its visitors meets every block of its members once."""
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
-
-    # One short row per cell, so at most _MOST_CELLS of them.
-    tiling = F.broadcast(blocks(visitors, "visitor_block").join(blocks(members, "member_block"), "cell"))
-
-    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        return (
-            rows.join(tiling, "cell")
-            .select("cell", "meter_id", "shape", _own_block(own), _every_block(other))
-            .groupBy("cell", "visitor_block", "member_block")
-        )
-
-    tiles = tiled(visitors, "visitor_block", "member_block").cogroup(tiled(members, "member_block", "visitor_block"))
-    return tiles.applyInPandas(lambda asking, living: _search(asking, living, neighbours), _FOUND_SCHEMA)
-
-
-def _own_block(name: str) -> Column:
-    return F.pmod(F.xxhash64("meter_id"), F.col(f"{name}s")).alias(name)
-
-
-def _every_block(name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1)).alias(name)
+    shapes = checkpoint_table(shapes)
+    members = checkpoint_table(shapes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbours + 1))
+    twins = members.selectExpr("shape", "meter_id AS neighbour_id", "0D AS distance")
+    of_copies = join_lookup(shapes.join(members, "meter_id", "left_anti"), twins, ["shape"]).drop("shape")
+
+    size = members.count()
+    each = min(neighbours, size - 1)
+    found = of_copies.limit(0)
+    if each > 0:
+        limits, trees = _true_limits(members, neighbours, trial_meters), range(_FIRST_TREES)
+        while True:
+            more = _search_trees(members, size, trees, neighbours, tile_rows, leaf_rows)
+            found = checkpoint_table(_keep_nearest(found.unionByName(more), neighbours).drop("neighbour_rank"))
+            hits = found.join(F.broadcast(limits), "meter_id").where("distance <= farthest").count()
+            if hits >= recall * each * min(size, trial_meters) and found.count() == each * size:
+                break
+            trees = range(trees.stop, math.ceil(1.5 * trees.stop) + 2)
+    ranked = _keep_nearest(found.unionByName(of_copies), neighbours)
+    return ranked.select("meter_id", "neighbour_rank", "neighbour_id", "distance")
+
+
+def _true_limits(members: DataFrame, neighbours: int, trial_meters: int) -> DataFrame:
+    """For each trial meter, the distance of the ``farthest`` of its true neighbours."""
+    trials = members.orderBy(F.xxhash64("meter_id")).limit(trial_meters).select("meter_id", "shape").toPandas()
+    exact = members.mapInPandas(lambda batches: (_search(trials, batch, neighbours) for batch in batches), _FOUND_SCHEMA)
+    return checkpoint_table(_keep_nearest(exact, neighbours).groupBy("meter_id").agg(F.max("distance").alias("farthest")))
+
+
+def _search_trees(
+    members: DataFrame, size: int, trees: range, neighbours: int, tile_rows: int, leaf_rows: int
+) -> DataFrame:
+    """Each meter's nearest within its leaf of each of these trees."""
+    pending = members.select(F.explode(F.lit(list(trees)).cast("array<bigint>")).alias("cell"), "meter_id", "shape")
+    tiles = pending if size <= tile_rows else pending.limit(0)
+    for level in count() if size > tile_rows else ():
+        cells = checkpoint_table(_split_cells(pending, level))
+        large = checkpoint_table(cells.groupBy("cell").count().where(F.col("count") > tile_rows))
+        tiles = tiles.unionByName(join_lookup(cells, large, ["cell"], "left_anti"))
+        if large.isEmpty():
+            break
+        pending = join_lookup(cells, large, ["cell"], "left_semi")
+
+    def search_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        tile, rng = tile.sort_values("meter_id"), np.random.default_rng(abs(int(tile["cell"].iloc[0])))
+        parts = (tile.iloc[leaf] for leaf in leaves(np.stack(tile["shape"]), leaf_rows, rng))
+        return pd.concat([_search(part, part, neighbours) for part in parts])
+
+    spread = tiles.repartition(settings.shuffle_partitions(members.sparkSession), "cell")
+    return spread.groupBy("cell").applyInPandas(search_tile, _FOUND_SCHEMA)
+
+
+def _split_cells(cells: DataFrame, level: int) -> DataFrame:
+    """Move every shape to a cell of the next level: that of the nearest of its cell's pivots."""
+    draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("cell", "meter_id")))
+    pivots = (
+        cells.withColumn("draw", draw)
+        .where(F.col("draw") <= _PIVOTS)
+        .groupBy("cell")
+        .agg(F.collect_list("shape").alias("pivots"))
+    )
+    return (
+        join_lookup(cells, checkpoint_table(pivots), ["cell"])
+        .withColumn("distances", F.transform("pivots", lambda pivot: distance(pivot, F.col("shape"))))
+        .withColumn("cell", F.xxhash64("cell", F.lit(level), F.array_position("distances", F.array_min("distances"))))
+        .select("cell", "meter_id", "shape")
+    )
+
+
+def leaves(shapes: np.ndarray, leaf_rows: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """The rows of each leaf of a random tree. No more than ``leaf_rows`` of the shapes may be equal."""
+    pending = [np.arange(len(shapes))]
+    while pending:
+        rows = pending.pop()
+        if len(rows) <= leaf_rows:
+            yield rows
+            continue
+        pivots = shapes[rng.choice(rows, min(_PIVOTS, math.ceil(len(rows) / leaf_rows)), replace=False)]
+        nearest = _distance_order(shapes[rows], pivots).argmin(axis=1)
+        pending += [rows[nearest == pivot] for pivot in np.unique(nearest)]
 
 
 def _keep_nearest(found: DataFrame, neighbours: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("meter_id").orderBy("distance", "neighbour_id"))
-    return found.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= neighbours)
+    pairs = found.groupBy("meter_id", "neighbour_id").agg(F.min("distance").alias("distance"))
+    return pairs.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= neighbours)
 
 
 def _search(asking: pd.DataFrame, living: pd.DataFrame, neighbours: int) -> pd.DataFrame:
     """For each meter in ``asking``, the nearest other meters in ``living``."""
-    if asking.empty or living.empty:
-        return pd.DataFrame({"meter_id": [], "neighbour_id": [], "distance": []})
-    nearest = _nearest(asking, living, neighbours, own_distance=np.inf)
-    asker, neighbour = np.arange(len(asking)).repeat(nearest.shape[1]), nearest.ravel()
+    shapes, others = np.stack(asking["shape"]), np.stack(living["shape"])
+    wanted = min(neighbours + 1, len(others))
+    nearest = np.argpartition(_distance_order(shapes, others), wanted - 1, axis=1)[:, :wanted].ravel()
+    askers = np.arange(len(shapes)).repeat(wanted)
     found = pd.DataFrame({
-        "meter_id": asking["meter_id"].to_numpy()[asker],
-        "neighbour_id": living["meter_id"].to_numpy()[neighbour],
-        "distance": np.linalg.norm(np.stack(asking["shape"])[asker] - np.stack(living["shape"])[neighbour], axis=1),
+        "meter_id": asking["meter_id"].to_numpy()[askers],
+        "neighbour_id": living["meter_id"].to_numpy()[nearest],
+        "distance": np.linalg.norm(shapes[askers] - others[nearest], axis=1),
     })
     return found[found["meter_id"] != found["neighbour_id"]]
 
 
-def _cells_by_nearness(meters: pd.DataFrame, pivots: pd.DataFrame, count: int) -> np.ndarray:
-    return _nearest(meters, pivots, count, own_distance=-np.inf).astype(np.int32)
-
-
-def _nearest(meters: pd.DataFrame, others: pd.DataFrame, count: int, own_distance: float) -> np.ndarray:
-    """Per meter, the positions of the ``count`` nearest ``others``; itself counts as ``own_distance`` away."""
-    ids, shapes = meters["meter_id"].to_numpy(), np.stack(meters["shape"])
-    other_ids, other_shapes = others["meter_id"].to_numpy(), np.stack(others["shape"])
-    other_norms, count = (other_shapes**2).sum(axis=1), min(count, len(others))
-    nearest = []
-    for start in range(0, len(meters), _ROWS_AT_ONCE):
-        rows = slice(start, start + _ROWS_AT_ONCE)
-        # The squared distance less the meter's own squared length, which does not affect the order.
-        scores = other_norms - 2 * shapes[rows] @ other_shapes.T
-        scores[ids[rows, None] == other_ids] = own_distance
-        best = np.argpartition(scores, count - 1, axis=1)[:, :count]
-        nearest.append(np.take_along_axis(best, np.take_along_axis(scores, best, axis=1).argsort(axis=1), axis=1))
-    return np.concatenate(nearest)
+def _distance_order(shapes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared distances, less a constant per shape. Measuring from one of the others keeps tiny differences."""
+    shapes, others = shapes - others[0], others - others[0]
+    return (others**2).sum(axis=1) - 2 * shapes @ others.T

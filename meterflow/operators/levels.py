@@ -1,14 +1,14 @@
 """A meter's level of daily usage: what is typical for it, and when it changes.
 
 Both measures repeat a step until a meter's result is stable. Spark sums the readings to days and packs each
-meter's days into one row, which the calendar keeps small. The repetition then runs inside the task, on Python
-integers because the comparisons must be exact.
+meter's days into one row, which the calendar keeps small. The repetition then runs inside the task on NumPy
+arrays, and only comparisons that are too close to call in floating point are repeated in exact integers.
 """
 
 import sys
 from fractions import Fraction
-from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Tasks carry the helpers below with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Figures that differ by less than this share of a spread are compared exactly.
+_TOO_CLOSE = 1e-9
+
 
 def typical_daily_usage(daily: DataFrame, deviations: int = 3) -> DataFrame:
     """Each meter's mean daily usage after dropping, again and again, the days over ``deviations`` from the mean."""
@@ -24,7 +27,7 @@ def typical_daily_usage(daily: DataFrame, deviations: int = 3) -> DataFrame:
     @F.pandas_udf("days_kept int, rounds int, kept_wh bigint")
     def clipped(histories: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(
-            [_clip(wh.tolist(), deviations) for wh in histories], columns=["days_kept", "rounds", "kept_wh"]
+            [_clip(wh, deviations) for wh in histories], columns=["days_kept", "rounds", "kept_wh"]
         )
 
     return (
@@ -50,7 +53,7 @@ def usage_level_shifts(daily: DataFrame, shortest_days: int = 14, spread_left: F
 
     @F.pandas_udf("array<struct<first: int, days: int, usage_wh: bigint>>")
     def segments(histories: pd.Series) -> pd.Series:
-        return pd.Series([_segment(wh.tolist(), shortest_days, spread_left) for wh in histories], dtype=object)
+        return pd.Series([_segment(wh, shortest_days, spread_left) for wh in histories], dtype=object)
 
     dates = F.col("history.local_date")
     return (
@@ -71,32 +74,52 @@ def _histories(daily: DataFrame) -> DataFrame:
     return daily.groupBy("meter_id").agg(history.alias("history"), F.sum("usage_wh").alias("total_wh"))
 
 
-def _clip(values: list[int], deviations: int) -> tuple[int, int, int]:
+def _centred(values: np.ndarray) -> np.ndarray:
+    shifted = values - values[0]
+    return shifted - shifted.mean()
+
+
+def _exact_spread(values: np.ndarray) -> Fraction:
+    """The sum of the squared differences from the mean."""
+    whole = values.astype(object)
+    return whole @ whole - Fraction(whole.sum() ** 2, len(whole))
+
+
+def _clip(values: np.ndarray, deviations: int) -> tuple[int, int, int]:
     """The number of values kept, the passes that dropped any, and the sum of the kept values."""
     passes = 0
     while True:
-        count, total = len(values), sum(values)
-        limit = deviations**2 * (count * sum(value * value for value in values) - total * total)
-        values = [value for value in values if (count * value - total) ** 2 <= limit]
-        if len(values) == count:
+        count, total, squares = len(values), int(values.sum()), _centred(values) ** 2
+        limit = deviations**2 * squares.mean()
+        kept = squares <= limit
+        for value in np.unique(values[np.abs(squares - limit) < _TOO_CLOSE * limit]).tolist():
+            kept[values == value] = (count * value - total) ** 2 <= deviations**2 * count * _exact_spread(values)
+        if kept.all():
             return count, passes, total
-        passes += 1
+        values, passes = values[kept], passes + 1
 
 
-def _segment(values: list[int], shortest: int, spread_left: Fraction) -> list[dict]:
-    sums = [0, *accumulate(values)]
-    squares = [0, *accumulate(value * value for value in values)]
-
-    def spread(first: int, end: int) -> Fraction:
-        return squares[end] - squares[first] - Fraction((sums[end] - sums[first]) ** 2, end - first)
-
+def _segment(values: np.ndarray, shortest: int, spread_left: Fraction) -> list[dict]:
     final, pending = [], [(0, len(values))]
     while pending:
         first, end = pending.pop()
-        cuts = range(first + shortest, end - shortest + 1)
-        left, cut = min(((spread(first, cut) + spread(cut, end), cut) for cut in cuts), default=(None, None))
-        if cut is not None and left < spread_left * spread(first, end):
-            pending += [(cut, end), (first, cut)]
+        if cut := _best_cut(values[first:end], shortest, spread_left):
+            pending += [(first + cut, end), (first, first + cut)]
         else:
-            final.append({"first": first, "days": end - first, "usage_wh": sums[end] - sums[first]})
+            final.append({"first": first, "days": end - first, "usage_wh": int(values[first:end].sum())})
     return final
+
+
+def _best_cut(values: np.ndarray, shortest: int, spread_left: Fraction) -> int | None:
+    """The first of the cuts that leave the least spread, if that is little enough."""
+    centred, cuts = _centred(values), np.arange(shortest, len(values) - shortest + 1)
+    spread = centred @ centred
+    if not len(cuts) or not spread:
+        return None
+    shares_left = 1 - centred.cumsum()[cuts - 1] ** 2 * len(values) / (cuts * (len(values) - cuts)) / spread
+    best = cuts[shares_left < shares_left.min() + _TOO_CLOSE].tolist()
+    share, cut = shares_left.min(), best[0]
+    if len(best) > 1 or abs(share - spread_left) < _TOO_CLOSE:
+        left, cut = min((_exact_spread(values[:cut]) + _exact_spread(values[cut:]), cut) for cut in best)
+        share = left / _exact_spread(values)
+    return cut if share < spread_left else None
