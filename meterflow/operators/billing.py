@@ -16,7 +16,7 @@ from meterflow.functions import clock
 from meterflow.functions.amounts import discounted
 from meterflow.functions.bands import BAND_WH
 from meterflow.functions.clock import DEFAULT_ZONE, HOUR_MICROS
-from meterflow.operators import pricing, rollups
+from meterflow.operators import pricing, rollups, spine
 from meterflow.operators.joins import join_lookup
 from meterflow.operators.periods import billing_bounds, billing_slice, numbered_period_days
 from meterflow.storage import checkpoint
@@ -26,6 +26,7 @@ ELAPSED, CALENDAR = "elapsed", "calendar"
 PROGRESS = ("days_bill_period", "days_current", "days_remaining")
 AVERAGES = ("avg_daily_use", "avg_daily_charge")
 PROJECTIONS = ("projected_charge", "estimated_bill", "estimated_kwh")
+DATA_FAULTS = ("missing_hours", "duplicate_rows", "pending_days")
 STATEMENT = (
     "meter_id", "plan_id", "bill_start", "bill_end",
     *PROGRESS, *pricing.MEASURES, *rollups.SHARES, *AVERAGES, *PROJECTIONS,
@@ -34,16 +35,30 @@ STATEMENT = (
 
 def billing_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The cells of ``readings``, with ``opens_day`` marking each day's first one on the spine."""
+    return _mark_opening_cells(rollups.spine_cells(readings, zone))
+
+
+def billing_cells_between(readings: DataFrame, first_day: date, last_day: date, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The ``billing_cells`` of some days. Of all other days, only each meter's first and last instant is worked out."""
+    start, end = clock.instant_on(F.lit(first_day), zone), clock.instant_on(F.lit(last_day), zone, 24)
+    cells = rollups.usage_cells(readings.where((F.col("ts") >= start) & (F.col("ts") < end)), zone, whole_histories=False)
+    # Spark splits a skewed join, which it cannot do for a window over each meter.
+    bounded = cells.join(spine.series_bounds(readings), "meter_id").repartition("meter_id", "local_date")
+    return _mark_opening_cells(rollups.apply_spine(bounded))
+
+
+def _mark_opening_cells(cells: DataFrame) -> DataFrame:
     day = Window.partitionBy("meter_id", "local_date")
     first_on_spine = F.min(F.when(F.col("on_spine"), F.col("first_ts"))).over(day)
-    return rollups.spine_cells(readings, zone).withColumn("opens_day", F.col("first_ts") == first_on_spine)
+    return cells.withColumn("opens_day", F.col("first_ts") == first_on_spine)
 
 
 def billing_totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``keys``, sum the cells that lie on the spine and from ``bill_start`` through ``bill_end``.
 
     Besides usage this counts the distinct ``dates`` and ``days_of_year``, the latter in six 64-bit words so that
-    it all adds up on the map side. ``hours_read`` counts the period's whole hours that have a reading.
+    it all adds up on the map side. ``hours_read`` counts the period's whole hours that have a reading, and
+    ``spine_hours_read`` its spine hours that have one.
     """
     inside = F.col("first_ts").between(F.col("bill_start"), F.col("bill_end"))
     on_the_hour = clock.hour_phase("first_ts") == clock.hour_phase("bill_start")
@@ -59,6 +74,7 @@ def billing_totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.count_if(F.col("billed") & F.col("opens_day")).alias("dates"),
             F.expr(days_of_year).alias("days_of_year"),
             F.sum(F.when(inside & on_the_hour, F.bit_count("hour_bits")).otherwise(0)).alias("hours_read"),
+            F.expr("sum(if(billed, bit_count(hour_bits), 0)) AS spine_hours_read"),
         )
     )
 
@@ -138,6 +154,28 @@ def billing_statement(
     return estimate_bills(usage.join(meter_rates, "meter_id"), zone, day_count)
 
 
+def add_data_faults(
+    statements: DataFrame, periods: DataFrame, faults: DataFrame, downloads_due: DataFrame, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Add the ``DATA_FAULTS`` that a statement rests on, given its period with bounds and the ``spine_faults``.
+
+    They are the period's spine hours without a reading, the readings at those with several, and its days that are
+    still to be downloaded.
+    """
+    repeats = faults.where("reading_count > 1").withColumn("local_date", clock.local_date("ts", zone))
+    events = repeats.unionByName(downloads_due.selectExpr("meter_id", "usage_day AS local_date"), True)
+    counts = billing_slice(periods, checkpoint(events)).groupBy("period_id").agg(
+        F.expr("sum(reading_count) FILTER (WHERE ts <= bill_end) AS duplicate_rows"),
+        F.count_if(F.isnull("ts")).alias("pending_days"),
+    )
+    spine_hours = F.greatest(clock.whole_hours(*billed_spine()) + 1, F.lit(0))
+    return (
+        statements.withColumn("missing_hours", spine_hours - F.col("spine_hours_read"))
+        .join(counts, "period_id", "left")
+        .fillna(0, list(DATA_FAULTS))
+    )
+
+
 def calendar_projection(statements: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Project statements anew by calendar days, keeping the first estimate as ``elapsed_estimated_bill``."""
     kept = statements.withColumnRenamed("estimated_bill", "elapsed_estimated_bill")

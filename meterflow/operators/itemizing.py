@@ -55,9 +55,9 @@ def _slot() -> Column:
 
 def _packed_days(readings: DataFrame, zone: str) -> DataFrame:
     return (
-        series.valid_readings(readings)
+        series.valid_readings(series.add_phase(readings))
         .withColumn("slot", _slot())
-        .groupBy("meter_id", clock.local_date("ts", zone).alias("local_date"), clock.hour_phase("ts").alias("phase"))
+        .groupBy("meter_id", clock.local_date("ts", zone).alias("local_date"), "phase")
         .agg(F.count("*").alias("rows_in_day"), *series.slot_totals(_HOURS_IN_LONGEST_DAY))
         .withColumn("rows_in_day", F.sum("rows_in_day").over(Window.partitionBy("meter_id", "local_date")))
     )

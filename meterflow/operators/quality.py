@@ -20,15 +20,17 @@ _USAGE_BUCKET_WH = 250
 def series_coverage(readings: DataFrame) -> DataFrame:
     """Per meter, the span of its spine and how many hours or rows are missing, doubled, off it or unreadable.
 
-    Rows are counted per meter and phase within the hour, invalid ones under a null phase. The phase that starts
-    first is the spine's.
+    Rows are counted per meter and phase within the hour, and the phase that starts first is the spine's.
     """
     valid = series.is_valid()
-    phased = readings.withColumns({"phase": F.when(valid, clock.hour_phase("ts")), "usage_wh": F.lit(0)})
-    instants = series.sum_by_hour(phased, F.when(valid, clock.hour_number("ts")).otherwise(0), ["meter_id", "phase"])
+    phased = series.add_phase(readings).withColumns({
+        "is_valid": valid, "phase": F.when(valid, F.col("phase")), "usage_wh": F.lit(0)
+    })
+    keys = ["meter_id", "is_valid", "phase"]
+    instants = series.sum_by_hour(phased, F.when(valid, clock.hour_number("ts")).otherwise(0), keys)
     ts = F.timestamp_micros(F.col("hour") * HOUR_MICROS + F.col("phase"))
     count = F.col("reading_count")
-    phases = instants.groupBy("meter_id", "phase").agg(
+    phases = instants.groupBy(*keys).agg(
         F.min(ts).alias("first_ts"),
         F.max(ts).alias("last_ts"),
         F.count("*").alias("hours"),
@@ -39,8 +41,8 @@ def series_coverage(readings: DataFrame) -> DataFrame:
         F.min("first_ts").alias("start_ts"),
         F.max("last_ts").alias("end_ts"),
         *(F.coalesce(F.min_by(name, "first_ts"), F.lit(0)).alias(name) for name in ("hours", "rows", "repeats")),
-        F.sum(F.when(F.isnull("phase"), 0).otherwise(F.col("rows"))).alias("valid_rows"),
-        F.sum(F.when(F.isnull("phase"), F.col("rows")).otherwise(0)).alias("invalid_rows"),
+        F.sum(F.when(F.col("is_valid"), F.col("rows")).otherwise(0)).alias("valid_rows"),
+        F.sum(F.when(F.col("is_valid"), 0).otherwise(F.col("rows"))).alias("invalid_rows"),
     )
     return meters.withColumn("spine_hours", F.coalesce(clock.whole_hours("start_ts", "end_ts") + 1, F.lit(0))).select(
         "meter_id",

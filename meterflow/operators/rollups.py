@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.functions import bands, clock
 from meterflow.functions.amounts import DAYS, discounted, percentage, sums
 from meterflow.functions.clock import DEFAULT_ZONE, HOUR_MICROS
-from meterflow.operators import pricing, spine
+from meterflow.operators import pricing, series, spine
 from meterflow.operators.pricing import MEASURES
 
 SHARES = ("night_perc", "weekend_perc", "weekday_perc", "off_peak_perc", "peak_perc")
@@ -31,17 +31,18 @@ CELL_SCHEMA = (
 _HOUR_BITS = 31
 
 
-def usage_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def usage_cells(readings: DataFrame, zone: str = DEFAULT_ZONE, whole_histories: bool = True) -> DataFrame:
     """Sum the valid readings into cells.
 
     Readings after 23:00 get a cell of their own, because a billing period ends at 23:00 sharp. ``hour_bits`` has
-    one bit for each distinct hour.
+    one bit for each distinct hour. Only ``whole_histories`` show which phases are off the spine and can be lumped.
     """
+    phased = series.add_phase(readings) if whole_histories else readings.withColumn("phase", clock.hour_phase("ts"))
     after_last_hour = (F.col("hour_of_day") == 23) & (clock.local_micros("ts", zone) % HOUR_MICROS != 0)
     hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod(clock.hour_number("ts"), F.lit(_HOUR_BITS)).cast("int"))
     return (
-        pricing.classify(readings, zone)
-        .withColumns({"phase": clock.hour_phase("ts"), "after_last_hour": after_last_hour})
+        pricing.classify(phased, zone)
+        .withColumn("after_last_hour", after_last_hour)
         .groupBy(*CELL_KEYS)
         .agg(
             F.count("*").alias("reading_count"),
@@ -85,32 +86,6 @@ def spine_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return apply_spine(add_series_bounds(usage_cells(readings, zone)))
 
 
-def spine_starts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per meter with newly arrived cells, its ``start_ts`` and whether that puts its spine at other instants."""
-    return (
-        arrived.groupBy("meter_id")
-        .agg(F.min("first_ts").alias("first_arrived"))
-        .join(stored.groupBy("meter_id").agg(F.min("first_ts").alias("first_stored")), "meter_id", "left")
-        .withColumn("start_ts", F.least("first_arrived", "first_stored"))
-        .select("meter_id", "start_ts", (~spine.is_on_spine("first_stored")).alias("spine_moved"))
-    )
-
-
-def affected_cells(stored: DataFrame, arrived: DataFrame, starts: DataFrame) -> DataFrame:
-    """The cells of every day whose totals the arrivals can change, arrivals included and with the spine applied.
-
-    Those are the days with an arrival, and all days of a meter whose spine has moved.
-    """
-    day_has_arrival = F.max("is_arrival").over(Window.partitionBy("meter_id", "local_date"))
-    cells = (
-        stored.unionByName(arrived.withColumn("is_arrival", F.lit(True)), allowMissingColumns=True)
-        .join(starts, "meter_id")
-        .withColumn("is_affected", F.col("spine_moved") | day_has_arrival)
-        .where("is_affected")
-    )
-    return apply_spine(cells.groupBy(*CELL_KEYS, "start_ts").agg(*combined_cells()))
-
-
 def price_days(cells: DataFrame, meter_rates: DataFrame) -> DataFrame:
     """The nine measures per priced meter and day. Cells off the spine drop out with their part of the charge."""
     days = pricing.sum_band_usage(cells.where("on_spine"), "meter_id", "local_date")

@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow import settings
 from meterflow.functions import clock
 from meterflow.functions.amounts import watt_hours
-from meterflow.functions.clock import DEFAULT_ZONE, HOUR_MICROS, HOUR_SECONDS
+from meterflow.functions.clock import DEFAULT_ZONE, HOUR_MICROS, HOUR_SECONDS, MINUTE_MICROS
+from meterflow.operators.joins import MOST_HOT_KEYS
+from meterflow.storage import checkpoint
 
 _PACKED_HOURS = 24
 
@@ -37,6 +40,30 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     return readings.where(is_valid()).withColumn("usage_wh", watt_hours("usage_kwh"))
 
 
+def add_phase(readings: DataFrame) -> DataFrame:
+    """Add ``phase``, how far past the hour a reading lies, to whole histories. It may be null off the spine.
+
+    Labels give whole minutes, so a meter has few phases and its readings can be summed per phase. A first look
+    finds the meters with very many readings between minutes. Of those readings, only the first can start the spine
+    and only the last can end it, so all other phases between minutes are lumped together as null.
+    """
+    phase = clock.hour_phase("ts")
+    is_stray = phase % MINUTE_MICROS != 0
+    strays = readings.where(is_valid() & is_stray)
+    hot_rows = settings.hot_key_rows(readings.sparkSession)
+    if readings.where(is_stray).count() <= hot_rows:
+        return readings.withColumn("phase", phase)
+    scattered = checkpoint(
+        strays.groupBy("meter_id")
+        .agg(F.count("*").alias("strays"), F.array(*map(clock.hour_phase, (F.min("ts"), F.max("ts")))).alias("_ends"))
+        .orderBy(F.desc("strays"))
+        .limit(MOST_HOT_KEYS)
+        .drop("strays")
+    )
+    lumped = F.when(is_stray & ~F.array_contains("_ends", phase), None).otherwise(phase)
+    return readings.join(F.broadcast(scattered), "meter_id", "left").withColumn("phase", lumped).drop("_ends")
+
+
 def add_calendar(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Add the local clock time and calendar parts of ``ts``. Spark computes only those that are used."""
     timed = rows.withColumn("local_ts", clock.local_time("ts", zone))
@@ -93,9 +120,8 @@ def hourly_usage(readings: DataFrame) -> DataFrame:
 
 
 def instant_totals(readings: DataFrame) -> DataFrame:
-    """Usage per meter and exact instant ``ts`` that has a valid reading."""
-    phased = valid_readings(readings).withColumn("phase", clock.hour_phase("ts"))
-    instants = sum_by_hour(phased, clock.hour_number("ts"), ["meter_id", "phase"])
+    """Usage per meter and exact instant ``ts`` that has a valid reading; ``ts`` is null where the phase is."""
+    instants = sum_by_hour(valid_readings(add_phase(readings)), clock.hour_number("ts"), ["meter_id", "phase"])
     return instants.withColumn("ts", F.timestamp_micros(F.col("hour") * HOUR_MICROS + F.col("phase")))
 
 

@@ -8,7 +8,7 @@ from meterflow.concurrency import side_by_side
 from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import billing, itemizing, periods, rollups, series
-from meterflow.sources.merge_table import MergeTable, by_bucket
+from meterflow.sources.merge_table import MergeTable
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import Tables
 from meterflow.storage import checkpoint
@@ -25,16 +25,16 @@ def billing_statement(
     """State each billing period: usage and charges so far, band shares, days left and the bill to expect.
 
     Merges the statements into the table ``statements``, in place of earlier ones for the same period, and writes
-    ``skipped_periods`` with the reason why each got none.
+    ``skipped_periods`` with the reason why each got none. A period that is skipped loses its earlier statement.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     columns = ("period_id", *billing.STATEMENT)
-    stated, _ = side_by_side(
+    stated, skipped = side_by_side(
         spark,
         lambda: checkpoint(as_doubles(statements(tables, zone, day_count).select(*columns))),
-        lambda: outputs.write("skipped_periods", periods.skipped_periods(tables.billing_periods, tables.meter_rates)),
+        lambda: outputs.publish("skipped_periods", periods.skipped_periods(tables.billing_periods, tables.meter_rates)),
     )
-    MergeTable(outputs, "statements", stated.schema, by_bucket("period_id")).upsert(stated, ["period_id"])
+    MergeTable(outputs, "statements", stated.schema, ["period_id"]).replace(skipped, stated)
     return stated
 
 

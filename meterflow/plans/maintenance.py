@@ -1,19 +1,17 @@
 """Jobs that keep tables up to date. Run again with the same ``output_dir``, they carry on where they stopped."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterflow.concurrency import side_by_side
 from meterflow.functions import clock
-from meterflow.functions.amounts import KWH, MONEY, as_doubles
+from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
-from meterflow.operators import exports, plan_history, revisions, rollups, series
+from meterflow.operators import exports, plan_history, revisions, series
 from meterflow.operators.joins import join_lookup
-from meterflow.operators.pricing import MEASURES
 from meterflow.plans.ingest import load_exports
-from meterflow.sources.merge_table import MergeTable, by_bucket, by_local_date, by_month
+from meterflow.sources.daily_totals import DailyTotals
+from meterflow.sources.merge_table import Ledger, MergeTable, by_local_date
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import READING_COLUMNS, SCHEMAS, Tables
 from meterflow.storage import checkpoint
@@ -21,11 +19,6 @@ from meterflow.storage import checkpoint
 # A new table of daily totals is first filled with the readings that landed before this instant.
 FIRST_LOAD_BEFORE = datetime(2026, 6, 1, tzinfo=UTC)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_DAY_KEYS = ["meter_id", "local_date"]
-_DAILY_SCHEMA = "meter_id bigint, plan_id string, local_date date, " + ", ".join(
-    f"{name} {KWH if name.endswith('_kwh') else MONEY}" for name in MEASURES
-)
 _SPAN_SCHEMA = "meter_id bigint, valid_from date, valid_to date, plan_id string, change_id bigint"
 
 
@@ -41,7 +34,8 @@ def compact_readings(
     latest = revisions.latest_deliveries(readings).drop("delivered_wh")
     dated = latest.withColumn("local_date", clock.local_date("ts", zone))
     # In this order the files compress well, and later jobs can sum a meter's day on the map side.
-    outputs.write("compact_readings", dated.orderBy("local_date", "meter_id", "ts"), "local_date")
+    ordered = dated.hint("rebalance", "local_date").sortWithinPartitions("local_date", "meter_id", "ts")
+    outputs.write("compact_readings", ordered, "local_date")
     winners = outputs.read("compact_readings", dated.schema)
     outputs.write("displaced_readings", revisions.displaced_readings(readings, winners))
     return as_doubles(winners.select("meter_id", "ts", "usage_kwh", "landed_at", "copies", "conflicting"))
@@ -49,7 +43,7 @@ def compact_readings(
 
 def revised_readings_table(outputs: Outputs, zone: str = DEFAULT_ZONE) -> MergeTable:
     """The table of readings that ``upsert_revised_readings`` keeps."""
-    return MergeTable(outputs, "revised_readings", SCHEMAS["readings"], by_local_date("ts", zone))
+    return MergeTable(outputs, "revised_readings", SCHEMAS["readings"], revisions.INSTANT, by_local_date("ts", zone))
 
 
 def upsert_revised_readings(
@@ -67,61 +61,14 @@ def upsert_revised_readings(
     tables, outputs = Tables(spark, data_dir, exports_dir), Outputs(spark, output_dir)
     incoming = exports.accepted(load_exports(tables.export_files, outputs, zone))
     winners = checkpoint(revisions.latest_deliveries(incoming).select(*READING_COLUMNS))
-    target = revised_readings_table(outputs, zone).starting_from(tables.readings.where(series.is_valid()))
+    target = revised_readings_table(outputs, zone)
+    if target.is_new:
+        target.upsert(tables.readings.where(series.is_valid()))
     effects = checkpoint(as_doubles(revisions.revision_effects(winners, target.read(near=winners))))
-    target.upsert(winners, revisions.INSTANT)
+    target.upsert(winners)
     return effects
 
 
-class DailyTotals:
-    """Stored daily totals that follow the archive without reading old readings again.
-
-    The table ``usage_cells`` sums up all readings taken in so far, and the days that new arrivals affect are priced
-    anew from it. Its version is the landing time, in microseconds, before which all arrivals have been taken in.
-    It is merged last, so a run that stops earlier is simply repeated by the next.
-    """
-
-    def __init__(self, outputs: Outputs, zone: str = DEFAULT_ZONE):
-        self.zone = zone
-        self.cells = MergeTable(outputs, "usage_cells", rollups.CELL_SCHEMA, by_month("local_date"))
-        self.totals = MergeTable(outputs, "daily_totals", _DAILY_SCHEMA, by_month("local_date"))
-
-    def refresh(self, readings: DataFrame, meter_rates: DataFrame, landed_before: datetime | None = None) -> DataFrame:
-        """Take in the readings that landed since the last refresh, and return the days that were restated.
-
-        While the archive is being loaded, give a ``landed_before`` up to which it is known to be complete.
-        """
-        if landed_before is None:
-            mark = readings.agg(F.unix_micros(F.max("landed_at")) + 1).first()[0] or 0
-        else:
-            mark = (landed_before - _EPOCH) // timedelta(microseconds=1)
-        arrivals = readings.where(F.col("landed_at") < clock.fixed_instant(mark))
-        if not self.cells.is_new:
-            arrivals = arrivals.where(F.col("landed_at") >= clock.fixed_instant(self.cells.version))
-        arrived = checkpoint(rollups.usage_cells(arrivals, self.zone))
-
-        affected = checkpoint(self._affected_cells(arrived))
-        days = affected.select(*_DAY_KEYS)
-        old, new = side_by_side(
-            readings.sparkSession,
-            lambda: checkpoint(self.totals.read(near=days).join(days, _DAY_KEYS, "left_semi")),
-            lambda: checkpoint(rollups.price_days(affected, meter_rates)),
-        )
-        self.totals.replace(days, new)
-        self.cells.accumulate(arrived, rollups.CELL_KEYS, rollups.combined_cells(), mark)
-        return revisions.restated_days(old, new)
-
-    def _affected_cells(self, arrived: DataFrame) -> DataFrame:
-        """Only the months with arrivals are shuffled, and the whole history of the few meters whose spine moved."""
-        if self.cells.is_new:
-            return rollups.apply_spine(rollups.add_series_bounds(arrived))
-        starts = checkpoint(rollups.spine_starts(self.cells.read(), arrived))
-        moved = starts.where("spine_moved").select("meter_id")
-        histories = join_lookup(self.cells.read(), moved, ["meter_id"], "left_semi")
-        months = join_lookup(self.cells.read(near=arrived), moved, ["meter_id"], "left_anti")
-        return rollups.affected_cells(histories.unionByName(months), arrived, starts)
-
-
 def refresh_daily_totals(
     spark: SparkSession,
     data_dir: str,
@@ -131,13 +78,13 @@ def refresh_daily_totals(
     landed_before: datetime | None = None,
     zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
-    """Bring the table ``daily_totals`` up to date with new and late readings, and list the days restated.
+    """Bring the table ``daily_totals`` up to date with new and late readings and changed cards; list the days restated.
 
     A new table is first loaded with the readings that landed before ``first_load_before``.
     """
     tables = Tables(spark, data_dir)
     stored, meter_rates = DailyTotals(Outputs(spark, output_dir), zone), checkpoint(tables.meter_rates)
-    if stored.cells.is_new:
+    if stored.totals.is_new:
         stored.refresh(tables.readings, meter_rates, first_load_before)
     return as_doubles(stored.refresh(tables.readings, meter_rates, landed_before))
 
@@ -150,16 +97,18 @@ class PlanHistory:
     """
 
     def __init__(self, outputs: Outputs):
-        self.decisions = MergeTable(outputs, "plan_decisions", SCHEMAS["plan_changes"], by_bucket("meter_id"))
-        self.spans = MergeTable(outputs, "plan_history", _SPAN_SCHEMA, by_bucket("meter_id"))
+        self._ledger = Ledger(outputs, "plan_history")
+        self.decisions = MergeTable(outputs, "plan_decisions", SCHEMAS["plan_changes"], ["meter_id"], ledger=self._ledger)
+        self.spans = MergeTable(outputs, "plan_history", _SPAN_SCHEMA, ["meter_id"], ledger=self._ledger)
 
     def merge(self, changes: DataFrame) -> None:
         """Rebuild the spans of the meters that a batch of changes concerns. Replaying a batch changes nothing."""
         meters = changes.select("meter_id").distinct()
-        known = self.decisions.read(near=meters).join(meters, "meter_id", "left_semi")
+        known = join_lookup(self.decisions.read(), meters, ["meter_id"], "left_semi")
         winners = checkpoint(plan_history.winning_changes(known.unionByName(changes)))
-        self.decisions.replace(meters, winners)
+        self.decisions.upsert(winners)
         self.spans.replace(meters, plan_history.plan_spans(winners))
+        self._ledger.commit()
 
 
 def merge_plan_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -77,5 +77,6 @@ def hour_ending_impact(spark: SparkSession, data_dir: str, *, zone: str = DEFAUL
 
 
 def _quotes(tables: Tables, first_day: date, last_day: date, zone: str) -> DataFrame:
-    usage = billing.usage_between(billing.billing_cells(tables.readings, zone), first_day, last_day, zone)
+    cells = billing.billing_cells_between(tables.readings, first_day, last_day, zone)
+    usage = billing.usage_between(cells, first_day, last_day, zone)
     return plan_choice.compare_tariffs(usage, tables.rates, tables.meters, zone)

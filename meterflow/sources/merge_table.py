@@ -1,21 +1,31 @@
-"""Merges into a plain partitioned Parquet table that are safe to stop and to repeat.
+"""Tables that are changed by merges, at a cost that follows the change and not the table.
 
-A merge rewrites only the partitions that it touches. Spark replaces partitions one after another, so a stop
-halfway could lose rows. The new content is therefore staged first and noted in a state file, and whoever
-opens the table next finishes the job. A table has one writer at a time.
+A table is a stack of Parquet layers. A merge writes one more, with the new rows and a mark for each key that it
+removes; on reading, a key's rows come from the last layer that mentions it. Layers are combined once those above
+have outgrown one below, which keeps their number, and the times that a row is rewritten, logarithmic.
+
+A small state file lists the layers, and replacing it is what commits a merge. A stopped merge therefore leaves no
+trace in the table. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DateType, StructField, StructType
 
+from meterflow import storage
 from meterflow.functions import clock
 from meterflow.operators.joins import join_lookup
 from meterflow.sources.outputs import Outputs, no_rows
 
+# A layer is combined with those above it when they hold this many times its rows.
+_GROWTH = 3
+_REMOVED = StructField("_removed", BooleanType())
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -34,124 +44,156 @@ def by_month(day: Column | str) -> Partitioning:
     return Partitioning("month_start", DateType(), F.trunc(day, "month"))
 
 
-def by_bucket(key: str, buckets: int = 16) -> Partitioning:
-    return Partitioning("bucket", LongType(), F.pmod(F.xxhash64(key), F.lit(buckets)))
+class Ledger:
+    """The state file of one or more tables. Tables that share a ledger change together, when it is committed."""
+
+    def __init__(self, outputs: Outputs, name: str):
+        self._outputs = outputs
+        self._file = f"merges/{name}.json"
+        self.committed: dict[str, dict] = outputs.read_json(self._file) or {}
+        self.tables = dict(self.committed)
+
+    def commit(self) -> None:
+        self._outputs.write_json(self._file, self.tables)
+        self.committed = dict(self.tables)
 
 
 class MergeTable:
-    """A table in an output folder that is changed by merges.
+    """A table in an output folder whose rows are replaced by their ``keys``. A key may be null or have several rows.
 
     Every merge raises the table's ``version``. A caller that numbers its merges, say by batch, gets each one
-    applied exactly once: a merge that the table already holds is passed over.
+    applied exactly once: a merge that the table already holds is passed over. Merges are committed one by one,
+    unless the caller gives a ``ledger`` and commits that.
 
-    A merge replaces files, so DataFrames read from the table must be checkpointed if they are to outlive it.
+    The folders of combined layers are used again, so DataFrames read from the table must be checkpointed if they
+    are to outlive more than the next merge.
     """
 
-    def __init__(self, outputs: Outputs, name: str, schema: StructType | str, partitioning: Partitioning):
+    def __init__(
+        self,
+        outputs: Outputs,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        partitioning: Partitioning | None = None,
+        ledger: Ledger | None = None,
+    ):
         self._outputs = outputs
         self._name = name
-        self._partition = partitioning
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self._stored_schema = StructType([*self._schema, StructField(partitioning.name, partitioning.data_type)])
-        self._staging = f"merges/{name}"
-        self._state_file = f"merges/{name}.json"
-        self._initial_rows: DataFrame | None = None
-        state = outputs.read_json(self._state_file) or {}
-        self.version: int | None = state.get("version")
-        if "staged_partitions" in state:
-            self._publish_staged(self.version, state["staged_partitions"])
-
-    def starting_from(self, rows: DataFrame) -> "MergeTable":
-        """Let a new table start with ``rows``. They are written only once, together with the first merge."""
-        self._initial_rows = self._conform(rows)
-        return self
+        self._keys = list(keys)
+        self._partitioning = [partitioning] if partitioning else []
+        self._ledger = ledger or Ledger(outputs, name)
+        self._commits_itself = ledger is None
+
+    @property
+    def version(self) -> int | None:
+        return self._ledger.tables.get(self._name, {}).get("version")
 
     @property
     def is_new(self) -> bool:
         return self.version is None
 
-    def holds(self, version: int) -> bool:
+    def holds(self, version: int | None) -> bool:
         """Whether the merge with this number has been applied."""
-        return not self.is_new and version <= self.version
+        return version is not None and not self.is_new and version <= self.version
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table's rows; with ``near``, only the partitions that those keys fall in."""
-        return self._read(None if near is None or self.is_new else self._partitions_of(near))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows with the same ``keys``."""
-        self.replace(rows.select(*keys), rows, version)
-
-    def replace(self, stale: DataFrame, rows: DataFrame, version: int | None = None) -> None:
-        """Take out the stored rows whose keys are listed in ``stale``, and add ``rows``."""
-
-        def swap(stored: DataFrame) -> DataFrame:
-            return join_lookup(stored, stale, stale.columns, "left_anti").unionByName(self._conform(rows))
-
-        self._merge(rows, stale.unionByName(rows.select(*stale.columns)), swap, version)
-
-    def accumulate(self, parts: DataFrame, keys: Sequence[str], totals: Sequence[Column], version: int) -> None:
-        """Combine partial aggregates, one row per key, with the stored ones by the aggregates ``totals``."""
-
-        def combine(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(self._conform(parts)).groupBy(*keys).agg(*totals)
-
-        self._merge(parts, parts, combine, version)
-
-    def _merge(
-        self,
-        incoming: DataFrame,
-        touched: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        version: int | None,
-    ) -> None:
-        if version is None:
-            version = 0 if self.is_new else self.version + 1
+        wanted = F.lit(True)
+        for partition in self._partitioning if near is not None and self._layers else ():
+            # Partition names are days or months, so their number does not grow with the rows.
+            wanted = F.col(partition.name).isin([row[0] for row in near.select(partition.value).distinct().collect()])
+        return self._resolve(self._layers, wanted).where(~F.col("_removed")).drop("_removed")
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Put ``rows`` in the place of all stored rows with the same keys."""
+        self.replace(None, rows, version)
+
+    def replace(self, stale: DataFrame | None, rows: DataFrame, version: int | None = None) -> None:
+        """Upsert ``rows``, and take out the other stored rows whose keys are listed in ``stale``."""
         if self.holds(version):
             return
-        if self.is_new:
-            rows = incoming if self._initial_rows is None else change(self._initial_rows)
-            self._outputs.write(self._name, self._by_partition(rows), self._partition.name)
-            self._record(version)
-            return
-        partitions = self._partitions_of(touched)
-        self._outputs.write(self._staging, self._by_partition(change(self._read(partitions))))
-        self._outputs.write_json(self._state_file, {"version": version, "staged_partitions": partitions})
-        self._publish_staged(version, partitions)
-
-    def _publish_staged(self, version: int, partitions: list[str]) -> None:
-        staged = self._outputs.read(self._staging, self._stored_schema)
-        self._outputs.write_partitions(self._name, staged, self._partition.name)
-        for emptied in set(partitions) - set(self._distinct(staged, F.col(self._partition.name))):
-            folder = f"{self._name}/{self._partition.name}={emptied}"
-            self._outputs.write(folder, no_rows(self._outputs.spark, self._schema))
-        self._record(version)
-
-    def _record(self, version: int) -> None:
-        self._outputs.write_json(self._state_file, {"version": version})
-        self.version = version
-
-    def _read(self, partitions: list[str] | None) -> DataFrame:
-        if self.is_new:
-            return no_rows(self._outputs.spark, self._schema) if self._initial_rows is None else self._initial_rows
-        stored = self._outputs.read(self._name, self._stored_schema)
-        if partitions is not None:
-            stored = stored.where(F.col(self._partition.name).cast("string").isin(partitions))
-        return stored.drop(self._partition.name)
+        changes = self._conform(rows).withColumn("_removed", F.lit(False))
+        if stale is not None and self._layers:
+            marks = stale.select(*self._keys, F.lit(True).alias("_removed"))
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        self._record(self._compacted([*self._layers, *self._write(changes, self._layers)]), version)
+
+    def clear(self) -> None:
+        """Take out all rows."""
+        self._record([], None)
+
+    def accumulate(self, parts: DataFrame, totals: Sequence[Column], version: int | None = None) -> None:
+        """Combine checkpointed partial aggregates, one row per key, with the stored ones by the aggregates ``totals``."""
+        if self._layers and not self.holds(version):
+            stored = self.read(near=parts).select("*", self._key())
+            stored = join_lookup(stored, self._conform(parts).select(self._key()), ["_key"], "left_semi")
+            parts = self._conform(stored).union(self._conform(parts)).groupBy(*self._keys).agg(*totals)
+        self.upsert(parts, version)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._schema.names).to(self._schema)
+    @property
+    def _layers(self) -> list[dict]:
+        return self._ledger.tables.get(self._name, {}).get("layers", [])
 
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
-        """The rows arranged so that a small partition is written as one file and a large one by many tasks."""
-        name = self._partition.name
-        return self._conform(rows).withColumn(name, self._partition.value).hint("rebalance", name)
+    def _key(self) -> Column:
+        """All keys in one column. Unlike plain columns, structs match where both sides hold a null."""
+        return F.struct(*self._keys).alias("_key")
 
-    def _partitions_of(self, keys: DataFrame) -> list[str]:
-        return self._distinct(keys, self._partition.value)
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self._schema.names).to(self._schema)
 
-    @staticmethod
-    def _distinct(rows: DataFrame, partition: Column) -> list[str]:
-        """Partition names are days, months or buckets, so their number does not grow with the rows."""
-        names = rows.select(partition.alias("name")).distinct().select(F.col("name").cast("string"))
-        return sorted(row.name for row in names.collect())
+    def _resolve(self, layers: list[dict], wanted: Column) -> DataFrame:
+        """For each key, its rows and marks from the last of ``layers`` that has any."""
+        stored = StructType([*self._schema, _REMOVED])
+        if not layers:
+            return no_rows(self._outputs.spark, stored)
+        bottom, *upper = (
+            self._scan(layer["folder"]).where(wanted).select(*stored.names, self._key(), F.lit(height).alias("_height"))
+            for height, layer in enumerate(layers)
+        )
+        if upper:
+            changes = reduce(DataFrame.union, upper)
+            tops = changes.groupBy("_key").agg(F.max("_height").alias("_top"))
+            bottom = join_lookup(bottom.union(changes), tops, ["_key"], "left").where("_top IS NULL OR _height = _top")
+        return bottom.select(*stored.names)
+
+    def _scan(self, folder: str) -> DataFrame:
+        partitions = (StructField(partition.name, partition.data_type) for partition in self._partitioning)
+        return self._outputs.read(f"{self._name}/{folder}", StructType([*self._schema, _REMOVED, *partitions]))
+
+    def _write(self, rows: DataFrame, layers: list[dict]) -> list[dict]:
+        """Write a layer to a folder that neither ``layers`` nor the committed table uses. An empty one is left out."""
+        committed = self._ledger.committed.get(self._name, {}).get("layers", [])
+        used = {layer["folder"] for layer in (*layers, *committed)}
+        folder = next(name for number in count() if (name := f"layer={number}") not in used)
+        for partition in self._partitioning:
+            # A small partition is then written as one file, and a large one by many tasks.
+            rows = rows.withColumn(partition.name, partition.value).hint("rebalance", partition.name)
+        self._outputs.write(f"{self._name}/{folder}", rows, *(partition.name for partition in self._partitioning))
+        written = self._scan(folder).count()
+        return [{"folder": folder, "rows": written}] if written else []
+
+    def _compacted(self, layers: list[dict]) -> list[dict]:
+        for height, layer in enumerate(layers):
+            if sum(above["rows"] for above in layers[height + 1 :]) >= _GROWTH * layer["rows"]:
+                rows = self._resolve(layers[height:], F.lit(True))
+                return [*layers[:height], *self._write(rows if height else rows.where(~F.col("_removed")), layers)]
+        return layers
+
+    def _record(self, layers: list[dict], version: int | None) -> None:
+        if version is None:
+            version = 0 if self.is_new else self.version + 1
+        state = {"version": version, "schema": self._schema.toDDL(), "keys": self._keys, "layers": layers}
+        self._ledger.tables[self._name] = state
+        if self._commits_itself:
+            self._ledger.commit()
+
+
+def read_merge_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The committed rows of the table that a job keeps under this name."""
+    if not storage.exists(spark, f"{output_dir}/merges/{name}.json"):
+        raise FileNotFoundError(f"no table {name} is kept in {output_dir}")
+    outputs = Outputs(spark, output_dir)
+    state = Ledger(outputs, name).committed[name]
+    return MergeTable(outputs, name, state["schema"], state["keys"]).read()

@@ -35,11 +35,12 @@ def stream_area_load(
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     areas = tables.meters.select("meter_id", "area")
-    load = MergeTable(outputs, "area_load", _WINDOW_SCHEMA, by_month(clock.local_date("window_start", "UTC")))
+    by_start = by_month(clock.local_date("window_start", "UTC"))
+    load = MergeTable(outputs, "area_load", _WINDOW_SCHEMA, _WINDOW_KEYS, by_start)
 
     def take_batch(readings: DataFrame, batch_id: int) -> None:
         windows = _sliding_windows(_first_sightings(readings, outputs, batch_id), areas, window_hours)
-        load.accumulate(checkpoint(windows), _WINDOW_KEYS, _window_totals(), batch_id)
+        load.accumulate(checkpoint(windows), _window_totals(), batch_id)
 
     run_to_end(tables.stream("readings", files_per_batch).where(series.is_valid()), outputs, "area_load", take_batch)
     return load.read().select(

@@ -10,7 +10,7 @@ from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import pricing, series
 from meterflow.operators.joins import join_lookup
 from meterflow.operators.periods import billing_slice
-from meterflow.sources.merge_table import MergeTable, by_bucket, by_month
+from meterflow.sources.merge_table import MergeTable, by_month
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import Tables
 from meterflow.storage import checkpoint
@@ -40,10 +40,10 @@ def stream_daily_cost(
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     readings, meter_rates = tables.stream("readings", files_per_batch), checkpoint(tables.meter_rates)
-    costs = MergeTable(outputs, "daily_cost", _COST_SCHEMA, by_month("local_date"))
+    costs = MergeTable(outputs, "daily_cost", _COST_SCHEMA, _DAY_KEYS, by_month("local_date"))
 
     def take_days(changed_days: DataFrame, batch_id: int) -> None:
-        costs.upsert(_cost_days(changed_days, meter_rates), _DAY_KEYS, batch_id)
+        costs.upsert(_cost_days(changed_days, meter_rates), batch_id)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         outputs.append_batch("uncosted_readings", _uncosted(batch, meter_rates), batch_id)
@@ -70,15 +70,14 @@ def stream_budget_alerts(
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     meter_rates = checkpoint(tables.meter_rates)
     periods = join_lookup(tables.valid_periods, meter_rates.select("meter_id", "discount"), ["meter_id"])
-    costs = MergeTable(outputs, "budget_days", _COST_SCHEMA, by_month("local_date"))
-    alerts = MergeTable(outputs, "budget_alerts", _ALERT_SCHEMA, by_bucket("period_id"))
+    costs = MergeTable(outputs, "budget_days", _COST_SCHEMA, _DAY_KEYS, by_month("local_date"))
+    alerts = MergeTable(outputs, "budget_alerts", _ALERT_SCHEMA, ["period_id"])
 
     def take_days(changed_days: DataFrame, batch_id: int) -> None:
         changed = _cost_days(changed_days, meter_rates)
-        costs.upsert(changed, _DAY_KEYS, batch_id)
+        costs.upsert(changed, batch_id)
         touched = checkpoint(billing_slice(periods, changed.select(*_DAY_KEYS)).select(*periods.columns).distinct())
-        earliest = touched.agg(F.min("first_date")).first()[0]
-        days = costs.read().where(F.col("local_date") >= F.lit(earliest))
+        days = _days_within_reach(costs.read(), touched)
         alerts.replace(touched.select("period_id"), checkpoint(budget_alerts(touched, days, thresholds)), batch_id)
 
     usage = pricing.daily_band_usage(tables.stream("readings", files_per_batch), zone)
@@ -99,6 +98,13 @@ def budget_alerts(periods: DataFrame, daily_costs: DataFrame, thresholds: Sequen
     )
 
 
+def _days_within_reach(costs: DataFrame, periods: DataFrame) -> DataFrame:
+    """The stored days of the periods' meters. Constant bounds let the scan skip the files of other times."""
+    first, last = periods.agg(F.min("first_date"), F.max("last_date")).first()
+    recent = costs.where(F.col("local_date").between(F.lit(first), F.lit(last)))
+    return checkpoint(join_lookup(recent, periods.select("meter_id"), ["meter_id"], "left_semi"))
+
+
 def _cost_days(changed_days: DataFrame, meter_rates: DataFrame) -> DataFrame:
     """Price the day totals of a batch. They are checkpointed first: state is saved only if all of them are read."""
     return pricing.add_charges(checkpoint(changed_days).join(meter_rates, "meter_id"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import clock
 from meterflow.operators import series
+from meterflow.operators.joins import join_lookup
 from meterflow.operators.spans import merge_spans
-from meterflow.sources.merge_table import MergeTable, by_bucket
+from meterflow.sources.merge_table import MergeTable
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import Tables
 from meterflow.storage import checkpoint
@@ -34,8 +35,8 @@ def stream_meter_health(
     than ``silent_hours`` behind the latest of any meter; that depends on all meters and is added on reading.
     """
     outputs = Outputs(spark, output_dir)
-    runs = MergeTable(outputs, "metered_runs", _RUN_SCHEMA, by_bucket("meter_id"))
-    health = MergeTable(outputs, "meter_health", _HEALTH_SCHEMA, by_bucket("meter_id"))
+    runs = MergeTable(outputs, "metered_runs", _RUN_SCHEMA, ["meter_id"])
+    health = MergeTable(outputs, "meter_health", _HEALTH_SCHEMA, ["meter_id"])
 
     def take_batch(readings: DataFrame, batch_id: int) -> None:
         hours = series.hourly_usage(readings).withColumns({"start_ts": F.col("ts"), "end_ts": F.col("ts")})
@@ -43,15 +44,16 @@ def stream_meter_health(
         meters = arrived.select("meter_id").distinct()
 
         def stored_runs() -> DataFrame:
-            return runs.read(near=meters).join(meters, "meter_id", "left_semi")
+            return join_lookup(runs.read(), meters, ["meter_id"], "left_semi")
 
-        runs.replace(meters, merge_spans(stored_runs().unionByName(arrived), ["reading_count"]), batch_id)
-        health.replace(meters, _health_of(stored_runs()), batch_id)
+        runs.upsert(merge_spans(stored_runs().unionByName(arrived), ["reading_count"]), batch_id)
+        health.upsert(_health_of(stored_runs()), batch_id)
 
     readings = Tables(spark, data_dir).stream("readings", files_per_batch).select("meter_id", "ts", "usage_kwh")
     run_to_end(readings, outputs, "meter_health", take_batch)
-    latest = health.read().agg(F.max("last_hour")).scalar()
-    return health.read().withColumn("is_silent", clock.add_hours("last_hour", silent_hours) < latest)
+    stored = health.read()
+    latest = stored.agg(F.max("last_hour")).scalar()
+    return stored.withColumn("is_silent", clock.add_hours("last_hour", silent_hours) < latest)
 
 
 def _health_of(runs: DataFrame) -> DataFrame:

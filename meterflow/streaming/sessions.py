@@ -36,13 +36,14 @@ def stream_high_use_sessions(
     batch is merged with the stored sessions within its reach; a late reading may extend one or join two.
     """
     outputs = Outputs(spark, output_dir)
-    sessions = MergeTable(outputs, "high_use_sessions", _SESSION_SCHEMA, by_month(clock.local_date("start_ts", zone)))
+    by_start = by_month(clock.local_date("start_ts", zone))
+    sessions = MergeTable(outputs, "high_use_sessions", _SESSION_SCHEMA, ["meter_id", "start_ts"], by_start)
 
     def take_batch(heavy: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(merge_spans(_spans_by_hour(heavy, zone), _TOTALS))
         nearby = _within_reach(sessions.read(), arrived)
         merged = merge_spans(nearby.unionByName(arrived), _TOTALS)
-        sessions.replace(nearby.select("meter_id", "start_ts"), merged, batch_id)
+        sessions.replace(nearby, merged, batch_id)
 
     readings = Tables(spark, data_dir).stream("readings", files_per_batch).select("meter_id", "ts", "usage_kwh")
     run_to_end(readings.where(F.col("usage_kwh") >= heavy_kwh), outputs, "high_use_sessions", take_batch)

@@ -1,15 +1,18 @@
 """Maintained tables equal a computation from scratch, however the input was batched or the runs stopped."""
 
 import random
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
 from meterflow.functions.amounts import as_doubles
-from meterflow.plans import maintenance, maintenance_sql, quality, quality_sql, totals_sql
-from meterflow.sources.merge_table import MergeTable
+from meterflow.operators import rollups, tariffs
+from meterflow.plans import billing, maintenance, maintenance_sql, quality, quality_sql, totals_sql
+from meterflow.sources.merge_table import MergeTable, read_merge_table
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import READING_COLUMNS, SCHEMAS, Tables
+from meterflow.storage import checkpoint
+from tests.building import DAY, LANDED, add_rows, card, instant, meter, period, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_at
 
@@ -32,7 +35,7 @@ def test_merging_the_same_exports_again_changes_nothing(spark, awkward_dir, tmp_
         return {row.action for row in effects.collect()}
 
     assert merge() == {"insert", "update", "same"}
-    with stopped_at(Outputs, "write_partitions"):
+    with stopped_at(Outputs, "write_json"):
         merge()
     assert merge() == {"same"}
 
@@ -57,6 +60,51 @@ def test_daily_totals_refreshed_in_steps_equal_a_full_computation(spark, awkward
     assert_matches_sql(as_doubles(stored), totals_sql.DAILY_TOTALS_SQL, awkward_dir)
 
 
+def test_daily_totals_follow_files_of_any_landing_time_and_changed_cards(spark, tmp_path):
+    monday, data_dir, out = date(2023, 5, 8), write_tables(tmp_path / "data"), tmp_path / "out"
+
+    def append(meter_id: int, days_later: int, landed_at: datetime, minute: int = 0) -> None:
+        day = monday + days_later * DAY
+        add_rows(data_dir, "readings", [reading(meter_id, instant(day, hour, minute), 1, landed_at) for hour in (3, 8)])
+
+    def refreshed(meters: list[dict], peak: str = "40") -> list:
+        register, cards = (spark.createDataFrame(*side) for side in ((meters, SCHEMAS["meters"]), ([card(peak=peak)], SCHEMAS["tariffs"])))
+        rates = checkpoint(tariffs.meter_rates(register, tariffs.usable_rates(cards)))
+        readings = Tables(spark, data_dir).readings
+        restated = maintenance.DailyTotals(Outputs(spark, out)).refresh(readings, rates)
+        assert_same_rows(as_doubles(read_merge_table(spark, out, "daily_totals")), as_doubles(rollups.daily_totals(readings, rates)))
+        return sorted((row.meter_id, (row.local_date - monday).days, row.action) for row in restated.collect())
+
+    append(1, 0, LANDED + 9999 * DAY)
+    append(2, 0, LANDED)
+    assert refreshed([meter(1)]) == [(1, 0, "insert")]
+    append(1, 2, LANDED)
+    append(1, 1, LANDED - 999 * DAY)
+    with stopped_at(Outputs, "write_json"):
+        refreshed([meter(1)])
+    append(1, 0, LANDED)
+    assert refreshed([meter(1)]) == [(1, 0, "update"), (1, 1, "insert"), (1, 2, "insert")]
+    assert refreshed([meter(1), meter(2)], "90") == [*((1, day, "update") for day in range(3)), (2, 0, "insert")]
+    append(2, -1, LANDED, minute=30)
+    assert refreshed([meter(2)]) == [*((1, day, "delete") for day in range(3)), (2, -1, "insert"), (2, 0, "delete")]
+
+    empty, *_, newest = sorted((data_dir / "readings.parquet").iterdir())
+    newest.write_bytes(empty.read_bytes())
+    assert refreshed([meter(2)]) == [(2, -1, "delete"), (2, 0, "insert")]
+
+
+def test_a_period_that_turns_invalid_loses_its_statement(spark, tmp_path):
+    def stated(name: str, last_day: str) -> list[int]:
+        periods = [period(1, "08/05/2023", last_day), period(2, "01/06/2023", "30/06/2023")]
+        data_dir = write_tables(tmp_path / name, meters=[meter()], tariffs=[card()], billing_periods=periods)
+        billing.billing_statement(spark, data_dir, output_dir=tmp_path / "out")
+        return sorted(row.period_id for row in read_merge_table(spark, tmp_path / "out", "statements").collect())
+
+    assert stated("before", "31/05/2023") == [1, 2]
+    assert stated("after", "07/05/2023") == [2]
+    assert spark.read.parquet(str(tmp_path / "out/skipped_periods")).select("period_id").collect() == [(1,)]
+
+
 def test_plan_history_does_not_depend_on_batches_or_replays(spark, awkward_tables, awkward_dir, tmp_path):
     changes = random.Random(0).sample(awkward_tables["plan_changes"], len(awkward_tables["plan_changes"]))
 

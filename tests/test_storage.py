@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow import storage
-from meterflow.sources.merge_table import MergeTable, by_month
+from meterflow.sources.merge_table import Ledger, MergeTable, by_month, read_merge_table
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import Tables
 from tests.stopping import stopped_at
@@ -18,7 +18,7 @@ JANUARY, FEBRUARY, MARCH = (date(2026, month, 5) for month in (1, 2, 3))
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: MergeTable(Outputs(spark, tmp_path), "totals", SCHEMA, by_month("day"))
+    return lambda: MergeTable(Outputs(spark, tmp_path), "totals", SCHEMA, ["day"], by_month("day"))
 
 
 @pytest.fixture
@@ -27,21 +27,49 @@ def rows(spark):
 
 
 def add(table: MergeTable, parts, version: int) -> None:
-    table.accumulate(parts, ["day"], [F.sum("total").alias("total")], version)
+    table.accumulate(parts, [F.sum("total").alias("total")], version)
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(open_table, rows, tmp_path):
-    open_table().upsert(rows({JANUARY: 1, FEBRUARY: 2}), ["day"])
-    january = tmp_path / "totals/month_start=2026-01-01"
-    files_before = set(january.iterdir())
-    open_table().upsert(rows({FEBRUARY: 20, MARCH: 30}), ["day"])
-    assert sorted(open_table().read().collect()) == [(JANUARY, 1), (FEBRUARY, 20), (MARCH, 30)]
-    assert set(january.iterdir()) == files_before
+def files_in(folder) -> dict:
+    return {path: path.stat().st_size for path in folder.rglob("*.parquet")}
+
+
+def test_a_merge_rewrites_nothing_and_reads_can_be_kept_to_partitions(spark, open_table, rows, tmp_path):
+    open_table().upsert(rows({JANUARY: 1, FEBRUARY: 2}))
+    files_before = files_in(tmp_path)
+    open_table().upsert(rows({FEBRUARY: 20, MARCH: 30}))
+    assert sorted(read_merge_table(spark, tmp_path, "totals").collect()) == [(JANUARY, 1), (FEBRUARY, 20), (MARCH, 30)]
+    assert files_before.items() < files_in(tmp_path).items()
     assert open_table().read(near=rows({MARCH: 0})).collect() == [(MARCH, 30)]
 
 
+def test_the_bytes_written_for_one_row_do_not_grow_with_the_table(spark, tmp_path):
+    def written(size: int) -> int:
+        table = MergeTable(Outputs(spark, tmp_path / str(size)), "t", "id bigint, total bigint", ["id"])
+        table.upsert(spark.range(size).selectExpr("id", "xxhash64(id) AS total"))
+        before = files_in(tmp_path)
+        table.upsert(spark.range(1, numPartitions=1).selectExpr("id", "id AS total"))
+        assert table.read().count() == size
+        return sum(length for path, length in files_in(tmp_path).items() if path not in before)
+
+    assert written(200_000) == written(10) < 2000
+
+
+def test_layers_stay_few_and_removed_keys_stay_removed(strained_spark, tmp_path):
+    outputs, schema = Outputs(strained_spark, tmp_path), "id bigint, total bigint"
+    table, expected = MergeTable(outputs, "t", schema, ["id"]), {None: 0, **dict.fromkeys(range(3), 0)}
+    table.upsert(strained_spark.createDataFrame(expected.items(), schema))
+    for step, (removed, changed) in enumerate([(0, None), (1, 2), (7, 2), (7, 1), (None, 5), (5, 6), (7, None)]):
+        stale, changes = (strained_spark.createDataFrame([(key, step)], schema) for key in (removed, changed))
+        table.replace(stale, changes)
+        expected = {key: total for key, total in expected.items() if key != removed} | {changed: step}
+        assert len(Ledger(outputs, "t").committed["t"]["layers"]) == (2, 3, 4, 2, 3, 4, 5)[step]
+        if step % 3 == 0:
+            assert dict(table.read().collect()) == expected
+
+
 def test_a_merge_can_empty_a_partition(open_table, rows):
-    open_table().upsert(rows({JANUARY: 1, FEBRUARY: 2}), ["day"])
+    open_table().upsert(rows({JANUARY: 1, FEBRUARY: 2}))
     open_table().replace(rows({JANUARY: 0}).select("day"), rows({}))
     assert open_table().read().collect() == [(FEBRUARY, 2)]
 
@@ -54,7 +82,7 @@ def test_a_numbered_merge_is_applied_once(open_table, rows):
 
 @pytest.mark.parametrize(
     ("version", "step", "after"),
-    [(0, "write_json", False), (1, "write_json", False), (1, "write_partitions", False), (1, "write_partitions", True)],
+    [(0, "write_json", False), (1, "write_json", False), (1, "write_json", True), (1, "write", False)],
 )
 def test_a_stopped_merge_neither_loses_nor_doubles(open_table, rows, version, step, after):
     batches = [rows({JANUARY: 1, FEBRUARY: 2}), rows({FEBRUARY: 20, MARCH: 30})]
@@ -66,11 +94,12 @@ def test_a_stopped_merge_neither_loses_nor_doubles(open_table, rows, version, st
     assert sorted(open_table().read().collect()) == [(JANUARY, 1), (FEBRUARY, 22), (MARCH, 30)]
 
 
-def test_a_partition_lost_while_it_was_being_replaced_comes_back(open_table, rows, tmp_path):
+def test_a_stop_while_layers_are_combined_leaves_the_table_as_it_was(open_table, rows):
     add(open_table(), rows({JANUARY: 1}), 0)
-    with stopped_at(Outputs, "write_partitions"):
-        add(open_table(), rows({JANUARY: 10}), 1)
-    rows({}).write.parquet(str(tmp_path / "totals/month_start=2026-01-01"), mode="overwrite")
+    with stopped_at(Outputs, "write_json"):
+        add(open_table(), rows({JANUARY: 10, FEBRUARY: 20, MARCH: 30}), 1)
+    assert open_table().read().collect() == [(JANUARY, 1)]
+    add(open_table(), rows({JANUARY: 10}), 1)
     assert open_table().read().collect() == [(JANUARY, 11)]
 
 
