@@ -25,50 +25,78 @@ def _has_required_columns(header: Column) -> Column:
     return F.array_contains(header, "date") & F.array_contains(header, "usage")
 
 
-def refused_files(files: DataFrame) -> DataFrame:
-    """The files that give no rows because they are empty or their header lacks ``date`` or ``usage``."""
-    has_lines = F.array_size(text.csv_lines(F.col("csv_text"))) > 0
-    readable = F.coalesce(_has_required_columns(text.csv_header(F.col("csv_text"))), F.lit(False))
-    return files.where(~readable).withColumn("reject_reason", F.when(has_lines, "bad_header").otherwise("empty_file"))
+def has_records() -> Column:
+    """Whether a file's ``csv_text`` has a usable header and at least one line below it."""
+    content = F.col("csv_text")
+    usable = (F.array_size(text.csv_lines(content)) > 1) & _has_required_columns(text.csv_header(content))
+    return F.coalesce(usable, F.lit(False))
 
 
-def scan_rows(files: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS) -> DataFrame:
-    """One row per record of every readable file, with its ``line_no`` and its fields bound by column name.
+def scan_files(files: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS, with_digest: bool = False) -> DataFrame:
+    """In one pass, a row for every file, with ``line_no`` 0, and a row for every record of the readable ones.
 
-    ``date`` and ``usage`` become ``date_text`` and ``usage_text``. ``extra_columns`` keep their names and are null
-    in layouts that lack them. Any further named column is kept in the JSON object ``other_fields``.
+    A file's row has its ``file_fault`` and ``refused_text`` if it is refused, and on request a ``digest`` of its text.
+    In a record, ``date`` and ``usage`` become ``date_text`` and ``usage_text``. ``extra_columns`` keep their names and
+    are null in layouts that lack them. Any further named column is kept in the map ``other_values``.
 
     Files are spread over the cluster while they are still one row each. Their records stay together, so windows
     and aggregates by file need no further shuffle.
     """
     targets = _REQUIRED_COLUMNS | {name: name for name in extra_columns}
-    header = F.col("header")
+    content, header, is_record = F.col("csv_text"), F.col("header"), F.col("pos") > 0
 
     def field(position: Column) -> Column:
         return text.csv_value(F.get("fields", (position - 1).cast("int")))
 
     other_values = F.transform("other_names", lambda name: field(F.array_position(header, name)))
-    other_fields = F.when(F.size("other_names") > 0, F.to_json(F.map_from_arrays("other_names", other_values)))
+    file_fault = (
+        F.when(_has_required_columns(header), None)
+        .when(F.col("unreadable") if "unreadable" in files.columns else F.lit(False), "unreadable")
+        .when(F.array_size(text.csv_lines(content)) > 0, "bad_header")
+        .otherwise("empty_file")
+    )
+    digest = [F.when(~is_record & (content != ""), F.sha2(content, 256)).alias("digest")] if with_digest else []
     return (
         files.repartition(*FILE_KEYS)
-        .withColumn("header", text.csv_header(F.col("csv_text")))
+        .withColumn("header", text.csv_header(content))
         .withColumns({
             "positions": F.array(*(F.array_position(header, name) for name in targets)),
             "other_names": F.array_except(F.array_compact(header), F.lit(list(targets))),
+            "file_fault": file_fault,
         })
-        .select("*", F.posexplode(F.when(_has_required_columns(header), text.csv_lines(F.col("csv_text")))))
-        .where(F.col("pos") > 0)
-        .withColumn("fields", text.csv_fields(F.col("col")))
+        .select("*", F.posexplode_outer(F.when(F.isnull("file_fault"), text.csv_lines(content))))
+        .withColumn("pos", F.coalesce("pos", F.lit(0)))
+        .withColumn("fields", F.when(is_record, text.csv_fields(F.col("col"))))
         .select(
             *FILE_KEYS,
             "landed_at",
             F.col("pos").cast("long").alias("line_no"),
             *(field(F.col("positions")[index]).alias(name) for index, name in enumerate(targets.values())),
-            other_fields.alias("other_fields"),
+            F.when(F.size("other_names") > 0, F.map_from_arrays("other_names", other_values)).alias("other_values"),
+            "file_fault",
+            F.when(F.isnotnull("file_fault"), content).alias("refused_text"),
+            *digest,
         )
     )
 
 
+def records(scanned: DataFrame) -> DataFrame:
+    """The rows of scanned files that are records, with their further columns as the JSON object ``other_fields``."""
+    kept = scanned.where(F.col("line_no") > 0).withColumn("other_fields", F.to_json("other_values"))
+    return kept.drop("other_values", "file_fault", "refused_text")
+
+
+def refused_files(scanned: DataFrame) -> DataFrame:
+    """The scanned files that give no rows: they are unreadable or empty, or their header lacks ``date`` or ``usage``."""
+    refused = scanned.where(F.isnotnull("file_fault"))
+    return refused.selectExpr(*FILE_KEYS, "landed_at", "refused_text AS csv_text", "file_fault AS reject_reason")
+
+
+def scan_rows(files: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS) -> DataFrame:
+    """One row per record of every readable file, with its ``line_no`` and its fields bound by column name."""
+    return records(scan_files(files, extra_columns))
+
+
 def parse_reading_times(rows: DataFrame) -> DataFrame:
     """Add ``local_ts``, the clock time in ``date_text``; null if the label cannot be read."""
     return rows.withColumn("local_ts", text.label_time(F.col("date_text")))
@@ -158,17 +186,16 @@ def audit_files(files: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     Copies are found by the SHA-256 digest of the whole text; the one that landed first is the original.
     """
     is_reading = F.isnull("reject_reason")
-    contents = (
-        normalize(scan_rows(files), zone)
-        .groupBy(*FILE_KEYS)
+    named = checkpoint(
+        normalize(scan_files(files, with_digest=True), zone)
+        .groupBy(*FILE_KEYS, "landed_at")
         .agg(
             F.count_if(is_reading).alias("accepted_rows"),
             F.max(F.when(is_reading, F.col("local_ts"))).cast("date").alias("last_content_day"),
+            F.max("digest").alias("digest"),
         )
+        .withColumn("held_day", text.written_day(F.get(text.days_named(F.col("source_file")), 0)))
     )
-    digest = F.when(F.col("csv_text") != "", F.sha2("csv_text", 256))
-    held_day = text.written_day(F.get(text.days_named(F.col("source_file")), 0))
-    named = checkpoint(files.select(*FILE_KEYS, "landed_at", digest.alias("digest"), held_day.alias("held_day")))
     originals = (
         named.where(F.isnotnull("digest"))
         .groupBy("meter_id", "digest")
@@ -184,8 +211,6 @@ def audit_files(files: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
     return (
         join_lookup(named, checkpoint(originals), ["meter_id", "digest"], "left")
-        .join(contents, FILE_KEYS, "left")
-        .fillna(0, ["accepted_rows"])
         .withColumn("copy_of", F.nullif("original", "source_file"))
         .select(*FILE_KEYS, "held_day", "accepted_rows", "last_content_day", "copy_of", verdict.alias("verdict"))
     )

@@ -31,8 +31,9 @@ def load_exports(
     What cannot be read goes to ``quarantine/files`` and ``quarantine/rows`` with its raw text and the reason.
     A ``strict`` load raises ``BadExportError`` instead, before anything is written.
     """
-    normalized = checkpoint_table(exports.normalize(exports.scan_rows(files, extra_columns), zone))
-    bad_files, bad_rows = exports.refused_files(files), exports.rejected(normalized)
+    scanned = checkpoint_table(exports.normalize(exports.scan_files(files, extra_columns), zone))
+    normalized = exports.records(scanned)
+    bad_files, bad_rows = exports.refused_files(scanned), exports.rejected(normalized)
     if strict:
         for found in (bad_files.drop("csv_text"), bad_rows):
             example = found.drop("landed_at").first()
@@ -56,11 +57,11 @@ def scan_export_rows(
 ) -> DataFrame:
     """Read exports of any layout into one raw table by column name, keeping file and line order.
 
-    Writes ``refused_files``: those that are empty or lack a ``date`` or ``usage`` column.
+    Writes ``refused_files``: those that are unreadable or empty, or lack a ``date`` or ``usage`` column.
     """
-    files = Tables(spark, data_dir, exports_dir).export_files
-    Outputs(spark, output_dir).write("refused_files", exports.refused_files(files).drop("csv_text"))
-    return exports.scan_rows(files, extra_columns).drop("landed_at", "other_fields")
+    scanned = checkpoint_table(exports.scan_files(Tables(spark, data_dir, exports_dir).export_files, extra_columns))
+    Outputs(spark, output_dir).write("refused_files", exports.refused_files(scanned).drop("csv_text"))
+    return exports.records(scanned).drop("landed_at", "other_fields")
 
 
 def normalize_exports(

@@ -3,18 +3,21 @@
 from meterflow.plans.downloads_sql import EXPORT_MANIFEST_SQL
 from meterflow.plans.shared_sql import PRICES, USABLE_RATES_SQL, band, each, from_local, local, utc
 
-SCAN_EXPORT_ROWS_SQL = r"""
+EXPORT_LINES_SQL = r"""
 WITH texts AS (
     SELECT meter_id, source_file,
            list_filter(regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'),
                        lambda line: line <> '') AS lines
     FROM export_files
-), records AS (
-    SELECT meter_id, source_file, line_no,
-           list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-                          lambda f: nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')) AS fields
-    FROM (SELECT meter_id, source_file, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS line_no FROM texts)
 )
+SELECT meter_id, source_file, line_no,
+       list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+                      lambda f: nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')) AS fields
+FROM (SELECT meter_id, source_file, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS line_no FROM texts)
+"""
+
+SCAN_EXPORT_ROWS_SQL = f"""
+WITH records AS ({EXPORT_LINES_SQL})
 SELECT meter_id, source_file, r.line_no,
        r.fields[list_position(h.fields, 'date')] AS date_text, r.fields[list_position(h.fields, 'usage')] AS usage_text,
        r.fields[list_position(h.fields, 'read_type')] AS read_type, r.fields[list_position(h.fields, 'note')] AS note

@@ -1,79 +1,133 @@
-"""Download folders laid out as ``<root>/meter_id=<id>/<export file>``."""
+"""Download folders laid out as ``<root>/meter_id=<id>/<export file>``.
+
+Spark's file sources pass over empty files and names that start with a dot or an underscore, fail on a colon, and hold
+every path in one place. Here executors list the folders and open the files, and every file counts.
+"""
 
 import re
 import sys
+import uuid
 from collections.abc import Iterator
-from pathlib import Path
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from meterflow import settings, storage
+from meterflow.operators.exports import FILE_KEYS, has_records
+from meterflow.sources.outputs import Outputs, no_rows
 
-# Tasks carry the listing functions with them, so that executors need not have the package installed.
+# Tasks carry the functions below with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _METER_FOLDER = re.compile(r"meter_id=(-?\d+)")
-_LISTING = pa.schema({"meter_id": pa.int64(), "source_file": pa.string(), "landed_at": pa.timestamp("us", "UTC")})
+_FOLDERS = pa.schema({"meter_id": pa.int64(), "folder": pa.string()})
+_LISTING = pa.schema(
+    [*_FOLDERS, ("source_file", pa.string()), ("landed_at", pa.timestamp("us", "UTC")), ("size", pa.int64())]
+)
+_CONTENTS = pa.schema([*_LISTING, ("csv_text", pa.string()), ("unreadable", pa.bool_())])
+_BATCH_ROWS = 256
 
+LANDED_SCHEMA = from_arrow_schema(_CONTENTS).add("has_records", "boolean")
 
-def read_exports(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """Every file in a meter's folder as one row of the ``export_files`` table, in a batch or as a stream.
 
-    Bytes that are not UTF-8 become replacement characters. Spark's file sources pass over files of zero bytes;
-    ``list_exports`` finds those too.
-    """
-    # The name is percent-encoded, and URL decoding would turn a plus sign into a space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    meter_id = F.regexp_extract("path", rf"/{_METER_FOLDER.pattern}/[^/]+\z", 1).try_cast("bigint")
-    return (
-        reader.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .load(root, recursiveFileLookup=True)
-        .where(F.isnotnull(meter_id))
-        .select(
-            meter_id.alias("meter_id"),
-            name.alias("source_file"),
-            F.col("modificationTime").alias("landed_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-        )
-    )
+def list_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The meter, folder, name, landing time and size of every file. No file is opened.
 
+    One task lists the root, at one name per meter, and the meters' folders are then listed all over the cluster.
+    """
+    uri = storage.task_uri(spark, root)
 
-def list_exports(spark: SparkSession, root: str, only_empty: bool = False) -> DataFrame:
-    """The meter, name and landing time of every file. Executors list the folders and open no file."""
-    uri = re.sub(r"^s3[an]://", "s3://", root) if re.match(r"\w+:/", root) else Path(root).absolute().as_uri()
+    def meter_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = fs.FileSystem.from_uri(uri)
+        folders = (
+            (int(named[1]), entry.path)
+            for entry in file_system.get_file_info(fs.FileSelector(top))
+            if not entry.is_file and (named := _METER_FOLDER.fullmatch(entry.base_name))
+        )
+        return _batches(folders, _FOLDERS)
 
     def files_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, _ = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                yield _list_folder(file_system, folder, only_empty)
+        files = (
+            (*meter.values(), entry.base_name, entry.mtime, entry.size)
+            for batch in batches
+            for meter in batch.to_pylist()
+            for entry in file_system.get_file_info(fs.FileSelector(meter["folder"]))
+            if entry.is_file
+        )
+        return _batches(files, _LISTING)
 
     return (
         spark.range(1, numPartitions=1)
-        .mapInArrow(lambda batches: (_meter_folders(uri) for _ in batches), "folder string")
-        .repartition(spark.sparkContext.defaultParallelism, "folder")
-        .mapInArrow(files_within, "meter_id bigint, source_file string, landed_at timestamp")
+        .mapInArrow(meter_folders, from_arrow_schema(_FOLDERS))
+        .repartition(settings.shuffle_partitions(spark), "folder")
+        .mapInArrow(files_within, from_arrow_schema(_LISTING))
     )
 
 
-def _meter_folders(uri: str) -> pa.RecordBatch:
-    file_system, root = fs.FileSystem.from_uri(uri)
-    entries = file_system.get_file_info(fs.FileSelector(root))
-    paths = [entry.path for entry in entries if not entry.is_file and _METER_FOLDER.fullmatch(entry.base_name)]
-    return pa.record_batch({"folder": pa.array(paths, pa.string())})
+def read_exports(listing: DataFrame, root: str) -> DataFrame:
+    """The listed files with their ``csv_text``. They are spread by name first, so a huge folder is read by all.
+
+    Bytes that are not UTF-8 become replacement characters. A file that cannot be opened is marked ``unreadable``.
+    """
+    spark = listing.sparkSession
+    uri = storage.task_uri(spark, root)
+
+    def with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = fs.FileSystem.from_uri(uri)
+        files = (file for batch in batches for file in batch.to_pylist())
+        return _batches(((*file.values(), *_content(file_system, file)) for file in files), _CONTENTS)
+
+    spread = listing.select(*_LISTING.names).repartition(settings.shuffle_partitions(spark), *FILE_KEYS)
+    return spread.mapInArrow(with_contents, from_arrow_schema(_CONTENTS))
+
+
+def land_new_exports(outputs: Outputs, root: str) -> str:
+    """Copy the files that are new in the folders to a Parquet table that can be streamed, and return its path.
+
+    The table itself records what has been landed, so a stopped run needs no repair. A file that gave no records,
+    because it was empty, cut short or unreadable, is landed again when that changes. One that changes after it gave
+    records is not loaded twice, but listed in ``changed_files``.
+    """
+    landed = _landed(outputs, "landed_exports")
+    unread = list_exports(outputs.spark, root).join(landed.where("NOT unreadable"), [*FILE_KEYS, "size"], "left_anti")
+    loaded = landed.where("has_records").select(*FILE_KEYS, F.col("size").alias("loaded_size"))
+    unread = storage.checkpoint(unread.join(loaded, FILE_KEYS, "left"))
+    outputs.write("changed_files", unread.where(F.isnotnull("loaded_size")))
+    files = read_exports(unread.where(F.isnull("loaded_size")), root)
+    return _land(outputs, "landed_exports", files.withColumn("has_records", has_records()))
+
+
+def land_new_names(outputs: Outputs, root: str) -> str:
+    """Like ``land_new_exports`` for a job that needs no content: each name is landed once, and no file is opened."""
+    unseen = list_exports(outputs.spark, root).join(_landed(outputs, "landed_names"), FILE_KEYS, "left_anti")
+    return _land(outputs, "landed_names", unseen)
+
+
+def _landed(outputs: Outputs, table: str) -> DataFrame:
+    if not storage.exists(outputs.spark, outputs.path(table)):
+        return no_rows(outputs.spark, LANDED_SCHEMA)
+    return outputs.spark.read.schema(LANDED_SCHEMA).parquet(outputs.path(table), recursiveFileLookup=True)
+
+
+def _land(outputs: Outputs, table: str, files: DataFrame) -> str:
+    outputs.write(f"{table}/run-{uuid.uuid4().hex}", files)
+    return outputs.path(table)
+
+
+def _content(file_system: fs.FileSystem, file: dict) -> tuple[str | None, bool]:
+    try:
+        with file_system.open_input_stream(f"{file['folder']}/{file['source_file']}", compression=None) as stream:
+            return stream.read().decode(errors="replace"), False
+    except (FileNotFoundError, PermissionError):
+        return None, True
 
 
-def _list_folder(file_system: fs.FileSystem, folder: str, only_empty: bool) -> pa.RecordBatch:
-    """The files of one meter. Names that start with a dot or an underscore are hidden, as they are to Spark."""
-    meter_id = int(folder.rpartition("=")[2])
-    files = [
-        {"meter_id": meter_id, "source_file": entry.base_name, "landed_at": entry.mtime}
-        for entry in file_system.get_file_info(fs.FileSelector(folder))
-        if entry.is_file and not entry.base_name.startswith((".", "_")) and not (only_empty and entry.size)
-    ]
-    return pa.RecordBatch.from_pylist(files, _LISTING)
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for part in batched(rows, _BATCH_ROWS):
+        yield pa.record_batch([list(column) for column in zip(*part)], schema)

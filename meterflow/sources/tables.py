@@ -3,11 +3,13 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from meterflow import storage
 from meterflow.operators import periods, tariffs
 from meterflow.sources import export_folders
+from meterflow.sources.outputs import Outputs
 
 SCHEMAS = {
     "export_files": "meter_id bigint, source_file string, landed_at timestamp, csv_text string",
@@ -61,26 +63,33 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
-        if name == "export_files" and self.exports_dir:
-            return export_folders.read_exports(reader, self.exports_dir)
         # A plain path must be a folder; a pattern with one choice may also match a single file.
-        return _declared_columns(reader.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}"), name)
+        files = self._stream_reader(files_per_batch).schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return _declared_columns(files, name)
+
+    def export_stream(self, outputs: Outputs, files_per_batch: int, with_content: bool = True) -> DataFrame:
+        """The export files as a stream. What is new in download folders is first landed in a table of ``outputs``."""
+        if not self.exports_dir:
+            return self.stream("export_files", files_per_batch)
+        land = export_folders.land_new_exports if with_content else export_folders.land_new_names
+        reader = self._stream_reader(files_per_batch).schema(export_folders.LANDED_SCHEMA)
+        return reader.parquet(land(outputs, self.exports_dir), recursiveFileLookup=True)
+
+    def _stream_reader(self, files_per_batch: int) -> DataStreamReader:
+        return self.spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
 
     @cached_property
     def export_files(self) -> DataFrame:
-        """One row per export file, with its content. Files in folders are opened once and then checkpointed."""
-        if not self.exports_dir:
-            return self.read("export_files")
-        filled = export_folders.read_exports(self.spark.read, self.exports_dir)
-        empty = export_folders.list_exports(self.spark, self.exports_dir, only_empty=True)
-        return storage.checkpoint(filled.unionByName(empty, allowMissingColumns=True))
+        """One row per export file, with its content."""
+        if self.exports_dir:
+            return export_folders.read_exports(self.export_listing, self.exports_dir)
+        return self.read("export_files")
 
     @cached_property
     def export_listing(self) -> DataFrame:
-        """One row per export file. No content is read."""
+        """One row per export file. No content is read, and folders are listed once."""
         if self.exports_dir:
-            return export_folders.list_exports(self.spark, self.exports_dir)
+            return storage.checkpoint_table(export_folders.list_exports(self.spark, self.exports_dir))
         return self.read("export_files").drop("csv_text")
 
     @cached_property

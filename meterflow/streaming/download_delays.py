@@ -34,7 +34,7 @@ def stream_download_delays(
     """
     tables, outputs = Tables(spark, data_dir, exports_dir), Outputs(spark, output_dir)
     offered = downloads.offers(tables.stream("portal_days", files_per_batch)).select(*_DAY_KEYS, "seen_at")
-    landed = downloads.export_manifest(tables.stream("export_files", files_per_batch)).select(
+    landed = downloads.export_manifest(tables.export_stream(outputs, files_per_batch, with_content=False)).select(
         "meter_id", F.col("held_day").alias("usage_day"), "landed_at"
     )
     earliest = (
@@ -44,10 +44,10 @@ def stream_download_delays(
         .withColumn("delay_hours", clock.micros_between("offered_at", "landed_at") / HOUR_MICROS)
         .withColumn("is_slow", F.col("delay_hours") > slow_hours)
     )
-    delays = MergeTable(outputs, "download_delays", _DELAY_SCHEMA, by_month("usage_day"))
+    delays = MergeTable(outputs, "download_delays", _DELAY_SCHEMA, _DAY_KEYS, by_month("usage_day"))
 
     def take_batch(matches: DataFrame, batch_id: int) -> None:
-        delays.upsert(checkpoint(matches), _DAY_KEYS, batch_id)
+        delays.upsert(checkpoint(matches), batch_id)
 
     run_to_end(earliest.where(F.isnotnull("delay_hours")), outputs, "download_delays", take_batch)
     return delays.read()

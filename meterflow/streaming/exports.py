@@ -1,23 +1,24 @@
-"""Loading export files as they land."""
+"""Loading export files as they land, and keeping the bills in progress up to date from them."""
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.concurrency import side_by_side
+from meterflow.functions import clock
 from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
-from meterflow.operators import exports
+from meterflow.operators import billing, periods, series, spine
 from meterflow.operators.exports import FILE_KEYS
+from meterflow.plans import downloads
+from meterflow.sources.export_archive import ExportArchive
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import READING_COLUMNS, SCHEMAS, Tables
 from meterflow.storage import checkpoint
 from meterflow.streaming.runner import FILES_PER_BATCH, run_to_end
 
-# Named like an input table, so that the output folder can serve as the data folder of other jobs.
-READINGS = "readings.parquet"
-
-_FILE_SCHEMA = "meter_id bigint, source_file string"
+_CHARGES = ("usage_kwh", "usage_charge", "daily_charge", "total_charge")
 
 
 def ingest_new_exports(
@@ -34,24 +35,74 @@ def ingest_new_exports(
     What cannot be read goes to ``rejected_rows`` and ``rejected_files``. A file is always in one batch, so its line
     order can resolve clock changes. Returns what the tables hold of every file taken in so far.
     """
+    archive = _take_in(Tables(spark, data_dir, exports_dir), Outputs(spark, output_dir), zone, files_per_batch)
+    return as_doubles(archive.load_report())
+
+
+def archive_export_columns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    exports_dir: str | None = None,
+    output_dir: str | None = None,
+    zone: str = DEFAULT_ZONE,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Take in new exports, and list every text field that the archive holds under the header it came with.
+
+    Writes ``duplicated_hours``: each copy of a repeated hour with its raw usage text, from the archive alone.
+    """
     outputs = Outputs(spark, output_dir)
+    archive = _take_in(Tables(spark, data_dir, exports_dir), outputs, zone, files_per_batch)
+    readings = archive.read()
+    copies = spine.duplicate_readings(readings, checkpoint(spine.spine_faults(readings)))
+    outputs.write("duplicated_hours", copies.select(*FILE_KEYS, "line_no", "ts", "usage_text"))
+    fields = F.map_from_arrays(F.lit(list(archive.text_columns)), F.array(*archive.text_columns.values()))
+    listed = readings.select(*FILE_KEYS, "line_no", F.explode(fields).alias("column_name", "field_text"), "ts")
+    return listed.where(F.isnotnull("field_text"))
+
 
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        files = checkpoint(batch)
-        normalized = checkpoint(exports.normalize(exports.scan_rows(files), zone))
-        additions = {
-            READINGS: exports.accepted(normalized).select(*READING_COLUMNS),
-            "rejected_rows": exports.rejected(normalized),
-            "rejected_files": exports.refused_files(files),
-            "ingested_files": files.select(*FILE_KEYS, "landed_at"),
-        }
-        side_by_side(spark, *(partial(outputs.append_batch, name, rows, batch_id) for name, rows in additions.items()))
-
-    landed = Tables(spark, data_dir, exports_dir).stream("export_files", files_per_batch)
-    run_to_end(landed, outputs, "ingest", take_batch)
-    report = exports.load_report(
-        outputs.read("ingested_files", _FILE_SCHEMA),
-        outputs.read(READINGS, SCHEMAS["readings"]),
-        outputs.read("rejected_rows", _FILE_SCHEMA),
+def update_current_bills(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    exports_dir: str | None = None,
+    output_dir: str | None = None,
+    zone: str = DEFAULT_ZONE,
+    as_of: date | None = downloads.AS_OF,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """The scheduled run: take in new exports, restate the bills in progress and plan the next downloads.
+
+    The stored history is ``archived_readings``, a copy of the archive that follows it, and the exports taken in so
+    far; repeats add up. Each bill says how many of its hours are missing or doubled and how many of its days are
+    still to be fetched. Replaces ``current_statements`` and the work list ``downloads_due``.
+    """
+    tables, outputs = Tables(spark, data_dir, exports_dir), Outputs(spark, output_dir)
+    as_of = as_of or clock.today(zone)
+    exported = _take_in(tables, outputs, zone, files_per_batch).read()
+
+    def copy_archive(readings: DataFrame, batch_id: int) -> None:
+        outputs.append_batch("archived_readings", readings, batch_id)
+
+    run_to_end(tables.stream("readings", files_per_batch).where(series.is_valid()), outputs, "archive", copy_archive)
+    current = tables.valid_periods.where(F.lit(as_of).between(F.col("first_date"), F.col("last_date")))
+    history = outputs.read("archived_readings", SCHEMAS["readings"]).unionByName(exported.select(*READING_COLUMNS))
+    usage, faults, due = side_by_side(
+        spark,
+        lambda: billing.period_usage(history, current, zone),
+        lambda: checkpoint(spine.spine_faults(history)),
+        lambda: downloads.plan_downloads(spark, data_dir, exports_dir=exports_dir, output_dir=outputs.folder, as_of=as_of),
     )
-    return as_doubles(report)
+    stated = billing.billing_statement(usage, tables.meter_rates, zone)
+    reported = billing.add_data_faults(stated, periods.billing_bounds(current, zone), faults, due, zone).select(
+        "period_id", "meter_id", "plan_id", *billing.PROGRESS, *_CHARGES, *billing.AVERAGES, *billing.PROJECTIONS,
+        *billing.DATA_FAULTS,
+    )
+    return outputs.publish("current_statements", as_doubles(reported))
+
+
+def _take_in(tables: Tables, outputs: Outputs, zone: str, files_per_batch: int) -> ExportArchive:
+    archive = ExportArchive(outputs, zone)
+    run_to_end(tables.export_stream(outputs, files_per_batch), outputs, "ingest", archive.append)
+    return archive

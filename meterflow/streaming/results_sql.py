@@ -1,8 +1,17 @@
 """What the streaming jobs return once they have taken in whole tables, in DuckDB SQL."""
 
-from meterflow.plans.downloads_sql import EXPORT_MANIFEST_SQL, OFFERED_DAYS_SQL
-from meterflow.plans.ingest_sql import TYPED_ROWS_SQL
-from meterflow.plans.shared_sql import HOUR, PRICED_READINGS_SQL, VALID_PERIODS_SQL, VALID_READINGS_SQL, hours, utc
+from meterflow.plans.downloads_sql import EXPORT_MANIFEST_SQL, OFFERED_DAYS_SQL, PLAN_DOWNLOADS_SQL
+from meterflow.plans.ingest_sql import ACCEPTED_READINGS_SQL, EXPORT_LINES_SQL, TYPED_ROWS_SQL
+from meterflow.plans.shared_sql import (
+    HOUR,
+    PRICED_READINGS_SQL,
+    VALID_PERIODS_SQL,
+    VALID_READINGS_SQL,
+    hours,
+    spine,
+    statements,
+    utc,
+)
 
 LOAD_REPORT_SQL = f"""
 SELECT meter_id, source_file, count(line_no) - count(reject_reason) AS rows_loaded,
@@ -12,6 +21,40 @@ SELECT meter_id, source_file, count(line_no) - count(reject_reason) AS rows_load
 FROM export_files LEFT JOIN ({TYPED_ROWS_SQL}) t USING (meter_id, source_file) GROUP BY meter_id, source_file
 """
 
+ARCHIVED_FIELDS_SQL = f"""
+WITH records AS ({EXPORT_LINES_SQL})
+SELECT meter_id, source_file, line_no, column_name, field_text, ts
+FROM (SELECT meter_id, source_file, r.line_no, unnest(h.fields) AS column_name, unnest(r.fields) AS field_text
+      FROM records r JOIN records h USING (meter_id, source_file) WHERE h.line_no = 0)
+JOIN ({ACCEPTED_READINGS_SQL}) USING (meter_id, source_file, line_no)
+WHERE column_name <> 'date' AND field_text IS NOT NULL
+"""
+
+_HISTORY_COLUMNS = "meter_id, ts, usage_kwh, local_ts, local_date, band"
+_PERIODS_IN_PROGRESS = f"FROM ({VALID_PERIODS_SQL}) WHERE DATE '2026-07-22' BETWEEN first_date AND last_date"
+
+BILLS_IN_PROGRESS_SQL = f"""
+WITH history AS MATERIALIZED (
+    SELECT {_HISTORY_COLUMNS} FROM ({VALID_READINGS_SQL})
+    UNION ALL SELECT {_HISTORY_COLUMNS} FROM ({ACCEPTED_READINGS_SQL})
+), bills AS MATERIALIZED ({statements("FROM history", _PERIODS_IN_PROGRESS)}
+), spine_hours AS (
+    SELECT meter_id, ts, count(usage_kwh) AS copies
+    FROM ({spine("FROM history")}) LEFT JOIN history USING (meter_id, ts) GROUP BY ALL
+), faults AS (
+    SELECT period_id, count(*) FILTER (copies = 0) AS gaps, sum(copies) FILTER (copies > 1) AS repeats
+    FROM bills JOIN spine_hours USING (meter_id) WHERE ts BETWEEN bill_start AND bill_end GROUP BY ALL
+), pending AS (
+    SELECT period_id, count(*) AS due FROM ({_PERIODS_IN_PROGRESS}) JOIN ({PLAN_DOWNLOADS_SQL}) USING (meter_id)
+    WHERE usage_day BETWEEN first_date AND last_date GROUP BY ALL
+)
+SELECT period_id, meter_id, plan_id, days_bill_period, days_current, days_remaining, usage_kwh, usage_charge,
+       daily_charge, total_charge, avg_daily_use, avg_daily_charge, projected_charge, estimated_bill, estimated_kwh,
+       coalesce(gaps, 0) AS missing_hours, coalesce(repeats, 0)::BIGINT AS duplicate_rows,
+       coalesce(due, 0) AS pending_days
+FROM bills LEFT JOIN faults USING (period_id) LEFT JOIN pending USING (period_id)
+"""
+
 _EXACT_DAILY_COST = f"""
 SELECT meter_id, local_date, discount, count(*) AS reading_count, sum(usage_kwh) AS kwh, sum(usage_charge) AS charge,
        sum(usage_charge) + daily_rate AS total

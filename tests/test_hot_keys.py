@@ -3,15 +3,21 @@
 import math
 import random
 import re
+from collections.abc import Callable
+from datetime import date, timedelta
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from meterflow.operators import ranking
+from meterflow.operators import ranking, rollups, series
 from meterflow.operators.joins import join_lookup, measured_bytes
-from meterflow.plans import billing, ingest, quality, savings, steps, totals, usage
-from tests.comparing import assert_same_rows
+from meterflow.plans import billing, ingest, quality, reports, savings, steps, totals, usage
+from meterflow.sources.tables import Tables
+from tests.building import HOUR, card, instant, meter, period, reading, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.stated_jobs import STATED
 
 
 def plan_of(result, capsys) -> str:
@@ -20,6 +26,21 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+def plans_run_by(job: Callable[[], DataFrame]) -> list[str]:
+    """The plans of everything that a job writes, checkpoints or returns."""
+    plans, write, checkpoint = [], DataFrame.write.fget, DataFrame.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(lambda rows: write(noted(rows))))
+        patch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+        noted(job())
+    return plans
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(strained_spark, how):
     rows = strained_spark.range(900, numPartitions=9).selectExpr(
@@ -82,7 +103,6 @@ def test_ranks_and_quantiles_equal_sorting(spark):
         totals.daily_totals,
         totals.monthly_report_wide,
         totals.portfolio_rollup,
-        savings.compare_tariffs,
         savings.free_power_savings,
         quality.series_coverage,
         quality.flatline_runs,
@@ -105,7 +125,71 @@ def test_itemized_hours_are_generated_after_the_last_shuffle(spark, small_dir, c
     assert plan.index("Generate") < plan.index("Exchange")
 
 
-@pytest.mark.parametrize("job", [ingest.scan_export_rows, steps.localize_readings])
+@pytest.mark.parametrize("job", [steps.parse_usage, steps.localize_readings])
 def test_export_lines_are_never_shuffled(spark, small_dir, capsys, job):
     plan = plan_of(job(spark, small_dir), capsys)
     assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize("job", [ingest.scan_export_rows, ingest.normalize_exports, ingest.export_file_audit])
+def test_export_text_is_scanned_once_and_shuffled_only_as_whole_files(spark, small_dir, job):
+    (plan,) = (plan for plan in plans_run_by(lambda: job(spark, small_dir)) if "export_files.parquet" in plan)
+    assert plan.count("export_files.parquet") == 1
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
+def test_without_broadcasts_pricing_scans_the_readings_twice(strained_spark, small_dir):
+    plans = plans_run_by(lambda: totals.price_readings(strained_spark, small_dir))
+    assert "".join(plans).count("readings.parquet") == 2
+
+
+def test_the_hourly_report_joins_once_and_sorts_narrow_rows(strained_spark, small_dir):
+    plans = plans_run_by(lambda: reports.write_hourly_csv(strained_spark, small_dir))
+    (joining,) = (plan for plan in plans if re.search(r"SortMergeJoin .*_salt", plan))
+    (sorting,) = (plan for plan in plans if "rangepartitioning" in plan)
+    assert joining != sorting and "night_kwh" not in sorting.partition("rangepartitioning")[2]
+
+
+@pytest.mark.parametrize("job", [savings.compare_tariffs, savings.best_plan_savings])
+def test_comparing_plans_sums_only_the_days_of_the_period(spark, small_dir, capsys, job):
+    plan = plan_of(job(spark, small_dir, first_day=date(2026, 1, 5), last_day=date(2026, 1, 6)), capsys)
+    assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
+    period_scan, ends_scan = re.findall(r"FileScan parquet \[[^\]]*usage_kwh.*", plan)
+    assert re.search(r"GreaterThanOrEqual\(ts,2026-01-04.*LessThan\(ts,2026-01-06", period_scan)
+    for scan in (period_scan, ends_scan):
+        assert "source_file" not in scan and "HashAggregate" in plan[: plan.index(scan)].rpartition("Exchange")[2]
+
+
+def test_winners_are_sorted_out_only_on_days_with_repeats(spark, small_dir, capsys):
+    plan = plan_of(quality.duplicate_overcharge(spark, small_dir), capsys)
+    assert plan.index("LeftAnti") < plan.index("SortAggregate") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize(
+    "job", [totals.daily_totals, quality.series_coverage, quality.gap_runs, billing.itemized_bill_hours, billing.reconcile_invoices]
+)
+def test_meters_with_readings_between_minutes_keep_their_results(strained_spark, scattered_dir, job):
+    assert_matches_sql(job(strained_spark, scattered_dir), STATED[job], scattered_dir)
+
+
+def test_readings_between_minutes_are_reduced_before_their_meter_is_gathered(strained_spark, scattered_dir):
+    readings = Tables(strained_spark, scattered_dir).readings
+    assert readings.count() > 6000
+    assert rollups.usage_cells(readings).count() < 30
+    assert series.instant_totals(readings).count() < 300
+
+
+@pytest.fixture(scope="module")
+def scattered_dir(tmp_path_factory):
+    """Two meters with thousands of different phases; the spine of one is on the hour, that of the other is not."""
+    rng, start, readings = random.Random(0), instant(date(2023, 5, 8)), []
+    for meter_id, first in ((1, start), (2, start + timedelta(seconds=7.5))):
+        readings += [reading(meter_id, first + hour * HOUR) for hour in (0, 1, 1, 5, 23, 30, 47)]
+        readings += [reading(meter_id, first + rng.uniform(0.01, 70) * HOUR, 0.5) for _ in range(3000)]
+    return write_tables(
+        tmp_path_factory.mktemp("scattered"),
+        readings=[*readings, reading(2, start + timedelta(seconds=1), None)],
+        meters=[meter(1), meter(2)],
+        tariffs=[card()],
+        billing_periods=[period(meter_id, "08/05/2023", "09/05/2023", meter_id) for meter_id in (1, 2)],
+    )
