@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
-from meterflow.operators import plan_history, pricing, rollups, scenarios
+from meterflow.operators import plan_history, pricing, rollups, scenarios, schedules
 from meterflow.operators.pricing import FLAGS, MEASURES
 from meterflow.sources.tables import Tables
 
@@ -16,6 +16,24 @@ REPORT_MONTHS = (
     "2026-01", "2026-02", "2026-03", "2026-04", "2026-05", "2026-06", "2026-07",
 )
 
+# The band, weekdays and hours of the plans whose night starts late, and of those that know no weekend.
+USUAL_SCHEDULES = {
+    ("night_1", "night_2", "night_3"): (
+        ("night", 0, 6, 23, 6),
+        ("peak", 0, 4, 7, 8),
+        ("off_peak", 0, 4, 9, 16),
+        ("peak", 0, 4, 17, 20),
+        ("off_peak", 0, 4, 21, 22),
+        ("weekend", 5, 6, 7, 22),
+    ),
+    ("timed_1", "timed_2", "timed_3"): (
+        ("night", 0, 6, 21, 6),
+        ("peak", 0, 6, 7, 8),
+        ("off_peak", 0, 6, 9, 16),
+        ("peak", 0, 6, 17, 20),
+    ),
+}
+
 
 def price_readings(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Classify every reading by time of use and price it, with its share of the daily charge."""
@@ -62,6 +80,24 @@ def price_with_plan_history(spark: SparkSession, data_dir: str, *, zone: str = D
     return as_doubles(plan_history.price_by_plan_in_force(days, spans, tables.rates))
 
 
+def price_with_band_schedules(
+    spark: SparkSession, data_dir: str, *, schedules_csv: str | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Price each meter's months by its plan's own band hours, beside the charge under the standard hours.
+
+    ``schedules_csv`` has the columns plan_id, band, first_weekday, last_weekday, first_hour and last_hour. Without
+    it, the night and timed plans have their usual schedules. Plans that have none keep the standard one.
+    """
+    if schedules_csv:
+        reader = spark.read.schema(schedules.RULE_SCHEMA)
+        rules = reader.csv(str(schedules_csv), header=True, enforceSchema=False, mode="FAILFAST")
+    else:
+        usual = [(plan, *rule) for plans, week in USUAL_SCHEDULES.items() for plan in plans for rule in week]
+        rules = spark.createDataFrame(usual, schedules.RULE_SCHEMA)
+    tables, weeks = Tables(spark, data_dir), schedules.weekly_schedules(rules)
+    return as_doubles(schedules.price_by_schedule(tables.readings, tables.meter_rates, weeks, zone))
+
+
 def grid_feed_in(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Separate energy drawn from energy fed into the grid, which the totals net off, and show the credit."""
     tables = Tables(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from meterflow.plans.maintenance_sql import PLAN_HISTORY_SQL
 from meterflow.plans.shared_sql import (
+    METER_RATES_SQL,
     PRICED_READINGS_SQL,
     USABLE_RATES_SQL,
     VALID_READINGS_SQL,
@@ -72,3 +73,17 @@ SELECT meter_id, month_start, sum(greatest(usage_kwh, 0))::DOUBLE AS drawn_kwh,
        (count(DISTINCT local_date) FILTER (usage_kwh < 0))::INT AS feed_in_days
 FROM ({PRICED_READINGS_SQL}) GROUP BY ALL HAVING min(usage_kwh) < 0
 """
+
+SCHEDULED_MONTHS_SQL = f"""
+SELECT meter_id, month_start, plan_id, count(DISTINCT local_date)::INT AS days,
+       {each("sum(if(own_band = '{0}', usage_kwh, 0))::DOUBLE AS {0}_kwh", ("night", "weekend", "peak", "off_peak"))},
+       sum(usage_kwh * {rate("own_band")})::DOUBLE AS usage_charge,
+       sum(usage_kwh * {rate("band")})::DOUBLE AS standard_usage_charge,
+       usage_charge + days * daily_rate AS total_charge
+FROM (SELECT *, CASE WHEN plan_id IN ('night_1', 'night_2', 'night_3') AND hour(local_ts) IN (21, 22)
+                     THEN if(isodow(local_ts) >= 6, 'weekend', 'off_peak')
+                     WHEN plan_id IN ('timed_1', 'timed_2', 'timed_3') AND band = 'weekend'
+                     THEN if(hour(local_ts) BETWEEN 9 AND 16, 'off_peak', 'peak') ELSE band END AS own_band
+      FROM ({VALID_READINGS_SQL}) JOIN ({METER_RATES_SQL}) USING (meter_id))
+GROUP BY meter_id, month_start, plan_id, daily_rate
+"""
