@@ -5,7 +5,7 @@ import pytest
 
 from meterflow import settings
 from tests import awkward
-from tests.building import write_tables
+from tests.building import card, meter, rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +66,16 @@ def awkward_dir(tmp_path_factory, awkward_tables) -> Path:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def worked(spark, tmp_path):
+    """Run a job on the given tables, with one priced meter by default, and give its rows sorted and rounded."""
+
+    def run(job, options: dict | None = None, **tables) -> list[tuple]:
+        data_dir = write_tables(tmp_path / "data", **{"meters": [meter()], "tariffs": [card()]} | tables)
+        rows = (row.values() for row in rows_of(job(spark, data_dir, **options or {})))
+        rounded = (tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
+        return sorted(rounded, key=lambda row: [(value is not None, value) for value in row])
+
+    return run
