@@ -9,6 +9,7 @@ agendas of all segments advance together, one step per array operation.
 """
 
 import heapq
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from meterflow.llm.arrays import GOLDEN, list_array, offsets_of, ranges, scramble
+from meterflow.llm.arrays import GOLDEN, list_array, offsets_of, ranges, scramble, slices_by_size
 
 _SPACE_MARK = "▁"
 _PROBE = "Unremarkable  weather, ﬁnally\t１２３ schönere Tage "
@@ -30,7 +31,7 @@ _SEGMENT_WIDTHS = (1, 4, 8, 16, 32, 1 << _PLACE_BITS)
 _NO_MERGE = 1 << 30
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False, repr=False)
 class Vocabulary:
     """A model's pieces. Symbols are piece ids, and then one for a character without a piece and one for nothing."""
 
@@ -100,45 +101,70 @@ class Vocabulary:
         """Where pairs of symbols stand in ``pairs``, or -1."""
         return self.pair_index.get_indexer(left * (self.nothing + 1) + right)
 
-    def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
-        """The piece ids of texts, null for null. A text's ids depend on nothing but itself and its 64-bit key."""
-        # One more position after each text keeps it apart from the next.
-        padded = [f"{self.prefix}{text}\0" if text else "\0" for text in texts.to_pylist()]
-        starts = offsets_of([len(text) for text in padded])
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        symbols = self.character_symbols.take(points, mode="clip").astype(np.int64)
+    def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float, stretch: int = 1 << 18) -> pa.ListArray:
+        """The piece ids of texts, null for null. A text's ids depend on nothing but itself and its 64-bit key.
+
+        Merging takes about a hundred bytes a character, so it is done on about ``stretch`` characters at a time.
+        """
+        prefixed = (self.prefix + text if text else "" for text in texts.to_pylist())
+        parts = [(row, *part) for row, text in enumerate(prefixed) for part in self._cut(text, stretch)]
+        rows, starts, strings = zip(*parts)
+        keys = keys[list(rows)] + np.array(starts, np.uint64) * GOLDEN
+        batches = slices_by_size([len(string) for string in strings], 2 * stretch)
+        ids, counts = map(np.concatenate, zip(*(self._encode(strings[b], keys[b], dropout) for b in batches)))
+        return list_array(ids, offsets_of(counts)[np.searchsorted(rows, np.arange(len(texts) + 1))], texts.is_null())
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that lists of ids stand for. A null or unknown id gives a replacement character."""
+        flat = pc.fill_null(ids.flatten(), -1).to_numpy()
+        surfaces = self._surface_array.take(np.where((flat >= 0) & (flat < self.foreign), flat, self.foreign))
+        offsets = offsets_of(pc.fill_null(ids.value_lengths(), 0).to_numpy())
+        joined = pc.binary_join(list_array(surfaces, offsets, ids.is_null()), b"")
+        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, len(self.prefix), ""), joined)
+
+    def _symbols(self, points: np.ndarray) -> np.ndarray:
+        return self.character_symbols.take(points, mode="clip").astype(np.int64)
+
+    def _cut(self, text: str, stretch: int) -> Iterator[tuple[int, str]]:
+        """The parts of a text and where they start. They end between segments, so no merge is lost."""
+        start = 0
+        for near in range(stretch, len(text), stretch):
+            symbols = self._symbols(_code_points(text[near : near + min(stretch, 1024)]))
+            if len(ends := np.flatnonzero(self.pair_numbers(symbols[:-1], symbols[1:]) < 0) + near + 1):
+                yield start, text[start : ends[0]]
+                start = int(ends[0])
+        yield start, text[start:]
+
+    def _encode(self, parts: Sequence[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts in a row, and how many each has. One more position after each keeps them apart."""
+        starts, points = offsets_of([len(part) + 1 for part in parts]), _code_points("\0".join([*parts, ""]))
+        symbols = self._symbols(points)
         symbols[starts[1:] - 1] = self.nothing
-        _Merger(self, symbols, starts, keys, dropout).run()
+        salts = np.repeat(keys, np.diff(starts)) + ranges(0, np.diff(starts)).view(np.uint64) * GOLDEN
+        _Merger(self, symbols, salts, dropout).run()
 
         places = np.flatnonzero(symbols != self.nothing)
         ids, offsets = symbols[places].astype(np.int32), np.searchsorted(places, starts)
-        foreign = np.flatnonzero(ids == self.foreign)
-        if len(foreign):
+        if len(foreign := np.flatnonzero(ids == self.foreign)):
             characters = points[places[foreign]]
             widths = np.ones(len(ids), np.int64)
             widths[foreign] = 1 + np.searchsorted([0x80, 0x800, 0x10000], characters, "right")
             ids, moved = np.repeat(ids, widths), offsets_of(widths)
             utf8 = np.frombuffer(characters.tobytes().decode("utf-32-le").encode(), np.uint8)
             ids[ranges(moved[foreign], widths[foreign])], offsets = self.byte_ids[utf8], moved[offsets]
-        return list_array(ids, offsets, texts.is_null())
+        return ids, np.diff(offsets)
 
-    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """The bytes that lists of ids stand for. A null or unknown id gives a replacement character."""
-        flat = pc.fill_null(ids.flatten(), -1).to_numpy()
-        surfaces = self._surface_array.take(np.where((flat >= 0) & (flat < self.foreign), flat, self.foreign))
-        offsets = offsets_of(pc.fill_null(ids.value_lengths(), 0).to_numpy())
-        joined = pc.binary_join(list_array(surfaces, offsets, ids.is_null()), b"")
-        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, len(self.prefix), ""), joined)
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 class _Merger:
     """The symbols of a batch as a linked list over its positions, merged in place."""
 
-    def __init__(self, vocabulary: Vocabulary, symbols: np.ndarray, starts: np.ndarray, keys: np.ndarray, dropout: float):
-        self.vocabulary, self.symbols = vocabulary, symbols
+    def __init__(self, vocabulary: Vocabulary, symbols: np.ndarray, salts: np.ndarray, dropout: float):
+        self.vocabulary, self.symbols, self.salts = vocabulary, symbols, salts
         self.next, self.previous = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
-        text_salts = np.repeat(keys - starts[:-1].astype(np.uint64) * GOLDEN, np.diff(starts))
-        self.salts = text_salts + np.arange(len(symbols), dtype=np.uint64) * GOLDEN
         self.skip_below = round(dropout * 2**53)
         self.offers = np.append(vocabulary.pair_numbers(symbols[:-1], symbols[1:]), -1)
 
@@ -175,7 +201,8 @@ class _Merger:
             for first, second, inside in ((before, left, left > start), (left, after, after < ends[segments])):
                 inside = np.flatnonzero(inside)
                 first, place = first[inside], (first - start)[inside]
-                self.offers[first] = offers = self.vocabulary.pair_numbers(self.symbols[first], self.symbols[second[inside]])
+                offers = self.vocabulary.pair_numbers(self.symbols[first], self.symbols[second[inside]])
+                self.offers[first] = offers
                 entries[place * count + segments[inside]] = self.vocabulary.pair_priorities[offers] | place
 
     def _merge_alone(self, start: int, end: int) -> None:
@@ -184,9 +211,9 @@ class _Merger:
 
         def offer(left: int, right: int) -> None:
             pair = symbols[left] * (vocabulary.nothing + 1) + symbols[right]
-            if pair in vocabulary.pair_index:
-                number = vocabulary.pair_index.get_loc(pair)
-                heapq.heappush(agenda, (int(vocabulary.pair_priorities[number]), int(left), self.next[right], number))
+            number = vocabulary.pair_index.get_loc(pair) if pair in vocabulary.pair_index else -1
+            if (priority := int(vocabulary.pair_priorities[number])) < _NO_MERGE:
+                heapq.heappush(agenda, (priority, int(left), self.next[right], number))
 
         for position in range(start, end - 1):
             offer(position, position + 1)

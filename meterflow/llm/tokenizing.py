@@ -15,7 +15,6 @@ from meterflow.llm.pieces import Vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Merging needs about a hundred bytes of memory for each byte of text.
 _SLICE_BYTES = 1 << 18
 _OUTPUTS = "token_ids array<int>, lossless boolean"
 
@@ -62,7 +61,8 @@ def encode_texts(
                 part = batch[rows]
                 ids = vocabulary.encode(part["text"], part["key"].to_numpy().view(np.uint64), dropout)
                 lossless = pc.fill_null(pc.equal(vocabulary.decode(ids), part["text"].cast(pa.binary())), True)
-                yield part.drop_columns(["key", "text"]).append_column("token_ids", ids).append_column("lossless", lossless)
+                kept = part.drop_columns(["key", "text"])
+                yield kept.append_column("token_ids", ids).append_column("lossless", lossless)
 
     schema = StructType([*inputs.drop("key", "text").schema, *outputs])
     return inputs.mapInArrow(encode, schema).toDF(*others.names, *outputs.names)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -13,7 +13,9 @@ from meterflow.llm import queries, tokenizing
 from meterflow.llm.arrays import GOLDEN, scramble
 from tests.llm.corpora import has_clashes, prose, sample_rows, table, with_clashes
 
-PARTS = st.sampled_from([" ", "   ", "the", "ing", "information", "-" * 70, "ab" * 40, "\n", "é", "梦", "😀", "\0", "<s>"])
+PARTS = st.sampled_from(
+    [" ", "   ", "the", "ing", "information", "-" * 70, "ab" * 40, "\n", "é", "梦", "😀", "\0", "<s>"]
+)
 TEXTS = st.lists(PARTS, max_size=8).map("".join)
 
 
@@ -47,14 +49,15 @@ def merge_slowly(library, text: str, key: int, dropout: float) -> list[int]:
 
 @settings(max_examples=100, deadline=None)
 @given(texts=st.lists(TEXTS | st.text().filter(lambda text: "▁" not in text), min_size=1, max_size=4))
+@example(texts=["é" + "ab" * 40, "internationalization" * 9])
 def test_without_dropout_the_ids_are_the_librarys(vocabulary, library, texts):
     assert vocabulary.encode(pa.array(texts), np.zeros(len(texts), np.uint64), 0).to_pylist() == library.encode(texts)
 
 
 @settings(max_examples=25, deadline=None)
-@given(text=TEXTS, key=st.integers(0, 2**64 - 1), dropout=st.sampled_from([0.1, 0.5]))
-def test_dropout_skips_just_the_merges_that_the_hash_picks(vocabulary, library, text, key, dropout):
-    ids = vocabulary.encode(pa.array(["another text", text]), np.array([5, key], np.uint64), dropout)
+@given(text=TEXTS, key=st.integers(0, 2**64 - 1), dropout=st.sampled_from([0.1, 0.5]), stretch=st.integers(3, 300))
+def test_dropout_skips_just_the_merges_that_the_hash_picks(vocabulary, library, text, key, dropout, stretch):
+    ids = vocabulary.encode(pa.array(["another text", text]), np.array([5, key], np.uint64), dropout, stretch)
     assert ids[1].as_py() == merge_slowly(library, text, key, dropout)
 
 
