@@ -68,7 +68,7 @@ def _article_text(html: str, kernel: np.ndarray) -> str:
         in_menu = line.link_share > _MENU_LINK_SHARE and not is_sentence and smoothed[number] < threshold
         return line.block not in furniture and not in_menu
 
-    region = _content_region(lines, {number: weights[number] for number in dense}, articles, furniture)
+    region = _content_region(lines, blocks, {number: weights[number] for number in dense}, articles, furniture)
     return "\n\n".join(lines[number].text for number in region if is_content(number))
 
 
@@ -120,9 +120,13 @@ def _furniture(lines: list[Line], blocks: list[Element], articles: dict[Element,
 
 
 def _content_region(
-    lines: list[Line], dense: dict[int, float], articles: dict[Element, Element], furniture: set[Element]
+    lines: list[Line],
+    blocks: list[Element],
+    dense: dict[int, float],
+    articles: dict[Element, Element],
+    furniture: set[Element],
 ) -> list[int]:
-    """The lines of the element with the most dense text, of any siblings like it that have some, and the headline."""
+    """The lines of the element with the most dense text, of the other parts of the same whole, and the headline."""
     holders = {number: articles.get(lines[number].block) or _holder(lines[number].block) for number in dense}
     votes = Counter()
     for number, holder in holders.items():
@@ -136,8 +140,10 @@ def _content_region(
         return votes[holder] * _CUE_WEIGHT ** ((holder.tag in ("article", "main")) + len(headline_near(holder.first)))
 
     best = max(votes, key=standing)
-    lineage = _lineage(best)
-    parts = [holder for holder in votes if holder is best.parent and best.tag == "section" or _lineage(holder) == lineage]
+    parts = [holder for holder in votes if _lineage(holder) == _lineage(best)]
+    if best.tag == "section":
+        parts += [block for block in blocks if block.parent is best.parent and _style(block) == _style(best)]
+        parts += [holder for holder in votes if holder is best.parent]
     region = range(min(part.first for part in parts), max(part.end for part in parts))
     if best.tag != "article":
         # Nothing declares where the article ends, so lines at the edges go unless they resemble its paragraphs.
