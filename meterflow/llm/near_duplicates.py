@@ -4,8 +4,9 @@
 2. The registers are banded. The smallest id in a bucket is its pivot, and all buckets of a pivot form one group.
 3. A group is compared in blocks of bounded size, each with the pivot. A pair that shares a band, and that the
    collision-corrected estimate does not rule out, is verified on its full sets. Only a spanning forest is emitted.
-4. Where a group of several blocks has not become one component, the remaining pairs are compared in tiles. So no
-   bucket is capped, and yet a million near copies do not cost a million squared.
+4. Where a group of several blocks has not become one component, the remaining pairs are compared in tiles, leaving
+   out documents with too many shingles of their own to match any other. So no bucket is capped, and yet neither a
+   million near copies nor a million pages of one template cost a million squared.
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from meterflow.llm import hyperminhash
 from meterflow.llm.arrays import list_array, offsets_of
 from meterflow.llm.columns import text_of
 from meterflow.llm.components import connected_components, join_components, with_components
+from meterflow.llm.private_shingles import count_private_shingles
 from meterflow.llm.tiles import TILE, open_tiles
 from meterflow.operators.joins import join_lookup
 from meterflow.storage import checkpoint_table
@@ -116,10 +118,24 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: _Likeness, bloc
     components = connected_components(copies.union(links_within(_blocks_with_pivot(members, large))))
     if large.isEmpty():
         return components
-    unsettled = join_lookup(members, large, ["group"], "left_semi").where("node != group")
+    followers = checkpoint_table(join_lookup(members, large, ["group"], "left_semi").where("node != group"))
+    linkable = _linkable(join_lookup(contents, followers.select("node"), ["node"], "left_semi"), likeness)
+    unsettled = join_lookup(followers, checkpoint_table(linkable), ["node"], "left_semi")
     return join_components(components, links_within(open_tiles(unsettled, components, _BLOCK_SHINGLES)))
 
 
+def _linkable(contents: DataFrame, likeness: _Likeness) -> DataFrame:
+    """The nodes that share enough of their shingles with all the others together to be able to match one of them."""
+    shared_part, whole = likeness.threshold.as_integer_ratio()
+    return (
+        contents.groupBy("node")
+        .agg(F.sum("n_shingles").alias("size"), F.min("n_shingles").alias("smallest"))
+        .join(count_private_shingles(contents.drop("registers"), likeness.shingle_words), "node", "left")
+        .where(f"{whole} * (size - coalesce(private, 0)) >= {shared_part} * smallest")
+        .select("node")
+    )
+
+
 def _sketch(likeness: _Likeness) -> Column:
     @F.arrow_udf("n_shingles long, set_high long, set_low long, registers binary")
     def sketch_texts(texts: pa.Array) -> pa.Array:

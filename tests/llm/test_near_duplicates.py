@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from meterflow.llm import hyperminhash, queries, queries_sql
+from meterflow.llm import hyperminhash, near_duplicates, queries, queries_sql, tiles
 from meterflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.comparing import assert_same_table
 from tests.llm.corpora import has_clashes, prose, reworded, run_sql, smallest_reachable, table, with_clashes, words
@@ -64,6 +64,19 @@ def test_groups_equal_brute_force_when_a_cloud_of_near_copies_spans_many_blocks(
     assert sorted(map(tuple, found)) == brute_force(rows, 5)
 
 
+def test_pages_of_one_template_are_ruled_out_without_being_paired(spark, monkeypatch):
+    rows, tiled = [(n, f"{prose('template', 150)} {prose(n, 45)}") for n in range(300)], []
+    rows += [(1000 + n, reworded(text, n, 1)) for n, text in rows[100:110]]
+
+    def noting_members(members, *others):
+        tiled.extend(row.node for row in members.collect())
+        return tiles.open_tiles(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "open_tiles", noting_members)
+    assert sorted(map(tuple, near_duplicate_groups(table(spark, rows), block_rows=8).collect())) == brute_force(rows, 5)
+    assert tiled and set(tiled) <= {*range(100, 110), *range(1100, 1110)}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     base, other = prose("base", 100), prose("other", 50)
     rows = [(5, base), (5, base), (9, reworded(base, 1, 1)), (None, base), (7, other), (2, None), (3, None)]
