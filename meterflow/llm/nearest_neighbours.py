@@ -117,6 +117,8 @@ def _search(shard: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Table:
         # Of equal vectors the smallest ids win, and one of them may be the query's own.
         copies = np.minimum(np.diff(id_offsets)[nodes], k + 1)
         query_ids, vec_ids = np.repeat(batch["id"].to_numpy()[rows], copies), ids[ranges(id_offsets[nodes], copies)]
-        columns = [column[query_ids != vec_ids] for column in (query_ids, vec_ids, np.repeat(scores[rows, places], copies))]
+        columns = [
+            column[query_ids != vec_ids] for column in (query_ids, vec_ids, np.repeat(scores[rows, places], copies))
+        ]
         hits.append(pa.table(columns, ["query_id", "vec_id", "score"]).take(best_hits(*columns, k)[0]))
     return pa.concat_tables(hits)

@@ -98,7 +98,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the 10 others with the largest inner product in steps of 1/1024."""
-    embeddings = read_table(spark, data_dir, "embeddings").withColumn("embedding", top_products.quantize("embedding", 1024))
+    in_steps = top_products.quantize("embedding", 1024)
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("embedding", in_steps)
     return top_products.top_inner_products(embeddings, embeddings.where("vec_id % 100 = 0"), 10)
 
 

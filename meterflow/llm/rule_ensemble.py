@@ -171,7 +171,8 @@ def _lasso_logistic(design: np.ndarray, labels: np.ndarray, prior: float, penalt
         predicted = _sigmoid(weights.astype(np.float32) @ design)
         scaled = design * np.sqrt(np.maximum(predicted * (1 - predicted), _LEAST_CURVATURE) / len(labels))
         slope = design @ (labels - predicted).astype(np.float32) / len(labels)
-        step = _descend_coordinates((scaled @ scaled.T).astype(float), slope.astype(float), weights, penalties) - weights
+        curvature = (scaled @ scaled.T).astype(float)
+        step = _descend_coordinates(curvature, slope.astype(float), weights, penalties) - weights
         weights = min((weights + step * length for length in (1, 0.5, 0.25, 0.1, 0)), key=loss)
         if np.abs(step).max() < _TOLERANCE:
             break

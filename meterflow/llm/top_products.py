@@ -98,7 +98,9 @@ def _shard_layout(stored: DataFrame, shard_rows: int) -> DataFrame:
             if entry.rows > room:
                 used, room = used + shards, shard_rows
             room -= ceil(entry.rows / shards)
-            layout.append(dict(zip(_LAYOUT.names, (dimension, entry.length_class, used - shards, shards, entry.longest))))
+            layout.append(
+                dict(zip(_LAYOUT.names, (dimension, entry.length_class, used - shards, shards, entry.longest)))
+            )
     return stored.sparkSession.createDataFrame(pa.Table.from_pylist(layout, _LAYOUT))
 
 

@@ -21,7 +21,9 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, element_type:
     is_finite = F.forall(vector_col, lambda x: F.abs(x.cast("double")) < float("inf"))
     return (
         rows.where(F.isnotnull(id_col) & is_finite)
-        .select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(f"array<{element_type}>").alias("vector"))
+        .select(
+            F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(f"array<{element_type}>").alias("vector")
+        )
         .groupBy("id")
         .agg(F.max("vector").alias("vector"))
         .withColumn("dimension", F.size("vector"))

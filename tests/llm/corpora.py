@@ -22,7 +22,9 @@ CLASHING = (
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    )
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

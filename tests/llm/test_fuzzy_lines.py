@@ -37,7 +37,9 @@ def test_normalising_keeps_only_lower_case_letters_digits_and_single_spaces(spar
 def test_signatures_are_the_majorities_of_their_words_and_blocks_cover_them(spark):
     lines = [" ".join(words(count, count)) for count in (1, 2, 3, 10, 300)] + ["a a a b"]
     signed = simhash.signatures(table(spark, enumerate(lines)), ["doc_id"], "text")
-    for (_, keys), bits in zip(sorted(signed.select("doc_id", simhash.pigeonhole_keys(7)).collect()), signature_bits(spark, lines)):
+    for (_, keys), bits in zip(
+        sorted(signed.select("doc_id", simhash.pigeonhole_keys(7)).collect()), signature_bits(spark, lines)
+    ):
         assert [key >> 5 + bit & 1 for key in keys for bit in range(36)] == bits.tolist()
 
 

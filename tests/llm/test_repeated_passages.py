@@ -28,7 +28,9 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
 
 
 @settings(max_examples=60, deadline=None)
-@given(strings=st.lists(st.text("ab\0é", max_size=14).map(str.encode), min_size=1, max_size=8), chunk=st.integers(1, 40))
+@given(
+    strings=st.lists(st.text("ab\0é", max_size=14).map(str.encode), min_size=1, max_size=8), chunk=st.integers(1, 40)
+)
 def test_the_transform_and_prefixes_are_those_of_the_sorted_suffixes(tmp_path_factory, strings, chunk):
     folder = tmp_path_factory.mktemp("columns")
     data, offsets = np.frombuffer(b"".join(strings), np.uint8), offsets_of(list(map(len, strings)))
@@ -44,7 +46,9 @@ def test_the_transform_and_prefixes_are_those_of_the_sorted_suffixes(tmp_path_fa
 
 
 @pytest.mark.parametrize(
-    ("width", "options"), [(50, {}), (50, {"crowd": 3, "block_bytes": 30_000, "collection_bytes": 20_000}), (9, {"crowd": 8})]
+    ("width", "options"), [
+        (50, {}), (50, {"crowd": 3, "block_bytes": 30_000, "collection_bytes": 20_000}), (9, {"crowd": 8})
+    ]
 )
 def test_removal_equals_brute_force_however_the_work_is_split(spark, width, options):
     passage, edge, long = prose("passage", 60), prose("edge", 30).replace("é", "e"), prose("long", 30_000)
@@ -55,7 +59,9 @@ def test_removal_equals_brute_force_however_the_work_is_split(spark, width, opti
     rows += [(10, None), (11, ""), (None, edge), (12, prose("same", 20)), (12, prose("same", 20)), (13, "a" * 50)]
     rows += [(14, long), (15, long[-300:])]
     found = remove_repeated_passages(with_clashes(table(spark, rows)), min_bytes=width, **options).collect()
-    results = [(2**63 if doc is None else doc, n, list(map(tuple, spans)), bytes(kept)) for doc, n, spans, kept in found]
+    results = [
+        (2**63 if doc is None else doc, n, list(map(tuple, spans)), bytes(kept)) for doc, n, spans, kept in found
+    ]
     assert sorted(results) == brute_force(rows, width)
 
 

@@ -41,7 +41,9 @@ def test_one_graph_finds_nine_tenths_of_the_true_neighbours(shape):
 
 def test_the_sample_embeddings_reach_the_recall_with_exact_scores(spark, large_dir):
     ids, vectors = map(np.array, zip(*sample_rows(large_dir, "embeddings", "vec_id", "embedding")))
-    scores = {q: dict(zip(ids, np.cumsum(vectors * query, axis=1)[:, -1])) for q, query in zip(ids, vectors) if q % 20 == 0}
+    scores = {
+        q: dict(zip(ids, np.cumsum(vectors * query, axis=1)[:, -1])) for q, query in zip(ids, vectors) if q % 20 == 0
+    }
     true = {(q, n) for q, row in scores.items() for n in sorted(set(row) - {q}, key=row.get)[-20:]}
     found = queries.approximate_neighbours(spark, large_dir).collect()
     assert len(found) == len(true)
