@@ -47,7 +47,9 @@ def nearest_meters(
     many other meters. A task sees at most ``tile_rows`` shapes, and a leaf has at most ``leaf_rows``.
     """
     if min(tile_rows, leaf_rows) <= 2 * neighbours or trial_meters < 1 or not 0 <= recall < 1:
-        raise ValueError("tiles and leaves must hold over twice the neighbours, and recall must be measured and below 1")
+        raise ValueError(
+            "tiles and leaves must hold over twice the neighbours, and recall must be measured and below 1"
+        )
     # Of any number of meters with one shape, the first few are all the neighbours that anybody needs.
     copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("meter_id"))
     shapes = checkpoint_table(shapes)
@@ -74,8 +76,12 @@ def nearest_meters(
 def _true_limits(members: DataFrame, neighbours: int, trial_meters: int) -> DataFrame:
     """For each trial meter, the distance of the ``farthest`` of its true neighbours."""
     trials = members.orderBy(F.xxhash64("meter_id")).limit(trial_meters).select("meter_id", "shape").toPandas()
-    exact = members.mapInPandas(lambda batches: (_search(trials, batch, neighbours) for batch in batches), _FOUND_SCHEMA)
-    return checkpoint_table(_keep_nearest(exact, neighbours).groupBy("meter_id").agg(F.max("distance").alias("farthest")))
+    exact = members.mapInPandas(
+        lambda batches: (_search(trials, batch, neighbours) for batch in batches), _FOUND_SCHEMA
+    )
+    return checkpoint_table(
+        _keep_nearest(exact, neighbours).groupBy("meter_id").agg(F.max("distance").alias("farthest"))
+    )
 
 
 def _search_trees(

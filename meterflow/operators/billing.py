@@ -41,7 +41,9 @@ def billing_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 def billing_cells_between(readings: DataFrame, first_day: date, last_day: date, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The ``billing_cells`` of some days. Of all other days, only each meter's first and last instant is worked out."""
     start, end = clock.instant_on(F.lit(first_day), zone), clock.instant_on(F.lit(last_day), zone, 24)
-    cells = rollups.usage_cells(readings.where((F.col("ts") >= start) & (F.col("ts") < end)), zone, whole_histories=False)
+    cells = rollups.usage_cells(
+        readings.where((F.col("ts") >= start) & (F.col("ts") < end)), zone, whole_histories=False
+    )
     # Spark splits a skewed join, which it cannot do for a window over each meter.
     bounded = cells.join(spine.series_bounds(readings), "meter_id").repartition("meter_id", "local_date")
     return _mark_opening_cells(rollups.apply_spine(bounded))

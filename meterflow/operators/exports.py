@@ -87,7 +87,7 @@ def records(scanned: DataFrame) -> DataFrame:
 
 
 def refused_files(scanned: DataFrame) -> DataFrame:
-    """The scanned files that give no rows: they are unreadable or empty, or their header lacks ``date`` or ``usage``."""
+    """The scanned files that give no rows: unreadable, empty, or with a header that lacks ``date`` or ``usage``."""
     refused = scanned.where(F.isnotnull("file_fault"))
     return refused.selectExpr(*FILE_KEYS, "landed_at", "refused_text AS csv_text", "file_fault AS reject_reason")
 

@@ -88,6 +88,8 @@ def _sampled_sizes(rows: DataFrame, key_hash: Column) -> DataFrame:
 def _hot_keys(sizes: DataFrame) -> DataFrame:
     """The hashes of the hot keys, and into how many parts to split each. This decides where rows go, not which."""
     spark = sizes.sparkSession
-    salts = F.least(F.ceil(F.col("count") / settings.hot_key_rows(spark)), F.lit(4 * settings.shuffle_partitions(spark)))
+    salts = F.least(
+        F.ceil(F.col("count") / settings.hot_key_rows(spark)), F.lit(4 * settings.shuffle_partitions(spark))
+    )
     hottest = sizes.where(salts > 1).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
     return checkpoint(hottest.select("_key_hash", salts.cast("int").alias("_salts")))

@@ -98,7 +98,9 @@ class PlanHistory:
 
     def __init__(self, outputs: Outputs):
         self._ledger = Ledger(outputs, "plan_history")
-        self.decisions = MergeTable(outputs, "plan_decisions", SCHEMAS["plan_changes"], ["meter_id"], ledger=self._ledger)
+        self.decisions = MergeTable(
+            outputs, "plan_decisions", SCHEMAS["plan_changes"], ["meter_id"], ledger=self._ledger
+        )
         self.spans = MergeTable(outputs, "plan_history", _SPAN_SCHEMA, ["meter_id"], ledger=self._ledger)
 
     def merge(self, changes: DataFrame) -> None:

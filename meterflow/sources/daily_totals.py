@@ -126,6 +126,8 @@ def _arrivals(readings: DataFrame, due: DataFrame, limit: int) -> DataFrame:
     """The rows of the files that are due which have not been taken in. Older files are not even opened."""
     oldest = due.agg(F.unix_micros(F.min("file_modification_time"))).first()[0]
     recent = readings.where(F.col("_metadata.file_modification_time") >= clock.fixed_instant(oldest))
-    rows = join_lookup(recent.select("*", _of_file("file_path")), due.select("file_path", "taken_before"), ["file_path"])
+    rows = join_lookup(
+        recent.select("*", _of_file("file_path")), due.select("file_path", "taken_before"), ["file_path"]
+    )
     landed = F.coalesce(F.unix_micros("landed_at"), F.lit(_NEVER))
     return rows.where((landed >= F.col("taken_before")) & (landed < limit))

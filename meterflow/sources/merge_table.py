@@ -125,7 +125,7 @@ class MergeTable:
         self._record([], None)
 
     def accumulate(self, parts: DataFrame, totals: Sequence[Column], version: int | None = None) -> None:
-        """Combine checkpointed partial aggregates, one row per key, with the stored ones by the aggregates ``totals``."""
+        """Combine checkpointed partial aggregates, one row per key, with the stored ones by ``totals``."""
         if self._layers and not self.holds(version):
             stored = self.read(near=parts).select("*", self._key())
             stored = join_lookup(stored, self._conform(parts).select(self._key()), ["_key"], "left_semi")

@@ -64,8 +64,8 @@ class Tables:
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that are added to it."""
         # A plain path must be a folder; a pattern with one choice may also match a single file.
-        files = self._stream_reader(files_per_batch).schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}")
-        return _declared_columns(files, name)
+        pattern = f"{self.data_dir}/{{{name}.parquet}}"
+        return _declared_columns(self._stream_reader(files_per_batch).schema(SCHEMAS[name]).parquet(pattern), name)
 
     def export_stream(self, outputs: Outputs, files_per_batch: int, with_content: bool = True) -> DataFrame:
         """The export files as a stream. What is new in download folders is first landed in a table of ``outputs``."""

@@ -92,7 +92,9 @@ def update_current_bills(
         spark,
         lambda: billing.period_usage(history, current, zone),
         lambda: checkpoint(spine.spine_faults(history)),
-        lambda: downloads.plan_downloads(spark, data_dir, exports_dir=exports_dir, output_dir=outputs.folder, as_of=as_of),
+        lambda: downloads.plan_downloads(
+            spark, data_dir, exports_dir=exports_dir, output_dir=outputs.folder, as_of=as_of
+        ),
     )
     stated = billing.billing_statement(usage, tables.meter_rates, zone)
     reported = billing.add_data_faults(stated, periods.billing_bounds(current, zone), faults, due, zone).select(

@@ -39,12 +39,19 @@ def offers(*days: date) -> list[dict]:
 
 @pytest.mark.parametrize(
     "job",
-    [ingest.scan_export_rows, downloads.export_manifest, exports.ingest_new_exports, download_delays.stream_download_delays],
+    [
+        ingest.scan_export_rows,
+        downloads.export_manifest,
+        exports.ingest_new_exports,
+        download_delays.stream_download_delays,
+    ],
 )
 def test_folders_equal_the_table_whatever_the_names(spark, tmp_path, job):
     days = [MONDAY + number * DAY for number in range(4)]
     files = [daily_export(day) for day in days]
-    files = [file | {"source_file": start + file["source_file"]} for file, start in zip(files, ("_", ".", "12:30 ", "[*]"))]
+    files = [
+        file | {"source_file": start + file["source_file"]} for file, start in zip(files, ("_", ".", "12:30 ", "[*]"))
+    ]
     files += [export_file("", "empty.csv"), export_file("words", "notes 12:30.csv.gz")]
     data_dir = write_tables(tmp_path / "data", export_files=files, portal_days=offers(*days))
     from_folders = job(spark, data_dir, exports_dir=write_folders(tmp_path / "my exports", files))
@@ -75,7 +82,8 @@ def test_a_file_that_cannot_be_opened_is_refused_alone(spark, tmp_path):
     vanished = listing.selectExpr("meter_id", "folder", "'gone.csv' AS source_file", "landed_at", "size")
     scanned = export_rows.scan_files(export_folders.read_exports(listing.union(vanished), folders))
     assert export_rows.records(scanned).count() == 24
-    assert export_rows.refused_files(scanned).select("source_file", "reject_reason").collect() == [("gone.csv", "unreadable")]
+    refused = export_rows.refused_files(scanned)
+    assert refused.select("source_file", "reject_reason").collect() == [("gone.csv", "unreadable")]
 
 
 def test_the_archive_gains_a_column_for_each_exact_header_name(spark, tmp_path):
@@ -95,7 +103,8 @@ def test_the_archive_gains_a_column_for_each_exact_header_name(spark, tmp_path):
     archive = ExportArchive(Outputs(spark, out))
     stored = archive.read().orderBy("source_file").select("meter_id", "field_note", archive.text_columns["Note"])
     assert stored.collect() == [(1, "hi", None), (1, None, "0")]
-    assert sorted(row.usage_text for row in spark.read.parquet(str(out / "duplicated_hours")).collect()) == [" 1 kWh", "2 kWh"]
+    copies = spark.read.parquet(str(out / "duplicated_hours"))
+    assert sorted(row.usage_text for row in copies.collect()) == [" 1 kWh", "2 kWh"]
 
 
 def test_scheduled_runs_restate_the_bill_in_progress_from_both_sources(spark, tmp_path):
@@ -111,7 +120,9 @@ def test_scheduled_runs_restate_the_bill_in_progress_from_both_sources(spark, tm
 
     def run(files: list[dict], as_of: date | None) -> list:
         folders = write_folders(tmp_path, files)
-        bills = exports.update_current_bills(spark, data_dir, exports_dir=folders, output_dir=tmp_path / "out", as_of=as_of)
+        bills = exports.update_current_bills(
+            spark, data_dir, exports_dir=folders, output_dir=tmp_path / "out", as_of=as_of
+        )
         return bills.select("period_id", "usage_kwh", "missing_hours", "duplicate_rows", "pending_days").collect()
 
     assert run([], wednesday) == [(1, 23, 2, 0, 2)]

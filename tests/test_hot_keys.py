@@ -166,7 +166,14 @@ def test_winners_are_sorted_out_only_on_days_with_repeats(spark, small_dir, caps
 
 
 @pytest.mark.parametrize(
-    "job", [totals.daily_totals, quality.series_coverage, quality.gap_runs, billing.itemized_bill_hours, billing.reconcile_invoices]
+    "job",
+    [
+        totals.daily_totals,
+        quality.series_coverage,
+        quality.gap_runs,
+        billing.itemized_bill_hours,
+        billing.reconcile_invoices,
+    ],
 )
 def test_meters_with_readings_between_minutes_keep_their_results(strained_spark, scattered_dir, job):
     assert_matches_sql(job(strained_spark, scattered_dir), STATED[job], scattered_dir)

@@ -68,11 +68,15 @@ def test_daily_totals_follow_files_of_any_landing_time_and_changed_cards(spark,
         add_rows(data_dir, "readings", [reading(meter_id, instant(day, hour, minute), 1, landed_at) for hour in (3, 8)])
 
     def refreshed(meters: list[dict], peak: str = "40") -> list:
-        register, cards = (spark.createDataFrame(*side) for side in ((meters, SCHEMAS["meters"]), ([card(peak=peak)], SCHEMAS["tariffs"])))
+        register, cards = (spark.createDataFrame(*side) for side in (
+            (meters, SCHEMAS["meters"]), ([card(peak=peak)], SCHEMAS["tariffs"])
+        ))
         rates = checkpoint(tariffs.meter_rates(register, tariffs.usable_rates(cards)))
         readings = Tables(spark, data_dir).readings
         restated = maintenance.DailyTotals(Outputs(spark, out)).refresh(readings, rates)
-        assert_same_rows(as_doubles(read_merge_table(spark, out, "daily_totals")), as_doubles(rollups.daily_totals(readings, rates)))
+        assert_same_rows(
+            as_doubles(read_merge_table(spark, out, "daily_totals")), as_doubles(rollups.daily_totals(readings, rates))
+        )
         return sorted((row.meter_id, (row.local_date - monday).days, row.action) for row in restated.collect())
 
     append(1, 0, LANDED + 9999 * DAY)

@@ -36,7 +36,7 @@ def test_itemized_hours_run_up_the_charge_across_a_gap(worked):
 
 def test_the_backtest_takes_only_fully_metered_periods(worked):
     readings = [reading(1, instant(day), kwh) for day, kwh in ((MONDAY, 6), (TUESDAY, 46), (WEDNESDAY, -4))]
-    periods = [period(1, "08/05/2023", "10/05/2023"), period(2, "08/05/2023", "09/05/2023"), period(3, "08/05/2023", "11/05/2023")]
+    periods = [period(last, "08/05/2023", f"{last:02d}/05/2023") for last in (9, 10, 11)]
     assert worked(billing.projection_backtest, readings=readings, billing_periods=periods) == [
         (1, 2, -32.5, 32.5, 40),
         (2, 1, 25, 25, 25),
@@ -54,7 +54,8 @@ def test_periods_are_held_against_the_furthest_end_before_them(worked):
 
 def test_both_ends_of_a_period_bill_their_day(worked):
     readings = [reading(1, instant(MONDAY + number * DAY, 23), 2) for number in range(4)]
-    periods = [period(1, "08/05/2023", "09/05/2023"), period(2, "09/05/2023", "10/05/2023"), period(3, "12/05/2023", "11/05/2023")]
+    periods = [period(1, "08/05/2023", "09/05/2023"), period(2, "09/05/2023", "10/05/2023")]
+    periods += [period(3, "12/05/2023", "11/05/2023")]
     assert worked(billing.unbilled_or_double_billed_days, readings=readings, billing_periods=periods) == [
         (1, TUESDAY, 2, 2),
         (1, MONDAY + 3 * DAY, 0, 2),
@@ -96,7 +97,9 @@ def test_corrections_withdrawals_and_ties_settle_the_plan_history(worked):
 
 def test_feed_in_is_not_netted_within_an_hour(worked):
     noon = instant(MONDAY, 12)
-    readings = [reading(1, noon, 3), reading(1, noon, -2), reading(1, instant(SUNDAY, 12), -1), reading(1, instant(JUNE))]
+    readings = [
+        reading(1, noon, 3), reading(1, noon, -2), reading(1, instant(SUNDAY, 12), -1), reading(1, instant(JUNE))
+    ]
     assert worked(totals.grid_feed_in, readings=readings) == [(1, MAY, 3, 0.9, 3, 0.8, 2)]
 
 
@@ -108,7 +111,8 @@ def test_a_change_in_charges_is_split_into_its_causes(worked):
 def test_shifting_load_can_change_the_best_plan(worked):
     cards = [flat("even", "30", "30"), flat("owl_b", "0", "35"), flat("owl_a", "0", "35")]
     readings = [reading(1, instant(MONDAY, 7), 10), reading(2, instant(MONDAY, 7), -10)]
-    assert worked(savings.load_shift_savings, readings=readings, meters=[meter(1, "owl_b"), meter(2, "even")], tariffs=cards) == [
+    meters = [meter(1, "owl_b"), meter(2, "even")]
+    assert worked(savings.load_shift_savings, readings=readings, meters=meters, tariffs=cards) == [
         (1, "owl_b", 2, 3.5, 2.8, "owl_a", 2.8),
         (2, "even", 0, -3, -3, "owl_a", -3.5),
     ]
@@ -158,7 +162,9 @@ def test_a_typed_schedule_must_give_every_hour_one_band(worked, tmp_path, day_ru
     typed.write_text(f"{header}\ndistinct,night,0,6,22,5\ndistinct,{day_rule}\n")
 
     def priced() -> list[tuple]:
-        return worked(totals.price_with_band_schedules, {"schedules_csv": typed}, readings=[reading(1, instant(SUNDAY, 6))])
+        return worked(
+            totals.price_with_band_schedules, {"schedules_csv": typed}, readings=[reading(1, instant(SUNDAY, 6))]
+        )
 
     if complaint:
         with pytest.raises(BadScheduleError, match=complaint):

@@ -23,7 +23,8 @@ def test_irregular_days_are_explained_only_by_a_clock_change(worked):
     autumn, spring = date(2024, 4, 7), date(2024, 9, 29)
     whole = hours_of(autumn) + hours_of(spring) + hours_of(MONDAY)[1:]
     cancelling = hours_of(autumn)[1:] + hours_of(MONDAY)[1:] + [at(5)]
-    assert worked(quality.irregular_days, readings=[reading(n, ts) for n, day in ((1, whole), (2, cancelling)) for ts in day]) == [
+    readings = [reading(1, ts) for ts in whole] + [reading(2, ts) for ts in cancelling]
+    assert worked(quality.irregular_days, readings=readings) == [
         (1, MONDAY, 23, 24, False),
         (1, autumn, 25, 25, True),
         (1, spring, 23, 23, True),
@@ -79,12 +80,15 @@ def test_twenty_four_equal_hours_are_a_flat_line_but_not_twenty_three(worked):
 
 def test_a_spike_is_more_than_five_times_the_99th_of_a_hundred_readings(worked):
     cases = {1: (99, 10.002), 2: (99, 10), 3: (98, 500)}
-    readings = [reading(n, at(hour), 2 if hour else top) for n, (usual, top) in cases.items() for hour in range(usual + 1)]
+    readings = [
+        reading(n, at(hour), 2 if hour else top) for n, (usual, top) in cases.items() for hour in range(usual + 1)
+    ]
     assert worked(quality.usage_spikes, readings=readings) == [(1, START, "a.csv", 1, 10.002, 2, 5.001)]
 
 
 def test_exactly_72_hours_is_not_late(worked):
-    readings = [reading(1, START, landed_at=at(hours)) for hours in (-1, 10, 72, 72.25)] + [reading(2, START, landed_at=START)]
+    readings = [reading(1, START, landed_at=at(hours)) for hours in (-1, 10, 72, 72.25)]
+    readings += [reading(2, START, landed_at=START)]
     assert worked(quality.arrival_lateness, readings=readings, meters=[meter(area="north")]) == [
         (None, MAY, 1, 0, 0, 0, 0),
         ("north", MAY, 4, 1, 10, 72.25, 72.25),

@@ -13,7 +13,8 @@ START = instant(MONDAY)
 def test_both_autumn_two_oclock_hours_count_in_the_profile(worked):
     autumn = date(2024, 4, 7)
     first, second = hours_of(autumn)[2:4]
-    used = [(first, 1), (first + HOUR / 2, 1), (second, 3), (instant(autumn + 7 * DAY, 2), -1), (instant(autumn + 14 * DAY, 2), 8)]
+    used = [(first, 1), (first + HOUR / 2, 1), (second, 3)]
+    used += [(instant(autumn + 7 * DAY, 2), -1), (instant(autumn + 14 * DAY, 2), 8)]
     assert worked(usage.weekly_load_profile, readings=[reading(1, *hour) for hour in used]) == [(1, 6, 2, 4, 3, 2.5, 8)]
 
 
@@ -28,7 +29,9 @@ def test_the_earliest_of_equal_peaks_is_the_months(worked):
 def test_the_baseload_is_the_lowest_of_ten_hours_and_the_second_of_eleven(worked):
     used = {1: [0, -1, 1, *[11] * 9], 2: [1, 9, *[10] * 9]}
     readings = [reading(meter_id, START + n * HOUR, kwh) for meter_id in used for n, kwh in enumerate(used[meter_id])]
-    assert worked(usage.baseload_estimate, readings=readings) == [(1, MAY, 10, 100, 1, 10, 10), (2, MAY, 11, 100, 9, 91, 91)]
+    assert worked(usage.baseload_estimate, readings=readings) == [
+        (1, MAY, 10, 100, 1, 10, 10), (2, MAY, 11, 100, 9, 91, 91)
+    ]
 
 
 def test_rolling_means_span_calendar_days_and_skip_absent_ones(worked):
@@ -43,7 +46,9 @@ def test_rolling_means_span_calendar_days_and_skip_absent_ones(worked):
 
 def test_no_other_month_stands_in_for_a_missing_one(worked):
     july, next_may = date(2023, 7, 1), date(2024, 5, 1)
-    readings = [reading(1, instant(day), kwh) for day, kwh in ((MAY, 2), (MONDAY, 6), (JUNE, 0), (july, 5), (next_may, 6))]
+    readings = [
+        reading(1, instant(day), kwh) for day, kwh in ((MAY, 2), (MONDAY, 6), (JUNE, 0), (july, 5), (next_may, 6))
+    ]
     assert worked(usage.monthly_usage_change, readings=readings) == [
         (1, MAY, 2, 4, None, None, None, None),
         (1, JUNE, 1, 0, 4, None, 0, None),
@@ -54,11 +59,14 @@ def test_no_other_month_stands_in_for_a_missing_one(worked):
 
 def test_a_weather_line_takes_twenty_eight_days(worked):
     days = [MAY + number * DAY for number in range(28)]
-    weather = [{"area": "a", "weather_day": day, "mean_temp_c": Decimal(8 if n % 2 else 25)} for n, day in enumerate(days)]
+    weather = [
+        {"area": "a", "weather_day": day, "mean_temp_c": Decimal(8 if n % 2 else 25)} for n, day in enumerate(days)
+    ]
     used = [(day, (4, 8, 6, 10)[n % 4]) for n, day in enumerate(days)]
     readings = [reading(meter_id, instant(day), kwh) for meter_id in (1, 2) for day, kwh in used[meter_id - 1 :]]
     meters = [meter(1, area="a"), meter(2, area="a")]
-    assert worked(usage.weather_sensitivity, readings=readings, meters=meters, area_weather=weather) == [(1, 28, 5, 0.4, 0.8)]
+    found = worked(usage.weather_sensitivity, readings=readings, meters=meters, area_weather=weather)
+    assert found == [(1, 28, 5, 0.4, 0.8)]
 
 
 def test_the_later_of_equal_hours_misses_an_areas_top_hundred(worked):
@@ -73,5 +81,9 @@ def test_the_later_of_equal_hours_misses_an_areas_top_hundred(worked):
 def test_peers_with_equal_means_share_a_rank(worked):
     used = [(1, MAY, 1), (1, MONDAY, 3), (2, MAY, 2), (3, MAY, 5), (4, MAY, 9), (5, MAY, 1)]
     meters = [meter(meter_id, area="a", dwelling="flat" if meter_id < 5 else None) for meter_id in range(1, 6)]
-    found = worked(fleet.peer_benchmark, readings=[reading(n, instant(day), kwh) for n, day, kwh in used], meters=meters)
-    assert found == [(n, MAY, "a", "flat", mean, 4, 3.5, rank) for n, mean, rank in ((1, 2, 1), (2, 2, 1), (3, 5, 3), (4, 9, 4))]
+    found = worked(
+        fleet.peer_benchmark, readings=[reading(n, instant(day), kwh) for n, day, kwh in used], meters=meters
+    )
+    assert found == [
+        (n, MAY, "a", "flat", mean, 4, 3.5, rank) for n, mean, rank in ((1, 2, 1), (2, 2, 1), (3, 5, 3), (4, 9, 4))
+    ]
