@@ -18,8 +18,8 @@ from meterflow.operators.joins import join_lookup
 from meterflow.storage import checkpoint_table
 
 _CONTENT = r"\p{L}\p{M}\p{N}"
-# Any run of other characters but a lone space, which is right as it is.
-_SEPARATORS = rf" [^{_CONTENT}]+|[^a-z {_CONTENT}][^{_CONTENT}]*"
+# A stretch that is right as it is, and the separators after it. Taking a to z first and in runs is merely faster.
+_STRETCH = rf"\G((?: ?+(?:[a-z]++|[{_CONTENT}]))*+)[^{_CONTENT}]+"
 
 _DOCUMENT = ["doc", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
@@ -28,7 +28,7 @@ _PIECE_WORDS = 100
 
 def normalise(line: Column) -> Column:
     """A line in lower case, with one space for every run of characters that are not letters or digits."""
-    return F.trim(F.regexp_replace(F.lower(line), _SEPARATORS, " "))
+    return F.trim(F.regexp_replace(F.lower(line), _STRETCH, "$1 "))
 
 
 def dedup_lines(

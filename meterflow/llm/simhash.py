@@ -1,7 +1,8 @@
 """SimHash signatures of word sets, and their pigeonhole blocks, in DataFrame functions only.
 
-Each distinct word of a line votes on every bit with a bit of its hash, and the majority wins. Three counters share a
-64-bit sum, so one generated aggregate counts 252 bits with 84 additions a word.
+Each distinct word of a line votes on every bit with a bit of its hash, and the majority wins. Many counters share a
+64-bit number: seven words are first added up in counters of 3 bits, and those in an aggregate's counters of 21. The
+signature's four parts are counted in rows of their own, which keeps the generated code small enough to be compiled.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ _FEATURE_BITS = 20
 _COUNTER_BITS = _FEATURE_BITS + 1
 _PART_BITS = 3 * _COUNTER_BITS
 _COUNTERS = 1 | 1 << _COUNTER_BITS | 1 << 2 * _COUNTER_BITS
+_WORDS_PER_ROW = 7
+_SMALL_COUNTERS = int("001" * _COUNTER_BITS, 2)
 BITS = len(SIGNATURE) * _PART_BITS
 
 
@@ -26,22 +29,29 @@ def signatures(lines: DataFrame, keys: Sequence[str], text_col: str) -> DataFram
     Nothing is shuffled if ``lines`` is partitioned by some of the keys.
     """
     features = F.transform(F.split(text_col, " "), lambda word: F.hash(word).bitwiseAND((1 << _FEATURE_BITS) - 1))
+    words = [f"word_{number}" for number in range(_WORDS_PER_ROW)]
+    picked = (f"get(features, first + {number}) AS {word}" for number, word in enumerate(words))
+    hashed = (f"if({word} IS NULL, 0L, xxhash64(part, {word})) AS {word}" for word in words)
+    counted = (" + ".join(f"(shiftright({word}, {s}) & {_SMALL_COUNTERS}L)" for word in words) for s in range(3))
     # An outer explode keeps the optimizer from working out the features a second time, to test them for being empty.
-    words = (
+    votes = (
         lines.select(*keys, F.array_distinct(features).alias("features"))
-        .select(*keys, F.explode_outer("features").alias("feature"))
-        .select(*keys, *(F.xxhash64(F.lit(seed), "feature").alias(part) for seed, part in enumerate(SIGNATURE)))
+        .selectExpr("*", f"explode_outer(sequence(0, size(features) - 1, {_WORDS_PER_ROW})) AS first")
+        .selectExpr(*keys, "size(features) AS voters", *picked)
+        .selectExpr("*", f"explode(sequence(0, {len(SIGNATURE) - 1})) AS part")
+        .selectExpr(*keys, "voters", "part", *hashed)
+        .selectExpr(*keys, "voters", "part", *(f"{total} AS small_{s}" for s, total in enumerate(counted)))
     )
-    shifts = range(_COUNTER_BITS)
-    votes = (f"sum(shiftright({part}, {s}) & {_COUNTERS}L) AS {part}_{s}" for part in SIGNATURE for s in shifts)
     # With this head start, a counter reaches its top bit just when more than half of the words voted for it.
-    head_start = f"({(1 << _FEATURE_BITS) - 1} - shiftright(count(*), 1)) * {_COUNTERS}L AS head_start"
-
-    def majority(part: str) -> str:
-        bits = (f"(shiftright({part}_{s} + head_start, {_FEATURE_BITS - s}) & {_COUNTERS << s}L)" for s in shifts)
-        return f"{' | '.join(bits)} AS {part}"
-
-    return words.groupBy(*keys).agg(*map(F.expr, [head_start, *votes])).selectExpr(*keys, *map(majority, SIGNATURE))
+    head_start = f"({(1 << _FEATURE_BITS) - 1} - shiftright(voters, 1)) * {_COUNTERS}L AS head_start"
+    majority = " | ".join(
+        f"(shiftright(sum(shiftright(small_{s % 3}, {s - s % 3}) & {7 * _COUNTERS}L) + head_start, {_FEATURE_BITS - s})"
+        f" & {_COUNTERS << s}L)"
+        for s in range(_COUNTER_BITS)
+    )
+    parts = votes.selectExpr("*", head_start).groupBy(*keys, "head_start", "part").agg(F.expr(majority).alias("bits"))
+    columns = (F.max(F.when(F.col("part") == part, F.col("bits"))).alias(name) for part, name in enumerate(SIGNATURE))
+    return parts.groupBy(*keys).agg(*columns)
 
 
 def pigeonhole_keys(blocks: int) -> Column:
