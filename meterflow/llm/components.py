@@ -46,12 +46,15 @@ def _contract(links: DataFrame, level: int) -> DataFrame:
     merged = _contract(rest, level + 1)
     if not level:
         smallest = merged.groupBy("component").agg(F.min("node")).toDF("node", "component")
-        merged = checkpoint_table(_renamed(merged, "component", checkpoint_table(smallest)))
+        merged = _renamed(merged, "component", smallest)
     return checkpoint_table(_renamed(names, "component", merged))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """``rows`` with the nodes in a column replaced by their components, where ``names`` has them."""
+    """``rows`` with the nodes in a column replaced by their components, where ``names`` has them.
+
+    The centre of a large star is a hot key here. No later step needs this join's partitioning, so Spark splits it.
+    """
     lookup = names.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    renamed = join_lookup(rows, lookup, [column], "left").withColumn(column, F.coalesce("new_name", column))
+    renamed = rows.join(lookup, column, "left").withColumn(column, F.coalesce("new_name", column))
     return renamed.select(*rows.columns)
