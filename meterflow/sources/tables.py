@@ -34,6 +34,7 @@ SCHEMAS = {
     ),
     "plan_changes": "change_id bigint, meter_id bigint, effective_day date, plan_id string, recorded_at timestamp",
     "area_weather": "area string, weather_day date, mean_temp_c decimal(4,1)",
+    "appliance_readings": "meter_id bigint, ts timestamp, appliance string, usage_kwh decimal(12,3)",
 }
 READING_COLUMNS = ("meter_id", "source_file", "line_no", "ts", "usage_kwh", "landed_at")
 
