@@ -2,6 +2,7 @@
 
 1. Lines are normalised, and equal ones are reduced to their first occurrence, on the map side first.
 2. Each distinct line gets a SimHash, which is cut into pigeonhole blocks. Lines that share a block are candidates.
+   The longer a line, the less a changed word moves its signature; digits do not count in lines with few of them.
 3. Candidates are verified by edit similarity: first against one pivot per bucket, and then only those pairs that
    are still not connected. A large group of near copies therefore costs about its size, and no bucket is capped.
 4. Of each connected group of lines, the first occurrence stays.
@@ -95,8 +96,11 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
         .agg(F.min("at").alias("at"))
         .select(*identity, "at.*")
         .where(F.col("line") != "")
+        .withColumn("wording", F.regexp_replace("line", r"\G([^0-9]*+)[0-9]+", "$1"))
     )
-    return simhash.signatures(firsts, [*identity, *_PLACE], "line").drop("check")
+    # Lines that differ only in a date or a counter are then always candidates, but rows of figures are not.
+    voting = firsts.withColumn("line", F.expr("if(5 * length(wording) >= 4 * length(line), wording, line)"))
+    return simhash.signatures(voting, [*identity, *_PLACE], "line").drop("check")
 
 
 def _bucket_members(lines: DataFrame, blocks: int) -> DataFrame:

@@ -79,6 +79,7 @@ def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
         (6, "Twice the same row"),
         (7, long),
         (8, f"{reworded(long, 0, 2)}\nThe end"),
+        (9, "Copyright 2023 by the publisher\nCopyright 2024 by the publisher\n10 20\n10 30"),
     ]
     docs = with_clashes(table(spark, rows)).withColumn("gone", F.lit("replaced"))
     found = dedup_lines(docs, drop_emptied=True, removed_col="gone").collect()
@@ -90,6 +91,7 @@ def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
         (6, "Twice the same row", 0),
         (7, long, 0),
         (8, "The end", 1),
+        (9, "Copyright 2023 by the publisher\n10 20\n10 30", 1),
         (99, "Only here", 1),
     ]
     assert all(map(has_clashes, found))
