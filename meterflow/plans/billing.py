@@ -34,7 +34,10 @@ def billing_statement(
         lambda: checkpoint(as_doubles(statements(tables, zone, day_count).select(*columns))),
         lambda: outputs.publish("skipped_periods", periods.skipped_periods(tables.billing_periods, tables.meter_rates)),
     )
-    MergeTable(outputs, "statements", stated.schema, ["period_id"]).replace(skipped, stated)
+    # Every run restates nearly all periods, so a plain copy for other programs costs no more than the merge.
+    merged = MergeTable(outputs, "merged_statements", stated.schema, ["period_id"])
+    merged.replace(skipped, stated)
+    outputs.write("statements", merged.read())
     return stated
 
 

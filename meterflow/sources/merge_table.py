@@ -51,6 +51,8 @@ class Ledger:
         self._outputs = outputs
         self._file = f"merges/{name}.json"
         self.committed: dict[str, dict] = outputs.read_json(self._file) or {}
+        if not all(isinstance(state, dict) for state in self.committed.values()):
+            raise ValueError(f"{outputs.path(self._file)} lists no layers; choose a new output folder")
         self.tables = dict(self.committed)
 
     def commit(self) -> None:
@@ -166,7 +168,8 @@ class MergeTable:
         """Write a layer to a folder that neither ``layers`` nor the committed table uses. An empty one is left out."""
         committed = self._ledger.committed.get(self._name, {}).get("layers", [])
         used = {layer["folder"] for layer in (*layers, *committed)}
-        folder = next(name for number in count() if (name := f"layer={number}") not in used)
+        # Named like partitions, the layers would pass for one plain table, superseded rows and all.
+        folder = next(name for number in count() if (name := f"layer-{number}") not in used)
         for partition in self._partitioning:
             # A small partition is then written as one file, and a large one by many tasks.
             rows = rows.withColumn(partition.name, partition.value).hint("rebalance", partition.name)

@@ -102,7 +102,7 @@ def test_a_period_that_turns_invalid_loses_its_statement(spark, tmp_path):
         periods = [period(1, "08/05/2023", last_day), period(2, "01/06/2023", "30/06/2023")]
         data_dir = write_tables(tmp_path / name, meters=[meter()], tariffs=[card()], billing_periods=periods)
         billing.billing_statement(spark, data_dir, output_dir=tmp_path / "out")
-        return sorted(row.period_id for row in read_merge_table(spark, tmp_path / "out", "statements").collect())
+        return sorted(row.period_id for row in spark.read.parquet(str(tmp_path / "out/statements")).collect())
 
     assert stated("before", "31/05/2023") == [1, 2]
     assert stated("after", "07/05/2023") == [2]

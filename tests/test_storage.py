@@ -41,6 +41,8 @@ def test_a_merge_rewrites_nothing_and_reads_can_be_kept_to_partitions(spark, ope
     assert sorted(read_merge_table(spark, tmp_path, "totals").collect()) == [(JANUARY, 1), (FEBRUARY, 20), (MARCH, 30)]
     assert files_before.items() < files_in(tmp_path).items()
     assert open_table().read(near=rows({MARCH: 0})).collect() == [(MARCH, 30)]
+    with pytest.raises(Exception, match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(str(tmp_path / "totals"))
 
 
 def test_the_bytes_written_for_one_row_do_not_grow_with_the_table(spark, tmp_path):
