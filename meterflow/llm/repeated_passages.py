@@ -28,7 +28,8 @@ from meterflow.llm.columns import id_order, text_of
 
 _ROW_BYTES = 64
 _DIGEST = ["digest", "check"]
-_FINDINGS = "digest long, check int, skip int, windows int, earliest long"
+# A fragment has at most 64 windows, so ``windows`` has a bit for each.
+_FINDINGS = "digest long, check int, windows long, earliest long"
 _RESULT = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -81,9 +82,10 @@ def remove_repeated_passages(
         fragments.select(*_digest("text"), "doc", "block", "start")
         .join(_findings(fragments, min_bytes, collection_bytes, tasks), _DIGEST)
         .where("earliest < doc")
-        .selectExpr("block", "start + skip AS start", f"windows + {min_bytes - 1} AS length")
+        .select("block", "start", "windows")
     )
-    cut = by_block().cogroup(repeats.groupBy("block")).applyInArrow(_cut, _RESULT)
+    judged = by_block().cogroup(repeats.groupBy("block"))
+    cut = judged.applyInArrow(lambda block, found: _cut(block, found, min_bytes), _RESULT)
     return cut.withColumnRenamed("id", id_col)
 
 
@@ -98,7 +100,7 @@ def _digest(text: str) -> list[Column]:
 
 
 def _findings(fragments: DataFrame, width: int, collection_bytes: int, tasks: int) -> DataFrame:
-    """For each distinct fragment, the runs of its windows that several documents have, and the earliest of those."""
+    """For each distinct fragment, its windows that several documents have, by the earliest of those."""
     scratch = storage.task_uri(fragments.sparkSession, storage.shared_folder(fragments.sparkSession))
 
     def sort_suffixes(strings: DataFrame) -> DataFrame:
@@ -121,12 +123,14 @@ def _findings(fragments: DataFrame, width: int, collection_bytes: int, tasks: in
     distinct_windows = windows.groupBy(F.col("window").alias("text")).agg(
         F.min("first").alias("first"), F.max("last").alias("last")
     )
-    of_windows = sort_suffixes(distinct_windows.withColumn("home", F.xxhash64("text"))).drop("skip")
+    of_windows = sort_suffixes(distinct_windows.withColumn("home", F.xxhash64("text"))).drop("windows")
     of_crowded = (
         windows.select(*_digest("window"), F.struct(*_digest("text")).alias("fragment"), "skip", "first", "last")
         .join(of_windows, _DIGEST)
         .where("earliest < last")
-        .selectExpr("fragment.*", "skip", "windows", "least(earliest, first) AS earliest")
+        .selectExpr("fragment.*", "skip", "least(earliest, first) AS earliest")
+        .groupBy(*_DIGEST, "earliest")
+        .agg(F.expr("bit_or(shiftleft(1L, skip)) AS windows"))
     )
     return sort_suffixes(distinct.where(~is_crowded)).unionByName(of_crowded)
 
@@ -163,19 +167,34 @@ def _earliest(collection: pa.Table, width: int, scratch: str) -> pa.RecordBatch:
     earliest, bounds = by_class[classes], offsets_of(counts)
     cuts = np.union1d(run_starts(earliest), bounds)
     starts, strings = cuts[:-1], np.searchsorted(bounds, cuts[:-1], "right") - 1
+    skipped, counts = (starts - bounds[strings]).astype(np.uint64), np.diff(cuts).astype(np.uint64)
     runs = {name: collection[name].to_numpy()[strings] for name in _DIGEST} | {
-        "skip": (starts - bounds[strings]).astype(np.int32),
-        "windows": np.diff(cuts).astype(np.int32),
+        "windows": (~np.uint64(0) >> (64 - counts) << skipped).view(np.int64),
         "earliest": earliest[starts],
     }
     return pa.record_batch(runs).filter(earliest[starts] < collection["last"].to_numpy()[strings])
 
 
-def _cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
-    block, repeats = _in_order(block), repeats.sort_by("start")
+def _window_runs(repeats: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where the first and the last window of each run of repeated windows start, in order."""
+    origins, windows = repeats["start"].to_numpy(), repeats["windows"].to_numpy().view(np.uint64)
+    runs = [np.empty((2, 0), np.int64)]
+    while len(windows):
+        lowest = windows & -windows
+        run = windows & ~(windows + lowest)
+        first = origins + np.bitwise_count(lowest - 1)
+        runs.append(np.array([first, first + np.bitwise_count(run) - 1]))
+        origins, windows = origins[windows != run], (windows ^ run)[windows != run]
+    firsts, lasts = np.hstack(runs)
+    order = np.argsort(firsts)
+    return firsts[order], lasts[order]
+
+
+def _cut(block: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
+    block = _in_order(block)
     data, offsets = unpack_binary(block["text"])
-    starts = repeats["start"].to_numpy()
-    ends = np.maximum.accumulate(starts + repeats["length"].to_numpy())
+    starts, lasts = _window_runs(repeats)
+    ends = lasts + width
     rows = np.searchsorted(offsets, starts, "right") - 1
     firsts = np.union1d(run_starts(rows), np.flatnonzero(starts[1:] > ends[:-1]) + 1)
     starts, ends, rows = starts[firsts], np.maximum.reduceat(ends, firsts), rows[firsts]
