@@ -7,13 +7,14 @@ import pyarrow as pa
 
 # The odd constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_ALL_BITS = 2**64 - 1
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
+def scramble(values: np.ndarray | int) -> np.ndarray | int:
     """Map unsigned 64-bit integers one to one onto others that look random."""
-    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
+    values = (values ^ (values >> 30)) * _MULTIPLIERS[0] & _ALL_BITS
+    values = (values ^ (values >> 27)) * _MULTIPLIERS[1] & _ALL_BITS
     return values ^ (values >> 31)
 
 

@@ -9,6 +9,7 @@ agendas of all segments advance together, one step per array operation.
 """
 
 import heapq
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -90,7 +91,13 @@ class Vocabulary:
         return len(self.surfaces) + 1
 
     @cached_property
-    def pair_index(self) -> pd.Index:
+    def merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The priority and the piece of every pair of symbols that makes one."""
+        listed = zip(self.pairs.tolist(), self.pair_priorities.tolist(), self.pair_pieces.tolist())
+        return {divmod(pair, self.nothing + 1): (rank, piece) for pair, rank, piece in listed if rank < _NO_MERGE}
+
+    @cached_property
+    def _pair_index(self) -> pd.Index:
         return pd.Index(self.pairs)
 
     @cached_property
@@ -99,7 +106,7 @@ class Vocabulary:
 
     def pair_numbers(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Where pairs of symbols stand in ``pairs``, or -1."""
-        return self.pair_index.get_indexer(left * (self.nothing + 1) + right)
+        return self._pair_index.get_indexer(left * (self.nothing + 1) + right)
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float, stretch: int = 1 << 18) -> pa.ListArray:
         """The piece ids of texts, null for null. A text's ids depend on nothing but itself and its 64-bit key.
@@ -177,8 +184,8 @@ class _Merger:
         for segment in np.flatnonzero(lengths > _SEGMENT_WIDTHS[-1]):
             self._merge_alone(ends[segment] - lengths[segment], ends[segment])
 
-    def _is_taken(self, positions: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        return scramble(self.salts[positions] ^ pieces.view(np.uint64)) >> 11 >= self.skip_below
+    def _is_taken(self, salts: np.ndarray | int, pieces: np.ndarray | int) -> np.ndarray | bool:
+        return scramble(salts ^ pieces) >> 11 >= self.skip_below
 
     def _merge_together(self, starts: np.ndarray, ends: np.ndarray, width: int) -> None:
         """Each segment's agenda is a column of a table, whose last row is never a merge."""
@@ -190,7 +197,7 @@ class _Merger:
             entries[place * count + segments] = _NO_MERGE
             left = starts[segments] + place
             pieces = self.vocabulary.pair_pieces[self.offers[left]]
-            taken = np.flatnonzero(self._is_taken(left, pieces))
+            taken = np.flatnonzero(self._is_taken(self.salts[left], pieces.view(np.uint64)))
             segments, left, pieces = segments[taken], left[taken], pieces[taken]
 
             start, before, right = starts[segments], self.previous[left], self.next[left]
@@ -206,25 +213,23 @@ class _Merger:
                 entries[place * count + segments[inside]] = self.vocabulary.pair_priorities[offers] | place
 
     def _merge_alone(self, start: int, end: int) -> None:
-        """A long segment, such as a row of dashes, with its agenda in a heap."""
-        vocabulary, symbols, agenda = self.vocabulary, self.symbols, []
-
-        def offer(left: int, right: int) -> None:
-            pair = symbols[left] * (vocabulary.nothing + 1) + symbols[right]
-            number = vocabulary.pair_index.get_loc(pair) if pair in vocabulary.pair_index else -1
-            if (priority := int(vocabulary.pair_priorities[number])) < _NO_MERGE:
-                heapq.heappush(agenda, (priority, int(left), self.next[right], number))
-
-        for position in range(start, end - 1):
-            offer(position, position + 1)
+        """A long segment, such as a row of dashes, with its agenda in a heap of priorities and places."""
+        merges, nothing, salts = self.vocabulary.merges, self.vocabulary.nothing, self.salts[start:end]
+        symbols = array("q", [*self.symbols[start:end].tolist(), nothing])
+        size = len(symbols)
+        following, preceding = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
+        offers = [*map(merges.get, pairwise(symbols)), None]
+        agenda = sorted(offer[0] * size + place for place, offer in enumerate(offers) if offer)
         while agenda:
-            _, left, after, number = heapq.heappop(agenda)
-            right = self.next[left]
-            is_current = symbols[left] != vocabulary.nothing and right < end and self.next[right] == after
-            if is_current and self._is_taken([left], vocabulary.pair_pieces[[number]])[0]:
-                symbols[left], symbols[right] = vocabulary.pair_pieces[number], vocabulary.nothing
-                self.next[left], self.previous[after] = after, left
-                if left > start:
-                    offer(self.previous[left], left)
-                if after < end:
-                    offer(left, after)
+            priority, left = divmod(heapq.heappop(agenda), size)
+            if not offers[left] or offers[left][0] != priority:
+                continue
+            (_, piece), offers[left], right = offers[left], None, following[left]
+            if self._is_taken(salts.item(left), piece):
+                symbols[left], symbols[right], offers[right] = piece, nothing, None
+                following[left], preceding[following[right]] = following[right], left
+                for first, second in ((preceding[left], left), (left, following[left])):
+                    offers[first] = merges.get((symbols[first], symbols[second]))
+                    if offers[first]:
+                        heapq.heappush(agenda, offers[first][0] * size + first)
+        self.symbols[start:end] = symbols[:-1]
