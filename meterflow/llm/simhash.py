@@ -22,20 +22,30 @@ _WORDS_PER_ROW = 7
 _SMALL_COUNTERS = int("001" * _COUNTER_BITS, 2)
 BITS = len(SIGNATURE) * _PART_BITS
 
+# Unrelated long lines can have much the same words, and are the dearest to verify, so they vote with runs of words.
+_BYTES_PER_RUN_WORD = 4000
+_LONGEST_RUN = 8
+
 
 def signatures(lines: DataFrame, keys: Sequence[str], text_col: str) -> DataFrame:
     """The ``keys`` of each line of space-separated words, and its ``SIGNATURE`` columns.
 
     Nothing is shuffled if ``lines`` is partitioned by some of the keys.
     """
-    features = F.transform(F.split(text_col, " "), lambda word: F.hash(word).bitwiseAND((1 << _FEATURE_BITS) - 1))
+    mask = (1 << _FEATURE_BITS) - 1
+    features = F.expr(
+        f"if(run = 1, transform(words, word -> hash(word) & {mask}),"
+        f" transform(words, (word, place) -> hash(slice(words, place + 1, run)) & {mask}))"
+    )
+    run = f"int(least(1 + octet_length({text_col}) div {_BYTES_PER_RUN_WORD}, {_LONGEST_RUN})) AS run"
     words = [f"word_{number}" for number in range(_WORDS_PER_ROW)]
     picked = (f"get(features, first + {number}) AS {word}" for number, word in enumerate(words))
     hashed = (f"if({word} IS NULL, 0L, xxhash64(part, {word})) AS {word}" for word in words)
     counted = (" + ".join(f"(shiftright({word}, {s}) & {_SMALL_COUNTERS}L)" for word in words) for s in range(3))
     # An outer explode keeps the optimizer from working out the features a second time, to test them for being empty.
     votes = (
-        lines.select(*keys, F.array_distinct(features).alias("features"))
+        lines.selectExpr(*keys, f"split({text_col}, ' ') AS words", run)
+        .select(*keys, F.array_distinct(features).alias("features"))
         .selectExpr("*", f"explode_outer(sequence(0, size(features) - 1, {_WORDS_PER_ROW})) AS first")
         .selectExpr(*keys, "size(features) AS voters", *picked)
         .selectExpr("*", f"explode(sequence(0, {len(SIGNATURE) - 1})) AS part")

@@ -97,5 +97,12 @@ def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
     assert all(map(has_clashes, found))
 
 
+def test_huge_lines_of_the_same_few_words_in_another_order_are_not_candidates(spark):
+    lines = [" ".join(np.random.default_rng(seed).choice(words("few", 20), 100_000)) for seed in range(2)]
+    signed = simhash.signatures(table(spark, enumerate(lines)), ["doc_id"], "text")
+    (one,), (other,) = signed.select(simhash.pigeonhole_keys(8)).collect()
+    assert set(one).isdisjoint(other)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(table(spark, [])).collect() == []
