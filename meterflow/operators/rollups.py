@@ -2,8 +2,8 @@
 
 Totals start from *cells*: a meter's readings of one local day that lie equally far past the hour, summed by
 band. Labels give whole minutes, so a day has few cells, and nearly always one. Cells can be added to each other, and
-they keep just enough to apply the spine and cut billing periods afterwards, so readings are scanned once and never
-shuffled.
+they keep just enough to apply the spine and cut billing periods afterwards, so readings are summed in one scan and
+never shuffled.
 """
 
 from collections.abc import Sequence

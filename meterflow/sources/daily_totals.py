@@ -56,6 +56,7 @@ class DailyTotals:
         been changed or removed, everything is summed up afresh.
         """
         spark = readings.sparkSession
+        self._ledger.roll_back()
         files = checkpoint(readings.select(*map(_of_file, _FILE)).distinct())
         afresh = not self._files.is_new and not self._files.read().join(files, _FILE, "left_anti").isEmpty()
         for table in (self._files, self._cells, self._meters) if afresh else ():

@@ -55,6 +55,10 @@ class Ledger:
             raise ValueError(f"{outputs.path(self._file)} lists no layers; choose a new output folder")
         self.tables = dict(self.committed)
 
+    def roll_back(self) -> None:
+        """Forget the merges since the last commit."""
+        self.tables = dict(self.committed)
+
     def commit(self) -> None:
         self._outputs.write_json(self._file, self.tables)
         self.committed = dict(self.tables)

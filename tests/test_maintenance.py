@@ -62,6 +62,7 @@ def test_daily_totals_refreshed_in_steps_equal_a_full_computation(spark, awkward
 
 def test_daily_totals_follow_files_of_any_landing_time_and_changed_cards(spark, tmp_path):
     monday, data_dir, out = date(2023, 5, 8), write_tables(tmp_path / "data"), tmp_path / "out"
+    stored = maintenance.DailyTotals(Outputs(spark, out))
 
     def append(meter_id: int, days_later: int, landed_at: datetime, minute: int = 0) -> None:
         day = monday + days_later * DAY
@@ -73,7 +74,7 @@ def test_daily_totals_follow_files_of_any_landing_time_and_changed_cards(spark,
         ))
         rates = checkpoint(tariffs.meter_rates(register, tariffs.usable_rates(cards)))
         readings = Tables(spark, data_dir).readings
-        restated = maintenance.DailyTotals(Outputs(spark, out)).refresh(readings, rates)
+        restated = stored.refresh(readings, rates)
         assert_same_rows(
             as_doubles(read_merge_table(spark, out, "daily_totals")), as_doubles(rollups.daily_totals(readings, rates))
         )
