@@ -30,6 +30,9 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# The parser raises on a number of thousands of digits, which names no character anyway.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_UNENDED = re.compile(r"<!--|<[a-zA-Z/!?][^>]*+\Z")
 
 _FEED_CHARACTERS = 1 << 20
 
@@ -61,7 +64,7 @@ class Line:
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The visible lines of a page, and its block elements with parents before children."""
-    reader = _LineReader()
+    reader, html = _LineReader(), _OVERLONG_REFERENCE.sub("\ufffd", html)
     for start in range(0, len(html), _FEED_CHARACTERS):
         reader.feed(html[start : start + _FEED_CHARACTERS])
     reader.close()
@@ -80,6 +83,7 @@ class _LineReader(HTMLParser):
         self._parts: list[str] = []
         self._link_parts: list[str] = []
         self._tags = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCKS
@@ -88,7 +92,7 @@ class _LineReader(HTMLParser):
             while tag in _ENDED_BY.get(self._open[self._open[-1].block_depth].tag, ()):
                 self._close_from(self._open[-1].block_depth)
         elif tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         self._tags += 1
         if tag in _VOID:
             return
@@ -120,6 +124,7 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if not element.unseen:
+            self._after_break = self._after_break and data.isspace()
             self._parts.append(data)
             if element.linked:
                 self._link_parts.append(data)
@@ -129,6 +134,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
+        """Drop a tag or comment that never ends, as browsers do; the base class retries it in quadratic time."""
+        if _UNENDED.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
         self._close_from(0)
@@ -139,6 +147,13 @@ class _LineReader(HTMLParser):
             element.end = len(self.lines)
             self._depths[element.tag].pop()
 
+    def _break_line(self) -> None:
+        """One break is white space, and two in a row part paragraphs."""
+        if self._after_break:
+            self._end_line()
+        self.handle_data(" ")
+        self._after_break = True
+
     def _end_line(self) -> None:
         if not self._parts:
             return

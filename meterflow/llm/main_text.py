@@ -20,7 +20,7 @@ from meterflow.llm.html_lines import GROUPS, HEADINGS, PROSE, Element, Line, rea
 # A line with more than this share of its text in links is a menu entry, unless it lies amid content.
 _MENU_LINK_SHARE = 0.6
 # Dense text counts this many times if it is declared an article, and as many times again if a headline leads it.
-_CUE_WEIGHT = 4
+_CUE_WEIGHT = 8
 # A headline may stand this many lines above its article, with a byline or a date between them.
 _HEADLINE_REACH = 3
 
@@ -61,6 +61,8 @@ def _article_text(html: str, kernel: np.ndarray) -> str:
     smoothed = np.convolve(ratios, kernel)[len(kernel) // 2 :][: len(lines)]
     threshold = _cluster_threshold(smoothed)
     dense = np.flatnonzero(np.minimum(ratios, smoothed) >= threshold).tolist() or [int(ratios.argmax())]
+    # However short it is, a declared article with a headline is in the running.
+    dense += [n for n, line in enumerate(lines) if weights[n] and line.block.tag == "h1" and line.block in articles]
 
     def is_content(number: int) -> bool:
         line = lines[number]
@@ -132,18 +134,20 @@ def _content_region(
     for number, holder in holders.items():
         votes[holder] += dense[number]
 
-    def headline_near(first: int) -> list[int]:
+    def headline_near(first: int, holder: Element) -> list[int]:
         near = range(max(first - _HEADLINE_REACH, 0), first + 1)
-        return [n for n in near if lines[n].block.tag == "h1" and lines[n].block not in furniture][-1:]
+        headlines = [n for n in near if lines[n].block.tag == "h1" and lines[n].block not in furniture]
+        return [n for n in headlines if articles.get(lines[n].block) in (None, articles.get(holder))][-1:]
 
     def standing(holder: Element) -> float:
-        return votes[holder] * _CUE_WEIGHT ** ((holder.tag in ("article", "main")) + len(headline_near(holder.first)))
+        cues = (holder.tag in ("article", "main")) + len(headline_near(holder.first, holder))
+        return votes[holder] * _CUE_WEIGHT**cues
 
     best = max(votes, key=standing)
     parts = [holder for holder in votes if _lineage(holder) == _lineage(best)]
-    if best.tag == "section":
-        parts += [block for block in blocks if block.parent is best.parent and _style(block) == _style(best)]
-        parts += [holder for holder in votes if holder is best.parent]
+    parts += [block for block in blocks if block.parent is best.parent and _lineage(block) == _lineage(best)]
+    if best.tag == "section" and best.parent in votes:
+        parts.append(best.parent)
     region = range(min(part.first for part in parts), max(part.end for part in parts))
     if best.tag != "article":
         # Nothing declares where the article ends, so lines at the edges go unless they resemble its paragraphs.
@@ -151,13 +155,13 @@ def _content_region(
         alike = [n for n in region if lines[n].block.tag in PROSE or _style(lines[n].block) in styles]
         alike = [n for n in alike if n in dense or lines[n].link_share <= _MENU_LINK_SHARE]
         region = range(alike[0], alike[-1] + 1)
-    return sorted({*headline_near(region.start), *region})
+    return sorted({*headline_near(region.start, best), *region})
 
 
 def _holder(block: Element) -> Element:
-    """The element whose running text a block is part of."""
-    holder = block.parent or block
-    while holder.tag in GROUPS:
+    """The element whose running text a block is part of. Lists, tables and mere wrappers are looked through."""
+    holder = block
+    while holder.parent and (holder.tag in PROSE or holder.tag in GROUPS or holder.end - holder.first == 1):
         holder = holder.parent
     return holder
 
@@ -169,5 +173,5 @@ def _style(block: Element) -> tuple[str, str]:
 def _lineage(holder: Element) -> tuple:
     """What the sections of one article have in common: their style, their parents' style and their grandparent."""
     parent = holder.parent or holder
-    is_named = holder.style_class or holder.tag in ("section", "article")
+    is_named = holder.tag == "section" or holder.style_class and holder.tag != "article"
     return (_style(holder), _style(parent), parent.parent) if is_named else (holder,)

@@ -36,6 +36,19 @@ PAGES = {
         f"<div class=sideBar>{CHATTER}</div></div>",
         ["Title", ONE, "a", "b", "Next", "c", "d", THREE, "Bye."],
     ),
+    "paragraphs between breaks": (
+        f"<div class=a>{MENU}</div><div class=b><h1>Title</h1>{ONE}<br> <br>{TWO}</div>"
+        "<div class=c><p>We bake.</p></div>",
+        ["Title", ONE, TWO],
+    ),
+    "a wrapper per paragraph": (
+        f"<div><h1>Title</h1><div><p>{ONE}</p></div><div><p>{TWO}</p></div><div><p>End.</p></div></div>{MENU}",
+        ["Title", ONE, TWO, "End."],
+    ),
+    "a short article beside long chatter": (
+        f"<article><h1>A short title</h1><p>Yes.</p></article><div class=x><p>{TWO}</p></div>",
+        ["A short title", "Yes."],
+    ),
     "a form around the page": (
         f"<form>{MENU}<div class=cookie-notice>{TWO}</div><div><h1>Title</h1><p>{ONE}</p></div></form>", ["Title", ONE]
     ),
@@ -45,6 +58,9 @@ PAGES = {
         ["a&b <i> éé link one", "open", "Only a link"],
     ),
     "broken markup": (f"</div></p><![weird]><?x?><div><p>{ONE}</b></span><p>{TWO}", [ONE, TWO]),
+    "references to nothing": (f"<p>&#{'9' * 5000}; &#xD800; &nope;", ["\ufffd \ufffd &nope;"]),
+    "cut off in a tag": (f"<p>{ONE}" + "<a " * 100_000, [ONE]),
+    "cut off in a comment": (f"<p>{ONE}" + "<!-- <b>" * 100_000, [ONE]),
     "deep nesting": ("<div><span>" * 20_000 + ONE, [ONE]),
     "a very long page": ("<article>" + f"<p>{ONE} &amp;</p>" * 6000, [f"{ONE} &"] * 6000),
     "plain text": ("just  text", ["just text"]),
