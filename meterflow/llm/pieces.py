@@ -13,7 +13,7 @@ from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -63,9 +63,9 @@ class Vocabulary:
         character_symbols[list(characters)] = list(characters.values())
 
         # Characters that merely stand side by side in some piece are listed too, as pairs that make no piece.
-        made = {pair: size for piece in ids for pair in pairwise(piece)}
-        made |= {(piece[:cut], piece[cut:]): number for piece, number in ids.items() for cut in range(1, len(piece))}
-        made = {ids[a] * (size + 2) + ids[b]: number for (a, b), number in made.items() if a in ids and b in ids}
+        adjacent = ((*pair, size) for piece in ids for pair in pairwise(piece))
+        splits = ((piece[:cut], piece[cut:], number) for piece, number in ids.items() for cut in range(1, len(piece)))
+        made = {ids[a] * (size + 2) + ids[b]: n for a, b, n in chain(adjacent, splits) if a in ids and b in ids}
         _, ranks = np.unique([-model.get_score(number) for number in range(size)], return_inverse=True)
         pair_pieces = np.array([*made.values(), size])
 
