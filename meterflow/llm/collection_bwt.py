@@ -1,9 +1,10 @@
 """The Burrows-Wheeler transform and the common prefixes of a collection of strings, built column by column.
 
 After Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction for next-generation sequencing datasets" (2012).
-Step j inserts the suffix of length j of every string, which adds one symbol per string to the transform. No suffixes
-are ever compared: a suffix's row follows from counting symbols above the row of the suffix that is one shorter, and
-its common prefix from a minimum over the rows since the last such symbol.
+The strings are written one below another and taken a column at a time, from the last to the first. Each step inserts
+the suffixes that start in its column, which adds one symbol per string to the transform. No suffixes are ever
+compared: a suffix's row follows from counting symbols above the row of the suffix that is one shorter, and its common
+prefix from a minimum over the rows since the last such symbol.
 
 A step reads the file of the step before from start to end and writes the next, a chunk at a time. A row is two
 bytes: the symbol before the suffix, and the length of its common prefix with the row above.
@@ -37,17 +38,21 @@ def build_transform(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The transform and the common prefixes of the strings that ``offsets`` cut ``data`` into.
 
-    The first rows are the empty suffixes, in the order of the strings. The files in ``folder`` are gone afterwards.
+    The first rows are the empty suffixes, longest string first. The files in ``folder`` are gone afterwards.
     """
     lengths = np.diff(offsets)
-    count, total, path = len(lengths), 0, f"{folder}/start"
-    changes = _Changes(np.arange(count), np.zeros(count, np.uint8), np.arange(count, dtype=np.int32))
+    changes = _Changes(np.empty(0, np.int64), np.empty(0, np.uint8), np.empty(0, np.int32))
+    begun, total, path = 0, 0, f"{folder}/start"
     file_system.open_output_stream(path, compression=None).close()
-    for step in range(lengths.max(initial=0) + 1):
-        column = np.full(count, START, np.uint8)
-        column[lengths > step] = data[offsets[1:][lengths > step] - step - 1]
-        total += np.count_nonzero(lengths >= step)
-        previous, path, extender = path, f"{folder}/step-{step}", _Extender(count)
+    for place in range(lengths.max(initial=0), -1, -1):
+        # A string joins only at its own end, so short ones are not copied along while the long ones catch up.
+        joining = np.flatnonzero(lengths == place).astype(np.int32)
+        empty_suffixes = (begun + np.arange(len(joining)), np.zeros(len(joining), np.uint8), joining)
+        begun += len(joining)
+        total += begun
+        changes = _Changes(*map(np.concatenate, zip(empty_suffixes, changes._replace(rows=changes.rows + begun))))
+        column = data.take(offsets[:-1] + place - 1, mode="clip") if place else np.full(len(lengths), START, np.uint8)
+        previous, path, extender = path, f"{folder}/column-{place}", _Extender()
         with (
             file_system.open_input_stream(previous, compression=None) as source,
             file_system.open_output_stream(path, compression=None) as sink,
@@ -75,7 +80,7 @@ def window_classes(symbols: np.ndarray, prefixes: np.ndarray, lengths: np.ndarra
     longer[np.argsort(symbols, kind="stable")] = np.arange(len(lengths), len(lengths) + len(symbols), dtype=np.int32)
     firsts = offsets_of(np.maximum(lengths - width + 1, 0))
     classes = np.empty(firsts[-1], np.int32)
-    strings = rows = np.arange(len(lengths))
+    strings, rows = np.argsort(-lengths, kind="stable"), np.arange(len(lengths))
     for length in range(1, lengths.max(initial=0) + 1):
         going = lengths[strings] >= length
         strings, rows = strings[going], longer[rows[going]]
@@ -104,8 +109,7 @@ class _Extender:
     Per symbol it carries from chunk to chunk how often it has occurred, and the least common prefix since it last did.
     """
 
-    def __init__(self, strings: int):
-        self._strings = strings
+    def __init__(self):
         self._counts = np.zeros(START, np.int64)
         self._least = np.full(START, -1, np.int16)
         self._found: list[tuple[np.ndarray, ...]] = []
@@ -139,9 +143,10 @@ class _Extender:
         self._least[present] = _minima(prefixes, order[bounds[present + 1] - 1], np.full(len(present), len(records)))
 
     def changes(self) -> _Changes:
+        """What the pass has found, with rows counted from the first suffix that is not empty."""
         symbols, ranks, prefixes, strings = map(np.concatenate, zip(*self._found))
         order = np.argsort(symbols, kind="stable")
-        rows = (self._strings + offsets_of(self._counts)).take(symbols) + ranks
+        rows = offsets_of(self._counts).take(symbols) + ranks
         return _Changes(rows[order], prefixes[order], strings[order])
 
 

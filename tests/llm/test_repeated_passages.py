@@ -36,7 +36,7 @@ def test_the_transform_and_prefixes_are_those_of_the_sorted_suffixes(tmp_path_fa
     data, offsets = np.frombuffer(b"".join(strings), np.uint8), offsets_of(list(map(len, strings)))
     symbols, prefixes = collection_bwt.build_transform(data, offsets, fs.LocalFileSystem(), str(folder), chunk)
     suffixes = sorted(
-        (text[start:], number, text[start - 1] if start else collection_bwt.START)
+        (text[start:], (-len(text), number), text[start - 1] if start else collection_bwt.START)
         for number, text in enumerate(strings)
         for start in range(len(text) + 1)
     )
@@ -47,7 +47,7 @@ def test_the_transform_and_prefixes_are_those_of_the_sorted_suffixes(tmp_path_fa
 
 @pytest.mark.parametrize(
     ("width", "options"), [
-        (50, {}), (50, {"crowd": 3, "block_bytes": 30_000, "collection_bytes": 20_000}), (9, {"crowd": 8})
+        (50, {}), (50, {"crowd": 3, "block_bytes": 30_000, "collection_bytes": 20_000}), (9, {"crowd": 20})
     ]
 )
 def test_removal_equals_brute_force_however_the_work_is_split(spark, width, options):
