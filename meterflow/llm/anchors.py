@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from meterflow.llm.arrays import GOLDEN, binary_array, offsets_of, ranges, run_starts, scramble, unpack_binary
+from meterflow.llm.arrays import GOLDEN, binary_array, ranges, run_starts, scramble, unpack_binary
 
 REQUESTS = "bucket long, block long, tags binary, zones binary, counts binary"
 REPLIES = "block long, bucket long, tags binary, homes binary"
@@ -21,6 +21,7 @@ FRAGMENTS = "home long, text binary, doc long, block long, start long"
 
 # The home of an anchor that occurs too often for one task.
 CROWDED = -1
+_OWN_HOME = 1 << 62
 
 _ZONE_BYTES = 2048
 _FRAGMENT_WINDOWS = 64
@@ -60,6 +61,7 @@ def request_homes(block: pa.Table, width: int, buckets: int) -> pa.Table:
 def assign_homes(requests: pa.Table, crowd: int) -> pa.Table:
     """For each block, the homes of those of its anchors in a bucket that occur more than once.
 
+    A zone has some hundred anchors. So that it stays about as small as a ``crowd``, a busy one is its own home.
     Anchors whose tags collide share a home, which costs a little work and changes no result.
     """
     tags, offsets = unpack_binary(requests["tags"], np.uint32)
@@ -71,6 +73,8 @@ def assign_homes(requests: pa.Table, crowd: int) -> pa.Table:
     totals, homes = np.empty(len(tags), np.int64), np.empty(len(tags), np.int64)
     totals[order] = np.repeat(np.add.reduceat(counts[order], firsts, dtype=np.int64), holders)
     homes[order] = np.repeat(np.minimum.reduceat(places[order], firsts), holders)
+    busy = totals**2 > crowd
+    homes[busy] = _OWN_HOME | requests["bucket"][0].as_py() << 32 | tags[busy].astype(np.int64)
     homes[totals > crowd] = CROWDED
     shared = np.flatnonzero(totals > 1)
     cuts = np.searchsorted(shared, offsets)

@@ -4,14 +4,16 @@ One suffix array over a whole corpus would have to be built in one place. Instea
 
 1. Documents are dealt to blocks, once. ``anchors`` cuts out the fragments that can repeat and gives each a home, such
    that equal windows always have the same home.
-2. Equal fragments are reduced to one. Those of a crowded anchor are dealt anew window by window, so no home is large.
+2. Fragments are sent to their homes, where equal ones become one string. Those of a crowded anchor are instead reduced
+   across the cluster and dealt anew window by window, so no home is large.
 3. Homes are packed into collections, and ``collection_bwt`` sorts the suffixes of each through sequential files in
    the shared folder. The common prefixes give, for every window, the earliest document that has it.
 4. The windows that an earlier document has go back to their blocks and are cut out.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -23,13 +25,13 @@ from pyspark.sql import functions as F
 
 from meterflow import settings, storage
 from meterflow.llm import anchors, collection_bwt
-from meterflow.llm.arrays import binary_array, list_array, offsets_of, run_starts, unpack_binary
+from meterflow.llm.arrays import binary_array, list_array, offsets_of, ranges, run_starts, unpack_binary
 from meterflow.llm.columns import id_order, text_of
 
 _ROW_BYTES = 64
 _DIGEST = ["digest", "check"]
 # A fragment has at most 64 windows, so ``windows`` has a bit for each.
-_FINDINGS = "digest long, check int, windows long, earliest long"
+_FINDINGS = "windows long, earliest long"
 _RESULT = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -38,8 +40,8 @@ def remove_repeated_passages(
     *,
     min_bytes: int = 50,
     block_bytes: int = 8 << 20,
-    collection_bytes: int = 2 << 20,
-    crowd: int = 4096,
+    collection_bytes: int = 4 << 20,
+    crowd: int = 60_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -78,12 +80,7 @@ def remove_repeated_passages(
     fragments = answered.applyInArrow(
         lambda block, homes: anchors.cut_fragments(_in_order(block), homes, min_bytes, count), anchors.FRAGMENTS
     )
-    repeats = (
-        fragments.select(*_digest("text"), "doc", "block", "start")
-        .join(_findings(fragments, min_bytes, collection_bytes, tasks), _DIGEST)
-        .where("earliest < doc")
-        .select("block", "start", "windows")
-    )
+    repeats = _repeats(fragments, min_bytes, collection_bytes, tasks)
     judged = by_block().cogroup(repeats.groupBy("block"))
     cut = judged.applyInArrow(lambda block, found: _cut(block, found, min_bytes), _RESULT)
     return cut.withColumnRenamed("id", id_col)
@@ -99,40 +96,53 @@ def _digest(text: str) -> list[Column]:
     return [F.xxhash64(text).alias("digest"), F.hash(text).alias("check")]
 
 
-def _findings(fragments: DataFrame, width: int, collection_bytes: int, tasks: int) -> DataFrame:
-    """For each distinct fragment, its windows that several documents have, by the earliest of those."""
+def _repeats(fragments: DataFrame, width: int, collection_bytes: int, tasks: int) -> DataFrame:
+    """The ``windows`` that an earlier document has, of the fragments at each ``block`` and ``start``."""
     scratch = storage.task_uri(fragments.sparkSession, storage.shared_folder(fragments.sparkSession))
+    sort_suffixes = partial(_sort_suffixes, width=width, collection_bytes=collection_bytes, scratch=scratch)
+    anywhere = F.when(F.col("home") == anchors.CROWDED, F.xxhash64("block", "start"))
+    dealt = fragments.repartition(tasks, F.coalesce(anywhere, "home"))
+    # Spark would push a filter of its own below the shuffle, and then cut and shuffle the fragments once per use.
+    crowded = dealt.mapInArrow(lambda batches: (batch.filter(_is_crowded(batch)) for batch in batches), dealt.schema)
+    found = (sort_suffixes(dealt), _by_single_windows(crowded, width, tasks, sort_suffixes))
+    return DataFrame.union(*(rows.where("earliest < doc").select("block", "start", "windows") for rows in found))
 
-    def sort_suffixes(strings: DataFrame) -> DataFrame:
-        by_home = strings.repartition(tasks, "home").sortWithinPartitions("home").select("*", *_digest("text"))
-        return by_home.mapInArrow(
-            lambda batches: (_earliest(part, width, scratch) for part in _collections(batches, collection_bytes)),
-            _FINDINGS,
-        )
 
-    # A text has one home. As an aggregate it is no filter to push down, so all uses below share one shuffle.
-    distinct = fragments.groupBy("text").agg(
-        F.min("home").alias("home"), F.min("doc").alias("first"), F.max("doc").alias("last")
-    )
-    is_crowded = F.col("home") == anchors.CROWDED
+def _is_crowded(fragments: pa.RecordBatch) -> np.ndarray:
+    return fragments["home"].to_numpy() == anchors.CROWDED
+
+
+def _sort_suffixes(dealt: DataFrame, width: int, collection_bytes: int, scratch: str) -> DataFrame:
+    """Rows partitioned by ``home``, with their ``text`` replaced by its findings. Crowded ones are left out."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for collection in _collections((batch.filter(~_is_crowded(batch)) for batch in batches), collection_bytes):
+            yield from _findings(collection, width, scratch).to_batches()
+
+    carried = dealt.drop("home", "text").schema.toNullable().toDDL()
+    return dealt.sortWithinPartitions("home").mapInArrow(find, f"{carried}, {_FINDINGS}")
+
+
+def _by_single_windows(
+    fragments: DataFrame, width: int, tasks: int, sort_suffixes: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The findings of fragments that too many documents have. Copies are reduced on the map side at every step."""
     windows = (
-        distinct.where(is_crowded)
+        fragments.groupBy("text")
+        .agg(F.min("doc").alias("doc"))
         .withColumn("skip", F.explode(F.sequence(F.lit(0), F.length("text") - width)))
         .withColumn("window", F.substring("text", F.col("skip") + 1, width))
     )
-    distinct_windows = windows.groupBy(F.col("window").alias("text")).agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    of_windows = sort_suffixes(distinct_windows.withColumn("home", F.xxhash64("text"))).drop("windows")
-    of_crowded = (
-        windows.select(*_digest("window"), F.struct(*_digest("text")).alias("fragment"), "skip", "first", "last")
-        .join(of_windows, _DIGEST)
-        .where("earliest < last")
-        .selectExpr("fragment.*", "skip", "least(earliest, first) AS earliest")
+    distinct = windows.groupBy(F.col("window").alias("text")).agg(F.min("doc").alias("doc"))
+    homed = distinct.withColumn("home", F.shiftrightunsigned(F.xxhash64("text"), 1)).repartition(tasks, "home")
+    by_fragment = (
+        windows.select(*_digest("window"), F.struct(*_digest("text")).alias("fragment"), "skip", "doc")
+        .join(sort_suffixes(homed.select("*", *_digest("text"))).select(*_DIGEST, "earliest"), _DIGEST)
+        .selectExpr("fragment.*", "skip", "least(earliest, doc) AS earliest")
         .groupBy(*_DIGEST, "earliest")
         .agg(F.expr("bit_or(shiftleft(1L, skip)) AS windows"))
     )
-    return sort_suffixes(distinct.where(~is_crowded)).unionByName(of_crowded)
+    return fragments.select(*_digest("text"), "doc", "block", "start").join(by_fragment, _DIGEST)
 
 
 def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -149,9 +159,8 @@ def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Ta
         yield rest
 
 
-def _earliest(collection: pa.Table, width: int, scratch: str) -> pa.RecordBatch:
-    """The findings of one collection. Every attempt at it works in a new folder, and removes that afterwards."""
-    data, offsets = unpack_binary(collection["text"])
+def _window_classes(data: np.ndarray, offsets: np.ndarray, width: int, scratch: str) -> np.ndarray:
+    """Sort the suffixes of some strings. Every attempt works in a new folder, and removes that afterwards."""
     file_system, shared = fs.FileSystem.from_uri(scratch)
     folder = f"{shared}/meterflow-suffixes-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
@@ -159,20 +168,32 @@ def _earliest(collection: pa.Table, width: int, scratch: str) -> pa.RecordBatch:
         transform = collection_bwt.build_transform(data, offsets, file_system, folder)
     finally:
         file_system.delete_dir(folder)
-    classes = collection_bwt.window_classes(*transform, np.diff(offsets), width)
+    return collection_bwt.window_classes(*transform, np.diff(offsets), width)
+
+
+def _findings(collection: pa.Table, width: int, scratch: str) -> pa.Table:
+    """Each row of a collection once for every run of its ``windows`` that has the same ``earliest`` document."""
+    encoded = collection["text"].combine_chunks().dictionary_encode()
+    string_of_row, (data, offsets) = encoded.indices.to_numpy(), unpack_binary(encoded.dictionary)
+    classes, counts = _window_classes(data, offsets, width, scratch), np.diff(offsets) - width + 1
+    first_docs = _least_by(string_of_row, collection["doc"].to_numpy())
+    earliest = _least_by(classes, np.repeat(first_docs, counts))[classes]
 
-    counts = np.diff(offsets) - width + 1
-    by_class = np.full(classes.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(by_class, classes, np.repeat(collection["first"].to_numpy(), counts))
-    earliest, bounds = by_class[classes], offsets_of(counts)
+    bounds = offsets_of(counts)
     cuts = np.union1d(run_starts(earliest), bounds)
-    starts, strings = cuts[:-1], np.searchsorted(bounds, cuts[:-1], "right") - 1
-    skipped, counts = (starts - bounds[strings]).astype(np.uint64), np.diff(cuts).astype(np.uint64)
-    runs = {name: collection[name].to_numpy()[strings] for name in _DIGEST} | {
-        "windows": (~np.uint64(0) >> (64 - counts) << skipped).view(np.int64),
-        "earliest": earliest[starts],
-    }
-    return pa.record_batch(runs).filter(earliest[starts] < collection["last"].to_numpy()[strings])
+    first_runs = np.searchsorted(cuts, bounds)
+    skipped = cuts[:-1] - np.repeat(bounds[:-1], np.diff(first_runs))
+    windows = (~np.uint64(0) >> (64 - np.diff(cuts)).astype(np.uint64) << skipped.astype(np.uint64)).view(np.int64)
+    run_counts = np.diff(first_runs)[string_of_row]
+    runs = ranges(first_runs[string_of_row], run_counts)
+    rows = collection.drop_columns(["home", "text"]).take(np.repeat(np.arange(collection.num_rows), run_counts))
+    return rows.append_column("windows", [windows[runs]]).append_column("earliest", [earliest[cuts[runs]]])
+
+
+def _least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    least = np.full(groups.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, values)
+    return least
 
 
 def _window_runs(repeats: pa.Table) -> tuple[np.ndarray, np.ndarray]:
