@@ -5,8 +5,9 @@ their expected copies are summed along the line from a random offset, and a docu
 number that the sum passes on it. The line runs from long documents to short ones, so rounding one up is made good
 by rounding down another of nearly its size.
 
-No task sees a whole source. The line is cut into cells of bounded size, the sums before each cell come from an
-aggregate, and only the sums within a cell from a window.
+No task sees a whole source. The line is cut into classes of like sizes, and those by a hash into cells. The sums
+before each cell come from an aggregate, and only the sums within a cell from a window over rows. Both the rows of a
+cell and the cells of a class grow as the square root of the class: ten billion documents make cells of 800,000.
 """
 
 from collections.abc import Sequence
@@ -24,6 +25,7 @@ _SUMMED_COPIES = "decimal(32,12)"
 _OFFSET_STEPS = 10**9
 
 _CLASSES_PER_DOUBLING = 8
+_UNSPLIT_ROWS = 64
 _CLASS = ["source_key", "size_class"]
 _CELL = [*_CLASS, "part"]
 
@@ -55,8 +57,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
 
     ``weights`` has a ``source`` and a ``weight``. The sources share ``total_share`` times all words by weight. No
     target exceeds ``max_repeats`` times its source, and the excess goes to the other sources. The same ``seed`` gives
-    the same mix. ``cell_rows`` bounds the rows that are summed in one place; a source that needs no split misses its
-    target by less than its longest document. ``id_col``, ``text_col`` and ``source_col`` name the columns.
+    the same mix. A source misses its target by about its longest document at most. ``id_col``, ``text_col`` and
+    ``source_col`` name the columns.
 
     Null is a source like any other, and a source without a positive weight gives nothing. A null or blank text has
     size 0 and is never taken. Rows with a null id and repeated rows each count as a document. Equal sizes are
@@ -74,7 +76,6 @@ def _with_copies(
     total_share: float = 1.0,
     max_repeats: float = 2.0,
     seed: int = 0,
-    cell_rows: int = 50_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -89,7 +90,7 @@ def _with_copies(
     ).withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING))
     sizes = checkpoint_table(sized.drop("payload"))
 
-    classes = sizes.groupBy(*_CLASS).agg(F.ceil(F.count("*") / cell_rows).alias("parts"))
+    classes = sizes.groupBy(*_CLASS).agg(F.ceil(F.sqrt(F.count("*") / _UNSPLIT_ROWS)).alias("parts"))
     targets = _targets(sizes, weights, total_share, max_repeats)
     classes = checkpoint_table(classes.join(targets, "source_key"))
 
