@@ -2,12 +2,14 @@
 
 1. Lines are normalised, and equal ones are reduced to their first occurrence, on the map side first.
 2. Each distinct line gets a SimHash, which is cut into pigeonhole blocks. Lines that share a block are candidates.
-   The longer a line, the less a changed word moves its signature; digits do not count in lines with few of them.
+   The longer a line, the less a changed word moves its signature; in short lines, a few digits do not count.
 3. Candidates are verified by edit similarity: first against one pivot per bucket, and then only those pairs that
    are still not connected. A large group of near copies therefore costs about its size, and no bucket is capped.
 4. Of each connected group of lines, the first occurrence stays.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,12 @@ _STRETCH = rf"\G((?: ?+(?:[a-z]++|[{_CONTENT}]))*+)[^{_CONTENT}]+"
 
 _DOCUMENT = ["doc", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_PIECE_WORDS = 100
+_SHORT_BYTES = 250
+
+# Lines are compared in pieces: up to a length between long words that both have, and beyond it in fixed passages.
+_LANDMARK_LETTERS = 7
+_LONGEST_BY_LANDMARKS = 20_000
+_PASSAGE_WORDS = 100
 
 
 def normalise(line: Column) -> Column:
@@ -96,9 +103,9 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
         .agg(F.min("at").alias("at"))
         .select(*identity, "at.*")
         .where(F.col("line") != "")
-        .withColumn("wording", F.regexp_replace("line", r"\G([^0-9]*+)[0-9]+", "$1"))
+        .withColumn("wording", F.when(F.octet_length("line") <= _SHORT_BYTES, F.regexp_replace("line", "[0-9]+", "")))
     )
-    # Lines that differ only in a date or a counter are then always candidates, but rows of figures are not.
+    # Short lines that differ only in a date or a counter are then always candidates, but rows of figures are not.
     voting = firsts.withColumn("line", F.expr("if(5 * length(wording) >= 4 * length(line), wording, line)"))
     return simhash.signatures(voting, [*identity, *_PLACE], "line").drop("check")
 
@@ -151,12 +158,12 @@ def _line_groups(members: DataFrame, texts: DataFrame, min_similarity: float, ti
 def are_alike(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether two normalised lines have the edit similarity, exactly.
 
-    The edit distance takes quadratic time. Editing word by word, or passage by passage, can only take more edits, so
-    those cheap sums settle most near copies first.
+    The edit distance takes quadratic time. Editing the lines piece by piece can only take more edits, wherever they
+    are cut, so such cheap sums settle most near copies first.
     """
     edits = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
 
-    def edits_by_piece(pieces) -> Column:
+    def edits_by_piece(pieces: Callable[[Column], Column]) -> Column:
         def distance(left: Column, right: Column) -> Column:
             unmatched = F.length(F.coalesce(left, right)) + 1
             return F.when(left == right, 0).otherwise(F.coalesce(F.levenshtein(left, right), unmatched))
@@ -166,13 +173,18 @@ def are_alike(one: Column, other: Column, min_similarity: float) -> Column:
     def words(line: Column) -> Column:
         return F.split(line, " ")
 
+    def between_landmarks(line: Column) -> Column:
+        shared = F.filter(F.array_intersect(words(one), words(other)), lambda word: F.length(word) >= _LANDMARK_LETTERS)
+        return F.split(line, F.concat(F.lit(" (?=(?:"), F.array_join(shared, "|"), F.lit(") )")))
+
     def passages(line: Column) -> Column:
-        return F.regexp_extract_all(line, F.lit(f"[^ ]++(?: [^ ]++){{0,{_PIECE_WORDS - 1}}}"), 0)
+        return F.regexp_extract_all(line, F.lit(f"[^ ]++(?: [^ ]++){{0,{_PASSAGE_WORDS - 1}}}"), 0)
 
+    is_long = F.length(one) > _LONGEST_BY_LANDMARKS
     return (
         F.when(F.abs(F.length(one) - F.length(other)) > edits, False)
         .when(edits_by_piece(words) <= edits, True)
-        .when((F.size(words(one)) > 2 * _PIECE_WORDS) & (edits_by_piece(passages) <= edits), True)
+        .when(F.when(is_long, edits_by_piece(passages)).otherwise(edits_by_piece(between_landmarks)) <= edits, True)
         .otherwise(F.call_function("levenshtein", one, other, edits) >= 0)
     )
 

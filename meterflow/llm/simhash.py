@@ -33,19 +33,21 @@ def signatures(lines: DataFrame, keys: Sequence[str], text_col: str) -> DataFram
     Nothing is shuffled if ``lines`` is partitioned by some of the keys.
     """
     mask = (1 << _FEATURE_BITS) - 1
-    features = F.expr(
-        f"if(run = 1, transform(words, word -> hash(word) & {mask}),"
-        f" transform(words, (word, place) -> hash(slice(words, place + 1, run)) & {mask}))"
-    )
-    run = f"int(least(1 + octet_length({text_col}) div {_BYTES_PER_RUN_WORD}, {_LONGEST_RUN})) AS run"
+    split = F.split(text_col, " ")
+    run = F.least(1 + F.floor(F.octet_length(text_col) / _BYTES_PER_RUN_WORD), F.lit(_LONGEST_RUN)).cast("int")
+
+    def of_runs(line: Column) -> Column:
+        return F.transform(line, lambda _, place: F.hash(F.slice(line, place + 1, run)).bitwiseAND(mask))
+
+    of_words = F.transform(split, lambda word: F.hash(word).bitwiseAND(mask))
+    features = F.when(run == 1, of_words).otherwise(F.flatten(F.transform(F.array(split), of_runs)))
     words = [f"word_{number}" for number in range(_WORDS_PER_ROW)]
     picked = (f"get(features, first + {number}) AS {word}" for number, word in enumerate(words))
     hashed = (f"if({word} IS NULL, 0L, xxhash64(part, {word})) AS {word}" for word in words)
     counted = (" + ".join(f"(shiftright({word}, {s}) & {_SMALL_COUNTERS}L)" for word in words) for s in range(3))
     # An outer explode keeps the optimizer from working out the features a second time, to test them for being empty.
     votes = (
-        lines.selectExpr(*keys, f"split({text_col}, ' ') AS words", run)
-        .select(*keys, F.array_distinct(features).alias("features"))
+        lines.select(*keys, F.array_distinct(features).alias("features"))
         .selectExpr("*", f"explode_outer(sequence(0, size(features) - 1, {_WORDS_PER_ROW})) AS first")
         .selectExpr(*keys, "size(features) AS voters", *picked)
         .selectExpr("*", f"explode(sequence(0, {len(SIGNATURE) - 1})) AS part")

@@ -78,7 +78,7 @@ def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
         (6, "Twice the same row"),
         (6, "Twice the same row"),
         (7, long),
-        (8, f"{reworded(long, 0, 2)}\nThe end"),
+        (8, f"Inserted {reworded(long, 0, 2)}\nThe end"),
         (9, "Copyright 2023 by the publisher\nCopyright 2024 by the publisher\n10 20\n10 30"),
     ]
     docs = with_clashes(table(spark, rows)).withColumn("gone", F.lit("replaced"))
