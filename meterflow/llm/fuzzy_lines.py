@@ -4,8 +4,10 @@
 2. Each distinct line gets a SimHash, which is cut into pigeonhole blocks. Lines that share a block are candidates.
    The longer a line, the less a changed word moves its signature; in short lines, a few digits do not count.
 3. Candidates are verified by edit similarity: first against one pivot per bucket, and then only those pairs that
-   are still not connected. A large group of near copies therefore costs about its size, and no bucket is capped.
-4. Of each connected group of lines, the first occurrence stays.
+   are still not connected. That joins close copies with about one verification each, and no bucket is capped.
+4. Signatures miss many like lines, so all pairs that are still not connected are verified too, unless a lower bound
+   on their edit distance rules them out. The result is that of comparing every line with every other.
+5. Of each connected group of lines, the first occurrence stays.
 """
 
 from collections.abc import Callable
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import simhash
 from meterflow.llm.columns import id_order, text_of
-from meterflow.llm.components import connected_components, join_components
+from meterflow.llm.components import connected_components, join_components, with_components
+from meterflow.llm.edit_candidates import allowed_edits, candidate_pairs
 from meterflow.llm.tiles import TILE, open_tiles
 from meterflow.operators.joins import join_lookup
 from meterflow.storage import checkpoint_table
@@ -27,6 +30,7 @@ _STRETCH = rf"\G((?: ?+(?:[a-z]++|[{_CONTENT}]))*+)[^{_CONTENT}]+"
 _DOCUMENT = ["doc", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _SHORT_BYTES = 250
+_WEIGHT_PER_TILE_ROW = 2400
 
 # Lines are compared in pieces: up to a length between long words that both have, and beyond it in fixed passages.
 _LANDMARK_LETTERS = 7
@@ -52,11 +56,10 @@ def dedup_lines(
 ) -> DataFrame:
     """``docs`` with only the first occurrence, by id and then by position, of every group of like lines.
 
-    Two normalised lines are linked if their 252-bit signatures agree in one of ``blocks`` blocks, as they must if
-    they differ in fewer bits than that, and if one minus their edit distance over the longer length is at least
-    ``min_similarity``. More blocks find more distant lines. Blocks should have more bits than the logarithm of the
-    number of distinct lines, so take 7 beyond a billion and 6 beyond thirty billion. ``tile_rows`` does not change
-    the result.
+    Two normalised lines are linked if one minus their edit distance over the longer length is at least
+    ``min_similarity``. No link is missed, at a cost that grows with the square of the number of distinct lines of like
+    length. Neither ``tile_rows`` nor ``blocks`` changes the result. Lines whose 252-bit signatures agree in one of
+    ``blocks`` blocks are merely tried first; a block should have more bits than the logarithm of the number of lines.
 
     ``removed_col`` gets the number of lines removed and replaces a column of that name. With ``drop_emptied``, a
     document that loses every line with content goes. All other rows and columns stay.
@@ -75,7 +78,9 @@ def dedup_lines(
     )
     lines = checkpoint_table(_distinct_lines(rows))
     members = checkpoint_table(_bucket_members(lines, blocks))
-    groups = _line_groups(members, checkpoint_table(_member_texts(rows, lines, members)), min_similarity, tile_rows)
+    texts = checkpoint_table(_line_texts(rows, lines))
+    groups = _line_groups(members, texts, min_similarity, tile_rows)
+    groups = _completed_groups(groups, texts, min_similarity, tile_rows)
 
     grouped = join_lookup(lines.select("node", *_PLACE), groups, ["node"], "left")
     firsts = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct(*_PLACE)).alias("place"))
@@ -117,12 +122,10 @@ def _bucket_members(lines: DataFrame, blocks: int) -> DataFrame:
     return join_lookup(keyed, shared, ["group"], "left_semi")
 
 
-def _member_texts(rows: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The normalised ``line`` of each candidate ``node``, read again from its document."""
+def _line_texts(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The normalised ``line`` of each ``node``, read again from its document."""
     wanted = checkpoint_table(
-        join_lookup(lines, members.select("node"), ["node"], "left_semi")
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
+        lines.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     )
     picked = F.transform("wanted", lambda at: F.struct(at["node"], F.col("lines")[at["line_no"]]))
     # Exploding a one-element array splits a text once; a plain column would be inlined and split once per line.
@@ -136,7 +139,8 @@ def _member_texts(rows: DataFrame, lines: DataFrame, members: DataFrame) -> Data
 
 
 def _line_groups(members: DataFrame, texts: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
-    """The connected components of the candidates that are alike."""
+    """The connected components of the lines that share a bucket and are alike."""
+    texts = checkpoint_table(join_lookup(texts, members.select("node"), ["node"], "left_semi"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         for side in ("one", "other"):
@@ -155,13 +159,29 @@ def _line_groups(members: DataFrame, texts: DataFrame, min_similarity: float, ti
     return join_components(groups, verified(pairs.drop(*TILE).distinct()))
 
 
+def _completed_groups(groups: DataFrame, texts: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
+    """The connected components of all lines that are alike, given ``groups`` that are known to be connected."""
+    lines = with_components(texts, groups)
+    pairs = checkpoint_table(candidate_pairs(lines, min_similarity, tile_rows * _WEIGHT_PER_TILE_ROW))
+    # Pairs are few bytes and much work, so their size must not decide the number of tasks.
+    pairs = pairs.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "one", "other")
+    for side in ("one", "other"):
+        pairs = join_lookup(pairs, texts.toDF(side, f"{side}_line"), [side])
+    one, other = F.col("one_line"), F.col("other_line")
+    # Most of these pairs are unlike, which sums by piece cannot show. They pay only where the distance is dearest.
+    alike = F.when(F.length(one) > _LONGEST_BY_LANDMARKS, are_alike(one, other, min_similarity)).otherwise(
+        F.call_function("levenshtein", one, other, allowed_edits(F.length(one), min_similarity)) >= 0
+    )
+    return join_components(groups, pairs.where(alike))
+
+
 def are_alike(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether two normalised lines have the edit similarity, exactly.
 
     The edit distance takes quadratic time. Editing the lines piece by piece can only take more edits, wherever they
     are cut, so such cheap sums settle most near copies first.
     """
-    edits = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
+    edits = allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
 
     def edits_by_piece(pieces: Callable[[Column], Column]) -> Column:
         def distance(left: Column, right: Column) -> Column:

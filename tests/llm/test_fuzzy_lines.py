@@ -1,6 +1,7 @@
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.llm import simhash
@@ -29,6 +30,10 @@ def signature_bits(spark, lines: list[str]) -> np.ndarray:
     return np.array([np.mean([votes[word] for word in set(line.split())], axis=0) > 0.5 for line in lines])
 
 
+def kept_lines(spark, lines: list[str], **options) -> set[int]:
+    return {row.doc_id for row in dedup_lines(table(spark, enumerate(lines)), drop_emptied=True, **options).collect()}
+
+
 def test_normalising_keeps_only_lower_case_letters_digits_and_single_spaces(spark):
     lines = table(spark, [("  Héllo,   WORLD -- 42!\r",), ("*** ",), ("a_b\tc",)], "line string")
     assert [row[0] for row in lines.select(normalise(F.col("line"))).collect()] == ["héllo world 42", "", "a b c"]
@@ -56,9 +61,7 @@ def test_kept_lines_equal_brute_force_when_large_buckets_are_split(strained_spar
     shuffled = [" ".join(np.random.default_rng(n).permutation(bases[0].split())) for n in range(3)]
     lines = [reworded(bases[n % 2], n, 1 + n % 3) for n in range(70)] + bases * 5
     lines += shuffled + [reworded(line, n, 1) for line in shuffled for n in range(3)] + words("lone", 8)
-    blocks = signature_bits(strained_spark, lines).reshape(len(lines), 12, 21)
-    candidates = (pair for pair in combinations(range(len(lines)), 2) if np.equal(*blocks[[*pair]]).all(1).any())
-    links = [(a, b) for a, b in candidates if alike(lines[a], lines[b], 93)]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if alike(lines[a], lines[b], 93)]
     firsts = set(smallest_reachable(range(len(lines)), links).values())
 
     docs = table(strained_spark, [(n, "\n".join(lines[n : n + 4])) for n in range(0, len(lines), 4)])
@@ -67,6 +70,24 @@ def test_kept_lines_equal_brute_force_when_large_buckets_are_split(strained_spar
     assert 12 < len(firsts) < 70
 
 
+@pytest.mark.parametrize(("percent", "options"), [(80, {}), (55, {"min_similarity": 0.55, "tile_rows": 2})])
+def test_kept_lines_equal_those_of_comparing_all_pairs(spark, percent, options):
+    # The corrupted lines are made up: evenly spread edits, just within the similarity and just beyond it.
+    lines = []
+    for count, edit, extra in product((1, 2, 3, 8, 25), ("𐐨", "", "{}ß"), (0, 1)):
+        base = " ".join(words((count, edit, extra), count))
+        edits = len(base) * (100 - percent) // (percent if "{}" in edit else 100) + extra
+        places = {number * len(base) // edits for number in range(edits)}
+        lines += [base, "".join(edit.format(letter) if at in places else letter for at, letter in enumerate(base))]
+    for seed in range(5):
+        base = " ".join(words(("reworded", seed), 20))
+        lines += [base, reworded(base, seed, 3), base[len(base) * (100 - percent) // 100 :]]
+    lines = [" ".join(line.split()) for line in lines]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if alike(lines[a], lines[b], percent)]
+    assert len(links) > 20
+    assert kept_lines(spark, lines, **options) == set(smallest_reachable(range(len(lines)), links).values())
+
+
 def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
     long, own = prose("long", 30_000), prose("own", 9)
     rows = [
@@ -79,7 +100,7 @@ def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
         (6, "Twice the same row"),
         (7, long),
         (8, f"Inserted {reworded(long, 0, 2)}\nThe end"),
-        (9, "Copyright 2023 by the publisher\nCopyright 2024 by the publisher\n10 20\n10 30"),
+        (9, "Copyright 2023 by the publisher\nCopyright 2024 by the publisher\n10 20\n10 30\n10 45"),
     ]
     docs = with_clashes(table(spark, rows)).withColumn("gone", F.lit("replaced"))
     found = dedup_lines(docs, drop_emptied=True, removed_col="gone").collect()
@@ -91,7 +112,7 @@ def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
         (6, "Twice the same row", 0),
         (7, long, 0),
         (8, "The end", 1),
-        (9, "Copyright 2023 by the publisher\n10 20\n10 30", 1),
+        (9, "Copyright 2023 by the publisher\n10 20\n10 45", 2),
         (99, "Only here", 1),
     ]
     assert all(map(has_clashes, found))
