@@ -23,6 +23,7 @@ _SMALL_COUNTERS = int("001" * _COUNTER_BITS, 2)
 BITS = len(SIGNATURE) * _PART_BITS
 
 # Unrelated long lines can have much the same words, and are the dearest to verify, so they vote with runs of words.
+# Like lines with runs of different widths get unrelated signatures, so a signature must never rule a pair out.
 _BYTES_PER_RUN_WORD = 4000
 _LONGEST_RUN = 8
 

@@ -125,5 +125,15 @@ def test_huge_lines_of_the_same_few_words_in_another_order_are_not_candidates(sp
     assert set(one).isdisjoint(other)
 
 
+def test_long_near_copies_go_whatever_their_size(spark):
+    lines = []
+    for size in (4000, 8000, 28_000):
+        below = " ".join(words(size, size // 5)).replace("é", "e")[: size - 2].strip()
+        lines += [below, f"inserted {below}"]
+    long = " ".join(words("edited", 1400))
+    lines += [long, reworded(long, 0, 140), " ".join(reversed(long.split()))]
+    assert kept_lines(spark, lines) == {0, 2, 4, 6, 8}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(table(spark, [])).collect() == []
