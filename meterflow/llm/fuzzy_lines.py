@@ -2,7 +2,7 @@
 
 1. Lines are normalised, and equal ones are reduced to their first occurrence, on the map side first.
 2. Each distinct line gets a SimHash, which is cut into pigeonhole blocks. Lines that share a block are candidates.
-   The longer a line, the less a changed word moves its signature; in short lines, a few digits do not count.
+   The longer a line, the less a changed word moves its signature; digits do not count in lines with few of them.
 3. Candidates are verified by edit similarity: first against one pivot per bucket, and then only those pairs that
    are still not connected. That joins close copies with about one verification each, and no bucket is capped.
 4. Signatures miss many like lines, so all pairs that are still not connected are verified too, unless a lower bound
@@ -29,7 +29,6 @@ _STRETCH = rf"\G((?: ?+(?:[a-z]++|[{_CONTENT}]))*+)[^{_CONTENT}]+"
 
 _DOCUMENT = ["doc", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_SHORT_BYTES = 250
 _WEIGHT_PER_TILE_ROW = 2400
 
 # Lines are compared in pieces: up to a length between long words that both have, and beyond it in fixed passages.
@@ -108,9 +107,9 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
         .agg(F.min("at").alias("at"))
         .select(*identity, "at.*")
         .where(F.col("line") != "")
-        .withColumn("wording", F.when(F.octet_length("line") <= _SHORT_BYTES, F.regexp_replace("line", "[0-9]+", "")))
+        .withColumn("wording", F.regexp_replace("line", r"\G([^0-9]*+)[0-9]+", "$1"))
     )
-    # Short lines that differ only in a date or a counter are then always candidates, but rows of figures are not.
+    # Lines that differ only in a date or a counter then share their signature, but rows of figures do not.
     voting = firsts.withColumn("line", F.expr("if(5 * length(wording) >= 4 * length(line), wording, line)"))
     return simhash.signatures(voting, [*identity, *_PLACE], "line").drop("check")
 

@@ -135,5 +135,12 @@ def test_long_near_copies_go_whatever_their_size(spark):
     assert kept_lines(spark, lines) == {0, 2, 4, 6, 8}
 
 
+def test_lines_that_differ_only_in_numbers_go_at_every_length(spark):
+    notices = [" ".join(words(("notice", count), count)) for count in (50, 55, 60, 65, 70)]
+    notices.append(" ".join(words("around 250 bytes", 60)).replace("é", "e")[:232].strip())
+    lines = [f"{notice} on {d} at {h} no {n}" for notice in notices for d, h, n in ((1, 2, 3), (28, 17, 90210))]
+    assert kept_lines(spark, lines) == set(range(0, len(lines), 2))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(table(spark, [])).collect() == []
