@@ -1,13 +1,16 @@
 """More input makes more tasks instead of larger ones, and rows that need no shuffle get none."""
 
+import gzip
 import re
 from datetime import date
 
 import pytest
 
 from meterflow import settings
-from meterflow.plans import learning
+from meterflow.plans import learning, reports, totals
 from tests.building import card, hours_of, meter, reading, write_tables
+from tests.comparing import assert_matches_sql
+from tests.stated_jobs import STATED
 from tests.test_hot_keys import plans_run_by
 
 DAY = date(2023, 5, 8)
@@ -44,3 +47,26 @@ def fixed_task_counts(plans: list[str], first_key: str) -> set[int]:
 @pytest.mark.parametrize("job", METER_JOBS)
 def test_meters_are_gathered_in_as_many_tasks_as_their_hours_need(small_tasks, fleet_dir, job):
     assert len(METERS) in fixed_task_counts(plans_run_by(lambda: job(small_tasks, fleet_dir)), "meter_id")
+
+
+def test_a_long_hourly_report_is_compressed_and_sorted_in_pieces(spark, fleet_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.TASK_ROWS, "12")
+    session.conf.set(settings.PLAIN_CSV_ROWS, "100")
+    written = reports.write_hourly_csv(session, fleet_dir, output_dir=tmp_path)
+    assert_matches_sql(written, STATED[reports.write_hourly_csv], fleet_dir)
+    parts = [gzip.decompress(part.read_bytes()) for part in sorted((tmp_path / "hourly").glob("part-*"))]
+    assert len(parts) == 8
+    meter_ids = [int(line.partition(b",")[0]) for part in parts for line in part.splitlines()[1:]]
+    assert meter_ids == [meter_id for meter_id in METERS for _ in range(24)]
+
+
+def test_readings_are_priced_without_a_shuffle_while_their_meters_fit_a_broadcast(spark, tmp_path):
+    hours = hours_of(date(2023, 3, 20), 30)
+    readings = [reading(meter_id, ts) for meter_id in (1, 2, 3) for ts in hours[meter_id:] + hours[-meter_id:]]
+    data_dir = write_tables(tmp_path, readings=readings, meters=[meter(1), meter(2)], tariffs=[card()])
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES, "2000")
+    priced = totals.price_readings(session, data_dir)
+    assert "_salt" not in "".join(plans_run_by(lambda: priced))
+    assert_matches_sql(priced, STATED[totals.price_readings], data_dir)
