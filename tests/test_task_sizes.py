@@ -17,6 +17,7 @@ DAY = date(2023, 5, 8)
 METERS = range(1, 21)
 METER_JOBS = [
     learning.learned_appliance_split,
+    learning.split_usage_by_appliance,
 ]
 
 
