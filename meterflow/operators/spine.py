@@ -13,8 +13,10 @@ from meterflow.functions import clock
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import series
 from meterflow.operators.joins import join_lookup
+from meterflow.storage import checkpoint
 
 _HOURS_PER_PIECE = 1024
+_HOURS_PER_MASK = 64
 
 
 def is_on_spine(ts: str = "ts") -> Column:
@@ -99,9 +101,16 @@ def missing_hours(faults: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def duplicate_readings(readings: DataFrame, faults: DataFrame) -> DataFrame:
-    """Every valid reading at a spine hour that has several, equal or not. ``faults`` should be checkpointed."""
-    repeated = faults.where(F.col("reading_count") > 1).select("meter_id", "ts")
-    return join_lookup(readings.where(series.is_valid()), repeated, repeated.columns, "left_semi")
+    """Every valid reading at a spine hour that has several, equal or not. ``faults`` should be checkpointed.
+
+    Repeats tend to come as whole downloads, so the hours are looked up as bits, 64 consecutive ones to a row.
+    """
+    keys, slot = ["meter_id", "_first_micros"], F.pmod(clock.hour_number("ts"), F.lit(_HOURS_PER_MASK))
+    first = (F.unix_micros("ts") - slot * clock.HOUR_MICROS).alias("_first_micros")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.cast("int"))
+    repeated = faults.where(F.col("reading_count") > 1).groupBy("meter_id", first).agg(F.bit_or(bit).alias("_hours"))
+    valid, is_repeated = readings.where(series.is_valid()).select("*", first), F.col("_hours").bitwiseAND(bit) != 0
+    return join_lookup(valid, checkpoint(repeated), keys, "left_semi", is_repeated, sparse_by=keys).drop(keys[-1])
 
 
 def series_issues(readings: DataFrame, faults: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

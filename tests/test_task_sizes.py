@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from meterflow import settings
-from meterflow.plans import learning, reports, totals
-from tests.building import card, hours_of, meter, reading, write_tables
-from tests.comparing import assert_matches_sql
+from meterflow.operators import joins
+from meterflow.plans import learning, reports, steps, totals
+from tests.building import HOUR, card, daily_export, hours_of, meter, reading, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED
 from tests.test_hot_keys import plans_run_by
 
@@ -72,3 +73,43 @@ def test_readings_are_priced_without_a_shuffle_while_their_meters_fit_a_broadcas
     priced = totals.price_readings(session, data_dir)
     assert "_salt" not in "".join(plans_run_by(lambda: priced))
     assert_matches_sql(priced, STATED[totals.price_readings], data_dir)
+
+
+@pytest.fixture(scope="module")
+def few_repeats_dir(tmp_path_factory):
+    """A year of one meter with three hours delivered twice, a reading off the spine and one day exported again."""
+    hours = hours_of(DAY, 365)
+    readings = [reading(1, ts) for ts in hours] + [reading(1, ts, 2) for ts in (*hours[30:33], hours[30] + HOUR / 2)]
+    return write_tables(tmp_path_factory.mktemp("repeats"), readings=readings, export_files=[daily_export(DAY)])
+
+
+@pytest.fixture
+def shuffled_rows(monkeypatch) -> list[int]:
+    """Collects how many rows enter each lookup join that shuffles them."""
+    counts, join = [], joins._join
+
+    def counting(rows, lookup, keys, *others):
+        if "_salt" in keys:
+            counts.append(rows.count())
+        return join(rows, lookup, keys, *others)
+
+    monkeypatch.setattr(joins, "_join", counting)
+    return counts
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        steps.duplicate_readings,
+    ],
+)
+def test_readings_far_from_any_repeat_stay_out_of_the_joins(strained_spark, few_repeats_dir, shuffled_rows, job):
+    assert_matches_sql(job(strained_spark, few_repeats_dir), STATED[job], few_repeats_dir)
+    assert 0 < max(shuffled_rows) < 200
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one(strained_spark, how):
+    rows = strained_spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k", "id % 2 AS v")
+    lookup = strained_spark.range(0, 3000, 7).selectExpr("int(nullif(id, 0)) AS k", "-id AS found")
+    assert_same_rows(joins.join_lookup(rows, lookup, ["k"], how, sparse_by=["k"]), rows.join(lookup, "k", how))
