@@ -3,13 +3,14 @@
 import gzip
 import re
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from meterflow import settings
 from meterflow.operators import joins
 from meterflow.plans import learning, reports, steps, totals
-from tests.building import HOUR, card, daily_export, hours_of, meter, reading, write_tables
+from tests.building import HOUR, card, daily_export, hours_of, instant, meter, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED
 from tests.test_hot_keys import plans_run_by
@@ -20,6 +21,7 @@ METER_JOBS = [
     learning.learned_appliance_split,
     learning.split_usage_by_appliance,
     learning.movable_load_savings,
+    learning.appliance_split_errors,
 ]
 
 
@@ -36,6 +38,10 @@ def fleet_dir(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("fleet"),
         readings=[reading(meter_id, ts) for meter_id in METERS for ts in hours_of(DAY)],
+        appliance_readings=[
+            {"meter_id": meter_id, "ts": instant(DAY), "appliance": "heating", "usage_kwh": Decimal("0.500")}
+            for meter_id in METERS
+        ],
         meters=[meter(meter_id) for meter_id in METERS],
         tariffs=[card()],
     )
