@@ -9,7 +9,7 @@ import pytest
 
 from meterflow import settings
 from meterflow.operators import joins
-from meterflow.plans import learning, reports, steps, totals
+from meterflow.plans import learning, quality, reports, steps, totals
 from tests.building import HOUR, card, daily_export, hours_of, instant, meter, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED
@@ -22,6 +22,7 @@ METER_JOBS = [
     learning.split_usage_by_appliance,
     learning.movable_load_savings,
     learning.appliance_split_errors,
+    quality.flatline_runs,
 ]
 
 
