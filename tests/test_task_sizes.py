@@ -9,7 +9,7 @@ import pytest
 
 from meterflow import settings
 from meterflow.operators import joins
-from meterflow.plans import learning, quality, reports, steps, totals
+from meterflow.plans import compiling, learning, quality, reports, steps, totals
 from tests.building import HOUR, card, daily_export, hours_of, instant, meter, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED
@@ -43,6 +43,7 @@ def fleet_dir(tmp_path_factory):
             {"meter_id": meter_id, "ts": instant(DAY), "appliance": "heating", "usage_kwh": Decimal("0.500")}
             for meter_id in METERS
         ],
+        export_files=[daily_export(DAY, meter_id=meter_id) for meter_id in METERS],
         meters=[meter(meter_id) for meter_id in METERS],
         tariffs=[card()],
     )
@@ -120,3 +121,12 @@ def test_a_sparse_join_equals_a_plain_one(strained_spark, how):
     rows = strained_spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k", "id % 2 AS v")
     lookup = strained_spark.range(0, 3000, 7).selectExpr("int(nullif(id, 0)) AS k", "-id AS found")
     assert_same_rows(joins.join_lookup(rows, lookup, ["k"], how, sparse_by=["k"]), rows.join(lookup, "k", how))
+
+
+@pytest.mark.parametrize("job", [compiling.compile_exports])
+def test_a_long_compiled_report_is_compressed(spark, fleet_dir, tmp_path, job):
+    session = spark.newSession()
+    session.conf.set(settings.PLAIN_CSV_ROWS, "100")
+    assert_matches_sql(job(session, fleet_dir, output_dir=tmp_path), STATED[job], fleet_dir)
+    parts = [gzip.decompress(part.read_bytes()) for part in (tmp_path / "hourly").glob("part-*")]
+    assert sum(len(part.splitlines()) - 1 for part in parts) == 24 * len(METERS)
