@@ -123,7 +123,7 @@ def test_a_sparse_join_equals_a_plain_one(strained_spark, how):
     assert_same_rows(joins.join_lookup(rows, lookup, ["k"], how, sparse_by=["k"]), rows.join(lookup, "k", how))
 
 
-@pytest.mark.parametrize("job", [compiling.compile_exports])
+@pytest.mark.parametrize("job", [compiling.compile_exports, compiling.compile_hourly_csv])
 def test_a_long_compiled_report_is_compressed(spark, fleet_dir, tmp_path, job):
     session = spark.newSession()
     session.conf.set(settings.PLAIN_CSV_ROWS, "100")
