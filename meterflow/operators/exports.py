@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow import settings
 from meterflow.functions import clock, text
 from meterflow.functions.clock import DAY_SECONDS, DEFAULT_ZONE, SECOND_MICROS
 from meterflow.operators.joins import join_lookup
@@ -20,6 +21,11 @@ EXTRA_COLUMNS = ("read_type", "note")
 
 _REQUIRED_COLUMNS = {"date": "date_text", "usage": "usage_text"}
 
+# For sizing tasks: a file counts as a day's lines at least, and a longer one by its bytes.
+_FEWEST_LINES = 24
+_BYTES_PER_LINE = 40
+_MEASURED_FILES = 1000
+
 
 def _has_required_columns(header: Column) -> Column:
     return F.array_contains(header, "date") & F.array_contains(header, "usage")
@@ -32,6 +38,12 @@ def has_records() -> Column:
     return F.coalesce(usable, F.lit(False))
 
 
+def _estimated_lines(files: DataFrame) -> float:
+    """About how many lines the files hold, from their number and the sizes of the first ones."""
+    sizes = [size or 0 for (size,) in files.select(F.octet_length("csv_text")).take(_MEASURED_FILES)]
+    return files.count() * max(sum(sizes) / max(len(sizes), 1) / _BYTES_PER_LINE, _FEWEST_LINES)
+
+
 def scan_files(files: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS, with_digest: bool = False) -> DataFrame:
     """In one pass, a row for every file, with ``line_no`` 0, and a row for every record of the readable ones.
 
@@ -40,7 +52,8 @@ def scan_files(files: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS, w
     are null in layouts that lack them. Any further named column is kept in the map ``other_values``.
 
     Files are spread over the cluster while they are still one row each. Their records stay together, so windows
-    and aggregates by file need no further shuffle.
+    and aggregates by file need no further shuffle. The files are counted first, to give each task a bounded number
+    of lines, so checkpoint them if they are costly to read.
     """
     targets = _REQUIRED_COLUMNS | {name: name for name in extra_columns}
     content, header, is_record = F.col("csv_text"), F.col("header"), F.col("pos") > 0
@@ -57,7 +70,7 @@ def scan_files(files: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS, w
     )
     digest = [F.when(~is_record & (content != ""), F.sha2(content, 256)).alias("digest")] if with_digest else []
     return (
-        files.repartition(*FILE_KEYS)
+        files.repartition(settings.tasks_for(files.sparkSession, _estimated_lines(files)), *FILE_KEYS)
         .withColumn("header", text.csv_header(content))
         .withColumns({
             "positions": F.array(*(F.array_position(header, name) for name in targets)),

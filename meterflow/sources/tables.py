@@ -81,9 +81,9 @@ class Tables:
 
     @cached_property
     def export_files(self) -> DataFrame:
-        """One row per export file, with its content."""
+        """One row per export file, with its content. Files in folders are opened once."""
         if self.exports_dir:
-            return export_folders.read_exports(self.export_listing, self.exports_dir)
+            return storage.checkpoint_table(export_folders.read_exports(self.export_listing, self.exports_dir))
         return self.read("export_files")
 
     @cached_property

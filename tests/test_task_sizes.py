@@ -9,7 +9,7 @@ import pytest
 
 from meterflow import settings
 from meterflow.operators import joins
-from meterflow.plans import compiling, learning, quality, reports, steps, totals
+from meterflow.plans import compiling, ingest, learning, quality, reports, steps, totals
 from tests.building import HOUR, card, daily_export, hours_of, instant, meter, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED
@@ -24,6 +24,9 @@ METER_JOBS = [
     learning.appliance_split_errors,
     quality.flatline_runs,
 ]
+LINE_JOBS = [
+    ingest.export_file_audit,
+]
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +133,8 @@ def test_a_long_compiled_report_is_compressed(spark, fleet_dir, tmp_path, job):
     assert_matches_sql(job(session, fleet_dir, output_dir=tmp_path), STATED[job], fleet_dir)
     parts = [gzip.decompress(part.read_bytes()) for part in (tmp_path / "hourly").glob("part-*")]
     assert sum(len(part.splitlines()) - 1 for part in parts) == 24 * len(METERS)
+
+
+@pytest.mark.parametrize("job", LINE_JOBS)
+def test_exports_are_parsed_in_as_many_tasks_as_their_lines_need(small_tasks, fleet_dir, job):
+    assert len(METERS) in fixed_task_counts(plans_run_by(lambda: job(small_tasks, fleet_dir)), "meter_id")
