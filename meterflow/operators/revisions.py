@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions import bands, clock
@@ -20,6 +20,11 @@ PRECEDENCE = ("landed_at", "source_file", "line_no", "usage_kwh")
 _NOTICEABLE_CHANGE = Decimal("0.000001")
 
 
+def _meter_day() -> list[Column]:
+    """The meter and UTC day of a reading. Deliveries cover whole days, so few of these hold all repeated instants."""
+    return [F.col("meter_id"), F.floor(clock.hour_number("ts") / 24)]
+
+
 def latest_deliveries(readings: DataFrame) -> DataFrame:
     """The winning valid reading per meter and instant.
 
@@ -30,11 +35,11 @@ def latest_deliveries(readings: DataFrame) -> DataFrame:
     valid = series.valid_readings(readings).withColumns({"day": F.floor(hour / 24), "slot": F.pmod(hour, F.lit(24))})
     repeats = F.expr("count(*) > bit_count(bit_or(shiftleft(1, int(slot)))) AS repeats")
     days = checkpoint(valid.groupBy("meter_id", "day").agg(repeats).where("repeats").drop("repeats"))
-    alone = join_lookup(valid, days, days.columns, "left_anti").selectExpr(
+    alone = join_lookup(valid, days, days.columns, "left_anti", sparse_by=days.columns).selectExpr(
         *INSTANT, *PRECEDENCE, "1L AS copies", "usage_wh AS delivered_wh", "false AS conflicting"
     )
     return alone.unionByName(
-        join_lookup(valid, days, days.columns, "left_semi")
+        join_lookup(valid, days, days.columns, "left_semi", sparse_by=days.columns)
         .groupBy(*INSTANT)
         .agg(
             F.max(F.struct(*PRECEDENCE)).alias("winner"),
@@ -51,7 +56,7 @@ def displaced_readings(readings: DataFrame, winners: DataFrame) -> DataFrame:
     contested = winners.where(F.col("copies") > 1).select(*INSTANT, F.struct(*PRECEDENCE).alias("winner"))
     is_winner = F.struct(*PRECEDENCE).eqNullSafe(F.col("winner"))
     return (
-        join_lookup(readings, contested, INSTANT, "left")
+        join_lookup(readings, contested, INSTANT, "left", sparse_by=_meter_day())
         .where(F.isnotnull("winner") | ~series.is_valid())
         .groupBy(*readings.columns)
         .agg((F.count("*") - F.max(is_winner.cast("int"))).alias("copies"))

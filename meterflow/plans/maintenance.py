@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow import settings
 from meterflow.functions import clock
 from meterflow.functions.amounts import as_doubles
 from meterflow.functions.clock import DEFAULT_ZONE
@@ -34,8 +35,9 @@ def compact_readings(
     latest = revisions.latest_deliveries(readings).drop("delivered_wh")
     dated = latest.withColumn("local_date", clock.local_date("ts", zone))
     # In this order the files compress well, and later jobs can sum a meter's day on the map side.
-    ordered = dated.hint("rebalance", "local_date").sortWithinPartitions("local_date", "meter_id", "ts")
-    outputs.write("compact_readings", ordered, "local_date")
+    order = ("local_date", "meter_id", "ts")
+    ordered = dated.repartitionByRange(settings.sort_tasks_for(spark, readings.count()), *order)
+    outputs.write("compact_readings", ordered.sortWithinPartitions(*order), "local_date")
     winners = outputs.read("compact_readings", dated.schema)
     outputs.write("displaced_readings", revisions.displaced_readings(readings, winners))
     return as_doubles(winners.select("meter_id", "ts", "usage_kwh", "landed_at", "copies", "conflicting"))

@@ -9,7 +9,7 @@ import pytest
 
 from meterflow import settings
 from meterflow.operators import joins
-from meterflow.plans import compiling, ingest, learning, quality, reports, steps, totals
+from meterflow.plans import compiling, ingest, learning, maintenance, quality, reports, steps, totals
 from tests.building import HOUR, card, daily_export, hours_of, instant, meter, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED
@@ -112,6 +112,7 @@ def shuffled_rows(monkeypatch) -> list[int]:
     "job",
     [
         steps.duplicate_readings,
+        maintenance.compact_readings,
     ],
 )
 def test_readings_far_from_any_repeat_stay_out_of_the_joins(strained_spark, few_repeats_dir, shuffled_rows, job):
@@ -138,3 +139,8 @@ def test_a_long_compiled_report_is_compressed(spark, fleet_dir, tmp_path, job):
 @pytest.mark.parametrize("job", LINE_JOBS)
 def test_exports_are_parsed_in_as_many_tasks_as_their_lines_need(small_tasks, fleet_dir, job):
     assert len(METERS) in fixed_task_counts(plans_run_by(lambda: job(small_tasks, fleet_dir)), "meter_id")
+
+
+@pytest.mark.parametrize("job", [maintenance.compact_readings])
+def test_an_archive_is_sorted_by_date_in_as_many_tasks_as_its_rows_need(small_tasks, fleet_dir, job):
+    assert fixed_task_counts(plans_run_by(lambda: job(small_tasks, fleet_dir)), "local_date") == {4}
