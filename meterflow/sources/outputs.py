@@ -64,7 +64,11 @@ class Outputs:
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int, *partition_by: str) -> None:
         """Add a batch to a table as partitions of its own, so that a replay replaces it instead of doubling it."""
-        self.write_partitions(name, rows.withColumn("batch_id", F.lit(batch_id)), *partition_by, "batch_id")
+        if partition_by:
+            self.write_partitions(name, rows.withColumn("batch_id", F.lit(batch_id)), *partition_by, "batch_id")
+        else:
+            # A partitioned write would sort all rows by the batch id, although they share it.
+            self.write(f"{name}/batch_id={batch_id}", rows.drop("batch_id"))
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """A Parquet table, empty if nothing has been written to it yet."""

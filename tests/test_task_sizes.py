@@ -6,10 +6,12 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterflow import settings
 from meterflow.operators import joins
 from meterflow.plans import compiling, ingest, learning, maintenance, quality, reports, steps, totals
+from meterflow.sources.outputs import Outputs
 from tests.building import HOUR, card, daily_export, hours_of, instant, meter, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED
@@ -144,3 +146,18 @@ def test_exports_are_parsed_in_as_many_tasks_as_their_lines_need(small_tasks, fl
 @pytest.mark.parametrize("job", [maintenance.compact_readings])
 def test_an_archive_is_sorted_by_date_in_as_many_tasks_as_its_rows_need(small_tasks, fleet_dir, job):
     assert fixed_task_counts(plans_run_by(lambda: job(small_tasks, fleet_dir)), "local_date") == {4}
+
+
+def test_a_batch_is_appended_without_sorting_it_into_partitions(spark, tmp_path, monkeypatch):
+    sort_keys, partition_by = [], DataFrameWriter.partitionBy
+
+    def noting(writer, *names):
+        sort_keys.extend(names)
+        return partition_by(writer, *names)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting)
+    outputs = Outputs(spark, tmp_path)
+    for batch_id, rows in ((0, 1), (1, 2), (1, 2), (2, 0)):
+        outputs.append_batch("log", spark.range(rows), batch_id)
+    assert sorted(outputs.read("log", "batch_id int, id bigint").collect()) == [(0, 0), (1, 0), (1, 1)]
+    assert sort_keys == []
