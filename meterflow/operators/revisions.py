@@ -67,8 +67,9 @@ def displaced_readings(readings: DataFrame, winners: DataFrame) -> DataFrame:
 
 def revision_effects(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """What each incoming winner does to the ``stored`` readings at its instant: insert, update or same."""
+    replaced = join_lookup(stored, winners.select(*INSTANT), INSTANT, "left_semi", sparse_by=_meter_day())
     old = (
-        series.valid_readings(join_lookup(stored, winners.select(*INSTANT), INSTANT, "left_semi"))
+        series.valid_readings(replaced)
         .groupBy(*INSTANT)
         .agg(F.count("*").alias("old_rows"), exact_kwh("sum(usage_wh)").alias("old_kwh"))
     )
@@ -78,7 +79,7 @@ def revision_effects(winners: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise("update")
     )
     return (
-        winners.join(old, INSTANT, "left")
+        join_lookup(winners, checkpoint(old), INSTANT, "left", sparse_by=_meter_day())
         .fillna(0, ["old_rows"])
         .select(*INSTANT, "source_file", "usage_kwh", "old_rows", "old_kwh", action.alias("action"))
     )

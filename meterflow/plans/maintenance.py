@@ -15,7 +15,7 @@ from meterflow.sources.daily_totals import DailyTotals
 from meterflow.sources.merge_table import Ledger, MergeTable, by_local_date
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import READING_COLUMNS, SCHEMAS, Tables
-from meterflow.storage import checkpoint
+from meterflow.storage import checkpoint, checkpoint_table
 
 # A new table of daily totals is first filled with the readings that landed before this instant.
 FIRST_LOAD_BEFORE = datetime(2026, 6, 1, tzinfo=UTC)
@@ -62,11 +62,12 @@ def upsert_revised_readings(
     """
     tables, outputs = Tables(spark, data_dir, exports_dir), Outputs(spark, output_dir)
     incoming = exports.accepted(load_exports(tables.export_files, outputs, zone))
-    winners = checkpoint(revisions.latest_deliveries(incoming).select(*READING_COLUMNS))
+    winners = checkpoint_table(revisions.latest_deliveries(incoming).select(*READING_COLUMNS))
     target = revised_readings_table(outputs, zone)
     if target.is_new:
-        target.upsert(tables.readings.where(series.is_valid()))
-    effects = checkpoint(as_doubles(revisions.revision_effects(winners, target.read(near=winners))))
+        archive = tables.readings.where(series.is_valid())
+        target.upsert(archive, tasks=settings.sort_tasks_for(spark, archive.count()))
+    effects = checkpoint_table(as_doubles(revisions.revision_effects(winners, target.read(near=winners))))
     target.upsert(winners)
     return effects
 

@@ -112,19 +112,24 @@ class MergeTable:
             wanted = F.col(partition.name).isin([row[0] for row in near.select(partition.value).distinct().collect()])
         return self._resolve(self._layers, wanted).where(~F.col("_removed")).drop("_removed")
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None, *, tasks: int | None = None) -> None:
         """Put ``rows`` in the place of all stored rows with the same keys."""
-        self.replace(None, rows, version)
+        self.replace(None, rows, version, tasks=tasks)
 
-    def replace(self, stale: DataFrame | None, rows: DataFrame, version: int | None = None) -> None:
-        """Upsert ``rows``, and take out the other stored rows whose keys are listed in ``stale``."""
+    def replace(
+        self, stale: DataFrame | None, rows: DataFrame, version: int | None = None, *, tasks: int | None = None
+    ) -> None:
+        """Upsert ``rows``, and take out the other stored rows whose keys are listed in ``stale``.
+
+        For a bulk load, ``tasks`` is the number of tasks that sort the rows into their partitions.
+        """
         if self.holds(version):
             return
         changes = self._conform(rows).withColumn("_removed", F.lit(False))
         if stale is not None and self._layers:
             marks = stale.select(*self._keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._record(self._compacted([*self._layers, *self._write(changes, self._layers)]), version)
+        self._record(self._compacted([*self._layers, *self._write(changes, self._layers, tasks)]), version)
 
     def clear(self) -> None:
         """Take out all rows."""
@@ -168,7 +173,7 @@ class MergeTable:
         partitions = (StructField(partition.name, partition.data_type) for partition in self._partitioning)
         return self._outputs.read(f"{self._name}/{folder}", StructType([*self._schema, _REMOVED, *partitions]))
 
-    def _write(self, rows: DataFrame, layers: list[dict]) -> list[dict]:
+    def _write(self, rows: DataFrame, layers: list[dict], tasks: int | None = None) -> list[dict]:
         """Write a layer to a folder that neither ``layers`` nor the committed table uses. An empty one is left out."""
         committed = self._ledger.committed.get(self._name, {}).get("layers", [])
         used = {layer["folder"] for layer in (*layers, *committed)}
@@ -176,7 +181,11 @@ class MergeTable:
         folder = next(name for number in count() if (name := f"layer-{number}") not in used)
         for partition in self._partitioning:
             # A small partition is then written as one file, and a large one by many tasks.
-            rows = rows.withColumn(partition.name, partition.value).hint("rebalance", partition.name)
+            rows = rows.withColumn(partition.name, partition.value)
+            if tasks:
+                rows = rows.repartitionByRange(tasks, partition.name, *self._keys)
+            else:
+                rows = rows.hint("rebalance", partition.name)
         self._outputs.write(f"{self._name}/{folder}", rows, *(partition.name for partition in self._partitioning))
         written = self._scan(folder).count()
         return [{"folder": folder, "rows": written}] if written else []

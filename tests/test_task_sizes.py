@@ -115,6 +115,7 @@ def shuffled_rows(monkeypatch) -> list[int]:
     [
         steps.duplicate_readings,
         maintenance.compact_readings,
+        maintenance.upsert_revised_readings,
     ],
 )
 def test_readings_far_from_any_repeat_stay_out_of_the_joins(strained_spark, few_repeats_dir, shuffled_rows, job):
@@ -143,7 +144,7 @@ def test_exports_are_parsed_in_as_many_tasks_as_their_lines_need(small_tasks, fl
     assert len(METERS) in fixed_task_counts(plans_run_by(lambda: job(small_tasks, fleet_dir)), "meter_id")
 
 
-@pytest.mark.parametrize("job", [maintenance.compact_readings])
+@pytest.mark.parametrize("job", [maintenance.compact_readings, maintenance.upsert_revised_readings])
 def test_an_archive_is_sorted_by_date_in_as_many_tasks_as_its_rows_need(small_tasks, fleet_dir, job):
     assert fixed_task_counts(plans_run_by(lambda: job(small_tasks, fleet_dir)), "local_date") == {4}
 
