@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow import settings
 from meterflow.functions import clock
 from meterflow.functions.amounts import sums
 from meterflow.operators import series
@@ -58,7 +59,10 @@ def _first_sightings(readings: DataFrame, outputs: Outputs, batch_id: int) -> Da
     the rows that landed in the same span, and a batch of new arrivals with next to none.
     """
     month = F.trunc(clock.local_date("landed_at", "UTC"), "month")
-    unseen = readings.distinct()
+    # Nearly all rows differ, so dropping replays before the shuffle would only hold a scan's whole share in memory.
+    # Ranges keep a download's rows together, in which order they compress well.
+    order = ("landed_at", *(name for name in READING_COLUMNS if name != "landed_at"))
+    unseen = readings.repartitionByRange(settings.sort_tasks_for(outputs.spark, readings.count()), *order).distinct()
     if batch_id > 0:
         landed = F.unix_micros("landed_at")
         first, last, months = readings.agg(F.min(landed), F.max(landed), F.collect_set(month)).first()

@@ -12,6 +12,7 @@ from meterflow import settings
 from meterflow.operators import joins
 from meterflow.plans import compiling, ingest, learning, maintenance, quality, reports, steps, totals
 from meterflow.sources.outputs import Outputs
+from meterflow.streaming import area_load
 from tests.building import HOUR, card, daily_export, hours_of, instant, meter, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED
@@ -162,3 +163,9 @@ def test_a_batch_is_appended_without_sorting_it_into_partitions(spark, tmp_path,
         outputs.append_batch("log", spark.range(rows), batch_id)
     assert sorted(outputs.read("log", "batch_id int, id bigint").collect()) == [(0, 0), (1, 0), (1, 1)]
     assert sort_keys == []
+
+
+def test_replays_are_dropped_after_one_shuffle_into_bounded_tasks(small_tasks, fleet_dir):
+    plan, *_ = plans_run_by(lambda: area_load.stream_area_load(small_tasks, fleet_dir))
+    assert fixed_task_counts([plan], "landed_at") == {4}
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
