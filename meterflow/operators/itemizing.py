@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow import settings
 from meterflow.functions import bands, clock
 from meterflow.functions.clock import DEFAULT_ZONE
 from meterflow.operators import billing, pricing, series, spine
@@ -25,11 +26,13 @@ def itemize_hours(
     meters = checkpoint(spine.series_bounds(readings).join(meter_rates, "meter_id"))
     bounded = join_lookup(billing_bounds(periods, zone), meters, ["meter_id"])
     spans = bounded.withColumns({"start_ts": first, "end_ts": last})
+    span_hours = F.greatest(clock.whole_hours("start_ts", "end_ts") + 1, F.lit(0))
+    tasks = settings.tasks_for(spans.sparkSession, spans.agg(F.sum(span_hours)).first()[0] or 0)
     hours = (
         spine.split_by_day(spans, zone)
         .withColumn("phase", clock.hour_phase("start_ts"))
         .join(_packed_days(readings, zone), ["meter_id", "local_date", "phase"], "left")
-        .repartition("period_id")
+        .repartition(tasks, "period_id")
         .withColumn("hour_no", F.explode(F.sequence("first_hour", "last_hour")))
         .withColumn("ts", clock.add_hours("start_ts", F.col("hour_no")))
     )

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrameWriter
 
 from meterflow import settings
 from meterflow.operators import joins
-from meterflow.plans import compiling, ingest, learning, maintenance, quality, reports, steps, totals
+from meterflow.plans import billing, compiling, ingest, learning, maintenance, quality, reports, steps, totals
 from meterflow.sources.outputs import Outputs
 from meterflow.streaming import area_load
-from tests.building import HOUR, card, daily_export, hours_of, instant, meter, reading, write_tables
+from tests.building import HOUR, card, daily_export, hours_of, instant, meter, period, reading, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED
 from tests.test_hot_keys import plans_run_by
@@ -52,6 +52,7 @@ def fleet_dir(tmp_path_factory):
             for meter_id in METERS
         ],
         export_files=[daily_export(DAY, meter_id=meter_id) for meter_id in METERS],
+        billing_periods=[period(meter_id, "08/05/2023", "08/05/2023", meter_id) for meter_id in METERS],
         meters=[meter(meter_id) for meter_id in METERS],
         tariffs=[card()],
     )
@@ -171,3 +172,8 @@ def test_replays_are_dropped_after_one_shuffle_into_bounded_tasks(small_tasks, f
     plan, *_ = plans_run_by(lambda: area_load.stream_area_load(small_tasks, fleet_dir))
     assert fixed_task_counts([plan], "landed_at") == {4}
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
+
+
+def test_bills_are_itemized_in_as_many_tasks_as_their_hours_need(small_tasks, fleet_dir):
+    plans = plans_run_by(lambda: billing.itemized_bill_hours(small_tasks, fleet_dir))
+    assert fixed_task_counts(plans, "period_id") == {len(METERS)}
