@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from meterflow import settings
 from meterflow.operators import joins
-from meterflow.plans import billing, compiling, ingest, learning, maintenance, quality, reports, steps, totals
+from meterflow.plans import billing, compiling, ingest, learning, maintenance, quality, reports, savings, steps, totals
 from meterflow.sources.outputs import Outputs
 from meterflow.streaming import area_load
 from tests.building import HOUR, card, daily_export, hours_of, instant, meter, period, reading, write_tables
@@ -27,6 +27,7 @@ METER_JOBS = [
     learning.appliance_split_errors,
     quality.flatline_runs,
     learning.detect_ev_charging,
+    savings.free_power_savings,
 ]
 LINE_JOBS = [
     ingest.export_file_audit,
