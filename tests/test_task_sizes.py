@@ -32,6 +32,7 @@ METER_JOBS = [
 LINE_JOBS = [
     ingest.export_file_audit,
     steps.union_exports,
+    steps.localize_readings,
 ]
 
 
