@@ -33,6 +33,7 @@ LINE_JOBS = [
     ingest.export_file_audit,
     steps.union_exports,
     steps.localize_readings,
+    compiling.compile_daily_csv,
 ]
 
 
