@@ -1,3 +1,4 @@
+import re
 from itertools import combinations, product
 
 import numpy as np
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.llm import simhash
 from meterflow.llm.fuzzy_lines import are_alike, dedup_lines, normalise
 from tests.llm.corpora import has_clashes, prose, reworded, smallest_reachable, table, with_clashes, words
+from tests.test_hot_keys import plans_run_by
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -88,6 +90,21 @@ def test_kept_lines_equal_those_of_comparing_all_pairs(spark, percent, options):
     assert kept_lines(spark, lines, **options) == set(smallest_reachable(range(len(lines)), links).values())
 
 
+def test_many_tiles_are_searched_in_batches_that_miss_no_link(spark):
+    # The corrupted lines are made up: most words get another first letter, so that signatures miss the copies.
+    bases = [" ".join(words(("batched", number), 20))[:60].strip() for number in range(40)]
+    lines = bases + [re.sub(r"\b\w", "ß", base, count=11) for base in bases]
+    found = []
+
+    def run():
+        found.append(dedup_lines(table(spark, enumerate(lines)), drop_emptied=True, tile_rows=1))
+        return found[0]
+
+    tasks = re.findall(r"partitioning\(longer_block#.*, (\d+)\), REPARTITION_BY_NUM", "".join(plans_run_by(run)))
+    assert 64 < max(map(int, tasks)) <= 128
+    assert {row.doc_id for row in found[0].collect()} == set(range(len(bases)))
+
+
 def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
     long, own = prose("long", 30_000), prose("own", 9)
     rows = [
