@@ -1,11 +1,13 @@
 import re
+import time
 from itertools import combinations, product
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.llm import simhash
+from meterflow.llm import fuzzy_lines, simhash
 from meterflow.llm.fuzzy_lines import are_alike, dedup_lines, normalise
 from tests.llm.corpora import has_clashes, prose, reworded, smallest_reachable, table, with_clashes, words
 from tests.test_hot_keys import plans_run_by
@@ -105,6 +107,26 @@ def test_many_tiles_are_searched_in_batches_that_miss_no_link(spark):
     assert {row.doc_id for row in found[0].collect()} == set(range(len(bases)))
 
 
+def test_shuffle_files_of_earlier_steps_are_freed_before_the_search(spark, monkeypatch):
+    folders = [Path(str(folder)) for folder in spark._jsc.env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def search(groups, *_):
+        deadline = time.monotonic() + 5
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not shuffle_files() - before
+        return groups
+
+    monkeypatch.setattr(fuzzy_lines, "_completed_groups", search)
+    docs = table(spark, [(number, prose(number, 30)) for number in range(20)])
+    before, session_settings = shuffle_files(), spark.conf.getAll
+    dedup_lines(docs)
+    assert spark.conf.getAll == session_settings
+
+
 def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
     long, own = prose("long", 30_000), prose("own", 9)
     rows = [
