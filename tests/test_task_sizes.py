@@ -72,6 +72,24 @@ def test_meters_are_gathered_in_as_many_tasks_as_their_hours_need(small_tasks, f
     assert len(METERS) in fixed_task_counts(plans_run_by(lambda: job(small_tasks, fleet_dir)), "meter_id")
 
 
+def test_logged_hours_are_averaged_and_joined_in_as_many_tasks_as_they_need(small_tasks, tmp_path):
+    readings = [reading(meter_id, ts) for meter_id in METERS for ts in hours_of(DAY)]
+    logged = [row | {"appliance": "heating", "usage_kwh": Decimal(kwh)} for row in readings for kwh in ("0.25", "0.75")]
+    data_dir = write_tables(tmp_path, readings=readings, appliance_readings=logged)
+    found = []
+
+    def run():
+        found.append(learning.appliance_split_errors(small_tasks, data_dir))
+        return found[0]
+
+    averaging, joining, _ = plans_run_by(run)
+    assert fixed_task_counts([averaging], "meter_id") == {8}
+    assert "Aggregate" not in averaging.partition("Exchange")[2]
+    assert fixed_task_counts([joining], r"meter_id#\d+L, hour") == {len(METERS)}
+    errors = found[0].select("data_split", "hours", "measured_kwh")
+    assert sorted(errors.collect()) == [("test", 4 * 24, 0.5), ("train", 16 * 24, 0.5)]
+
+
 def test_a_long_hourly_report_is_compressed_and_sorted_in_pieces(spark, fleet_dir, tmp_path):
     session = spark.newSession()
     session.conf.set(settings.TASK_ROWS, "12")
