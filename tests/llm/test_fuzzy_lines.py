@@ -127,6 +127,19 @@ def test_shuffle_files_of_earlier_steps_are_freed_before_the_search(spark, monke
     assert spark.conf.getAll == session_settings
 
 
+def test_lines_are_normalised_once_and_stored_tightly(spark, monkeypatch):
+    stored = []
+
+    def search(groups, texts, *_):
+        stored.extend(texts.inputFiles())
+        return groups
+
+    monkeypatch.setattr(fuzzy_lines, "_completed_groups", search)
+    docs = table(spark, [(number, prose(number, 30)) for number in range(20)])
+    assert sum("lower(" in plan for plan in plans_run_by(lambda: dedup_lines(docs))) == 1
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)
+
+
 def test_odd_rows_have_defined_results_and_keep_their_columns(spark):
     long, own = prose("long", 30_000), prose("own", 9)
     rows = [
