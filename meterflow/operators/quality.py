@@ -117,13 +117,18 @@ def fill_short_gaps(hourly: DataFrame, longest_gap: int = 6) -> DataFrame:
 
 def flatline_runs(hourly: DataFrame, shortest_run: int = 24) -> DataFrame:
     """Runs of at least ``shortest_run`` consecutive hours with exactly the same usage."""
+    hour, reach = F.col("hour"), max(shortest_run - 1, 0)
+    same_value = Window.partitionBy("meter_id", "usage_wh").orderBy(hour)
     # Among a meter's hours of one value, hour number minus position stays the same just as long as a run lasts.
-    position = F.row_number().over(Window.partitionBy("meter_id", "usage_wh").orderBy("hour"))
+    run = hour - F.row_number().over(same_value)
+    # Nearly every hour is a run of its own. Only those that open or close a long enough stretch are grouped.
+    opens, closes = (F.lead(hour, hours).over(same_value) == hour + hours for hours in (reach, -reach))
+    run_hours = F.max(hour) - F.min(hour) + 1
     return (
-        hourly.withColumn("run", F.col("hour") - position)
+        hourly.withColumns({"run": run, "is_long": opens | closes})
+        .where("is_long")
         .groupBy("meter_id", "usage_wh", "run")
-        .agg(F.min("ts").alias("run_start"), F.max("ts").alias("run_end"), F.count("*").alias("run_hours"))
-        .where(F.col("run_hours") >= shortest_run)
+        .agg(F.min("ts").alias("run_start"), F.max("ts").alias("run_end"), run_hours.cast("long").alias("run_hours"))
         .select(
             "meter_id",
             "run_start",

@@ -198,3 +198,13 @@ def test_replays_are_dropped_after_one_shuffle_into_bounded_tasks(small_tasks, f
 def test_bills_are_itemized_in_as_many_tasks_as_their_hours_need(small_tasks, fleet_dir):
     plans = plans_run_by(lambda: billing.itemized_bill_hours(small_tasks, fleet_dir))
     assert fixed_task_counts(plans, "period_id") == {len(METERS)}
+
+
+@pytest.mark.parametrize("shortest_run", [0, 1, 2, 5])
+def test_only_the_hours_of_long_flat_runs_are_grouped(spark, tmp_path, shortest_run):
+    lengths = [1, 2, 4, 5, 6, 7, 12]
+    values = [number % 2 for number, length in enumerate(lengths) for _ in range(length)]
+    data_dir = write_tables(tmp_path, readings=[reading(1, ts, kwh) for ts, kwh in zip(hours_of(DAY, 2), values)])
+    runs = quality.flatline_runs(spark, data_dir, shortest_run=shortest_run)
+    assert "Filter" in plans_run_by(lambda: runs)[0].partition("Window")[0].rpartition("HashAggregate")[2]
+    assert sorted(row.run_hours for row in runs.collect()) == [length for length in lengths if length >= shortest_run]
