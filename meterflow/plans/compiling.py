@@ -70,8 +70,10 @@ class Compilation:
         )
 
     def write_series_issues(self, faults: DataFrame) -> None:
-        """List the missing and the duplicated hours."""
-        self.outputs.publish_csv("audit/series_issues", spine.series_issues(self.readings, faults, self.zone))
+        """List the missing and the duplicated hours. A long list is compressed like the hourly report."""
+        issues = spine.series_issues(self.readings, faults, self.zone)
+        codec = csv_reports.codec_for(self.outputs.spark, spine.issue_count(faults))
+        self.outputs.publish_csv("audit/series_issues", issues, compression=codec)
 
     def write_unpriced(self, cells: DataFrame) -> None:
         """List the cards that cannot be used and the meters with readings that are left unpriced."""

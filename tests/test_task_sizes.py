@@ -208,3 +208,16 @@ def test_only_the_hours_of_long_flat_runs_are_grouped(spark, tmp_path, shortest_
     runs = quality.flatline_runs(spark, data_dir, shortest_run=shortest_run)
     assert "Filter" in plans_run_by(lambda: runs)[0].partition("Window")[0].rpartition("HashAggregate")[2]
     assert sorted(row.run_hours for row in runs.collect()) == [length for length in lengths if length >= shortest_run]
+
+
+@pytest.mark.parametrize(("plain_rows", "suffix"), [(71, ".gz"), (72, ".csv")])
+def test_a_long_list_of_issues_is_compressed(spark, tmp_path, plain_rows, suffix):
+    files = [daily_export(DAY), daily_export(DAY) | {"source_file": "again.csv"}, daily_export(date(2023, 5, 10))]
+    data_dir = write_tables(tmp_path / "data", export_files=files, meters=[meter()], tariffs=[card()])
+    session = spark.newSession()
+    session.conf.set(settings.PLAIN_CSV_ROWS, str(plain_rows))
+    compiling.compile_exports(session, data_dir, output_dir=tmp_path / "out")
+    folder = tmp_path / "out/audit/series_issues"
+    assert {part.suffix for part in folder.glob("part-*")} == {suffix}
+    issues = spark.read.csv(str(folder), header=True).groupBy("issue").count()
+    assert dict(issues.collect()) == {"duplicate": 48, "missing": 24}
