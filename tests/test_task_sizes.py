@@ -5,10 +5,11 @@ import re
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from meterflow import settings
+from meterflow import settings, storage
 from meterflow.operators import joins
 from meterflow.plans import billing, compiling, ingest, learning, maintenance, quality, reports, savings, steps, totals
 from meterflow.sources.outputs import Outputs
@@ -221,3 +222,11 @@ def test_a_long_list_of_issues_is_compressed(spark, tmp_path, plain_rows, suffix
     assert {part.suffix for part in folder.glob("part-*")} == {suffix}
     issues = spark.read.csv(str(folder), header=True).groupBy("issue").count()
     assert dict(issues.collect()) == {"duplicate": 48, "missing": 24}
+
+
+def test_the_hourly_series_is_staged_tightly_before_it_is_sorted(spark, fleet_dir, tmp_path, monkeypatch):
+    storage.shared_folder(spark)
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    assert compiling.compile_hourly_csv(spark, fleet_dir).count() == 24 * len(METERS)
+    staged = [part for part in tmp_path.glob("meterflow-rows-*/part-*") if "rate" in pq.read_schema(part).names]
+    assert staged and all(part.name.endswith(".zstd.parquet") for part in staged)
