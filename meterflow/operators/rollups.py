@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow import settings
 from meterflow.functions import bands, clock
 from meterflow.functions.amounts import DAYS, discounted, percentage, sums
 from meterflow.functions.clock import DEFAULT_ZONE, HOUR_MICROS
@@ -82,8 +83,12 @@ def add_series_bounds(cells: DataFrame) -> DataFrame:
 
 
 def spine_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The cells of whole histories, with the bounds of their series and the spine applied."""
-    return apply_spine(add_series_bounds(usage_cells(readings, zone)))
+    """The cells of whole histories, with the bounds of their series and the spine applied, partitioned by meter.
+
+    The readings are counted first, so that more of them make more tasks instead of larger ones.
+    """
+    tasks = settings.sort_tasks_for(readings.sparkSession, readings.count())
+    return apply_spine(add_series_bounds(usage_cells(readings, zone).repartition(tasks, "meter_id")))
 
 
 def price_days(cells: DataFrame, meter_rates: DataFrame) -> DataFrame:

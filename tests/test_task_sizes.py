@@ -230,3 +230,8 @@ def test_the_hourly_series_is_staged_tightly_before_it_is_sorted(spark, fleet_di
     assert compiling.compile_hourly_csv(spark, fleet_dir).count() == 24 * len(METERS)
     staged = [part for part in tmp_path.glob("meterflow-rows-*/part-*") if "rate" in pq.read_schema(part).names]
     assert staged and all(part.name.endswith(".zstd.parquet") for part in staged)
+
+
+@pytest.mark.parametrize("job", [compiling.compile_daily_csv, totals.daily_totals])
+def test_days_are_gathered_in_as_many_tasks_as_their_readings_need(small_tasks, fleet_dir, job):
+    assert 4 in fixed_task_counts(plans_run_by(lambda: job(small_tasks, fleet_dir)), "meter_id")
