@@ -15,7 +15,7 @@ from meterflow.functions import clock
 from meterflow.functions.amounts import watt_hours
 from meterflow.functions.clock import DEFAULT_ZONE, HOUR_MICROS, HOUR_SECONDS, MINUTE_MICROS
 from meterflow.operators.joins import MOST_HOT_KEYS
-from meterflow.storage import checkpoint
+from meterflow.storage import checkpoint, checkpoint_table
 
 _PACKED_HOURS = 24
 
@@ -94,22 +94,31 @@ def sum_by_hour(rows: DataFrame, hour: Column, keys: Sequence[str] = ("meter_id"
     Most hours hold a single reading, so grouping by hour would shuffle as many rows as came in, and again to
     bring a meter together. Instead 24 hours travel as one row and are unpacked after the last shuffle; windows
     and aggregates by meter then need no further one. The rows are counted first, so that more of them make more
-    tasks instead of larger ones.
+    tasks instead of larger ones. If packing needs more tasks than the session would give it, it is done at once, into
+    the shared folder.
     """
-    slot = F.col("slot")
-    return (
+    spark, slot, row_count = rows.sparkSession, F.col("slot"), rows.count()
+    packed = (
         rows.select(*keys, "usage_wh", hour.alias("hour"))
         .withColumn("slot", F.pmod("hour", F.lit(_PACKED_HOURS)).cast("int"))
         .groupBy(*keys, (F.col("hour") - slot).alias("first_hour"))
         .agg(F.expr("bit_or(shiftleft(1, slot))").alias("filled"), *slot_totals(_PACKED_HOURS))
-        .repartition(settings.tasks_for(rows.sparkSession, rows.count()), "meter_id")
+        # Where no hour has a second reading, the counts say no more than which hours are filled.
+        .withColumn("counts", F.when(F.array_max("counts") > 1, F.col("counts")))
+    )
+    packing_tasks = settings.tasks_for(spark, row_count / _PACKED_HOURS)
+    if packing_tasks > settings.tasks_for(spark, 0):
+        with settings.spreading_over(spark, packing_tasks):
+            packed = checkpoint_table(packed)
+    return (
+        packed.repartition(settings.tasks_for(spark, row_count), "meter_id")
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_PACKED_HOURS - 1))))
         .where(F.bit_get("filled", slot) == 1)
         .select(
             *keys,
             (F.col("first_hour") + slot).alias("hour"),
             F.get("sums", slot).alias("usage_wh"),
-            F.get("counts", slot).alias("reading_count"),
+            F.when(F.isnull("counts"), 1).otherwise(F.get("counts", slot)).alias("reading_count"),
         )
     )
 
