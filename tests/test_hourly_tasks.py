@@ -2,12 +2,16 @@
 
 import uuid
 from collections.abc import Callable
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterflow import settings
 from meterflow.operators import series
+from meterflow.plans import learning
+from meterflow.storage import checkpoint_table
+from tests.building import hours_of, reading, write_tables
 
 
 @pytest.fixture
@@ -49,3 +53,21 @@ def test_hours_are_packed_and_merged_in_as_many_tasks_as_they_need(small_tasks,
     assert min(packing, merging) >= meters / 20
     assert sorted(found) == sorted(expected)
     assert small_tasks.conf.getAll == session_settings
+
+
+def test_logged_circuits_and_their_means_are_read_in_as_many_tasks_as_they_need(small_tasks, tmp_path, monkeypatch):
+    readings = [reading(meter_id, ts) for meter_id in range(1, 21) for ts in hours_of(date(2023, 5, 8))]
+    circuits = [row | {"appliance": name} for row in readings for name in ("heating", "hot_water")]
+    data_dir = write_tables(tmp_path, readings=readings, appliance_readings=circuits)
+    tables, scan_tasks = [small_tasks.read.parquet(f"{data_dir}/appliance_readings.parquet")], []
+
+    def store(rows):
+        scan_tasks.append(tables[-1].select("*").rdd.getNumPartitions())
+        tables.append(checkpoint_table(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(learning, "checkpoint_table", store)
+    errors = learning.appliance_split_errors(small_tasks, data_dir)
+    circuit_tasks, mean_tasks = scan_tasks
+    assert circuit_tasks >= len(circuits) / 100 and mean_tasks >= len(readings) / 20
+    assert sum(row.hours for row in errors.collect()) == len(circuits)
