@@ -1,7 +1,19 @@
+import math
+import random
 from itertools import product
 
+import pytest
+
 from meterflow.llm import edit_candidates
-from tests.llm.corpora import table
+from meterflow.llm.fuzzy_lines import dedup_lines
+from tests.llm.corpora import prose, table
+from tests.test_hot_keys import plans_run_by
+
+
+def candidates(spark, lines: list[str], min_similarity: float) -> list[tuple[int, int]]:
+    nodes = table(spark, enumerate(lines), "node long, line string").selectExpr("*", "node AS component")
+    batches = edit_candidates.candidate_pairs(nodes, min_similarity, 1_000_000)
+    return [tuple(sorted(pair)) for pairs in batches for pair in pairs.select("one", "other").collect()]
 
 
 def test_batches_hold_half_the_blocks_and_all_pairs_even_if_lines_are_equally_long(spark, monkeypatch):
@@ -14,3 +26,55 @@ def test_batches_hold_half_the_blocks_and_all_pairs_even_if_lines_are_equally_lo
         assert len({(row.longer_block, row.shorter_block) for row in rows}) == 1
         pairs += product(*([row.node for row in rows if row.is_longer == side] for side in (True, False)))
     assert sorted(pairs) == list(product(nodes, nodes))
+
+
+@pytest.mark.parametrize("percent", [55, 80, 93])
+def test_every_like_pair_is_a_candidate_once_wherever_its_edits_lie(spark, percent):
+    # The corrupted lines are made up: all allowed edits, at one end, at both, in the middle, or spread out.
+    rng, lines = random.Random(percent), {"a" * length for length in (1, 2, *range(1020, 1030))}
+    for length, (early, late) in product((5, 40, 41, 130, 603), product(("𐐨", "", "ß{}"), repeat=2)):
+        base, edits = "".join(rng.choices("abcdeé ", k=length)), length * (100 - percent) // 100
+        lines.add(base)
+        for places in (
+            range(edits),
+            range(length - edits, length),
+            [*range(edits // 2), *range(length - (edits + 1) // 2, length)],
+            range((length - edits) // 2, (length + edits) // 2),
+            [number * length // edits for number in range(edits)],
+            sorted(range(1, length, 4), key=lambda at: min(at, length - at))[:edits],
+            rng.sample(range(length), edits),
+        ):
+            changes = {at: early if 2 * at < length else late for at in places}
+            lines.add("".join(changes.get(at, "{}").format(letter) for at, letter in enumerate(base)))
+    lines = sorted(lines)
+    ones = table(spark, enumerate(lines), "one long, x string").repartition(8)
+    pairs = ones.join(ones.toDF("other", "y")).where("one < other")
+    alike = pairs.where(f"levenshtein(x, y, int(greatest(length(x), length(y)) * {100 - percent} DIV 100)) >= 0")
+    links = set(map(tuple, alike.select("one", "other").collect()))
+
+    found = candidates(spark, lines, percent / 100)
+    assert len(links) > 250
+    assert links <= set(found)
+    assert len(found) == len(set(found))
+
+
+def test_lines_that_share_only_their_syllables_are_seldom_candidates(spark):
+    rng = random.Random(0)
+    syllables = "th er in an on re at en es ou".split()
+    lines = ["".join(rng.choices(syllables, k=200)) for _ in range(70)]
+    found = candidates(spark, [*lines, f"new {lines[0]}"], 0.8)
+    assert (0, 70) in found
+    assert len(found) < math.comb(70, 2) / 8
+
+
+def test_the_search_shuffles_lines_but_no_candidate_pairs(spark):
+    docs = table(spark, [(number, prose(number, 30)) for number in range(20)])
+    session_settings = spark.conf.getAll
+    (search,) = (plan for plan in plans_run_by(lambda: dedup_lines(docs)) if "longer_block" in plan)
+    steps = [(len(step) - len(step.lstrip(" :+-")), step) for step in search.splitlines()] + [(0, "")]
+    shuffles = [number for number, (_, step) in enumerate(steps) if "partitioning(" in step and "longer_block" in step]
+    assert shuffles
+    for start in shuffles:
+        end = next(number for number in range(start + 1, len(steps)) if steps[number][0] <= steps[start][0])
+        assert not any("regexp_extract_all" in step for _, step in steps[start:end])
+    assert spark.conf.getAll == session_settings
