@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow import settings
 from meterflow.functions import clock
@@ -66,12 +67,26 @@ def upsert_revised_readings(
     target = revised_readings_table(outputs, zone)
     if target.is_new:
         archive = tables.readings.where(series.is_valid())
-        target.upsert(archive, tasks=settings.sort_tasks_for(spark, archive.count()))
-    effects = checkpoint_table(as_doubles(revisions.revision_effects(winners, target.read(near=winners))))
-    target.upsert(winners)
+        _upsert_by_day(target, archive, *_rows_and_days(archive, zone))
+    rows, days = _rows_and_days(winners, zone)
+    with settings.spreading_over(spark, settings.sort_tasks_for(spark, rows)):
+        effects = checkpoint_table(as_doubles(revisions.revision_effects(winners, target.read(near=winners))))
+    _upsert_by_day(target, winners, rows, days)
     return effects
 
 
+def _rows_and_days(readings: DataFrame, zone: str) -> tuple[int, int]:
+    return readings.agg(F.count("*"), F.count_distinct(clock.local_date("ts", zone))).first()
+
+
+def _upsert_by_day(target: MergeTable, readings: DataFrame, rows: int, days: int) -> None:
+    """Upsert in tasks that get so few days that they can write their rows as they come, or else few rows to sort."""
+    spark = readings.sparkSession
+    tasks = settings.write_tasks_for(spark, rows, days)
+    with settings.spreading_over(spark, tasks), settings.writing_unsorted(spark):
+        target.upsert(readings, tasks=tasks)
+
+
 def refresh_daily_totals(
     spark: SparkSession,
     data_dir: str,
