update_current_bills: shorten the history before stating the bills

Symptom: Every run read the whole stored history six times and summed all of it twice, although only the periods in progress are stated.
Evidence: Two counts and an aggregation for the usage, and the same again for the repeats, each read all 25.1 million stored readings: 150.9 of 200.4 million rows read.
Fix: First keep each meter's readings from its first current period on, plus the two ends of its spine, and run both steps on those. The broadcast list of first days has a fixed bound, so this shuffles no reading at any size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2106 -> 1564 s, shuffle 4.55 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.33 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 9935 -> 6668 s, shuffle 28.12 -> 16.19 GB, spill 0.00 -> 0.00 GB, read 23.33 -> 20.45 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 2214 -> 1514 s, shuffle 4.93 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -16,7 +16,7 @@ from meterflow.functions import clock
 from meterflow.functions.amounts import discounted
 from meterflow.functions.bands import BAND_WH
 from meterflow.functions.clock import DEFAULT_ZONE, HOUR_MICROS
-from meterflow.operators import pricing, rollups, spine
+from meterflow.operators import pricing, rollups, series, spine
 from meterflow.operators.joins import join_lookup
 from meterflow.operators.periods import billing_bounds, billing_slice, numbered_period_days
 from meterflow.storage import checkpoint
@@ -32,6 +32,32 @@ STATEMENT = (
     *PROGRESS, *pricing.MEASURES, *rollups.SHARES, *AVERAGES, *PROJECTIONS,
 )
 
+# This bounds the list of first billed days that is broadcast. It affects only how many readings are left out early.
+_MOST_LISTED_METERS = 100_000
+
+
+def readings_to_bill(readings: DataFrame, periods: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Shorten whole histories to the ``meter_id``, ``ts`` and ``usage_kwh`` that valid ``periods`` depend on.
+
+    Usage, repeats and the spine within the periods stay as they are. Of the days before a meter's first period, only
+    the ends of its spine matter, and they are kept as readings of zero.
+
+    The meters whose periods start first are looked up in a list of bounded size. All others are kept from the last day
+    on that list, so no reading is shuffled however many meters there are.
+    """
+    first_days = periods.groupBy("meter_id").agg(F.min(F.unix_date("first_date")).alias("kept_from"))
+    listed = checkpoint(first_days.orderBy("kept_from").limit(_MOST_LISTED_METERS))
+    last_listed = F.lit(listed.agg(F.max("kept_from")).first()[0])
+    is_kept = F.unix_date(clock.local_date("ts", zone)) >= F.coalesce("kept_from", last_listed)
+
+    def chosen(rows: DataFrame, condition: Column) -> DataFrame:
+        return rows.join(F.broadcast(listed), "meter_id", "left").where(condition).select("meter_id", "ts", "usage_kwh")
+
+    ends = spine.series_bounds(readings).selectExpr(
+        "meter_id", "explode(array_distinct(array(start_ts, end_ts))) AS ts", "0BD AS usage_kwh"
+    )
+    return chosen(readings, series.is_valid() & is_kept).union(chosen(ends, ~is_kept))
+
 
 def billing_cells(readings: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The cells of ``readings``, with ``opens_day`` marking each day's first one on the spine."""

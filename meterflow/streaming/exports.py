@@ -15,7 +15,7 @@ from meterflow.plans import downloads
 from meterflow.sources.export_archive import ExportArchive
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import READING_COLUMNS, SCHEMAS, Tables
-from meterflow.storage import checkpoint
+from meterflow.storage import checkpoint, checkpoint_table
 from meterflow.streaming.runner import FILES_PER_BATCH, run_to_end
 
 _CHARGES = ("usage_kwh", "usage_charge", "daily_charge", "total_charge")
@@ -88,10 +88,11 @@ def update_current_bills(
     run_to_end(tables.stream("readings", files_per_batch).where(series.is_valid()), outputs, "archive", copy_archive)
     current = tables.valid_periods.where(F.lit(as_of).between(F.col("first_date"), F.col("last_date")))
     history = outputs.read("archived_readings", SCHEMAS["readings"]).unionByName(exported.select(*READING_COLUMNS))
+    to_bill = checkpoint_table(billing.readings_to_bill(history, current, zone))
     usage, faults, due = side_by_side(
         spark,
-        lambda: billing.period_usage(history, current, zone),
-        lambda: checkpoint(spine.spine_faults(history)),
+        lambda: billing.period_usage(to_bill, current, zone),
+        lambda: checkpoint(spine.spine_faults(to_bill)),
         lambda: downloads.plan_downloads(
             spark, data_dir, exports_dir=exports_dir, output_dir=outputs.folder, as_of=as_of
         ),
