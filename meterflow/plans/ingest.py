@@ -12,7 +12,7 @@ from meterflow.operators import exports, tariffs
 from meterflow.operators.exports import EXTRA_COLUMNS, FILE_KEYS
 from meterflow.sources.outputs import Outputs
 from meterflow.sources.tables import READING_COLUMNS, Tables
-from meterflow.storage import checkpoint_table
+from meterflow.storage import checkpoint_partitioned, checkpoint_table
 
 
 class BadExportError(ValueError):
@@ -30,10 +30,13 @@ def load_exports(
 
     What cannot be read goes to ``quarantine/files`` and ``quarantine/rows`` with its raw text and the reason.
     A ``strict`` load raises ``BadExportError`` instead, before anything is written.
+
+    Rows are stored by ``reject_reason``, so the quarantine is written without reading the accepted ones.
     """
-    scanned = checkpoint_table(exports.normalize(exports.scan_files(files, extra_columns), zone))
+    scanned = checkpoint_partitioned(exports.normalize(exports.scan_files(files, extra_columns), zone), "reject_reason")
     normalized = exports.records(scanned)
-    bad_files, bad_rows = exports.refused_files(scanned), exports.rejected(normalized)
+    # A file's own row has no date, so it always lies among the rejected ones.
+    bad_files, bad_rows = exports.refused_files(exports.rejected(scanned)), exports.rejected(normalized)
     if strict:
         for found in (bad_files.drop("csv_text"), bad_rows):
             example = found.drop("landed_at").first()
